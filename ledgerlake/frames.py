@@ -38,11 +38,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def lower_case_names(frame: DataFrame) -> DataFrame:
+    """The same rows under lower-case column names."""
+    lowered = [name.lower() for name in frame.columns]
+    return frame if lowered == frame.columns else frame.toDF(*lowered)
+
+
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, found by name in any case and null where absent."""
-    if frame.schema == schema:
-        return frame
-    return frame.toDF(*(name.lower() for name in frame.columns)).to(schema)
+    return frame if frame.schema == schema else lower_case_names(frame).to(schema)
 
 
 def literal_frame(
@@ -52,3 +56,8 @@ def literal_frame(
     layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(layout.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame, which the optimiser removes from any plan that it is part of."""
+    return spark.range(0).limit(0).to(schema)

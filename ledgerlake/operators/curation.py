@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.frames import lower_case_names, stack
 from ledgerlake.functions.text import account_full_name
 from ledgerlake.operators.hierarchy import flag_leaves, rebuild_parents
-from ledgerlake.operators.identities import attach_status, check_identity
+from ledgerlake.operators.identities import attach_status, filing_verdicts
 from ledgerlake.operators.labels import attach_level_labels, level_labels, normalize_labels
 from ledgerlake.operators.lines import exercise_lines, nonzero_lines, statement_slice
 from ledgerlake.operators.selection import attach_sector, restrict_to_universe
@@ -68,6 +69,23 @@ def statement_lines(
     return normalize_labels(attach_sector(lines, companies, options.dedupe_registry), statements)
 
 
+def repair_statements(
+    lines: DataFrame,
+    statements: Sequence[Statement] = STATEMENTS,
+    options: CurationOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Rebuild parent totals in the statements that allow it; the others stay as reported."""
+    parts = [
+        rebuild_parents(statement_slice(lines, each.kind), options.parent_repair)
+        for each in statements
+        if each.repairs_parents
+    ]
+    untouched = [each.kind for each in statements if not each.repairs_parents]
+    if untouched:
+        parts.append(statement_slice(lines, *untouched).withColumn(REBUILT, F.lit(False)))
+    return stack(parts)
+
+
 def curate_statement(
     consolidated: DataFrame,
     companies: DataFrame,
@@ -76,8 +94,8 @@ def curate_statement(
 ) -> DataFrame:
     """One statement in the curated layout: canonical labels, level names, repairs and verdicts."""
     lines = statement_lines(consolidated, companies, [statement], options)
-    repaired = rebuild_parents(lines, options.parent_repair) if statement.repairs_parents else lines
-    judged = attach_status(repaired, check_identity(repaired, statement.identity))
+    repaired = repair_statements(lines, [statement], options)
+    judged = attach_status(repaired, filing_verdicts(repaired, [statement]))
     scope = options.label_scope
     named = attach_level_labels(judged, level_labels(lines, scope), scope)
     if statement.keeps_reported_marker:
@@ -87,13 +105,15 @@ def curate_statement(
 
 def conform_schema(lines: DataFrame) -> DataFrame:
     """Bring any lines into the curated layout, with a default or null for each absent column."""
-    lines = lines.toDF(*(name.lower() for name in lines.columns))
-    verdicts = [F.col(name) for name in STATUS_ALIASES if name in lines.columns]
+    lines = lower_case_names(lines)
+    for alias in STATUS_ALIASES:
+        if STATUS not in lines.columns:
+            lines = lines.withColumnRenamed(alias, STATUS)
     defaults = {
-        STATUS: verdicts[0] if verdicts else F.lit(NOT_APPLICABLE),
+        STATUS: F.lit(NOT_APPLICABLE),
         RENAMED: F.lit(False),
         REBUILT: F.lit(False),
         "conta_nome_completo": account_full_name(F.col(CODE), F.col(LABEL)),
     }
     absent = {name: default for name, default in defaults.items() if name not in lines.columns}
-    return lines.withColumns(absent).to(CURATED)
+    return lines.to(CURATED).withColumns(absent)

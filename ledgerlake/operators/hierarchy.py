@@ -63,7 +63,7 @@ def rebuild_parents(
         .groupBy(*FILING, F.col("ancestor").alias(CODE))
         .agg(or_zero(F.sum(AMOUNT)).alias("leaf_sum"))
     )
-    compared = attach(lines, leaf_sums, ACCOUNT).withColumn(
+    compared = attach(lines.drop("leaf_sum"), leaf_sums, ACCOUNT).withColumn(
         REBUILT, gap(F.col(AMOUNT), F.col("leaf_sum")) > tolerance
     )
     return _replace_flagged(compared, "leaf_sum")
@@ -80,7 +80,7 @@ def _rebuild_table_wide(lines: DataFrame, tolerance: int) -> DataFrame:
         .groupBy(*FILING, parent_code(F.col(CODE)).alias(CODE))
         .agg(or_zero(F.sum(AMOUNT)).alias("child_sum"))
     )
-    compared = attach(lines.drop(REBUILT), child_sums, ACCOUNT)
+    compared = attach(lines.drop("child_sum", REBUILT), child_sums, ACCOUNT)
     affected = compared.where(gap(F.col(AMOUNT), F.col("child_sum")) > tolerance).select(CODE)
     flags = affected.distinct().withColumn(REBUILT, F.lit(True))
     return _replace_flagged(attach(compared, flags, [CODE]), "child_sum")

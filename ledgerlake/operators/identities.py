@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.frames import attach
+from ledgerlake.frames import attach, stack
 from ledgerlake.functions.amounts import or_zero, percent, signed_sum
 from ledgerlake.functions.codes import is_child_of
+from ledgerlake.operators.lines import statement_slice
 from ledgerlake.operators.profiles import per_statement
 from ledgerlake.presets import NO_DATA, STATEMENTS, Identity, Statement, Term
 from ledgerlake.schemas import AMOUNT, CODE, FILING, STATEMENT, STATUS
@@ -34,17 +35,27 @@ def check_identity(lines: DataFrame, identity: Identity) -> DataFrame:
     return totals.withColumn("gap", gap).withColumn(STATUS, verdict)
 
 
+def filing_verdicts(lines: DataFrame, statements: Sequence[Statement] = STATEMENTS) -> DataFrame:
+    """One verdict per statement and filing, each by the statement's own identity."""
+    return stack(
+        check_identity(statement_slice(lines, statement.kind), statement.identity).select(
+            F.lit(statement.kind).alias(STATEMENT), *FILING, STATUS
+        )
+        for statement in statements
+    )
+
+
 def attach_status(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Give each line the verdict of its filing, or ``SEM_DADOS`` if there is none."""
-    judged = attach(lines, verdicts.select(*FILING, STATUS), FILING)
+    """Give each line the verdict of its statement and filing, or ``SEM_DADOS`` if there is none."""
+    judged = attach(lines, verdicts, [STATEMENT, *FILING])
     return judged.withColumn(STATUS, F.coalesce(STATUS, F.lit(NO_DATA)))
 
 
-def validation_rate(lines: DataFrame, statements: Sequence[Statement] = STATEMENTS) -> DataFrame:
-    """The share of each curated statement's checkable filings that pass its identity."""
+def validation_rate(verdicts: DataFrame, statements: Sequence[Statement] = STATEMENTS) -> DataFrame:
+    """The share of checkable filings that pass, from verdicts or from lines that carry them."""
     status = F.col(STATUS)
     counts = per_statement(
-        lines.select(STATEMENT, *FILING, STATUS).distinct(),
+        verdicts.select(STATEMENT, *FILING, STATUS).distinct(),
         statements,
         passed=F.count_if(status.isin([statement.identity.holds for statement in statements])),
         total=F.count_if(status != NO_DATA),

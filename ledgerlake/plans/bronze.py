@@ -79,7 +79,8 @@ class RawLoad:
             self._log(load_events.opening_events(self._files, listed, drift))
 
         writes = [partial(self._store_table, *table) for table in columns.items()]
-        run_together(self._lake.spark, [log_opening, *writes])
+        nothing_landed = not layout and listed.isEmpty()
+        run_together(self._lake.spark, [log_opening] if nothing_landed else [log_opening, *writes])
 
     def finish(self) -> None:
         """Log the stored members and the finished archives; then fail if a table was not stored."""

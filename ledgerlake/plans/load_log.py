@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.concurrency import run_together
-from ledgerlake.frames import conform, literal_frame, stack
+from ledgerlake.frames import conform, no_rows, stack
 from ledgerlake.presets import DATASETS
 from ledgerlake.schemas import LOAD_LOG
 from ledgerlake.sources.scratch import materialize
@@ -34,7 +34,7 @@ class LoadLog:
     def read(self, datasets: Sequence[str] = (*DATASETS, OTHER)) -> DataFrame:
         """All events of these datasets; none before the first load."""
         logs = [table.read() for table in map(self.table, datasets) if table.exists()]
-        return stack(logs) if logs else literal_frame(self.warehouse.spark, [], LOAD_LOG)
+        return stack(logs) if logs else no_rows(self.warehouse.spark, LOAD_LOG)
 
     def record(self, events: DataFrame, datasets: Sequence[str]) -> None:
         """Append events by their ``dataset``. A failure is reported but does not stop the load.

@@ -3,13 +3,14 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.concurrency import run_together
 from ledgerlake.errors import MalformedLinesError
-from ledgerlake.frames import stack
+from ledgerlake.frames import no_rows, stack
 from ledgerlake.functions.amounts import or_zero
 from ledgerlake.operators.curation import curate_statement, current_lines, current_versions
 from ledgerlake.operators.figures import company_figures
@@ -124,7 +125,7 @@ class Curation:
     def select_companies(self) -> Written:
         """Store the eligible rows of the registry, with all their columns."""
         require_tables(self.raw, [REGISTRY_TABLE], "Run 'ingest' for the dataset cad first.")
-        registry = self.raw.read(REGISTRY_TABLE, REGISTRY)
+        registry = stack([no_rows(self.raw.spark, REGISTRY), self.raw.read(REGISTRY_TABLE)])
         written = self.curated.table(COMPANIES_TABLE).replace(eligible_companies(registry))
         return _report(COMPANIES_TABLE, written)
 
@@ -142,10 +143,11 @@ class Curation:
         chosen = current_versions(lines, universe, self.options)
         sources = {name: F.count_if(F.col(SOURCE) == f"{RAW_LAYER}.{name}") for name in tables}
         with scratch_scope(self.raw.spark):
-            malformed, versions = run_together(
-                self.raw.spark,
-                [lambda: self._set_aside(raw, target), lambda: materialize(chosen, "versions")],
-            )
+            first_pass = [
+                partial(set_aside, raw, self.curated, target, self.options.strict),
+                partial(materialize, chosen, "versions"),
+            ]
+            malformed, versions = run_together(self.raw.spark, first_pass)
             kept = materialize(current_lines(lines, versions, universe, self.options), "lines")
             written = self.curated.table(target).replace(
                 flag_leaves(kept).to(CONSOLIDATED),
@@ -182,20 +184,6 @@ class Curation:
         figures = company_figures(stack(read_curated(self.curated).values()))
         return _report(FIGURES_TABLE, self.curated.table(FIGURES_TABLE).replace(figures))
 
-    def summary(self) -> DataFrame:
-        """One row per step with the size and the control total of its stored table."""
-        rows = []
-        for number, (step, table) in enumerate(STEPS.items(), start=1):
-            _require_step(self.curated, step)
-            figures = [F.count("*").alias("row_count"), F.count_distinct(COMPANY).alias("companies")]
-            if table != COMPANIES_TABLE:
-                figures.append(F.count_if(IS_LEAF).alias("leaves"))
-                figures.append(or_zero(F.sum(AMOUNT)).alias("total"))
-            labels = {"step_no": number, "step": step, "table_name": table}
-            named = [F.lit(value).alias(name) for name, value in labels.items()]
-            rows.append(self.curated.read(table).agg(*named, *figures))
-        return stack(rows)
-
     def _run_step(self, step: str) -> Written:
         if step == "empresas":
             return self.select_companies()
@@ -203,8 +191,19 @@ class Curation:
             return self.consolidate()
         return self.store_statement(next(each for each in STATEMENTS if each.table == STEPS[step]))
 
-    def _set_aside(self, raw: DataFrame, target: str) -> int:
-        return set_aside(raw, self.curated, target, self.options.strict)
+
+def summarize(curated: TableSource) -> DataFrame:
+    """One row per step with the size and the control total of its stored table."""
+    rows = []
+    for number, (step, table) in enumerate(STEPS.items(), start=1):
+        _require_step(curated, step)
+        figures = [F.count("*").alias("row_count"), F.count_distinct(COMPANY).alias("companies")]
+        if table != COMPANIES_TABLE:
+            figures += [F.count_if(IS_LEAF).alias("leaves"), or_zero(F.sum(AMOUNT)).alias("total")]
+        labels = {"step_no": number, "step": step, "table_name": table}
+        named = [F.lit(value).alias(name) for name, value in labels.items()]
+        rows.append(curated.read(table).agg(*named, *figures))
+    return stack(rows)
 
 
 def set_aside(raw: DataFrame, curated: Warehouse, target: str, strict: bool = False) -> int:

@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import anomalies, classifier, figures, history, peers, vocabulary
 from ledgerlake.presets import BALANCE_SHEET, CASH_FLOW, FIGURES_TABLE, STATEMENTS
-from ledgerlake.queries.inputs import (
-    consolidated_lines,
-    curated_lines,
-    labelled_lines,
-    scratch_lake,
-)
+from ledgerlake.queries.inputs import consolidated_lines, judged_lines, labelled_lines, scratch_lake
 from ledgerlake.schemas import COMPANY
 from ledgerlake.sources.scratch import materialize
 
@@ -24,12 +19,12 @@ HELD_OUT_DIGITS = ("7", "8", "9")
 
 def balance_by_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many eligible companies' latest balance sheets balance, by sector and year."""
-    return figures.balance_by_sector_year(curated_lines(spark, data_dir, BALANCE_SHEET))
+    return figures.balance_by_sector_year(judged_lines(spark, data_dir, BALANCE_SHEET))
 
 
 def leaf_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance sheet totalled by sector, year and account group, from leaf accounts only."""
-    return figures.leaf_totals(curated_lines(spark, data_dir, BALANCE_SHEET))
+    return figures.leaf_totals(labelled_lines(spark, data_dir, BALANCE_SHEET))
 
 
 def company_figures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +46,13 @@ def sector_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filings whose total assets jump a hundredfold, the usual sign of a wrong currency unit."""
-    return history.scale_jumps(figures.company_figures(curated_lines(spark, data_dir, BALANCE_SHEET)))
+    balance = judged_lines(spark, data_dir, BALANCE_SHEET)
+    return history.scale_jumps(figures.company_figures(balance))
 
 
 def cash_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether cash rolls forward within each year, and from each year into the next."""
-    return history.cash_rollforward(curated_lines(spark, data_dir, CASH_FLOW))
+    return history.cash_rollforward(labelled_lines(spark, data_dir, CASH_FLOW))
 
 
 def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,4 +97,4 @@ def account_group_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return figures.company_figures(curated_lines(spark, data_dir))
+    return figures.company_figures(judged_lines(spark, data_dir, *STATEMENTS))

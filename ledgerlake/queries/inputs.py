@@ -1,14 +1,12 @@
 """The stages that many queries start from, computed from a folder of raw tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.frames import stack
-from ledgerlake.operators.curation import consolidate, curate_statement, statement_lines
+from ledgerlake.operators.curation import consolidate, repair_statements, statement_lines
+from ledgerlake.operators.identities import attach_status, filing_verdicts
 from ledgerlake.operators.selection import consolidation_universe, eligible_companies
 from ledgerlake.plans.silver import Curation, read_statements
-from ledgerlake.presets import REGISTRY_TABLE, STATEMENTS, Statement
+from ledgerlake.presets import REGISTRY_TABLE, Statement
 from ledgerlake.schemas import REGISTRY
 from ledgerlake.sources.scratch import scratch_folder
 from ledgerlake.sources.tables import ParquetFolder
@@ -42,20 +40,17 @@ def consolidated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_lines(spark: SparkSession, data_dir: str, *statements: Statement) -> DataFrame:
-    """The eligible companies' lines of these statements, with canonical labels but no repairs."""
+    """The eligible companies' lines of these statements, with sector and canonical labels."""
     companies = eligible_companies(registry(spark, data_dir))
     return statement_lines(consolidated_lines(spark, data_dir), companies, statements)
 
 
-def curated_tables(
-    spark: SparkSession, data_dir: str, statements: Sequence[Statement] = STATEMENTS
-) -> dict[str, DataFrame]:
-    """The curated statements by type. They are lazy: columns that nothing reads cost no join."""
-    consolidated = consolidated_lines(spark, data_dir)
-    companies = eligible_companies(registry(spark, data_dir))
-    return {each.kind: curate_statement(consolidated, companies, each) for each in statements}
+def repaired_lines(spark: SparkSession, data_dir: str, *statements: Statement) -> DataFrame:
+    """``labelled_lines`` with the amounts that curation stores."""
+    return repair_statements(labelled_lines(spark, data_dir, *statements), statements)
 
 
-def curated_lines(spark: SparkSession, data_dir: str, *statements: Statement) -> DataFrame:
-    """The curated lines of these statements, or of all three, in one frame."""
-    return stack(curated_tables(spark, data_dir, statements or STATEMENTS).values())
+def judged_lines(spark: SparkSession, data_dir: str, *statements: Statement) -> DataFrame:
+    """``repaired_lines`` with their verdicts: all that audits read of the curated statements."""
+    repaired = repaired_lines(spark, data_dir, *statements)
+    return attach_status(repaired, filing_verdicts(repaired, statements))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import audits, hierarchy, profiles, scorecards
+from ledgerlake.operators import audits, hierarchy, identities, profiles, scorecards
+from ledgerlake.operators.lines import statement_slice
 from ledgerlake.operators.raw_profiles import column_profile
 from ledgerlake.plans.reports import audit_statements, audit_summary
 from ledgerlake.plans.silver import Curation
@@ -13,9 +14,10 @@ from ledgerlake.presets import (
     CASH_FLOW,
     INCOME_STATEMENT,
     REGISTRY_TABLE,
+    STATEMENTS,
     Statement,
 )
-from ledgerlake.queries.inputs import curated_lines, curated_tables, scratch_lake
+from ledgerlake.queries.inputs import judged_lines, labelled_lines, repaired_lines, scratch_lake
 from ledgerlake.sources.tables import ParquetFolder
 
 
@@ -27,27 +29,27 @@ def raw_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, coverage and missing amounts of each statement."""
-    return profiles.table_overview(curated_lines(spark, data_dir))
+    return profiles.table_overview(repaired_lines(spark, data_dir, *STATEMENTS))
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each statement's lines and periods divide over the verdicts."""
-    return profiles.status_distribution(curated_lines(spark, data_dir))
+    return profiles.status_distribution(judged_lines(spark, data_dir, *STATEMENTS))
 
 
 def flag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each statement's lines that were rebuilt, renamed, both or neither."""
-    return profiles.flag_distribution(curated_lines(spark, data_dir))
+    return profiles.flag_distribution(repaired_lines(spark, data_dir, *STATEMENTS))
 
 
 def leaf_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each statement divides into parent accounts and leaf accounts."""
-    return profiles.leaf_distribution(curated_lines(spark, data_dir))
+    return profiles.leaf_distribution(labelled_lines(spark, data_dir, *STATEMENTS))
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account that occurs more than once for a company and date."""
-    return profiles.duplicate_lines(curated_lines(spark, data_dir))
+    return profiles.duplicate_lines(labelled_lines(spark, data_dir, *STATEMENTS))
 
 
 def top_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,39 +59,39 @@ def top_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def root_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total assets against total liabilities and equity for each company and date, to the cent."""
-    return audits.root_balance_audit(curated_lines(spark, data_dir, BALANCE_SHEET))
+    return audits.root_balance_audit(repaired_lines(spark, data_dir, BALANCE_SHEET))
 
 
 def parent_child_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each income-statement parent beside the sum of its direct children."""
-    return hierarchy.parent_child_pairs(curated_lines(spark, data_dir, INCOME_STATEMENT))
+    return hierarchy.parent_child_pairs(repaired_lines(spark, data_dir, INCOME_STATEMENT))
 
 
 def vertical_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of income-statement parents that do and don't match their children."""
-    return audits.vertical_integrity(curated_lines(spark, data_dir, INCOME_STATEMENT))
+    return audits.vertical_integrity(repaired_lines(spark, data_dir, INCOME_STATEMENT))
 
 
 def cashflow_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four cash flows against the change in cash, allowing for exchange-rate effects."""
-    return audits.cashflow_identity(curated_lines(spark, data_dir, CASH_FLOW))
+    return audits.cashflow_identity(repaired_lines(spark, data_dir, CASH_FLOW))
 
 
 def cash_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing cash against the cash and short-term investments on the balance sheet."""
-    tables = curated_tables(spark, data_dir, [CASH_FLOW, BALANCE_SHEET])
+    tables = _by_type(repaired_lines(spark, data_dir, CASH_FLOW, BALANCE_SHEET))
     return audits.cash_reconciliation(tables["DFC"], tables["BP"])
 
 
 def coverage_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods with only a balance sheet, only an income statement, or both."""
-    tables = curated_tables(spark, data_dir, [BALANCE_SHEET, INCOME_STATEMENT])
+    tables = _by_type(repaired_lines(spark, data_dir, BALANCE_SHEET, INCOME_STATEMENT))
     return audits.coverage_crosscheck(tables["BP"], tables["DRE"])
 
 
 def verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of the four accounting audits, tallied with their shares."""
-    tables = curated_tables(spark, data_dir)
+    tables = _by_type(repaired_lines(spark, data_dir, *STATEMENTS))
     balance, income, cash = tables["BP"], tables["DRE"], tables["DFC"]
     return audits.verdict_counts(
         {
@@ -103,7 +105,7 @@ def verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods with the largest balance and cash-flow gaps, ranked."""
-    tables = curated_tables(spark, data_dir, [BALANCE_SHEET, CASH_FLOW])
+    tables = _by_type(repaired_lines(spark, data_dir, BALANCE_SHEET, CASH_FLOW))
     return audits.worst_gaps(
         audits.root_balance_audit(tables["BP"]), audits.cashflow_identity(tables["DFC"])
     )
@@ -116,7 +118,7 @@ def reconciliation_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main cash-flow accounts of every period that passed only as an exchange-rate effect."""
-    cash = curated_lines(spark, data_dir, CASH_FLOW)
+    cash = repaired_lines(spark, data_dir, CASH_FLOW)
     audit = audits.cashflow_identity(cash)
     flagged = audit.where(F.col("status_identidade") == audits.EXCHANGE_EFFECT)
     return audits.periods_lookup(cash, flagged)
@@ -124,7 +126,7 @@ def filing_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement's volume, verdicts, repairs and tree shape as pass, warning or failure."""
-    return scorecards.quality_gates(curated_lines(spark, data_dir))
+    return scorecards.quality_gates(judged_lines(spark, data_dir, *STATEMENTS))
 
 
 def scorecard_bp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +154,12 @@ def sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scorecard(
     spark: SparkSession, data_dir: str, graded: Statement, *compared_with: Statement
 ) -> DataFrame:
-    tables = curated_tables(spark, data_dir, [graded, *compared_with])
-    gates = scorecards.quality_gates(tables[graded.kind], [graded])
+    tables = _by_type(repaired_lines(spark, data_dir, graded, *compared_with))
+    lines = tables[graded.kind]
+    judged = identities.attach_status(lines, identities.filing_verdicts(lines, [graded]))
+    gates = scorecards.quality_gates(judged, [graded])
     return scorecards.scorecards(gates, scorecards.findings(tables, [graded])).drop("statement")
+
+
+def _by_type(lines: DataFrame) -> dict[str, DataFrame]:
+    return {statement.kind: statement_slice(lines, statement.kind) for statement in STATEMENTS}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import hierarchy, identities, labels
+from ledgerlake.plans.silver import summarize
 from ledgerlake.presets import (
     BALANCE_SHEET,
     CASH_FLOW,
@@ -12,7 +13,7 @@ from ledgerlake.presets import (
     ParentRepair,
     Statement,
 )
-from ledgerlake.queries.inputs import curated_lines, labelled_lines, scratch_curation
+from ledgerlake.queries.inputs import labelled_lines, repaired_lines, scratch_curation
 from ledgerlake.schemas import ACCOUNT, AMOUNT, LABEL, REBUILT, RENAMED, REPORTED_LABEL, STATEMENT
 
 
@@ -20,7 +21,7 @@ def curate_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five curation steps in order, and describe the table that each one stored."""
     job = scratch_curation(spark, data_dir)
     job.run()
-    return job.summary()
+    return summarize(job.curated)
 
 
 def balance_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ def cashflow_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of checkable filings that pass each statement's identity."""
-    return identities.validation_rate(curated_lines(spark, data_dir))
+    repaired = repaired_lines(spark, data_dir, *STATEMENTS)
+    return identities.validation_rate(identities.filing_verdicts(repaired))
 
 
 def _stored_statement(spark: SparkSession, data_dir: str, statement: Statement) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerlake.errors import MissingTableError
-from ledgerlake.frames import literal_frame
+from ledgerlake.frames import no_rows
 from ledgerlake.sources.storage import StoragePath
 
 
@@ -70,6 +70,6 @@ class OrEmpty:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table, or no rows of the given schema."""
-        if schema and not self._source.exists(name):
-            return literal_frame(self.spark, [], schema)
-        return self._source.read(name, schema)
+        if self._source.exists(name):
+            return self._source.read(name, schema)
+        return no_rows(self.spark, schema or StructType())
