@@ -1,26 +1,47 @@
 """The two curation chains: raw lines to consolidated lines, and those to curated statements."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.frames import lower_case_names, stack
+from ledgerlake.frames import attach, lower_case_names, stack
+from ledgerlake.functions.amounts import or_zero, scale_amount
 from ledgerlake.functions.text import account_full_name
 from ledgerlake.operators.hierarchy import flag_leaves, rebuild_parents
 from ledgerlake.operators.identities import attach_status, filing_verdicts
 from ledgerlake.operators.labels import attach_level_labels, level_labels, normalize_labels
-from ledgerlake.operators.lines import exercise_lines, nonzero_lines, statement_slice
+from ledgerlake.operators.lines import (
+    exercise_lines,
+    in_exercise,
+    is_usable,
+    nonzero_lines,
+    statement_slice,
+)
 from ledgerlake.operators.selection import attach_sector, restrict_to_universe
 from ledgerlake.operators.versions import lines_of, newest_versions
 from ledgerlake.presets import (
+    CURRENT_EXERCISE,
     DEFAULT_OPTIONS,
     NOT_APPLICABLE,
     STATEMENTS,
     CurationOptions,
     Statement,
 )
-from ledgerlake.schemas import CODE, CONSOLIDATED, CURATED, LABEL, REBUILT, RENAMED, STATUS
+from ledgerlake.schemas import (
+    CODE,
+    COMPANY,
+    CONSOLIDATED,
+    CURATED,
+    FILING,
+    LABEL,
+    REBUILT,
+    RENAMED,
+    SOURCE,
+    SOURCE_FILING,
+    STATUS,
+)
 from ledgerlake.sources.scratch import materialize
 
 # Older names of the verdict column.
@@ -30,32 +51,79 @@ STATUS_ALIASES = ("status_dfc", "status_balanco")
 def current_versions(
     lines: DataFrame, universe: DataFrame, options: CurationOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """The version that counts for each source table and period of the universe's companies."""
-    return restrict_to_universe(newest_versions(lines, options.version_order), universe)
+    """The version that counts for each source table and period of the universe's companies.
 
+    The result is written out, so that Spark knows its size before it decides to shuffle lines.
+    """
+    newest = newest_versions(lines, options.version_order)
+    return materialize(restrict_to_universe(newest, universe), "versions")
 
-def current_lines(
-    lines: DataFrame,
-    versions: DataFrame,
-    universe: DataFrame,
-    options: CurationOptions = DEFAULT_OPTIONS,
-) -> DataFrame:
-    """The non-zero lines of ``current_versions``.
+
+def current_lines(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """The non-zero lines of ``current_versions``, with any further columns that those have.
 
     The versions are already limited to the universe, so one join applies both conditions. They
     were chosen with the zeros still in, so a version of nothing but zeros hides the older ones.
     """
-    kept = nonzero_lines(lines_of(lines, versions))
-    return kept if options.dedupe_registry else restrict_to_universe(kept, universe, dedupe=False)
+    return nonzero_lines(lines_of(lines, versions))
+
+
+class Consolidation(NamedTuple):
+    """The consolidated lines, and the versions that they were taken from."""
+
+    lines: DataFrame
+    versions: DataFrame
 
 
 def consolidate(
     raw: DataFrame, universe: DataFrame, options: CurationOptions = DEFAULT_OPTIONS
-) -> DataFrame:
+) -> Consolidation:
     """The latest, non-zero, unit-scaled lines of the universe's companies, with a leaf flag."""
     lines = exercise_lines(raw)
-    kept = current_lines(lines, current_versions(lines, universe, options), universe, options)
-    return flag_leaves(materialize(kept, "current-lines")).to(CONSOLIDATED)
+    versions = current_versions(lines, universe, options)
+    kept = current_lines(lines, versions)
+    if not options.dedupe_registry:
+        kept = restrict_to_universe(kept, universe, dedupe=False)
+    flagged = flag_leaves(materialize(kept, "lines"))
+    return Consolidation(flagged.to(CONSOLIDATED), versions)
+
+
+def stage_counts(raw: DataFrame, universe: DataFrame) -> DataFrame:
+    """How many rows of each raw table are left after each stage of consolidation.
+
+    One scan counts the stages that look at single lines, per filing. The stages that choose among
+    filings then work on those counts and never touch a line again.
+    """
+    amount = scale_amount(F.col("vl_conta"), F.col("escala_moeda"), F.col(CODE))
+    current = F.col("usable") & in_exercise(CURRENT_EXERCISE)
+    tallies = (
+        raw.withColumn("usable", is_usable())
+        .groupBy(F.col("source_table").alias(SOURCE), *FILING)
+        .agg(
+            F.count("*").alias("raw_rows"),
+            F.count_if("usable").alias("well_formed"),
+            F.count_if(current).alias("current_exercise"),
+            F.count_if(current & ~amount.eqNullSafe(0)).alias("nonzero"),
+        )
+    )
+    filings = materialize(tallies, "filing-counts")
+    newest = newest_versions(filings.where(F.col("current_exercise") > 0))
+    members = universe.select(COMPANY).distinct().withColumn("selected", F.lit(True))
+    marks = attach(newest.withColumn("newest", F.lit(True)), members, [COMPANY])
+
+    def total(count: str, mark: str) -> Column:
+        return or_zero(F.sum(F.when(F.col(mark), F.col(count))))
+
+    return (
+        attach(filings, marks, SOURCE_FILING)
+        .groupBy(F.col(SOURCE).alias("source_table"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("raw_rows", "well_formed", "current_exercise")),
+            total("current_exercise", "newest").alias("latest_version"),
+            total("current_exercise", "selected").alias("in_universe"),
+            total("nonzero", "selected").alias("nonzero"),
+        )
+    )
 
 
 def statement_lines(

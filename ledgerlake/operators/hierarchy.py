@@ -32,12 +32,11 @@ REPAIR_TOLERANCE = 1
 def with_ancestors(rows: DataFrame) -> DataFrame:
     """One copy of each row per proper prefix of its code, given as ``ancestor``."""
     code = F.col(CODE)
-    return (
-        rows.where(code.contains("."))
-        .withColumn("_segments", F.explode(F.sequence(F.lit(1), code_depth(code) - 1)))
-        .withColumn("ancestor", leading_segments(code, F.col("_segments")))
-        .drop("_segments")
-    )
+    # Roots are skipped here and not by a filter, which Spark would push into earlier joins and so
+    # keep their shuffles from being reused.
+    lengths = F.when(code.contains("."), F.sequence(F.lit(1), code_depth(code) - 1))
+    prefixes = rows.withColumn("ancestor", F.explode(lengths))
+    return prefixes.withColumn("ancestor", leading_segments(code, F.col("ancestor")))
 
 
 def flag_leaves(lines: DataFrame) -> DataFrame:
@@ -98,7 +97,7 @@ def account_tree(lines: DataFrame) -> DataFrame:
     The parent is the nearest ancestor that the filing has, and the level counts all ancestors
     that it has. So a child is exactly one level below its parent, even where codes skip one.
     """
-    accounts = lines.groupBy(*ACCOUNT).agg(F.max(AMOUNT).alias("reported"))
+    accounts = materialize(lines.groupBy(*ACCOUNT).agg(F.max(AMOUNT).alias("reported")), "accounts")
     present = accounts.select(*FILING, F.col(CODE).alias("ancestor"))
     links = (
         attach(with_ancestors(accounts), present, [*FILING, "ancestor"], "left_semi")

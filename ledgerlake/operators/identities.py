@@ -14,13 +14,14 @@ from ledgerlake.presets import NO_DATA, STATEMENTS, Identity, Statement, Term
 from ledgerlake.schemas import AMOUNT, CODE, FILING, STATEMENT, STATUS
 
 
-def check_identity(lines: DataFrame, identity: Identity) -> DataFrame:
+def check_identity(lines: DataFrame, identity: Identity, *carried: str) -> DataFrame:
     """One row per filing with the identity's terms, their signed sum as ``gap``, and a verdict.
 
-    A term with no line is null, while a line with no amount counts as 0.
+    A term with no line is null, while a line with no amount counts as 0. The ``carried`` columns,
+    which must be constant within a filing, are kept.
     """
     amount = or_zero(F.col(AMOUNT))
-    totals = lines.groupBy(*FILING).agg(
+    totals = lines.groupBy(*FILING, *carried).agg(
         *(F.sum(F.when(_covers(term), amount)).alias(term.name) for term in identity.terms)
     )
     gap = signed_sum(

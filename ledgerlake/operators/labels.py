@@ -10,6 +10,7 @@ from ledgerlake.functions.codes import code_depth, leading_segments
 from ledgerlake.functions.text import look_up
 from ledgerlake.presets import STATEMENTS, LabelScope, Statement
 from ledgerlake.schemas import CODE, FILING, LABEL, PERIOD, RENAMED, REPORTED_LABEL, STATEMENT
+from ledgerlake.sources.scratch import materialize
 
 LEVELS = 5
 
@@ -33,7 +34,7 @@ def level_labels(
     A level is null if the code is not that deep or its prefix has no label in the scope.
     """
     keys = _scope_keys(scope)
-    labels = _code_labels(lines, LabelScope(scope))
+    labels = materialize(_code_labels(lines, LabelScope(scope)), "code-labels")
     code, level = F.col(CODE), F.col("level")
     reached = F.sequence(F.lit(1), F.least(code_depth(code), F.lit(levels)))
     prefixes = labels.select(*keys, CODE, F.explode(reached).alias("level")).withColumn(

@@ -45,16 +45,23 @@ def union_statements(tables: Mapping[str, DataFrame]) -> DataFrame:
 def column_tests() -> dict[str, Column]:
     """What makes each column of a raw line usable, in the order in which failures are named."""
     version, year_end = F.col(VERSION), F.col("dt_fim_exerc")
+    # The year usually ends on the reporting date, which has just been tested.
+    same_date = year_end.eqNullSafe(F.col(DATE))
     return {
         COMPANY: F.col(COMPANY).isNotNull(),
         DATE: is_iso_date(F.col(DATE)),
-        "dt_fim_exerc": year_end.isNull() | is_iso_date(year_end),
+        "dt_fim_exerc": year_end.isNull() | same_date | is_iso_date(year_end),
         VERSION: version.isNotNull() & version.rlike(r"\A[1-9][0-9]{0,8}\z"),
         CODE: is_account_code(F.col(CODE)),
         "vl_conta": is_amount_or_missing(F.col("vl_conta")),
     }
 
 
+def is_usable() -> Column:
+    """True for a raw line that passes all of ``column_tests``."""
+    return reduce(operator.and_, column_tests().values())
+
+
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """The raw lines that ``typed_lines`` leaves out, each with its first unusable column."""
     tests = column_tests()
@@ -82,25 +89,29 @@ def typed_lines(raw: DataFrame) -> DataFrame:
         SOURCE: F.concat(F.lit(f"{RAW_LAYER}."), "source_table"),
         "coluna_df": F.when(_has_equity_columns(), F.col("coluna_df")),
     }
-    usable = raw.where(reduce(operator.and_, column_tests().values()))
     columns = [name for name in CONSOLIDATED.names if name != IS_LEAF]
-    return usable.withColumns(derived).select(*columns, "coluna_df")
+    return raw.where(is_usable()).withColumns(derived).select(*columns, "coluna_df")
 
 
-def equity_column(raw: DataFrame, pattern: str = EQUITY_TOTAL_PATTERN) -> DataFrame:
-    """Reduce the changes in equity to their grand-total column; other tables pass through."""
+def is_equity_total(pattern: str = EQUITY_TOTAL_PATTERN) -> Column:
+    """True for the grand-total column of the changes in equity, and for all other raw tables."""
     column = F.col("coluna_df")
     # Most names are too short to match, which is far cheaper to see than to fold their case.
     long_enough = F.octet_length(column) >= len(pattern.replace("%", ""))
-    return raw.where(~_has_equity_columns() | (long_enough & column.ilike(pattern)))
+    return ~_has_equity_columns() | (long_enough & column.ilike(pattern))
+
+
+def in_exercise(exercise: str) -> Column:
+    """True for the one raw line in which a filing reports an account for that exercise."""
+    return (F.col("ordem_exerc") == exercise) & is_equity_total()
 
 
 def exercise_lines(raw: DataFrame, exercise: str = CURRENT_EXERCISE) -> DataFrame:
-    """The typed lines of one exercise, in every version, with each account reported once.
+    """The typed lines of one exercise, in every version.
 
-    The two cheap filters come first, so most raw rows never reach validation.
+    The cheap filter comes first, so most raw rows never reach validation.
     """
-    return typed_lines(equity_column(raw.where(F.col("ordem_exerc") == exercise)))
+    return typed_lines(raw.where(in_exercise(exercise)))
 
 
 def nonzero_lines(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.frames import literal_frame
 from ledgerlake.functions.amounts import rounded_percent
+from ledgerlake.functions.dates import parse_date
 from ledgerlake.operators.ranking import ascending, group_total, top_rows
 from ledgerlake.presets import STATEMENTS, Statement
 from ledgerlake.schemas import (
@@ -45,14 +46,16 @@ def per_statement(
 
 def table_overview(lines: DataFrame, statements: Sequence[Statement] = STATEMENTS) -> DataFrame:
     """The size, date range and missing amounts of each statement."""
+    # Extremes of dates, unlike those of text, keep the aggregation hash-based.
+    date = parse_date(F.col(DATE))
     return per_statement(
         lines,
         statements,
         total_linhas=F.count("*"),
         total_empresas=F.count_distinct(COMPANY),
         total_periodos=F.count_distinct(DATE),
-        periodo_mais_antigo=F.min("dt_refer_tratado").cast("string"),
-        periodo_mais_recente=F.max("dt_refer_tratado").cast("string"),
+        periodo_mais_antigo=F.min(date).cast("string"),
+        periodo_mais_recente=F.max(date).cast("string"),
         total_contas_distintas=F.count_distinct(CODE),
         nulls_vl_conta=F.count_if(F.col(AMOUNT).isNull()),
     )

@@ -7,7 +7,7 @@ within one source table, because the tables of a filing are published and loaded
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.frames import attach
+from ledgerlake.frames import attach, matching
 from ledgerlake.functions.amounts import difference
 from ledgerlake.presets import VersionOrder
 from ledgerlake.schemas import (
@@ -40,6 +40,16 @@ def lines_of(lines: DataFrame, versions: DataFrame) -> DataFrame:
     return attach(lines, versions, SOURCE_FILING, "inner")
 
 
+def in_periods(stored: DataFrame, periods: DataFrame) -> DataFrame:
+    """The stored rows of the companies and dates that occur in ``periods``.
+
+    New filings are mostly for recent dates. Their date range is therefore also given to the scan,
+    which then skips the files and row groups that hold only other dates.
+    """
+    first, last = periods.agg(F.min(DATE), F.max(DATE)).first()
+    return matching(stored.where(F.col(DATE).between(first, last)), periods, PERIOD)
+
+
 def latest_version(lines: DataFrame, order: VersionOrder = VersionOrder.NUMERIC) -> DataFrame:
     """All lines of each period's highest version. An account that it dropped stays dropped."""
     return lines_of(lines, newest_versions(lines, order))

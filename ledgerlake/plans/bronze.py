@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.concurrency import run_together
 from ledgerlake.errors import IncompleteWriteError
 from ledgerlake.operators import load_events, members
-from ledgerlake.operators.deliveries import LoadScope, pending_files, source_manifest
+from ledgerlake.operators.deliveries import LoadScope, narrow_scan, pending_files, source_manifest
 from ledgerlake.plans.load_log import LoadLog
 from ledgerlake.schemas import LOADED_FROM
 from ledgerlake.sources.scratch import materialize, scratch_scope
@@ -45,9 +45,10 @@ class RawLoad:
         self._run_id = uuid.uuid4().hex
         self._started_at = datetime.now(UTC)
         self._failures: dict[str, Exception] = {}
+        blocks = members.member_blocks(narrow_scan(landed, files), files)
         # Table names come from the archives and need not be valid folder names; their hashes are.
-        blocks = members.member_blocks(landed, files).withColumn("shelf", F.hash("target_table"))
-        self._blocks = materialize(blocks, "blocks", partition_by=["shelf"])
+        shelved = blocks.withColumn("shelf", F.hash("target_table"))
+        self._blocks = materialize(shelved, "blocks", partition_by=["shelf"])
 
     @classmethod
     def of_pending(cls, landed: DataFrame, lake: Lake, scope: LoadScope) -> "RawLoad":

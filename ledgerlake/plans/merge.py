@@ -8,7 +8,7 @@ from ledgerlake.functions.amounts import or_zero
 from ledgerlake.operators.hierarchy import flag_leaves
 from ledgerlake.operators.lines import exercise_lines, nonzero_lines, rejected_lines
 from ledgerlake.operators.selection import consolidation_universe, restrict_to_universe
-from ledgerlake.operators.versions import lines_of, newest_versions
+from ledgerlake.operators.versions import in_periods, lines_of, newest_versions
 from ledgerlake.plans.silver import LINE_ORDER, rejected_table, versions_table
 from ledgerlake.presets import CONSOLIDATED_TABLE
 from ledgerlake.schemas import (
@@ -59,8 +59,7 @@ def merge_restatements(
         periods = versions.select(*PERIOD).distinct()
         stored_versions.append(versions, replacing=periods, batch=batch)
 
-        # Only touched periods have a row in ``versions``, so the join leaves all others behind.
-        candidates = stack([stored_lines.read(), nonzero_lines(arrivals)])
+        candidates = stack([in_periods(stored_lines.read(), periods), nonzero_lines(arrivals)])
         merged = flag_leaves(materialize(lines_of(candidates, versions), "merged")).to(CONSOLIDATED)
         stored_lines.append(
             merged.sortWithinPartitions(STATEMENT, *LINE_ORDER), replacing=periods, batch=batch

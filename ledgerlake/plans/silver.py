@@ -12,16 +12,10 @@ from ledgerlake.concurrency import run_together
 from ledgerlake.errors import MalformedLinesError
 from ledgerlake.frames import no_rows, stack
 from ledgerlake.functions.amounts import or_zero
-from ledgerlake.operators.curation import curate_statement, current_lines, current_versions
+from ledgerlake.operators.curation import consolidate, curate_statement
 from ledgerlake.operators.figures import company_figures
-from ledgerlake.operators.hierarchy import flag_leaves
 from ledgerlake.operators.identities import validation_rate
-from ledgerlake.operators.lines import (
-    exercise_lines,
-    rejected_lines,
-    union_statements,
-    unparseable_lines,
-)
+from ledgerlake.operators.lines import rejected_lines, union_statements, unparseable_lines
 from ledgerlake.operators.selection import consolidation_universe, eligible_companies
 from ledgerlake.presets import (
     ANNUAL_TABLES,
@@ -40,16 +34,14 @@ from ledgerlake.schemas import (
     AMOUNT,
     CODE,
     COMPANY,
-    CONSOLIDATED,
     IS_LEAF,
     PERIOD,
     RAW_STATEMENT,
     REGISTRY,
     SOURCE,
-    SOURCE_PERIOD,
     STATEMENT,
 )
-from ledgerlake.sources.scratch import materialize, scratch_scope
+from ledgerlake.sources.scratch import scratch_scope
 from ledgerlake.sources.tables import TableSource, require_tables
 from ledgerlake.sources.warehouse import Warehouse, Written
 
@@ -63,8 +55,8 @@ STEPS = {
 }
 ALL_STEPS = "all"
 
-# The order of consolidated lines within a stored file.
-LINE_ORDER = (*SOURCE_PERIOD, CODE)
+# The order of lines within a stored file, which lets a lookup by company skip most of it.
+LINE_ORDER = (*PERIOD, CODE)
 
 
 def rejected_table(consolidated: str) -> str:
@@ -138,25 +130,23 @@ class Curation:
         """
         require_tables(self.raw, [REGISTRY_TABLE, *tables], "Run 'ingest' for their dataset first.")
         raw = read_statements(self.raw, tables)
-        lines = exercise_lines(raw)
         universe = consolidation_universe(self.raw.read(REGISTRY_TABLE, REGISTRY))
-        chosen = current_versions(lines, universe, self.options)
         sources = {name: F.count_if(F.col(SOURCE) == f"{RAW_LAYER}.{name}") for name in tables}
-        with scratch_scope(self.raw.spark):
-            first_pass = [
-                partial(set_aside, raw, self.curated, target, self.options.strict),
-                partial(materialize, chosen, "versions"),
-            ]
-            malformed, versions = run_together(self.raw.spark, first_pass)
-            kept = materialize(current_lines(lines, versions, universe, self.options), "lines")
-            written = self.curated.table(target).replace(
-                flag_leaves(kept).to(CONSOLIDATED),
-                partition_by=[STATEMENT],
-                sort_by=LINE_ORDER,
-                metrics={"leaves": F.count_if(IS_LEAF), **sources},
-            )
-            if written.stored:
-                self.curated.table(versions_table(target)).replace(versions, allow_empty=True)
+
+        def store() -> Written:
+            with scratch_scope(self.raw.spark):
+                lines, versions = consolidate(raw, universe, self.options)
+                metrics = {"leaves": F.count_if(IS_LEAF), **sources}
+                result = self.curated.table(target).replace(lines, [STATEMENT], LINE_ORDER, metrics)
+                if result.stored:
+                    self.curated.table(versions_table(target)).replace(versions, allow_empty=True)
+                return result
+
+        validate = partial(set_aside, raw, self.curated, target, self.options.strict)
+        if self.options.strict:
+            malformed, written = validate(), store()
+        else:
+            malformed, written = run_together(self.raw.spark, [validate, store])
         for name in tables:
             if not written.counts[name]:
                 logger.warning("The raw table %s contributes no line to %s.", name, target)
@@ -172,8 +162,9 @@ class Curation:
         _require_step(self.curated, "consolidar")
         consolidated, companies = map(self.curated.read, (CONSOLIDATED_TABLE, COMPANIES_TABLE))
         table = self.curated.table(statement.table)
-        lines = curate_statement(consolidated, companies, statement, self.options)
-        written = table.replace(lines, sort_by=[*PERIOD, CODE])
+        with scratch_scope(self.curated.spark):
+            lines = curate_statement(consolidated, companies, statement, self.options)
+            written = table.replace(lines, sort_by=LINE_ORDER)
         if not written.stored:
             return _report(statement.table, written)
         rate = validation_rate(table.read(), [statement]).first()

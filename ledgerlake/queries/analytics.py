@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import anomalies, classifier, figures, history, peers, vocabulary
+from ledgerlake.operators.identities import check_identity
 from ledgerlake.presets import BALANCE_SHEET, CASH_FLOW, FIGURES_TABLE, STATEMENTS
-from ledgerlake.queries.inputs import consolidated_lines, judged_lines, labelled_lines, scratch_lake
-from ledgerlake.schemas import COMPANY
+from ledgerlake.queries.inputs import (
+    account_lines,
+    judged_lines,
+    labelled_lines,
+    repaired_lines,
+    scratch_lake,
+    universe_lines,
+    with_leaves,
+)
+from ledgerlake.schemas import COMPANY, LABEL, SECTOR, YEAR
 from ledgerlake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -19,12 +28,14 @@ HELD_OUT_DIGITS = ("7", "8", "9")
 
 def balance_by_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many eligible companies' latest balance sheets balance, by sector and year."""
-    return figures.balance_by_sector_year(judged_lines(spark, data_dir, BALANCE_SHEET))
+    lines = repaired_lines(spark, data_dir, BALANCE_SHEET)
+    verdicts = check_identity(lines, BALANCE_SHEET.identity, SECTOR, YEAR)
+    return figures.balance_by_sector_year(verdicts)
 
 
 def leaf_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance sheet totalled by sector, year and account group, from leaf accounts only."""
-    return figures.leaf_totals(labelled_lines(spark, data_dir, BALANCE_SHEET))
+    return figures.leaf_totals(account_lines(spark, data_dir, BALANCE_SHEET))
 
 
 def company_figures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +78,12 @@ def peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each filing's composition is from the company's history and from its peers."""
-    return anomalies.filing_anomaly_scores(labelled_lines(spark, data_dir, *STATEMENTS))
+    return anomalies.filing_anomaly_scores(account_lines(spark, data_dir, *STATEMENTS))
 
 
 def chart_of_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account tree that companies actually use, with each code's usage and usual name."""
-    return vocabulary.chart_of_accounts(consolidated_lines(spark, data_dir))
+    return vocabulary.chart_of_accounts(with_leaves(universe_lines(spark, data_dir), LABEL))
 
 
 def dictionary_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +93,12 @@ def dictionary_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_synonym_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that companies use for the same standard accounts, in groups."""
-    return vocabulary.label_synonym_groups(consolidated_lines(spark, data_dir))
+    return vocabulary.label_synonym_groups(universe_lines(spark, data_dir))
 
 
 def account_group_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the account group of company-defined names, and predict it for held-out companies."""
-    examples = classifier.labelled_examples(consolidated_lines(spark, data_dir))
+    examples = classifier.labelled_examples(universe_lines(spark, data_dir))
     examples = materialize(examples, "examples")
     held_out = F.substring(COMPANY, -1, 1).isin(*HELD_OUT_DIGITS)
     model = classifier.AccountGroupModel.fit(examples.where(~held_out))

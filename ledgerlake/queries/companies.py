@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators import selection
 from ledgerlake.plans.reports import report_universe
 from ledgerlake.presets import COMPANIES_TABLE
-from ledgerlake.queries.inputs import consolidated_lines, registry, scratch_curation, scratch_lake
+from ledgerlake.queries.inputs import registry, scratch_curation, scratch_lake, universe_lines
 from ledgerlake.schemas import LINEAGE
 from ledgerlake.sources.tables import ParquetFolder
 
@@ -54,4 +54,4 @@ def registry_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How repeated registry rows would multiply a company's lines if they were not merged."""
-    return selection.registry_fanout(registry(spark, data_dir), consolidated_lines(spark, data_dir))
+    return selection.registry_fanout(registry(spark, data_dir), universe_lines(spark, data_dir))

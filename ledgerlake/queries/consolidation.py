@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.operators import lines, versions
-from ledgerlake.operators.curation import conform_schema
+from ledgerlake.operators import curation, lines, versions
+from ledgerlake.operators.selection import consolidation_universe
 from ledgerlake.plans import merge
 from ledgerlake.plans.silver import Curation, rejected_table, set_aside
 from ledgerlake.presets import (
@@ -16,13 +16,7 @@ from ledgerlake.presets import (
     REGISTRY_TABLE,
     UNCURATED_STATEMENTS,
 )
-from ledgerlake.queries.inputs import (
-    consolidated_lines,
-    raw_lines,
-    registry,
-    scratch_curation,
-    scratch_lake,
-)
+from ledgerlake.queries.inputs import raw_lines, registry, scratch_curation, scratch_lake
 from ledgerlake.schemas import AMOUNT, CODE, LABEL, LOADED_AT, SOURCE_FILING
 from ledgerlake.sources.tables import ParquetFolder
 
@@ -82,10 +76,17 @@ def consolidate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.curated.read(CONSOLIDATED_TABLE)
 
 
+def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each raw table's rows go on their way to the consolidated table."""
+    universe = consolidation_universe(registry(spark, data_dir))
+    return curation.stage_counts(raw_lines(spark, data_dir), universe)
+
+
 def conform_other_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three statements that are not curated, in the layout of those that are."""
-    consolidated = consolidated_lines(spark, data_dir)
-    return conform_schema(lines.statement_slice(consolidated, *UNCURATED_STATEMENTS))
+    universe = consolidation_universe(registry(spark, data_dir))
+    consolidated = curation.consolidate(raw_lines(spark, data_dir), universe).lines
+    return curation.conform_schema(lines.statement_slice(consolidated, *UNCURATED_STATEMENTS))
 
 
 def merge_restatements(spark: SparkSession, data_dir: str, cutoff: str = "2025-05-15") -> DataFrame:

@@ -1,14 +1,33 @@
-"""The stages that many queries start from, computed from a folder of raw tables."""
+"""The stages that many queries start from, computed from a folder of raw tables.
+
+They give the same values as the stored curated tables, but each query takes the earliest stage
+that has what it needs, and so skips the joins and columns that it would not read.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators.curation import consolidate, repair_statements, statement_lines
+from ledgerlake.operators.curation import current_lines, current_versions, repair_statements
+from ledgerlake.operators.hierarchy import flag_leaves
 from ledgerlake.operators.identities import attach_status, filing_verdicts
-from ledgerlake.operators.selection import consolidation_universe, eligible_companies
+from ledgerlake.operators.labels import normalize_labels
+from ledgerlake.operators.lines import exercise_lines, statement_slice
+from ledgerlake.operators.selection import attach_sector, consolidation_universe, eligible_companies
+from ledgerlake.operators.versions import newest_versions
 from ledgerlake.plans.silver import Curation, read_statements
 from ledgerlake.presets import REGISTRY_TABLE, Statement
-from ledgerlake.schemas import REGISTRY
-from ledgerlake.sources.scratch import scratch_folder
+from ledgerlake.schemas import (
+    ACCOUNT,
+    AMOUNT,
+    COMPANY_NAME,
+    LABEL,
+    REGISTRY,
+    SECTOR,
+    STATEMENT,
+    YEAR,
+)
+from ledgerlake.sources.scratch import materialize, scratch_folder
 from ledgerlake.sources.tables import ParquetFolder
 from ledgerlake.sources.warehouse import Lake
 
@@ -33,24 +52,48 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_statements(ParquetFolder(spark, data_dir))
 
 
-def consolidated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consolidated lines of all statement types."""
+def universe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consolidated lines without their leaf flag."""
+    lines = exercise_lines(raw_lines(spark, data_dir))
     universe = consolidation_universe(registry(spark, data_dir))
-    return consolidate(raw_lines(spark, data_dir), universe)
+    return current_lines(lines, current_versions(lines, universe))
 
 
-def labelled_lines(spark: SparkSession, data_dir: str, *statements: Statement) -> DataFrame:
-    """The eligible companies' lines of these statements, with sector and canonical labels."""
+def eligible_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``universe_lines`` of eligible companies. Their sector comes along with the versions."""
+    lines = exercise_lines(raw_lines(spark, data_dir))
     companies = eligible_companies(registry(spark, data_dir))
-    return statement_lines(consolidated_lines(spark, data_dir), companies, statements)
+    versions = attach_sector(newest_versions(lines), companies)
+    return current_lines(lines, materialize(versions, "versions"))
+
+
+def with_leaves(lines: DataFrame, *columns: str) -> DataFrame:
+    """Write out the keys, the amount and these columns, for repeated reading, and flag leaves."""
+    return flag_leaves(materialize(lines.select(*ACCOUNT, STATEMENT, AMOUNT, *columns), "lines"))
+
+
+def labelled_lines(spark: SparkSession, data_dir: str, *statements: Statement) -> DataFrame:
+    """The ``eligible_lines`` of these statements with canonical labels, for a single pass."""
+    return _labelled(eligible_lines(spark, data_dir), statements)
+
+
+def account_lines(spark: SparkSession, data_dir: str, *statements: Statement) -> DataFrame:
+    """As ``labelled_lines``, with leaf flags and for any number of passes."""
+    lines = with_leaves(eligible_lines(spark, data_dir), LABEL, COMPANY_NAME, SECTOR, YEAR)
+    return _labelled(lines, statements)
 
 
 def repaired_lines(spark: SparkSession, data_dir: str, *statements: Statement) -> DataFrame:
-    """``labelled_lines`` with the amounts that curation stores."""
-    return repair_statements(labelled_lines(spark, data_dir, *statements), statements)
+    """``account_lines`` with the amounts that curation stores."""
+    return repair_statements(account_lines(spark, data_dir, *statements), statements)
 
 
 def judged_lines(spark: SparkSession, data_dir: str, *statements: Statement) -> DataFrame:
     """``repaired_lines`` with their verdicts: all that audits read of the curated statements."""
     repaired = repaired_lines(spark, data_dir, *statements)
     return attach_status(repaired, filing_verdicts(repaired, statements))
+
+
+def _labelled(lines: DataFrame, statements: Sequence[Statement]) -> DataFrame:
+    kinds = [statement.kind for statement in statements]
+    return normalize_labels(statement_slice(lines, *kinds), statements)

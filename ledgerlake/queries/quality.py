@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import audits, hierarchy, identities, profiles, scorecards
+from ledgerlake.operators.curation import repair_statements
 from ledgerlake.operators.lines import statement_slice
 from ledgerlake.operators.raw_profiles import column_profile
 from ledgerlake.plans.reports import audit_statements, audit_summary
@@ -17,7 +18,13 @@ from ledgerlake.presets import (
     STATEMENTS,
     Statement,
 )
-from ledgerlake.queries.inputs import judged_lines, labelled_lines, repaired_lines, scratch_lake
+from ledgerlake.queries.inputs import (
+    account_lines,
+    judged_lines,
+    labelled_lines,
+    repaired_lines,
+    scratch_lake,
+)
 from ledgerlake.sources.tables import ParquetFolder
 
 
@@ -44,7 +51,7 @@ def flag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaf_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each statement divides into parent accounts and leaf accounts."""
-    return profiles.leaf_distribution(labelled_lines(spark, data_dir, *STATEMENTS))
+    return profiles.leaf_distribution(account_lines(spark, data_dir, *STATEMENTS))
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +81,8 @@ def vertical_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cashflow_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four cash flows against the change in cash, allowing for exchange-rate effects."""
-    return audits.cashflow_identity(repaired_lines(spark, data_dir, CASH_FLOW))
+    lines = labelled_lines(spark, data_dir, CASH_FLOW)
+    return audits.cashflow_identity(repair_statements(lines, [CASH_FLOW]))
 
 
 def cash_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +93,7 @@ def cash_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods with only a balance sheet, only an income statement, or both."""
-    tables = _by_type(repaired_lines(spark, data_dir, BALANCE_SHEET, INCOME_STATEMENT))
+    tables = _by_type(account_lines(spark, data_dir, BALANCE_SHEET, INCOME_STATEMENT))
     return audits.coverage_crosscheck(tables["BP"], tables["DRE"])
 
 

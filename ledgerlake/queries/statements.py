@@ -13,7 +13,12 @@ from ledgerlake.presets import (
     ParentRepair,
     Statement,
 )
-from ledgerlake.queries.inputs import labelled_lines, repaired_lines, scratch_curation
+from ledgerlake.queries.inputs import (
+    account_lines,
+    labelled_lines,
+    repaired_lines,
+    scratch_curation,
+)
 from ledgerlake.schemas import ACCOUNT, AMOUNT, LABEL, REBUILT, RENAMED, REPORTED_LABEL, STATEMENT
 
 
@@ -66,13 +71,13 @@ def level_labels_per_filing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance-sheet lines with each wrong parent replaced by the sum of its own leaves."""
-    repaired = hierarchy.rebuild_parents(labelled_lines(spark, data_dir, BALANCE_SHEET))
+    repaired = hierarchy.rebuild_parents(account_lines(spark, data_dir, BALANCE_SHEET))
     return repaired.select(*ACCOUNT, "reported", "leaf_sum", AMOUNT, REBUILT)
 
 
 def rebuild_parents_table_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy repair, in which one filing's gap overwrites that account in every filing."""
-    lines = labelled_lines(spark, data_dir, BALANCE_SHEET)
+    lines = account_lines(spark, data_dir, BALANCE_SHEET)
     repaired = hierarchy.rebuild_parents(lines, ParentRepair.TABLE_WIDE)
     return repaired.select(*ACCOUNT, "reported", "child_sum", AMOUNT, REBUILT)
 

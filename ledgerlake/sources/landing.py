@@ -27,11 +27,13 @@ def stream_landing(spark: SparkSession, root: str, batch_bytes: int = 64 << 30)
 
 
 def _as_landed_files(files: DataFrame, root: str) -> DataFrame:
-    prefix = str(StoragePath(files.sparkSession, root))
-    relative = F.substr("path", F.lit(len(prefix) + 2))
+    prefix = str(StoragePath(files.sparkSession, root)).rstrip("/") + "/"
+    relative = F.substr("path", F.lit(len(prefix) + 1))
     local_time = F.col("modificationTime").cast("timestamp_ntz")
+    # An id made of listing metadata alone lets a filter on it skip files without opening them.
+    identity = ["_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size"]
     return files.select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
+        F.xxhash64(*identity).alias("file_id"),
         F.regexp_extract(relative, r"(?s)\A(.*)/", 1).alias("folder"),
         F.substring_index(relative, "/", -1).alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),

@@ -1,12 +1,14 @@
 """Run a function on every micro-batch, with progress kept in the lake."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.sources.scratch import scratch_scope
-from ledgerlake.sources.warehouse import Lake
+from ledgerlake.sources.warehouse import Lake, Table
+
+BATCHES_PER_COMPACTION = 100
 
 
 def for_each_batch(
@@ -14,17 +16,22 @@ def for_each_batch(
     lake: Lake,
     name: str,
     handle: Callable[[DataFrame, str], None],
+    state: Sequence[Table],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start a stream that calls ``handle(rows, batch_name)`` on each micro-batch.
 
     After a crash Spark offers the unfinished batch again under the same name, and tables take a
-    named batch only once. Together that loses and doubles nothing.
+    named batch only once. Together that loses and doubles nothing. The ``state`` tables gain a
+    folder with every batch, so they are compacted from time to time.
     """
 
     def handle_named(rows: DataFrame, number: int) -> None:
         with scratch_scope(lake.spark):
             handle(rows, f"{name}-{number}")
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in filter(Table.exists, state):
+                table.compact()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -38,4 +38,4 @@ def start_ingest(
         load.finish()
         ledger.append(arrivals, replacing=arrivals.select("archive"), batch=batch)
 
-    return for_each_batch(landed, lake, "ingest", load_batch, interval)
+    return for_each_batch(landed, lake, "ingest", load_batch, [ledger], interval)

@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.operators.load_events import daily_activity
+from ledgerlake.session import changed_settings
 from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.warehouse import Lake
 from ledgerlake.streaming.batches import for_each_batch
 
 ACTIVITY_TABLE = "load_activity"
 
+# A stream keeps the partition count that it first starts with, and one sized for the batch jobs
+# would commit thousands of empty state files in every micro-batch.
+STATE_PARTITIONS = 4
+
 
 def start_load_monitor(log: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep the table ``load_activity`` equal to ``daily_activity`` of all events so far.
@@ -17,10 +22,12 @@ def start_load_monitor(log: DataFrame, lake: Lake, interval: str | None = None)
     The counts live in Spark's state store. It holds one row per day and level, so it needs no
     watermark to stay small, and an event counts on its own day however late it comes.
     """
+    activity = lake.live.table(ACTIVITY_TABLE)
 
     def update(counts: DataFrame, batch: str) -> None:
         changed = materialize(counts, "activity")
-        days = changed.select("log_date", "nivel_log")
-        lake.live.table(ACTIVITY_TABLE).append(changed, replacing=days, batch=batch)
+        activity.append(changed, replacing=changed.select("log_date", "nivel_log"), batch=batch)
 
-    return for_each_batch(daily_activity(log), lake, "load_monitor", update, interval)
+    counts = daily_activity(log)
+    with changed_settings(log.sparkSession, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):
+        return for_each_batch(counts, lake, "load_monitor", update, [activity], interval)

@@ -8,22 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.frames import matching
 from ledgerlake.operators.hierarchy import flag_leaves, rebuild_parents
 from ledgerlake.operators.identities import check_identity
 from ledgerlake.operators.lines import exercise_lines, nonzero_lines, statement_slice
 from ledgerlake.operators.selection import eligible_companies, restrict_to_universe
-from ledgerlake.operators.versions import lines_of, newest_versions, version_number
+from ledgerlake.operators.versions import in_periods, lines_of, newest_versions, version_number
 from ledgerlake.presets import BALANCE_SHEET
-from ledgerlake.schemas import (
-    AMOUNT,
-    CODE,
-    PERIOD,
-    SOURCE_FILING,
-    SOURCE_PERIOD,
-    STATEMENT,
-    VERSION,
-)
+from ledgerlake.schemas import AMOUNT, CODE, PERIOD, SOURCE_FILING, SOURCE_PERIOD, STATEMENT
 from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.warehouse import Lake, Warehouse
 from ledgerlake.streaming.batches import for_each_batch
@@ -33,13 +24,41 @@ BALANCE_LINES_TABLE = "balance_lines"
 BALANCE_STATUS_TABLE = "balance_status"
 
 
+class LatestLines:
+    """A table that holds only the latest version of each source and period.
+
+    A companion table remembers the versions, so that an update need not read the stored lines.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self.lines = warehouse.table(name)
+        self.versions = warehouse.table(f"{name}_versions")
+
+    def update(self, arrivals: DataFrame, batch: str) -> None:
+        """Apply typed lines: a higher version replaces, an equal one adds, a lower one is ignored.
+
+        The versions are written last, so a batch that is offered again finds the same state.
+        """
+        offered = newest_versions(arrivals)
+        stored = self.versions.read() if self.versions.exists() else offered.limit(0)
+        known = stored.select(*SOURCE_PERIOD, version_number().alias("known"))
+        compared = offered.join(known, [*SOURCE_PERIOD], "left").fillna({"known": 0})
+        accepted = materialize(compared.where(version_number() >= F.col("known")), "accepted")
+        raised = accepted.where(version_number() > F.col("known"))
+        superseded = raised.where(F.col("known") > 0).select(*SOURCE_PERIOD)
+        self.lines.append(lines_of(arrivals, accepted.drop("known")), superseded, batch)
+        self.versions.append(raised.drop("known"), superseded, batch)
+
+
 def start_latest_version(raw: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep the table ``latest_lines`` equal to ``latest_version`` of all raw lines so far."""
+    latest = LatestLines(lake.live, LATEST_LINES_TABLE)
 
     def update(lines: DataFrame, batch: str) -> None:
-        keep_latest(materialize(lines, "arrivals"), lake.live, LATEST_LINES_TABLE, batch)
+        latest.update(materialize(lines, "arrivals"), batch)
 
-    return for_each_batch(exercise_lines(raw), lake, "latest_version", update, interval)
+    state = [latest.versions]
+    return for_each_batch(exercise_lines(raw), lake, "latest_version", update, state, interval)
 
 
 def start_balance_status(
@@ -51,33 +70,18 @@ def start_balance_status(
     period. So each touched period is judged afresh, and its earlier verdicts are withdrawn.
     """
     companies = eligible_companies(registry)
+    latest = LatestLines(lake.live, BALANCE_LINES_TABLE)
+    stored_verdicts = lake.live.table(BALANCE_STATUS_TABLE)
 
     def update(lines: DataFrame, batch: str) -> None:
         arrivals = materialize(restrict_to_universe(lines, companies), "arrivals")
-        keep_latest(arrivals, lake.live, BALANCE_LINES_TABLE, batch)
+        latest.update(arrivals, batch)
         periods = arrivals.select(*PERIOD).distinct()
-        touched = matching(nonzero_lines(lake.live.read(BALANCE_LINES_TABLE)), periods, PERIOD)
-        balance = statement_slice(flag_leaves(materialize(touched, "touched")), BALANCE_SHEET.kind)
+        touched = materialize(in_periods(nonzero_lines(latest.lines.read()), periods), "touched")
+        balance = statement_slice(flag_leaves(touched), BALANCE_SHEET.kind)
         verdicts = check_identity(rebuild_parents(balance), BALANCE_SHEET.identity)
-        lake.live.table(BALANCE_STATUS_TABLE).append(verdicts, replacing=periods, batch=batch)
+        stored_verdicts.append(verdicts, replacing=periods, batch=batch)
 
     needed = exercise_lines(raw).select(*SOURCE_FILING, STATEMENT, CODE, AMOUNT)
-    return for_each_batch(needed, lake, "balance_status", update, interval)
-
-
-def keep_latest(arrivals: DataFrame, warehouse: Warehouse, name: str, batch: str) -> None:
-    """Apply a batch of typed lines to a table that holds only the latest version of each period.
-
-    A companion table remembers the versions, so that the lines need not be read. It is written
-    last: a batch that is offered again therefore sees the same state as the first time.
-    """
-    lines, versions = warehouse.table(name), warehouse.table(f"{name}_versions")
-    offered = newest_versions(arrivals)
-    stored = versions.read() if versions.exists() else offered.limit(0)
-    compared = offered.join(stored.withColumnRenamed(VERSION, "stored"), [*SOURCE_PERIOD], "left")
-    lead = version_number() - F.coalesce(version_number("stored"), F.lit(0))
-    accepted = materialize(compared.where(lead >= 0), "accepted")
-    raised = accepted.where(lead > 0).select(*SOURCE_FILING)
-    superseded = accepted.where(F.col(VERSION) != F.col("stored")).select(*SOURCE_PERIOD)
-    lines.append(lines_of(arrivals, accepted.drop("stored")), replacing=superseded, batch=batch)
-    versions.append(raised, replacing=superseded, batch=batch)
+    state = [latest.lines, latest.versions, stored_verdicts]
+    return for_each_batch(needed, lake, "balance_status", update, state, interval)

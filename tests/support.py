@@ -3,7 +3,6 @@
 import io
 import zipfile
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -166,19 +165,3 @@ def assert_matches_sql(result, name: str, data_dir: str) -> None:
     columns, expected = run_sql(name, data_dir)
     assert result.columns == columns
     assert_same_rows(result, expected)
-
-
-@contextmanager
-def settings(spark, values: dict):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

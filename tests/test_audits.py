@@ -13,7 +13,8 @@ from ledgerlake.operators.ranking import number_rows
 from ledgerlake.operators.scorecards import findings, quality_gates, scorecards
 from ledgerlake.presets import BALANCE_SHEET, CASH_FLOW
 from ledgerlake.schemas import COMPANY
-from tests.support import frame, line, lookup, rows, settings
+from ledgerlake.session import changed_settings
+from tests.support import frame, line, lookup, rows
 
 
 def periods(spark, cases, **columns):
@@ -119,7 +120,7 @@ def test_numbering_is_exact_across_many_partitions(spark):
     values = [*range(3_000)]
     random.Random(0).shuffle(values)
     table = literal_frame(spark, [("ab"[v >= 2_900], v) for v in values], "g string, v int")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(table, "g", [F.desc("v")])
     assert len(numbered.inputFiles()) > 4
     assert lookup(numbered, "v", "place") == {v: (2_900 if v < 2_900 else 3_000) - v for v in values}

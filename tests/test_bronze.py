@@ -6,13 +6,14 @@ from datetime import datetime
 import pytest
 
 from ledgerlake.errors import IncompleteWriteError
-from ledgerlake.operators.deliveries import LoadScope
+from ledgerlake.operators.deliveries import LoadScope, narrow_scan
 from ledgerlake.plans.bronze import RawLoad, load_bronze
 from ledgerlake.plans.load_log import LoadLog
 from ledgerlake.schemas import LANDED_FILES, LOAD_LOG
+from ledgerlake.session import changed_settings
 from ledgerlake.sources.landing import read_landing
 from tests.odd_filings import odd_events
-from tests.support import delivery, frame, rows, settings
+from tests.support import delivery, frame, rows, zipped
 
 FIRST, SECOND = "dfp_cia_aberta_2020.zip", "dfp_cia_aberta_2021.zip"
 SCOPE = LoadScope("dfp", 2020, 2021)
@@ -120,7 +121,25 @@ def test_a_landing_area_on_disk_reads_as_landed_files(spark, tmp_path):
         path.parent.mkdir(parents=True)
         path.write_bytes(b"abc")
         os.utime(path, (0, 86_400))
-    with settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
         landed = rows(read_landing(spark, f"{root}/").drop("file_id"))
     details = (datetime(1970, 1, 2), 3, b"abc")
     assert landed == [("", FIRST, *details), ("a b/100%", SECOND, *details)]
+
+
+def test_a_load_from_disk_opens_no_finished_file(spark, lake, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / FIRST).write_bytes(zipped({"t.csv": "A\n1\n", "filler": os.urandom(2_000)}))
+    load_bronze(read_landing(spark, str(landing)), lake, SCOPE)
+    (landing / SECOND).write_bytes(zipped({"t.csv": "A\n2\n"}))
+    # Under this limit, reading the first file again would be an error.
+    with changed_settings(spark, {"spark.sql.sources.binaryFile.maxLength": 1_000}):
+        load_bronze(read_landing(spark, str(landing)), lake, SCOPE)
+    assert rows(lake.raw.read("dfp_t"), "a") == [("1",), ("2",)]
+
+
+def test_too_many_wanted_files_leave_the_scan_whole(spark):
+    landed = spark.range(5).toDF("file_id")
+    assert rows(narrow_scan(landed, landed.where("file_id < 2"), limit=2)) == [(0,), (1,)]
+    assert narrow_scan(landed, landed.where("file_id < 3"), limit=2) is landed

@@ -14,7 +14,7 @@ from ledgerlake.operators.anomalies import filing_anomaly_scores
 from ledgerlake.operators.classifier import AccountGroupModel
 from ledgerlake.operators.components import component_roots
 from ledgerlake.queries import analytics, quality
-from tests.support import frame, line, lookup, rows, run_sql
+from tests.support import frame, line, rows, run_sql
 
 
 def records(name, data_dir) -> list[dict]:

@@ -5,14 +5,13 @@ import unicodedata
 from decimal import Decimal
 
 import pytest
-from hypothesis import HealthCheck, given
-from hypothesis import settings as search_settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlake.frames import literal_frame
 from ledgerlake.functions import amounts, codes, dates, text
-from tests.support import settings
+from ledgerlake.session import changed_settings
 
 
 @pytest.fixture(scope="module", params=["true", "false"], ids=["ansi", "lenient"])
@@ -26,7 +25,7 @@ def check(spark, request):
         results = [row[0] for row in table.select(function(*map(F.col, names))).collect()]
         assert dict(zip(cases, results)) == cases
 
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield run
 
 
@@ -100,7 +99,7 @@ def test_the_first_known_phrase_classifies_a_title(check):
     check(text.classify_statement, cases)
 
 
-@search_settings(max_examples=5, deadline=None, database=None, suppress_health_check=[*HealthCheck])
+@settings(max_examples=5, deadline=None, database=None, suppress_health_check=[*HealthCheck])
 @given(st.lists(st.text("aAéÉçÇãÕİΆёṩ\u0301\u0327\u212b \t\r\n\xa0/"), min_size=50))
 def test_folding_equals_unicode_decomposition(check, texts):
     def expected(value):

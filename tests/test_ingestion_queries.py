@@ -10,7 +10,7 @@ from ledgerlake.queries import ingestion, streams
 from ledgerlake.schemas import REGISTRY_COLUMNS
 from tests import brute_force
 from tests.odd_filings import odd_events, odd_files
-from tests.support import assert_same_rows, rows, run_sql, write_tables
+from tests.support import assert_same_rows, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
