@@ -17,5 +17,6 @@ SELECT c.statement, c.cd_conta,
     any_value(ds_conta) FILTER (depth = 4) AS ds_nivel_4,
     any_value(ds_conta) FILTER (depth = 5) AS ds_nivel_5
 FROM (SELECT DISTINCT statement, cd_conta FROM labelled_lines) c
-LEFT JOIN chosen p ON p.statement = c.statement AND starts_with(c.cd_conta || '.', p.cd_conta || '.')
+LEFT JOIN chosen p
+    ON p.statement = c.statement AND starts_with(c.cd_conta || '.', p.cd_conta || '.')
 GROUP BY ALL

@@ -4,10 +4,12 @@ WITH balance AS (
     SELECT cnpj_cia, dt_refer, versao, cd_conta, vl_conta_tratado AS reported,
         (SELECT sum(coalesce(d.vl_conta_tratado, 0)) FROM balance d
          WHERE d.cnpj_cia = p.cnpj_cia AND d.dt_refer = p.dt_refer AND d.versao = p.versao
-            AND d.is_leaf AND regexp_extract(d.cd_conta, '^(.*)\.\d+$', 1) = p.cd_conta) AS child_sum
+            AND d.is_leaf
+            AND regexp_extract(d.cd_conta, '^(.*)\.\d+$', 1) = p.cd_conta) AS child_sum
     FROM balance p
 ), flagged AS (
-    SELECT *, bool_or(abs(reported - child_sum) > 1) OVER (PARTITION BY cd_conta) IS TRUE AS affected
+    SELECT *,
+        bool_or(abs(reported - child_sum) > 1) OVER (PARTITION BY cd_conta) IS TRUE AS affected
     FROM summed
 )
 SELECT * EXCLUDE (affected),

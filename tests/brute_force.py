@@ -44,8 +44,8 @@ class Member:
     @property
     def kept(self) -> list[list[str | None]]:
         width = len(self.header)
-        fitting = [record for record in self.records if len(record) <= width]
-        return [[value or None for value in each] + [None] * (width - len(each)) for each in fitting]
+        padded = [record + [""] * (width - len(record)) for record in self.records]
+        return [[value or None for value in record] for record in padded if len(record) == width]
 
 
 @dataclass

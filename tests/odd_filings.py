@@ -5,11 +5,11 @@ Everything here is made up for the tests, the corrupted values and damaged archi
 
 import random
 import zipfile
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from ledgerlake.presets import ANNUAL_TABLES, FINISHED_MESSAGE, USUAL_TITLES
-from tests.support import company, delivery, raw_line, write_tables, zipped
+from tests.support import company, delivery, in_table, raw_line, write_tables, zipped
 
 CODES = """
     1 1.01 1.01.01 1.01.02 1.01.02.01 1.02 1.02.03.04 1.02.03.04.05.06.07.08 1.1 1.010 10 10.01
@@ -44,7 +44,12 @@ DEFECTS = {
     "st_conta_fixa": [None],
     "table": ANNUAL_TABLES,
 }
-EQUITY_COLUMNS = ["Patrimônio Líquido Consolidado", "PATRIMONIO\nLIQUIDO CONSOLIDADO", "Capital", None]
+EQUITY_COLUMNS = [
+    "Patrimônio Líquido Consolidado",
+    "PATRIMONIO\nLIQUIDO CONSOLIDADO",
+    "Capital",
+    None,
+]
 
 
 def write_odd_filings(folder: Path, seed: int = 1) -> str:
@@ -126,7 +131,7 @@ def statement_members(lines: list[dict], dataset: str, year: int) -> dict[str, s
     columns = [name for name in lines[0] if name != "table" and not name.startswith("metadata_")]
     tables = sorted({row["table"] for row in lines})
     return {
-        f"{dataset}{table[3:]}_{year}.csv": as_csv([r for r in lines if r["table"] == table], columns)
+        f"{dataset}{table[3:]}_{year}.csv": as_csv(in_table(lines, table), columns)
         for table in tables
     }
 
@@ -139,7 +144,9 @@ def odd_files() -> list[dict]:
     chance = random.Random(2)
     lines = [row for row in odd_lines(chance, companies=4) if not row["table"].endswith("dva_con")]
     awkward = {
-        "Extra_2021.csv": 'A;B;C\n1;2;3;4\n001;x – y;€\n\n5;6\r\n7;8;9;\n"a;""b""\r\nc";;nan\n""\n ',
+        "Extra_2021.csv": (
+            'A;B;C\n1;2;3;4\n001;x – y;€\n\n5;6\r\n7;8;9;\n"a;""b""\r\nc";;nan\n""\n '
+        ),
         "extra.csv_2021.csv": '\r\n\nb;"NEW.col";a; `c`\n5" pipe;"";a\rb;""""',
         "dfp/../up_2021.csv": "X\n1\n",
         "only_header.csv": "A;B",
@@ -174,14 +181,15 @@ def odd_files() -> list[dict]:
 
 
 def odd_events() -> list[dict]:
+    midnight, instant = datetime(2025, 1, 2), timedelta(microseconds=1)
     events = [
         ("north/cad_cia_aberta.csv", "SUCCESS", FINISHED_MESSAGE, datetime(2024, 1, 5)),
         ("south/dfp_cia_aberta_2010.zip", "SUCCESS", f"{FINISHED_MESSAGE}!", datetime(2024, 1, 1)),
         ("south/dfp_cia_aberta_2010.zip", "ERROR", "Later trouble", datetime(2024, 1, 2)),
-        ("north/dfp_cia_aberta_2020.zip", "SUCCESS", None, datetime(2025, 1, 1, 23, 59, 59, 999999)),
-        ("north/dfp_cia_aberta_2020.zip", "SUCCESS", FINISHED_MESSAGE.lower(), datetime(2025, 1, 2)),
-        ("north/dfp_cia_aberta_2021.zip", "success", FINISHED_MESSAGE, datetime(2025, 1, 2)),
-        ("Notes.csv", "WARNING", "New columns", datetime(2025, 1, 2)),
+        ("north/dfp_cia_aberta_2020.zip", "SUCCESS", None, midnight - instant),
+        ("north/dfp_cia_aberta_2020.zip", "SUCCESS", FINISHED_MESSAGE.lower(), midnight),
+        ("north/dfp_cia_aberta_2021.zip", "success", FINISHED_MESSAGE, midnight),
+        ("Notes.csv", "WARNING", "New columns", midnight),
     ]
     names = ["arquivo_origem", "nivel_log", "mensagem", "data_execucao"]
     return [

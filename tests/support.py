@@ -73,6 +73,15 @@ def line(code, amount=1, **columns) -> dict:
     return row | {"dt_refer_ano": int(row["dt_refer"][:4])}
 
 
+def lines_by_company(amounts: dict[str, dict], **columns) -> list[dict]:
+    """Curated lines from each company's amounts by account code."""
+    return [
+        line(code, amount, cnpj_cia=cnpj, **columns)
+        for cnpj, accounts in amounts.items()
+        for code, amount in accounts.items()
+    ]
+
+
 def frame(spark, records, schema=CURATED):
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
@@ -103,20 +112,21 @@ def write_tables(folder: Path, companies=(), lines=(), files=(), events=()) -> s
     return str(folder)
 
 
+def encoded(content: str | bytes) -> bytes:
+    return content.encode("cp1252") if isinstance(content, str) else content
+
+
 def zipped(members: dict, compression=zipfile.ZIP_DEFLATED) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", compression) as archive:
         for name, content in members.items():
-            archive.writestr(name, content.encode("cp1252") if isinstance(content, str) else content)
+            archive.writestr(name, encoded(content))
     return buffer.getvalue()
 
 
 def delivery(file_id, file_name, content, folder="north", day=0) -> dict:
     """A landed file. ``content`` is bytes, text, or the members of a ZIP."""
-    if isinstance(content, dict):
-        content = zipped(content)
-    elif isinstance(content, str):
-        content = content.encode("cp1252")
+    content = zipped(content) if isinstance(content, dict) else encoded(content)
     return {
         "file_id": file_id,
         "folder": folder,

@@ -14,17 +14,13 @@ from ledgerlake.operators.scorecards import findings, quality_gates, scorecards
 from ledgerlake.presets import BALANCE_SHEET, CASH_FLOW
 from ledgerlake.schemas import COMPANY
 from ledgerlake.session import changed_settings
-from tests.support import frame, line, lookup, rows
+from tests.support import frame, line, lines_by_company, lookup, rows
 
 
 def periods(spark, cases, **columns):
     """One period per case, from its amounts by account code. Case 0 is company '00'."""
-    lines = [
-        line(code, amount, cnpj_cia=f"{number:02d}", **columns)
-        for number, amounts in enumerate(cases)
-        for code, amount in amounts.items()
-    ]
-    return frame(spark, lines)
+    numbered = {f"{number:02d}": amounts for number, amounts in enumerate(cases)}
+    return frame(spark, lines_by_company(numbered, **columns))
 
 
 def outcomes(audit, column) -> list:
@@ -80,7 +76,8 @@ def test_rebuilt_cash_above_the_ceiling_is_listed_in_full_and_fails_its_check(sp
 def test_a_lookup_takes_any_company_date_and_codes(spark):
     lines = periods(spark, [{"3.02": "-1.005", "3.01": None, "3.03": 1}] * 2)
     found = audits.filing_lookup(lines, "01", "2020-12-31", ["3.01", "3.02", "3.99"]).collect()
-    assert [(row.cd_conta, row.valor) for row in found] == [("3.01", None), ("3.02", Decimal("-1.01"))]
+    assert [row.cd_conta for row in found] == ["3.01", "3.02"]
+    assert [row.valor for row in found] == [None, Decimal("-1.01")]
 
 
 def test_only_the_report_of_top_duplicates_is_limited(spark):
@@ -123,4 +120,5 @@ def test_numbering_is_exact_across_many_partitions(spark):
     with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(table, "g", [F.desc("v")])
     assert len(numbered.inputFiles()) > 4
-    assert lookup(numbered, "v", "place") == {v: (2_900 if v < 2_900 else 3_000) - v for v in values}
+    expected = {value: (2_900 if value < 2_900 else 3_000) - value for value in values}
+    assert lookup(numbered, "v", "place") == expected

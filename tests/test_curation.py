@@ -25,7 +25,7 @@ from ledgerlake.presets import (
 )
 from ledgerlake.queries.inputs import raw_lines
 from ledgerlake.schemas import AMOUNT, CODE, COMPANY, CURATED, LABEL, REGISTRY, STATUS
-from tests.support import company, frame, line, lookup, raw_frame, raw_line, rows
+from tests.support import company, frame, line, lines_by_company, lookup, raw_frame, raw_line, rows
 
 
 def test_property_managers_are_consolidated_but_not_eligible(spark):
@@ -112,7 +112,7 @@ def test_an_identity_holds_only_below_its_tolerance(spark):
         "absent": {"3.01": 10, "3.03": 10},
         "blank": {"3.01": 10, "3.02": None, "3.03": 10},
     }
-    lines = [line(c, v, cnpj_cia=name) for name, values in filings.items() for c, v in values.items()]
+    lines = lines_by_company(filings)
     verdicts = check_identity(frame(spark, lines), INCOME_STATEMENT.identity)
     assert rows(verdicts, COMPANY, "gap", STATUS) == [
         ("absent", None, "SEM_DADOS"),
@@ -136,5 +136,5 @@ def test_any_lines_conform_to_the_curated_layout(spark, name):
     conformed = conform_schema(spark.sql(f"SELECT '1' AS CD_CONTA, 'kept' AS {name}"))
     assert conformed.dtypes == [(field.name, field.dataType.simpleString()) for field in CURATED]
     status = "NAO_APLICAVEL" if name == "unrelated" else "kept"
-    columns = [STATUS, "flag_normalizacao", "flag_reconstrucao", "conta_nome_completo", "setor_ativ"]
-    assert rows(conformed, *columns) == [(status, False, False, "1", None)]
+    assert rows(conformed, STATUS, "conta_nome_completo", "setor_ativ") == [(status, "1", None)]
+    assert rows(conformed, "flag_normalizacao", "flag_reconstrucao") == [(False, False)]

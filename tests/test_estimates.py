@@ -22,6 +22,10 @@ def records(name, data_dir) -> list[dict]:
     return [dict(zip(columns, row)) for row in values]
 
 
+def prefix(record: dict, segments: int) -> str:
+    return ".".join(record["cd_conta"].split(".")[:segments])
+
+
 @pytest.fixture(params=["odd_dir", "sample_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
@@ -71,7 +75,7 @@ def test_components_match_a_flood_fill(spark):
 
 def test_the_classifier_is_at_least_as_accurate_as_looking_labels_up(spark, sample_dir):
     examples = {
-        (r["cnpj_cia"], r["grupo_dfp_tratado"], r["ds_conta"], ".".join(r["cd_conta"].split(".")[:2]))
+        (r["cnpj_cia"], r["grupo_dfp_tratado"], r["ds_conta"], prefix(r, 2))
         for r in records("consolidate_statements", sample_dir)
         if r["st_conta_fixa"] == "N" and r["ds_conta"] is not None and r["cd_conta"].count(".") >= 2
     }
@@ -80,8 +84,9 @@ def test_the_classifier_is_at_least_as_accurate_as_looking_labels_up(spark, samp
     for _, statement, label, group in sorted(examples - held_out, key=lambda example: example[3]):
         votes[statement, label][group] += 1
         votes[statement][group] += 1
+    commonest = {key: tally.most_common(1)[0][0] for key, tally in votes.items()}
     baseline = sum(
-        [group] == [best for best, _ in (votes[statement, label] or votes[statement]).most_common(1)]
+        group == commonest.get((statement, label), commonest.get(statement))
         for _, statement, label, group in held_out
     )
     result = analytics.account_group_classifier(spark, sample_dir).collect()
@@ -100,7 +105,8 @@ def test_the_classifier_backs_off_from_labels_to_words_to_the_statement(spark):
         ("BP", "Palavras inéditas", "1.01"),
         ("DVA", "Estoques de grãos", None),
     ]
-    assert rows(model.predict(literal_frame(spark, [row[:2] for row in expected], layout))) == expected
+    unlabelled = literal_frame(spark, [row[:2] for row in expected], layout)
+    assert rows(model.predict(unlabelled)) == expected
 
 
 def lloyd_cost(points: np.ndarray, seed: int) -> float:
@@ -165,7 +171,8 @@ def test_an_unusual_composition_scores_highest_whatever_its_size(spark):
     lines = filing("A", 2021, 90, 10) + filing("Z", 1999, 1, 1)
     for cnpj, year, size in [("A", 2020, 1), ("B", 2020, 1), ("B", 2021, 1000), ("C", 2021, 1)]:
         lines += filing(cnpj, year, 20 * size, 80 * size)
-    scores = {(r.cnpj_cia, r.dt_refer_ano): r for r in filing_anomaly_scores(frame(spark, lines)).collect()}
+    result = filing_anomaly_scores(frame(spark, lines)).collect()
+    scores = {(row.cnpj_cia, row.dt_refer_ano): row for row in result}
     assert scores.pop(("Z", 1999)).anomaly_score is None
     top = max(scores.values(), key=lambda row: row.anomaly_score)
     assert (top.cnpj_cia, top.dt_refer_ano, top.suspect_account) == ("A", 2021, "1.01.01")
@@ -179,12 +186,13 @@ def test_anomaly_distances_match_comparing_every_pair(spark, data_dir):
         if r["is_leaf"] and r["vl_conta_tratado"] and not r["cd_conta"].startswith("3.99"):
             filing = (r["cnpj_cia"], r["dt_refer"], r["versao"])
             key = (filing, r["statement"], r["cnpj_cia"], (r["setor_ativ"], r["dt_refer_ano"]))
-            weights[key][".".join(r["cd_conta"].split(".")[:3])] += abs(r["vl_conta_tratado"])
+            weights[key][prefix(r, 3)] += abs(r["vl_conta_tratado"])
     shares = {key: {a: float(v / w.total()) for a, v in w.items()} for key, w in weights.items()}
     distances = defaultdict(list)
     for key, own in shares.items():
         for name, slot in (("history_distance", 2), ("peer_distance", 3)):
-            others = [s for k, s in shares.items() if k != key and (k[1], k[slot]) == (key[1], key[slot])]
+            group = (key[1], key[slot])
+            others = [s for k, s in shares.items() if k != key and (k[1], k[slot]) == group]
             if others:
                 mean = {a: np.mean([s.get(a, 0) for s in others]) for a in set(own).union(*others)}
                 distances[key[0], name].append(sum(abs(own.get(a, 0) - mean[a]) for a in mean) / 2)

@@ -36,7 +36,8 @@ def test_codes(check):
     check(codes.parent_code, {"1": None, "1.01.02": "1.01"})
     check(lambda code: codes.code_prefix(code, 2), {"1": None, "1.01": "1.01", "1.01.02": "1.01"})
     check(lambda code: codes.is_child_of(code, "1"), {"1.1": True, "10.1": False, "1.1.1": False})
-    check(codes.two_digit_parent, {"3.04.01": "3.04", "3.04.1.2": "3.04", "3.04.1": None, "34": None})
+    check(codes.two_digit_parent, {"3.04.01": "3.04", "3.04.1.2": "3.04"})
+    check(codes.two_digit_parent, {"3.04.1": None, "3.04.001": None, "34": None})
     invalid = [None, "", "1.", ".1", "1..1", "1.a", "1\n", "١"]
     check(codes.is_account_code, {"1" + ".01" * 5000: True} | dict.fromkeys(invalid, False))
 
@@ -63,8 +64,10 @@ def test_amounts_are_cut_before_they_are_scaled(check):
 
 def test_malformed_amounts(check):
     missing, malformed = [None, " ", " nan"], ["NaN", "1e3", "+1", "1.", "1,5", "\t1", "1" * 16]
-    check(amounts.is_amount_or_missing, dict.fromkeys(missing, True) | dict.fromkeys(malformed, False))
-    check(amounts.lenient_amount, {" -1.5 ": Decimal("-1.5")} | dict.fromkeys(missing + malformed, 0))
+    check(amounts.is_amount_or_missing, dict.fromkeys(missing, True))
+    check(amounts.is_amount_or_missing, dict.fromkeys(malformed, False))
+    check(amounts.lenient_amount, {" -1.5 ": Decimal("-1.5")})
+    check(amounts.lenient_amount, dict.fromkeys(missing + malformed, 0))
 
 
 def test_sums_keep_their_last_decimal_place(check):

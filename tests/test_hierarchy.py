@@ -14,7 +14,7 @@ from ledgerlake.presets import BALANCE_SHEET
 from ledgerlake.queries.inputs import labelled_lines
 from ledgerlake.queries.statements import rebuild_parents_bottom_up
 from ledgerlake.schemas import AMOUNT, CODE, COMPANY, REBUILT
-from tests.support import assert_same_rows, frame, line, lookup, rows, run_sql
+from tests.support import assert_same_rows, frame, line, lines_by_company, lookup, rows, run_sql
 
 FILINGS = {
     "A": {"1.01": 100, "1.01.01": 60, "1.01.02": 30},
@@ -38,7 +38,7 @@ def test_a_parent_needs_a_descendant_in_whole_segments_and_in_its_own_filing(spa
     ],
 )
 def test_the_two_repair_modes(spark, mode, expected):
-    lines = [line(c, v, cnpj_cia=name) for name, values in FILINGS.items() for c, v in values.items()]
+    lines = lines_by_company(FILINGS)
     repaired = rebuild_parents(flag_leaves(frame(spark, lines)), mode)
     assert rows(repaired.where("cd_conta = '1.01'"), COMPANY, AMOUNT, REBUILT) == expected
 
@@ -67,7 +67,8 @@ def repair_recursively(lines) -> list[tuple]:
         for code in below:
             if any(code.startswith(f"{other}.") for other in below):
                 continue
-            reported, children = max(filings[filing][code], default=None), settle(filing, f"{code}.")
+            reported = max(filings[filing][code], default=None)
+            children = settle(filing, f"{code}.")
             total = sum(amount or 0 for amount in children)
             rebuilt = bool(children) and (reported is None or abs(reported - total) > 1)
             settled.append(total if rebuilt else reported)

@@ -60,7 +60,9 @@ def test_csv_member_report(spark, data_dir, archives):
         numbers = (width, len(member.kept), short, len(member.records) - len(member.kept))
         return numbers if member.outcome == "loaded" else (None,) * 4
 
-    expected = [(a.name, m.name, m.table, m.outcome, *counts(m)) for a in archives for m in a.members]
+    expected = [
+        (a.name, m.name, m.table, m.outcome, *counts(m)) for a in archives for m in a.members
+    ]
     assert_same_rows(ingestion.csv_member_report(spark, data_dir), expected)
 
 

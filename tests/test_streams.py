@@ -47,9 +47,10 @@ def run_with_crash(monkeypatch):
                 raise OSError("stopped")
             commit(target, *details)
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(Table, "_commit", crash)
-            start().awaitTermination()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                start().awaitTermination()
         start().awaitTermination()
 
     return run
@@ -86,7 +87,8 @@ def test_latest_version(lake, inbox, odd_dir, replay):
 
     replay(ANNUAL_TABLES, start, crash_at=f"{LATEST_LINES_TABLE}_versions")
     columns, _ = run_sql("latest_version", odd_dir)
-    assert_matches_sql(lake.live.read(LATEST_LINES_TABLE).select(columns), "latest_version", odd_dir)
+    stored = lake.live.read(LATEST_LINES_TABLE)
+    assert_matches_sql(stored.select(columns), "latest_version", odd_dir)
 
 
 def test_balance_status(spark, lake, inbox, odd_dir, replay):
