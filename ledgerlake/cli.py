@@ -1,18 +1,23 @@
 """Run the jobs from a shell or from ``spark-submit``."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 from ledgerlake.errors import LedgerLakeError
 from ledgerlake.operators.deliveries import LoadScope
 from ledgerlake.plans.bronze import load_bronze
+from ledgerlake.plans.publish import publish_tables
+from ledgerlake.plans.refresh import refresh_lake
 from ledgerlake.plans.reports import audit_statements, audit_summary, report_universe
 from ledgerlake.plans.silver import ALL_STEPS, STEPS, Curation, quarterly_tables
-from ledgerlake.presets import DATASETS, DEFAULT_OPTIONS, FIRST_YEAR, LEGACY_OPTIONS
+from ledgerlake.presets import CURATED_LAYER, DATASETS, DEFAULT_OPTIONS, FIRST_YEAR, LEGACY_OPTIONS
 from ledgerlake.session import build_session
+from ledgerlake.sources.database import Database
 from ledgerlake.sources.landing import read_landing
 from ledgerlake.sources.tables import ParquetFolder, TableSource
 from ledgerlake.sources.warehouse import Lake
@@ -51,8 +56,20 @@ def universe(lake: Lake, args: argparse.Namespace) -> None:
 
 def audit(lake: Lake, args: argparse.Namespace) -> None:
     """Run the twenty checks on the curated statements."""
-    summary = audit_summary(audit_statements(lake.curated, lake.reports))
-    summary.orderBy("statement").show(truncate=False)
+    audit_summary(audit_statements(lake.curated, lake.reports)).show(truncate=False)
+
+
+def refresh(lake: Lake, args: argparse.Namespace) -> None:
+    """Ingest the registry and the annual statements, then curate and audit them."""
+    checks = refresh_lake(read_landing(lake.spark, args.landing), lake)
+    audit_summary(checks).show(truncate=False)
+
+
+def publish(lake: Lake, args: argparse.Namespace) -> None:
+    """Replace the five curated tables in a database."""
+    options = json.loads(args.options.read_text()) if args.options else {}
+    target = Database(lake.spark, args.url, args.schema, options)
+    publish_tables(lake.curated, target).show(truncate=False)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -83,7 +100,6 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     loading = add(ingest)
-    loading.add_argument("--landing", required=True, help="folder that files are delivered to")
     loading.add_argument("--dataset", nargs="+", type=str.lower, choices=DATASETS, default=DATASETS)
     loading.add_argument("--start-year", type=int, default=FIRST_YEAR)
     loading.add_argument("--end-year", type=int, default=date.today().year)
@@ -94,6 +110,13 @@ def _parser() -> argparse.ArgumentParser:
     curating.add_argument("--strict", action="store_true", help="fail on a bad date or amount")
     curating.add_argument("--legacy", action="store_true", help="use the older, lossy rules")
 
+    publishing = add(publish)
+    publishing.add_argument("--url", required=True, help="JDBC URL of the database")
+    publishing.add_argument("--schema", default=CURATED_LAYER)
+    publishing.add_argument("--options", type=Path, help="JSON file with user, password and so on")
+
+    for options in (loading, add(refresh)):
+        options.add_argument("--landing", required=True, help="folder that files are delivered to")
     for options in (curating, add(universe)):
         options.add_argument("--raw", help="read raw tables from NAME.parquet in this folder")
     for command in (quarters, figures, audit):

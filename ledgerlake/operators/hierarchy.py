@@ -86,8 +86,9 @@ def _rebuild_table_wide(lines: DataFrame, tolerance: int) -> DataFrame:
 
 
 def _replace_flagged(lines: DataFrame, replacement: str) -> DataFrame:
+    """A sum too large for an amount becomes a missing one, which the volume check then reports."""
     flagged = F.col(REBUILT).eqNullSafe(True)
-    repaired = F.when(flagged, F.col(replacement).cast(AMOUNT_TYPE)).otherwise(F.col(AMOUNT))
+    repaired = F.when(flagged, F.col(replacement).try_cast(AMOUNT_TYPE)).otherwise(F.col(AMOUNT))
     return lines.withColumns({"reported": F.col(AMOUNT), AMOUNT: repaired, REBUILT: flagged})
 
 

@@ -114,7 +114,7 @@ def universe_summary(registry: DataFrame, rules: Sequence[Rule] = UNIVERSE_RULES
 
 
 def distributions(companies: DataFrame, dimensions: Sequence[str] = (*DIMENSIONS,)) -> DataFrame:
-    """Count, share, chart label and rank of every value of each dimension.
+    """Count, share, chart label and rank of every value of each dimension, largest first.
 
     Free-text dimensions can have any number of values, but N rows allow fewer than sqrt(2N)
     different counts. Ranks and totals are therefore taken over the counts, not over the values.
@@ -132,8 +132,10 @@ def distributions(companies: DataFrame, dimensions: Sequence[str] = (*DIMENSIONS
         (at_least - F.col("ties") + 1).cast("int").alias("size_rank"),
     )
     label = F.concat("n", F.lit("  ("), "pct", F.lit("%)")).alias("label")
-    return attach(values, ranks, ["dimension", "n"]).select(
-        "dimension", "dim_value", "n", "pct", label, "size_rank"
+    return (
+        attach(values, ranks, ["dimension", "n"])
+        .select("dimension", "dim_value", "n", "pct", label, "size_rank")
+        .orderBy(ascending("dimension", "size_rank", "dim_value"))
     )
 
 

@@ -66,8 +66,10 @@ def dictionary_near_misses(
     labels = lines.groupBy(statement_name(), REPORTED_LABEL).agg(
         F.count("*").alias("line_count"), F.count_distinct(COMPANY).alias("companies")
     )
+    # For a nullable join key Spark adds a null test, and would run it on every single line.
+    folded = F.coalesce(fold(F.col(REPORTED_LABEL)), F.lit(""))
     return (
-        labels.withColumn("folded", fold(F.col(REPORTED_LABEL)))
+        labels.withColumn("folded", folded)
         .join(entries.withColumn("folded", fold(F.col("reported"))), ["statement", "folded"])
         .where(~F.array_contains("known", F.col(REPORTED_LABEL)))
         .select("statement", REPORTED_LABEL, "suggested", "line_count", "companies")

@@ -45,52 +45,63 @@ class RawLoad:
         self._run_id = uuid.uuid4().hex
         self._started_at = datetime.now(UTC)
         self._failures: dict[str, Exception] = {}
-        blocks = members.member_blocks(narrow_scan(landed, files), files)
+        self._known_columns = {
+            name: lake.raw.table(name).columns()
+            for name in lake.raw.names()
+            if name.startswith(scope.datasets)
+        }
         # Table names come from the archives and need not be valid folder names; their hashes are.
-        shelved = blocks.withColumn("shelf", F.hash("target_table"))
-        self._blocks = materialize(shelved, "blocks", partition_by=["shelf"])
+        blocks = members.member_blocks(landed, files).withColumn("shelf", F.hash("target_table"))
+        self._blocks = materialize(blocks, "blocks", partition_by=["shelf"])
 
     @classmethod
     def of_pending(cls, landed: DataFrame, lake: Lake, scope: LoadScope) -> "RawLoad":
         """The load of all that is expected in ``scope`` and not finished."""
-        history = LoadLog(lake.logs).read(scope.datasets)
-        files = materialize(pending_files(source_manifest(landed, scope), history), "pending")
-        return cls(landed, files, lake, scope)
+        log, manifest = LoadLog(lake.logs), source_manifest(landed, scope)
+        if not log.exists(scope.datasets):
+            return cls(landed, materialize(manifest, "pending"), lake, scope)
+        files = materialize(pending_files(manifest, log.read(scope.datasets)), "pending")
+        return cls(narrow_scan(landed, files), files, lake, scope)
 
     def store(self) -> None:
-        """Write the rows, and log the attempts, defects and drift.
-
-        Tables without new rows take part too: a republished archive may have dropped their member.
-        """
-        raw = self._lake.raw
-        known = {
-            name: raw.table(name).columns()
-            for name in raw.names()
-            if name.startswith(self._scope.datasets)
-        }
+        """Write the rows, and log the attempts, defects and drift."""
         listed = members.list_members(self._blocks)
-        columns: dict[str, list[str]] = {name: [] for name in known}
-        # Only the schemas are fetched: one row per table and column.
-        layout = members.table_columns(listed).collect()
-        for row in sorted(layout, key=lambda row: row["first"]):
-            columns.setdefault(row["target_table"], []).append(row["column"])
 
         def log_opening() -> None:
-            drift = members.schema_drift(listed, known)
+            drift = members.schema_drift(listed, self._known_columns)
             self._log(load_events.opening_events(self._files, listed, drift))
 
-        writes = [partial(self._store_table, *table) for table in columns.items()]
-        nothing_landed = not layout and listed.isEmpty()
-        run_together(self._lake.spark, [log_opening] if nothing_landed else [log_opening, *writes])
+        def store_tables() -> None:
+            writes = [partial(self._store_table, *table) for table in self._layout(listed).items()]
+            run_together(self._lake.spark, writes)
+
+        run_together(self._lake.spark, [log_opening, store_tables])
 
     def finish(self) -> None:
         """Log the stored members and the finished archives; then fail if a table was not stored."""
-        report = members.member_report(self._blocks)
-        self._log(load_events.closing_events(report, [*self._failures]))
+        events = load_events.closing_events(members.member_report(self._blocks), [*self._failures])
+        if self._failures.keys() & self._known_columns.keys():
+            # An existing table that was not updated may still hold old rows of any archive.
+            events = events.where(F.col("event") != "finished")
+        self._log(events)
         if self._failures:
             names, cause = ", ".join(sorted(self._failures)), next(iter(self._failures.values()))
             raise IncompleteWriteError(f"Could not store {names}; load again to retry.") from cause
 
+    def _layout(self, listed: DataFrame) -> dict[str, list[str]]:
+        """The tables to write, with the columns that this load brings to each.
+
+        Tables without new rows take part too: a republished archive may have dropped their member.
+        Only names are fetched from the cluster, one row per table and column.
+        """
+        found = members.table_columns(listed).collect()
+        if not found and listed.isEmpty():
+            return {}
+        layout: dict[str, list[str]] = {name: [] for name in self._known_columns}
+        for row in sorted(found, key=lambda row: row["first"]):
+            layout.setdefault(row["target_table"], []).append(row["column"])
+        return layout
+
     def _store_table(self, name: str, columns: list[str]) -> None:
         own = (F.col("shelf") == F.hash(F.lit(name))) & (F.col("target_table") == name)
         lineage = members.load_lineage(self._started_at)

@@ -56,7 +56,7 @@ def audit_statements(curated: TableSource, reports: Warehouse) -> DataFrame:
 
 def audit_summary(checks: DataFrame) -> DataFrame:
     """Approve or reject each statement, given the result of ``audit_statements``."""
-    return scorecard_summary(checks, "total_linhas")
+    return scorecard_summary(checks, "total_linhas").orderBy("statement")
 
 
 def _deliver(parts: Mapping[str, DataFrame], reports: Warehouse) -> None:

@@ -12,8 +12,10 @@ from ledgerlake.dictionaries import BALANCE_SHEET_LABELS, CASH_FLOW_LABELS, INCO
 
 # Published datasets: annual statements, quarterly statements, the yearly disclosure form and the
 # company registry. The first three come as one ZIP per year, the registry as one CSV snapshot.
+ANNUAL_DATASET = "dfp"
+QUARTERLY_DATASET = "itr"
 REGISTRY_DATASET = "cad"
-DATASETS = ("dfp", "itr", "fre", REGISTRY_DATASET)
+DATASETS = (ANNUAL_DATASET, QUARTERLY_DATASET, "fre", REGISTRY_DATASET)
 FIRST_YEAR = 2010
 
 # Raw tables that curation reads.

@@ -8,9 +8,16 @@ from ledgerlake.operators.deliveries import LoadScope
 from ledgerlake.operators.raw_profiles import archive_rows, column_fill
 from ledgerlake.plans.bronze import RawLoad, load_bronze
 from ledgerlake.plans.load_log import LoadLog
-from ledgerlake.plans.reports import audit_statements
+from ledgerlake.plans.refresh import refresh_lake
 from ledgerlake.plans.silver import Curation, quarterly_tables
-from ledgerlake.presets import DATASETS, FIRST_YEAR, QUARTERLY_TABLE, REGISTRY_TABLE
+from ledgerlake.presets import (
+    DATASETS,
+    FIRST_YEAR,
+    QUARTERLY_DATASET,
+    QUARTERLY_TABLE,
+    REGISTRY_DATASET,
+    REGISTRY_TABLE,
+)
 from ledgerlake.queries.inputs import scratch_lake
 from ledgerlake.schemas import (
     AMOUNT,
@@ -93,7 +100,8 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each folder's current registry snapshot, and return the stored registry."""
-    return OrEmpty(_loaded_lake(spark, data_dir, "cad").raw).read(REGISTRY_TABLE, REGISTRY)
+    lake = _loaded_lake(spark, data_dir, REGISTRY_DATASET)
+    return OrEmpty(lake.raw).read(REGISTRY_TABLE, REGISTRY)
 
 
 def ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +139,7 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def eligibility_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies that each republished registry snapshot moved into or out of the selection."""
     landed = _landed(spark, data_dir)
-    snapshots = deliveries.all_deliveries(landed, closed_scope("cad"))
+    snapshots = deliveries.all_deliveries(landed, closed_scope(REGISTRY_DATASET))
     blocks = materialize(members.member_blocks(landed, snapshots), "blocks")
     readable = members.list_members(blocks).where(F.col("outcome") == LOADED)
     return selection.eligibility_changes(
@@ -142,7 +150,7 @@ def eligibility_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarterly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the quarterly archives and consolidate them under the rules of the annual ones."""
-    lake = _loaded_lake(spark, data_dir, "cad", "itr")
+    lake = _loaded_lake(spark, data_dir, REGISTRY_DATASET, QUARTERLY_DATASET)
     Curation(OrEmpty(lake.raw), lake.curated).consolidate_quarters(quarterly_tables(lake.raw))
     stored = lake.curated.read(QUARTERLY_TABLE)
     return stored.select(*SOURCE_FILING, STATEMENT, CODE, LABEL, AMOUNT, IS_LEAF)
@@ -150,9 +158,8 @@ def quarterly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_to_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything, from landed files through raw and curated tables to the twenty checks."""
-    lake = _loaded_lake(spark, data_dir, "cad", "dfp")
-    Curation(OrEmpty(lake.raw), lake.curated).run()
-    return audit_statements(lake.curated, lake.reports).drop("approved")
+    checks = refresh_lake(_landed(spark, data_dir), scratch_lake(spark), closed_scope())
+    return checks.drop("approved")
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,10 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root``. Content is only read by the plans that select it."""
+    """Every file under ``root``; one directly in it has a null ``folder``.
+
+    Content is only read by the plans that select it.
+    """
     files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
     return _as_landed_files(files, root)
 
@@ -34,7 +37,7 @@ def _as_landed_files(files: DataFrame, root: str) -> DataFrame:
     identity = ["_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size"]
     return files.select(
         F.xxhash64(*identity).alias("file_id"),
-        F.regexp_extract(relative, r"(?s)\A(.*)/", 1).alias("folder"),
+        F.regexp_substr(relative, F.lit(r"(?s)\A.+(?=/)")).alias("folder"),
         F.substring_index(relative, "/", -1).alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),
         F.col("length").alias("size_bytes"),

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,7 @@ from ledgerlake.operators.lines import union_statements
 from ledgerlake.presets import ANNUAL_TABLES, REGISTRY_TABLE, USUAL_TITLES
 from ledgerlake.queries.sql import sql_for
 from ledgerlake.schemas import CURATED, LANDED_FILES, LOAD_LOG, RAW_STATEMENT, REGISTRY
+from ledgerlake.sources.warehouse import Table
 
 ASSETS, LIABILITIES, INCOME, COMPREHENSIVE, EQUITY, CASH, VALUE_ADDED = ANNUAL_TABLES
 
@@ -175,3 +177,15 @@ def assert_matches_sql(result, name: str, data_dir: str) -> None:
     columns, expected = run_sql(name, data_dir)
     assert result.columns == columns
     assert_same_rows(result, expected)
+
+
+def crash_before_commit(table_name: str):
+    """A context in which writes to that table die after their files exist, but do not yet count."""
+    commit = Table._commit
+
+    def crash(table, *details):
+        if table.path.endswith(f"/{table_name}"):
+            raise OSError("stopped")
+        commit(table, *details)
+
+    return mock.patch.object(Table, "_commit", crash)

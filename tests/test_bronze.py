@@ -13,7 +13,7 @@ from ledgerlake.schemas import LANDED_FILES, LOAD_LOG
 from ledgerlake.session import changed_settings
 from ledgerlake.sources.landing import read_landing
 from tests.odd_filings import odd_events
-from tests.support import delivery, frame, rows, zipped
+from tests.support import crash_before_commit, delivery, frame, rows, zipped
 
 FIRST, SECOND = "dfp_cia_aberta_2020.zip", "dfp_cia_aberta_2021.zip"
 SCOPE = LoadScope("dfp", 2020, 2021)
@@ -95,6 +95,17 @@ def test_a_table_that_cannot_be_written_stops_no_other(lake):
     assert events(lake, "finished") == [f"north/{SECOND}"]
 
 
+def test_an_archive_stays_pending_until_its_old_rows_are_gone(lake):
+    old = delivery(1, FIRST, {"t.csv": "A\nold\n", "gone.csv": "A\nold\n"})
+    new = delivery(2, FIRST, {"t.csv": "A\nnew\n"})
+    load(lake, old)
+    with crash_before_commit("dfp_gone"), pytest.raises(IncompleteWriteError):
+        load(lake, old, new)
+    load(lake, old, new)
+    assert lake.raw.read("dfp_gone").isEmpty()
+    assert rows(lake.raw.read("dfp_t"), "a") == [("new",)]
+
+
 def test_a_failed_log_write_does_not_stop_the_load(lake, monkeypatch, caplog):
     def fail(*_):
         raise OSError("disk full")
@@ -124,7 +135,7 @@ def test_a_landing_area_on_disk_reads_as_landed_files(spark, tmp_path):
     with changed_settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
         landed = rows(read_landing(spark, f"{root}/").drop("file_id"))
     details = (datetime(1970, 1, 2), 3, b"abc")
-    assert landed == [("", FIRST, *details), ("a b/100%", SECOND, *details)]
+    assert landed == [("a b/100%", SECOND, *details), (None, FIRST, *details)]
 
 
 def test_a_load_from_disk_opens_no_finished_file(spark, lake, tmp_path):

@@ -11,7 +11,7 @@ from ledgerlake.operators.hierarchy import (
     rebuild_parents,
 )
 from ledgerlake.presets import BALANCE_SHEET
-from ledgerlake.queries.inputs import labelled_lines
+from ledgerlake.queries.inputs import account_lines
 from ledgerlake.queries.statements import rebuild_parents_bottom_up
 from ledgerlake.schemas import AMOUNT, CODE, COMPANY, REBUILT
 from tests.support import assert_same_rows, frame, line, lines_by_company, lookup, rows, run_sql
@@ -44,7 +44,7 @@ def test_the_two_repair_modes(spark, mode, expected):
 
 
 def test_a_second_repair_changes_nothing(spark, odd_dir):
-    once = rebuild_parents(labelled_lines(spark, odd_dir, BALANCE_SHEET))
+    once = rebuild_parents(account_lines(spark, odd_dir, BALANCE_SHEET))
     assert set(rows(once.where(REBUILT), "is_leaf")) == {(False,)}
     assert rebuild_parents(once).where(REBUILT).isEmpty()
 

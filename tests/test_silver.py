@@ -1,5 +1,8 @@
 """The curation, merge and report jobs, and what they leave stored."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake.errors import MalformedLinesError, MissingTableError
@@ -8,10 +11,17 @@ from ledgerlake.plans.merge import merge_restatements
 from ledgerlake.plans.reports import audit_statements
 from ledgerlake.plans.silver import STEPS, Curation
 from ledgerlake.presets import CONSOLIDATED_TABLE, CurationOptions
-from ledgerlake.schemas import AMOUNT, CODE, COMPANY, REGISTRY
+from ledgerlake.schemas import AMOUNT, CODE, COMPANY, DATE, REGISTRY
 from ledgerlake.sources.tables import ParquetFolder
-from ledgerlake.sources.warehouse import Table
-from tests.support import company, frame, raw_frame, raw_line, rows, write_tables
+from tests.support import (
+    company,
+    crash_before_commit,
+    frame,
+    raw_frame,
+    raw_line,
+    rows,
+    write_tables,
+)
 
 LINES = [
     *(raw_line(code, 10) for code in ("1", "1.01", "2", "2.01", "3.01", "6.01")),
@@ -80,6 +90,15 @@ def test_an_empty_result_is_reported_and_keeps_the_stored_table(curation, lake,
     assert "is empty" in caplog.text
 
 
+def test_each_stored_file_is_ordered_by_company_date_and_code(spark, lake, odd_dir):
+    Curation(ParquetFolder(spark, odd_dir), lake.curated).consolidate()
+    files = [*Path(lake.curated.table(CONSOLIDATED_TABLE).path).rglob("*.parquet")]
+    assert len({file.parent.name for file in files}) == 7
+    for file in files:
+        keys = [*zip(*pq.ParquetFile(file).read([COMPANY, DATE, CODE]).to_pydict().values())]
+        assert keys == sorted(keys)
+
+
 def test_strict_mode_stops_on_dates_and_amounts_only(curation, lake):
     with pytest.raises(MalformedLinesError):
         curation([*LINES, raw_line("1", "1,5", cnpj_cia=None)], strict=True).consolidate()
@@ -109,15 +128,7 @@ def test_a_merge_is_completed_by_a_rerun_and_applies_once(spark, curation, lake,
         registry = frame(spark, COMPANIES, REGISTRY)
         merge_restatements(raw_frame(spark, arrivals), registry, lake.curated, "june")
 
-    commit = Table._commit
-
-    def stop_before_the_lines(table, *details):
-        if table.path.endswith(CONSOLIDATED_TABLE):
-            raise OSError("stopped")
-        commit(table, *details)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "_commit", stop_before_the_lines)
+    with crash_before_commit(CONSOLIDATED_TABLE), pytest.raises(OSError):
         merge()
     assert lake.curated.read(CONSOLIDATED_TABLE).count() == 4
     for _ in range(2):

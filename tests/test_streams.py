@@ -15,7 +15,6 @@ from ledgerlake.queries.inputs import registry
 from ledgerlake.schemas import LANDED_FILES, LOAD_LOG, RAW_STATEMENT
 from ledgerlake.sources.landing import stream_landing
 from ledgerlake.sources.tables import ParquetFolder
-from ledgerlake.sources.warehouse import Table
 from ledgerlake.streaming.ingest import start_ingest
 from ledgerlake.streaming.monitor import ACTIVITY_TABLE, start_load_monitor
 from ledgerlake.streaming.statements import (
@@ -24,7 +23,15 @@ from ledgerlake.streaming.statements import (
     start_balance_status,
     start_latest_version,
 )
-from tests.support import assert_matches_sql, delivery, rows, run_sql, write_rows, zipped
+from tests.support import (
+    assert_matches_sql,
+    crash_before_commit,
+    delivery,
+    rows,
+    run_sql,
+    write_rows,
+    zipped,
+)
 
 BATCHES = 3
 FIRST, SECOND, THIRD = (f"dfp_cia_aberta_{year}.zip" for year in (2020, 2021, 2022))
@@ -35,29 +42,20 @@ def inbox(spark, tmp_path):
     return ParquetFolder(spark, str(tmp_path / "inbox"))
 
 
-@pytest.fixture
-def run_with_crash(monkeypatch):
-    """Run a stream until it dies just before committing to ``table``, and then run it again."""
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    monkeypatch.setattr("ledgerlake.streaming.batches.BATCHES_PER_COMPACTION", 2)
 
-    def run(start, table):
-        commit = Table._commit
 
-        def crash(target, *details):
-            if target.path.endswith(table):
-                raise OSError("stopped")
-            commit(target, *details)
-
-        with monkeypatch.context() as patch:
-            patch.setattr(Table, "_commit", crash)
-            with pytest.raises(StreamingQueryException, match="stopped"):
-                start().awaitTermination()
+def run_with_crash(start, table):
+    """Run a stream until it dies just before committing to ``table``, and then run it again."""
+    with crash_before_commit(table), pytest.raises(StreamingQueryException, match="stopped"):
         start().awaitTermination()
-
-    return run
+    start().awaitTermination()
 
 
 @pytest.fixture
-def replay(odd_dir, inbox, run_with_crash):
+def replay(odd_dir, inbox):
     """Deliver the odd tables in random parts, restarting after each and crashing in the second."""
 
     def run(tables, start, crash_at):
@@ -108,7 +106,7 @@ def test_load_monitor(lake, inbox, odd_dir, replay):
     assert_matches_sql(lake.live.read(ACTIVITY_TABLE), "stream_load_monitor", odd_dir)
 
 
-def test_ingest_follows_each_archives_current_delivery(lake, inbox, run_with_crash):
+def test_ingest_follows_each_archives_current_delivery(lake, inbox):
     def start():
         return start_ingest(inbox.stream("landed", LANDED_FILES), lake, LoadScope("dfp"))
 
