@@ -52,6 +52,15 @@ def attach_status(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     return judged.withColumn(STATUS, F.coalesce(STATUS, F.lit(NO_DATA)))
 
 
+def changed_verdicts(current: DataFrame, legacy: DataFrame) -> DataFrame:
+    """The filings that two ``check_identity`` results judge differently, or that only one has."""
+    before = legacy.select(
+        *FILING, F.col("gap").alias("legacy_gap"), F.col(STATUS).alias("legacy_status")
+    )
+    compared = current.select(*FILING, "gap", STATUS).join(before, [*FILING], "full")
+    return compared.where(~F.col(STATUS).eqNullSafe(F.col("legacy_status")))
+
+
 def validation_rate(verdicts: DataFrame, statements: Sequence[Statement] = STATEMENTS) -> DataFrame:
     """The share of checkable filings that pass, from verdicts or from lines that carry them."""
     status = F.col(STATUS)

@@ -16,7 +16,7 @@ from ledgerlake.operators.lines import exercise_lines, statement_slice
 from ledgerlake.operators.selection import attach_sector, consolidation_universe, eligible_companies
 from ledgerlake.operators.versions import newest_versions
 from ledgerlake.plans.silver import Curation, read_statements
-from ledgerlake.presets import REGISTRY_TABLE, Statement
+from ledgerlake.presets import REGISTRY_TABLE, Statement, VersionOrder
 from ledgerlake.schemas import (
     ACCOUNT,
     AMOUNT,
@@ -59,11 +59,13 @@ def universe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_lines(lines, current_versions(lines, universe))
 
 
-def eligible_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_lines(
+    spark: SparkSession, data_dir: str, order: VersionOrder = VersionOrder.NUMERIC
+) -> DataFrame:
     """The ``universe_lines`` of eligible companies. Their sector comes along with the versions."""
     lines = exercise_lines(raw_lines(spark, data_dir))
     companies = eligible_companies(registry(spark, data_dir))
-    versions = attach_sector(newest_versions(lines), companies)
+    versions = attach_sector(newest_versions(lines, order), companies)
     return current_lines(lines, materialize(versions, "versions"))
 
 

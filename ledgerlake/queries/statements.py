@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import hierarchy, identities, labels
+from ledgerlake.operators.lines import statement_slice
 from ledgerlake.plans.silver import summarize
 from ledgerlake.presets import (
     BALANCE_SHEET,
@@ -12,12 +13,15 @@ from ledgerlake.presets import (
     LabelScope,
     ParentRepair,
     Statement,
+    VersionOrder,
 )
 from ledgerlake.queries.inputs import (
     account_lines,
+    eligible_lines,
     labelled_lines,
     repaired_lines,
     scratch_curation,
+    with_leaves,
 )
 from ledgerlake.schemas import ACCOUNT, AMOUNT, LABEL, REBUILT, RENAMED, REPORTED_LABEL, STATEMENT
 
@@ -92,6 +96,18 @@ def balance_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.check_identity(rebuild_parents(spark, data_dir), BALANCE_SHEET.identity)
 
 
+def legacy_balance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filings whose balance verdict differs under the legacy version order and repair.
+
+    A status is null where that set of rules keeps another version of the period.
+    """
+    lines = with_leaves(eligible_lines(spark, data_dir, VersionOrder.TEXT))
+    balance = statement_slice(lines, BALANCE_SHEET.kind)
+    repaired = hierarchy.rebuild_parents(balance, ParentRepair.TABLE_WIDE)
+    legacy = identities.check_identity(repaired, BALANCE_SHEET.identity)
+    return identities.changed_verdicts(balance_status(spark, data_dir), legacy)
+
+
 def income_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each filing's revenue plus its negative cost equals its gross profit."""
     lines = labelled_lines(spark, data_dir, INCOME_STATEMENT)

@@ -11,6 +11,10 @@ from ledgerlake.sources.storage import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Readers divide files by bytes, and repeated lines compress to almost none. Starting a new file
+# now and then keeps a few kilobytes from handing one task an unbounded number of rows.
+MAX_ROWS_PER_FILE = 1_000_000
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -39,7 +43,8 @@ def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()
     """
     spark = frame.sparkSession
     folder = str(scratch_folder(spark, purpose))
-    frame.write.mode("append").partitionBy(*partition_by).parquet(folder)
+    writer = frame.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*partition_by)
+    writer.parquet(folder, mode="append")
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -29,6 +29,9 @@ from ledgerlake.sources.storage import StoragePath
 BATCH = "_batch"
 REPLACED_BY = "_replaced_by"
 
+# About one scan task of ordinary lines, and a bound for lines that compress much better.
+MAX_ROWS_PER_FILE = 5_000_000
+
 
 class _Commit(NamedTuple):
     number: int
@@ -153,7 +156,8 @@ class Table:
 
     def _write_rows(self, rows: DataFrame, partition_by: Sequence[str]) -> int:
         number = max(self._numbers("rows"), default=0) + 1
-        rows.write.partitionBy(*partition_by).parquet(self._folder("rows", number))
+        writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        writer.partitionBy(*partition_by).parquet(self._folder("rows", number))
         return number
 
     def _commits(self) -> list[_Commit]:
