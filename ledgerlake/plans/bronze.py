@@ -52,7 +52,7 @@ class RawLoad:
         }
         # Table names come from the archives and need not be valid folder names; their hashes are.
         blocks = members.member_blocks(landed, files).withColumn("shelf", F.hash("target_table"))
-        self._blocks = materialize(blocks, "blocks", partition_by=["shelf"])
+        self._blocks = materialize(blocks, "blocks", partition_by=["shelf"], large_rows=True)
 
     @classmethod
     def of_pending(cls, landed: DataFrame, lake: Lake, scope: LoadScope) -> "RawLoad":

@@ -74,8 +74,7 @@ def zip_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept record of the current deliveries, unchanged and beside its own header."""
-    records = members.csv_records(_current_blocks(spark, data_dir))
-    return records.select("archive", "member", "header", "field_values")
+    return members.csv_records(_current_blocks(spark, data_dir))
 
 
 def csv_member_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +139,7 @@ def eligibility_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies that each republished registry snapshot moved into or out of the selection."""
     landed = _landed(spark, data_dir)
     snapshots = deliveries.all_deliveries(landed, closed_scope(REGISTRY_DATASET))
-    blocks = materialize(members.member_blocks(landed, snapshots), "blocks")
+    blocks = materialize(members.member_blocks(landed, snapshots), "blocks", large_rows=True)
     readable = members.list_members(blocks).where(F.col("outcome") == LOADED)
     return selection.eligibility_changes(
         snapshots.join(readable, "file_id", "left_semi"),

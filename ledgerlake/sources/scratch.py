@@ -15,6 +15,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # now and then keeps a few kilobytes from handing one task an unbounded number of rows.
 MAX_ROWS_PER_FILE = 1_000_000
 
+# Parquet is decoded thousands of rows at a time, but never across row groups. Short row groups
+# keep rows of about a megabyte from filling an executor's memory.
+LARGE_ROW_OPTIONS = {"parquet.block.row.count.limit": 32, "parquet.enable.dictionary": False}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -35,7 +39,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    frame: DataFrame, purpose: str, partition_by: Sequence[str] = (), large_rows: bool = False
+) -> DataFrame:
     """Compute a frame once, as a scratch Parquet table, and return a scan of that table.
 
     This cuts the lineage and survives the loss of any executor. Unlike a row checkpoint, each
@@ -44,7 +50,7 @@ def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()
     spark = frame.sparkSession
     folder = str(scratch_folder(spark, purpose))
     writer = frame.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*partition_by)
-    writer.parquet(folder, mode="append")
+    writer.options(**(LARGE_ROW_OPTIONS if large_rows else {})).parquet(folder, mode="append")
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -86,6 +86,11 @@ def test_deciding_what_to_load_reads_no_content(spark, sample_dir):
         assert "content" not in plan(query(spark, sample_dir))
 
 
+def test_text_is_parsed_once_and_only_after_it_is_spread(spark, sample_dir):
+    after, _, before = plan(ingestion.csv_scan(spark, sample_dir)).partition("REBALANCE")
+    assert (before.count("extract_all(text"), after.count("extract_all(text")) == (0, 1)
+
+
 def test_a_lookup_reaches_the_scan(spark, tmp_path):
     write_rows(tmp_path / "lines.parquet", [line("6.01")], CURATED)
     found = audits.filing_lookup(spark.read.parquet(str(tmp_path)), "A", "2020-12-31")
