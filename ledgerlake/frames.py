@@ -33,6 +33,15 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return attach(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
+def unnest(frame: DataFrame, array: str, element: str) -> DataFrame:
+    """One row per non-null element of an array column that is costly to compute.
+
+    For a plain ``explode``, Spark adds a test for empty arrays and pushes it as far down as it can.
+    That computes the array a second time, and even before any shuffle meant to spread the work.
+    """
+    return frame.withColumn(element, F.explode_outer(array)).where(F.col(element).isNotNull())
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name and null where a frame lacks one."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

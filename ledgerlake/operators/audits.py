@@ -19,7 +19,7 @@ from ledgerlake.functions.amounts import (
     with_headroom,
 )
 from ledgerlake.operators.hierarchy import parent_child_pairs
-from ledgerlake.operators.ranking import ascending, group_total, number_rows, top_rows
+from ledgerlake.operators.ranking import ascending, group_total, number_rows
 from ledgerlake.schemas import (
     AMOUNT,
     CODE,
@@ -229,11 +229,8 @@ def worst_gaps(root_audit: DataFrame, cash_audit: DataFrame, limit: int = 20) ->
         F.when(verdict == DIVERGES, "dfc_diverge").otherwise("dfc_exchange").alias("list_name"),
         *columns,
     )
-    ranked = [
-        top_rows(unbalanced, "list_name", order, limit),
-        number_rows(cash_gaps, "list_name", order),
-    ]
-    return stack(ranked).select("list_name", "place", *columns)
+    listed = stack([unbalanced.orderBy(order).limit(limit), cash_gaps])
+    return number_rows(listed, "list_name", order).select("list_name", "place", *columns)
 
 
 def reconciliation_triage(reconciliation: DataFrame, limit: int = 10) -> DataFrame:

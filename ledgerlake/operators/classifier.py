@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.frames import attach
+from ledgerlake.frames import attach, unnest
 from ledgerlake.functions.codes import code_depth, leading_segments
 from ledgerlake.functions.text import fold
 from ledgerlake.operators.vocabulary import COMPANY_DEFINED_ACCOUNT
@@ -97,9 +97,8 @@ def accuracy(predictions: DataFrame) -> float | None:
 
 def _with_words(labels: DataFrame) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all(fold(F.col(LABEL)), F.lit(r"\p{L}{2,}"), 0))
-    return labels.withColumn("words", words).select(
-        *labels.columns, F.size("words").alias("word_count"), F.explode("words").alias("word")
-    )
+    counted = labels.withColumn("words", words).withColumn("word_count", F.size("words"))
+    return unnest(counted, "words", "word").drop("words")
 
 
 def _best_group(scores: DataFrame, keys: Sequence[str], score: str, name: str) -> DataFrame:

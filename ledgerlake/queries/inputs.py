@@ -34,7 +34,7 @@ from ledgerlake.sources.warehouse import Lake
 
 def scratch_lake(spark: SparkSession) -> Lake:
     """An empty lake that lasts as long as the application."""
-    return Lake(spark, str(scratch_folder(spark, "lake")))
+    return Lake(spark, scratch_folder(spark, "lake"))
 
 
 def scratch_curation(spark: SparkSession, data_dir: str) -> Curation:

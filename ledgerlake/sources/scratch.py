@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -22,15 +23,17 @@ LARGE_ROW_OPTIONS = {"parquet.block.row.count.limit": 32, "parquet.enable.dictio
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that lasts as long as the enclosing ``scratch_scope``, or the application."""
-    return TemporaryFolder(spark, _scope.get() or _shared_folder(spark), f"ledgerlake-{purpose}")
+    if scope := _scope.get():
+        return f"{scope}/{purpose}-{uuid.uuid4().hex}"
+    return str(TemporaryFolder(spark, _shared_folder(spark), f"ledgerlake-{purpose}"))
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made inside the block at its end, so long runs don't pile them up."""
-    folder = scratch_folder(spark, "job")
+    folder = TemporaryFolder(spark, _shared_folder(spark), "ledgerlake-job")
     outer = _scope.set(str(folder))
     try:
         yield
@@ -48,7 +51,7 @@ def materialize(
     later reader still prunes columns and partitions, and joins are planned on a measured size.
     """
     spark = frame.sparkSession
-    folder = str(scratch_folder(spark, purpose))
+    folder = scratch_folder(spark, purpose)
     writer = frame.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*partition_by)
     writer.options(**(LARGE_ROW_OPTIONS if large_rows else {})).parquet(folder, mode="append")
     return spark.read.schema(frame.schema).parquet(folder)
