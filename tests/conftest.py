@@ -37,3 +37,10 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def url(spark, tmp_path) -> str:
+    """A new Derby database, which runs inside the test's own JVM."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:{tmp_path}/database;create=true"

@@ -80,6 +80,9 @@ def odd_lines(chance: random.Random, companies: int = 13) -> list[dict]:
             for version in chance.sample(["1", "2", "9", "10"], chance.randint(1, 3)):
                 filing = {"cnpj_cia": f"C{number}", "dt_refer": date, "versao": version}
                 lines += _filing_lines(chance, filing)
+    # Chance alone hardly ever brings cash flows within one percent of the change in cash.
+    nearly_equal = {"6.01": "1005.005", "6.01.01": 5, "6.05": 1000, "6.05.02": None}
+    lines += [raw_line(code, amount, cnpj_cia="C0") for code, amount in nearly_equal.items()]
     chance.shuffle(lines)
     return lines
 

@@ -173,8 +173,9 @@ def run_sql(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(result, name: str, data_dir: str) -> None:
+def assert_matches_sql(result, name: str, data_dir: str, may_be_empty: bool = False) -> None:
     columns, expected = run_sql(name, data_dir)
+    assert expected or may_be_empty, "the input gives this query nothing to do"
     assert result.columns == columns
     assert_same_rows(result, expected)
 

@@ -3,7 +3,8 @@
 import pytest
 
 from ledgerlake.cli import main
-from ledgerlake.presets import FIGURES_TABLE
+from ledgerlake.presets import FIGURES_TABLE, QUARTERLY_TABLE
+from ledgerlake.sources.database import Database
 from tests.odd_filings import registry_csv, statement_members
 from tests.support import company, raw_line, rows, zipped
 
@@ -14,16 +15,19 @@ AMOUNTS = {
 }
 
 
-def test_the_commands_take_landed_files_to_reports(lake, tmp_path, capsys):
+def test_the_commands_take_landed_files_to_reports(lake, url, tmp_path, capsys):
     landing = tmp_path / "landing"
     landing.mkdir()
     lines = [raw_line(code, amount) for code, amount in AMOUNTS.items()]
-    (landing / "dfp_cia_aberta_2020.zip").write_bytes(zipped(statement_members(lines, "dfp", 2020)))
+    for dataset in ("dfp", "itr"):
+        archive = zipped(statement_members(lines, dataset, 2020))
+        (landing / f"{dataset}_cia_aberta_2020.zip").write_bytes(archive)
     (landing / "cad_cia_aberta.csv").write_text(registry_csv([company()]), "cp1252")
 
     assert main(["ingest", "--lake", lake.root, "--landing", str(landing)]) == 0
-    for command in ("curate", "figures", "universe", "audit"):
+    for command in ("curate", "quarters", "figures", "universe", "audit"):
         assert main([command, "--lake", lake.root]) == 0
+    assert main(["publish", "--lake", lake.root, "--url", url, "--schema", "curated"]) == 0
 
     assert "equation,status" in capsys.readouterr().out
     approvals = set(rows(lake.reports.read("checks"), "statement", "approved"))
@@ -31,6 +35,8 @@ def test_the_commands_take_landed_files_to_reports(lake, tmp_path, capsys):
     assert rows(lake.reports.read("dfc_equation"), "cnpj_cia", "diferenca") == [("A", -18)]
     assert lake.reports.read("selection_funnel").count() == 9
     assert rows(lake.curated.read(FIGURES_TABLE), "total_assets", "revenue") == [(10, 9)]
+    assert lake.curated.read(QUARTERLY_TABLE).count() == len(AMOUNTS)
+    assert Database(lake.spark, url, "curated").row_count("n1_bp") == 5
 
 
 def test_a_missing_input_is_an_exit_code_and_a_message(lake, caplog):

@@ -5,12 +5,13 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerlake.plans.refresh import refresh_lake
 from ledgerlake.presets import FINISHED_MESSAGE, REGISTRY_TABLE
 from ledgerlake.queries import ingestion, streams
-from ledgerlake.schemas import REGISTRY_COLUMNS
+from ledgerlake.schemas import LANDED_FILES, REGISTRY_COLUMNS
 from tests import brute_force
 from tests.odd_filings import odd_events, odd_files
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, frame, rows, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -179,3 +180,13 @@ def test_landing_to_scorecards(spark, data_dir, archives, tmp_path):
     expected = [(*check[:5], sizes[check[0]]) for check in run_sql("all_checks", folder)[1]]
     assert len(expected) == 20
     assert_same_rows(ingestion.landing_to_scorecards(spark, data_dir), expected)
+
+
+def test_a_second_refresh_gives_the_same_tables_and_checks(spark, lake):
+    landed = frame(spark, odd_files(), LANDED_FILES)
+
+    def refresh():
+        checks = rows(refresh_lake(landed, lake))
+        return checks, {name: rows(lake.curated.read(name)) for name in lake.curated.names()}
+
+    assert refresh() == refresh()

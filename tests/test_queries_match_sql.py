@@ -62,7 +62,7 @@ def test_on_sample_tables(spark, sample_dir, name):
 )
 def test_on_empty_tables(spark, tmp_path, name):
     empty_dir = write_tables(tmp_path)
-    assert_matches_sql(QUERIES[name](spark, empty_dir), name, empty_dir)
+    assert_matches_sql(QUERIES[name](spark, empty_dir), name, empty_dir, may_be_empty=True)
 
 
 def test_selection_funnel(spark, odd_dir, sample_dir, tmp_path):

@@ -106,7 +106,7 @@ def test_strict_mode_stops_on_dates_and_amounts_only(curation, lake):
     assert curation(strict=True).consolidate().counts["malformed"] == 1
 
 
-def test_a_merge_is_completed_by_a_rerun_and_applies_once(spark, curation, lake, monkeypatch):
+def test_a_merge_is_completed_by_a_rerun_and_applies_once(spark, curation, lake):
     base = [
         raw_line("1", 1),
         raw_line("2", 2),

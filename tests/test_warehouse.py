@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +94,11 @@ def test_scratch_tables_end_with_their_scope_in_any_thread(spark):
     assert lasting.count() == 3
 
 
+def test_large_rows_are_written_in_short_row_groups(spark):
+    (file,) = materialize(spark.range(0, 100, 1, 1), "test", large_rows=True).inputFiles()
+    assert pq.ParquetFile(urlparse(file).path).num_row_groups == 4
+
+
 def test_a_cluster_must_name_a_shared_scratch_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
