@@ -1,7 +1,7 @@
 """Keep the latest filings, and their balance verdicts, current while lines keep arriving.
 
 A filing can have any number of lines, so the state is kept in tables and not in one state-store
-entry per key. A micro-batch writes only its own lines and never rewrites stored ones.
+entry per key. Apart from an occasional compaction, a micro-batch writes only its own lines.
 """
 
 from pyspark.sql import DataFrame
