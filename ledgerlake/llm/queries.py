@@ -2,19 +2,28 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.digest_index import DigestIndex
+from ledgerlake.llm.embedding_dedup import link_embeddings
 from ledgerlake.llm.html_extraction import extract_main_text
 from ledgerlake.llm.line_dedup import remove_boilerplate
 from ledgerlake.llm.mixing import Target, lexical_topic, mix_to_targets, word_count
+from ledgerlake.llm.near_dedup import near_copy_classes
 from ledgerlake.llm.packing import pack_documents, sequence_pieces
+from ledgerlake.llm.quality import fit_quality_model
+from ledgerlake.llm.substring_dedup import remove_repeats
+from ledgerlake.llm.toxicity import fit_toxicity_model
+from ledgerlake.llm.training import clean_labels
 from ledgerlake.sources.scratch import materialize, scratch_folder
 from ledgerlake.sources.tables import ParquetFolder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# A classifier says yes from this score on.
+DECISION_SCORE = 0.7
+
 # Large sources, languages and topics give way to small ones, without all becoming equal.
 BALANCED_MIXTURE = {name: Target(temperature=0.7) for name in ("source", "lang", "topic")}
 
@@ -31,6 +40,33 @@ def harmonic_packing(spark: SparkSession, folder: str) -> DataFrame:
     return packing_manifest(_documents(spark, folder))
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats twenty earlier words, and a digest of the rest."""
+    cleaned = remove_repeats(_documents(spark, folder))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen nothing of a held-out third.
+
+    Of the labels that say harmless, only their number is used: for the class prior.
+    """
+    held_out = _in_fold(1, folds=3)
+    docs, labels = _documents(spark, folder), _labels(spark, folder).where(~held_out)
+    marks = clean_labels(labels, "doc_id", "toxic")
+    prior = marks.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
+    model = fit_toxicity_model(docs.where(~held_out), labels.where(F.col("toxic") == 1), prior)
+    return _predictions(model.score(docs), held_out)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, by a model that has seen no label of a held-out quarter."""
+    held_out = _in_fold(2, folds=4)
+    docs = _documents(spark, folder)
+    model = fit_quality_model(docs, _labels(spark, folder).where(~held_out))
+    return _predictions(model.score(docs), held_out)
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without the lines that ten or more sources share."""
     cleaned = remove_boilerplate(_documents(spark, folder))
@@ -46,6 +82,18 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that each document is in, and whether it is the one that stays."""
+    classes = near_copy_classes(_documents(spark, folder))
+    return classes.select("doc_id", "class_id", "class_size", "kept")
+
+
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, and the component that these form."""
+    linked = link_embeddings(ParquetFolder(spark, folder).read("embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
 def html_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each page, as plain text."""
     pages = extract_main_text(ParquetFolder(spark, folder).read("pages"))
@@ -68,3 +116,17 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return ParquetFolder(spark, folder).read("documents")
+
+
+def _labels(spark: SparkSession, folder: str) -> DataFrame:
+    return ParquetFolder(spark, folder).read("labels")
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Folds are dealt by a checksum of the id; a null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
