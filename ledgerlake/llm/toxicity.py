@@ -107,17 +107,17 @@ def minimize_nnpu_risk(
     unlabelled: Indicators,
     features: int,
     prior: float,
-    sparsity: float = 0.1,
+    ridge: float = 0.02,
     steps: int = 600,
     rate: float = 0.1,
 ) -> np.ndarray:
     """Non-negative weights and, last, a bias, found by Adam on the sigmoid loss.
 
-    A unit of weight costs as much as ``sparsity`` missed toxic examples, so that a few general terms
-    are preferred to many that each explain one example.
+    Half a weight's square costs as much as ``ridge`` missed toxic examples, so that the evidence is
+    shared among all telling terms and not put on the few that explain these examples.
     """
     parameters = np.append(np.zeros(features), np.log(prior / (1 - prior)))
-    penalty = np.append(np.full(features, sparsity * prior / len(positive)), 0.0)
+    penalty = np.append(np.full(features, ridge * prior / len(positive)), 0.0)
     mean, square = np.zeros(features + 1), np.zeros(features + 1)
     for step in range(1, steps + 1):
         toxic_score, toxic_slope = _mean_score(positive, parameters)
@@ -127,7 +127,7 @@ def minimize_nnpu_risk(
         # The risk is prior * (1 - toxic_score) + max(0, harmless_risk). Where the estimate has gone
         # negative, the step climbs it back instead of profiting from it.
         gradient = harmless_slope - prior * toxic_slope if harmless_risk >= 0 else -harmless_slope
-        gradient = gradient + penalty
+        gradient = gradient + penalty * parameters
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         spread = np.sqrt(square / (1 - 0.99**step)) + 1e-12
