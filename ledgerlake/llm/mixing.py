@@ -10,15 +10,15 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.frames import attach
 from ledgerlake.llm.columns import text_or_empty, with_lookup
 from ledgerlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_SWEEPS_PER_JOB = 4
 _DRAW_BITS = 53
 # The weight of a value that can never reach its share would otherwise grow until it overflows.
 _MAX_WEIGHT = 1e9
@@ -90,8 +90,8 @@ def fit_rates(
     targets: Mapping[str, Target],
     fraction: float = 0.5,
     tokens_col: str = "n_tokens",
-    tolerance: float = 1e-4,
-    max_sweeps: int = 60,
+    tolerance: float = 1e-3,
+    max_sweeps: int = 25,
 ) -> DataFrame:
     """One row per occurring combination: its ``key``, its ``tokens`` and their ``probability``.
 
@@ -103,64 +103,61 @@ def fit_rates(
         raise ValueError("Give at least one target, and a fraction above 0 and at most 1.")
     tokens = F.greatest(F.col(tokens_col).cast("double"), F.lit(0.0))
     cells = docs.groupBy(_cell(targets).alias("key")).agg(F.sum(tokens).alias("tokens"))
-    cells = cells.withColumns({"budget": fraction * _total("tokens"), "weight": F.lit(fraction)})
-    for axis, target in enumerate(targets.values()):
-        cells = _with_goal(cells, axis, target)
-    raked = _rake(cells, len(targets), tolerance, max_sweeps)
-    return raked.select("key", "tokens", _probability().alias("probability"))
+    cells = materialize(cells.withColumn("weight", F.lit(float(fraction))), "mixture")
+    budget = fraction * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
+    goals = [budget * _goal(cells, axis, target) for axis, target in enumerate(targets.values())]
+    for _ in range(max_sweeps):
+        cells = cells.withColumn("before", _expected_tokens())
+        for axis, goal in enumerate(goals):
+            cells = materialize(_rescale(cells, axis, goal), "mixture")
+        moved = cells.agg(F.sum(F.abs(_expected_tokens() - F.col("before")))).first()[0] or 0.0
+        if moved <= tolerance * budget:
+            break
+    else:
+        log.warning("The mixture has not settled after %d sweeps; its targets conflict.", max_sweeps)
+    return cells.select("key", "tokens", _probability().alias("probability"))
 
 
 def _cell(targets: Mapping[str, Target]) -> Column:
     return F.struct(*(F.col(name).alias(f"axis_{axis}") for axis, name in enumerate(targets)))
 
 
-def _marginal(values: Column | str, axis: int) -> Column:
-    return F.sum(values).over(Window.partitionBy(F.col(f"key.axis_{axis}")))
+def _stratum(axis: int) -> Column:
+    """A cell's value along one axis, wrapped so that null joins like any other."""
+    return F.struct(F.col(f"key.axis_{axis}").alias("value")).alias("stratum")
 
 
-def _total(values: Column | str) -> Column:
-    return F.sum(values).over(Window.partitionBy())
-
-
-def _ratio(top: Column, bottom: Column) -> Column:
-    return F.coalesce(F.try_divide(top, bottom), F.lit(0.0))
+def _probability() -> Column:
+    """A cell supplies no more than it holds."""
+    return F.least(F.col("weight"), F.lit(1.0))
 
 
-def _with_goal(cells: DataFrame, axis: int, target: Target) -> DataFrame:
-    """Add ``goal_{axis}``, the wanted share of the cell's value along that axis."""
-    fixed = F.lit(None).cast("double")
-    for value, share in target.shares.items():
-        fixed = F.when(F.col(f"key.axis_{axis}").eqNullSafe(value), float(share)).otherwise(fixed)
-    supply = F.col("supply")
-    # A value has many cells; weighting each by its part of the value makes a total count it once.
-    part = _ratio(F.col("tokens"), supply)
-    free = F.when(fixed.isNull() & (supply > 0), F.pow(supply, target.temperature)).otherwise(0.0)
-    rest = max(0.0, 1.0 - sum(target.shares.values()))
-    return (
-        cells.withColumn("supply", _marginal("tokens", axis))
-        .withColumn("wish", F.coalesce(fixed, rest * _ratio(free, _total(free * part))))
-        .withColumn(f"goal_{axis}", _ratio(F.col("wish"), _total(F.col("wish") * part)))
-        .drop("supply", "wish")
-    )
+def _expected_tokens() -> Column:
+    return _probability() * F.col("tokens")
 
 
-def _probability() -> Column:
-    return F.least(F.col("weight"), F.lit(1.0))
+def _marginals(cells: DataFrame, axis: int) -> DataFrame:
+    totals = F.sum("tokens").alias("supply"), F.sum(_expected_tokens()).alias("expected")
+    return cells.groupBy(_stratum(axis)).agg(*totals)
 
 
-def _rake(cells: DataFrame, axes: int, tolerance: float, max_sweeps: int) -> DataFrame:
-    """Rescale the weights along each axis in turn. A cell supplies no more than it holds."""
-    expected = _probability() * F.col("tokens")
-    moved = _ratio(F.abs(expected - F.col("before")), F.col("budget"))
-    for sweep in range(1, max_sweeps + 1):
-        cells = cells.withColumn("before", expected)
-        for axis in range(axes):
-            correction = _ratio(F.col(f"goal_{axis}") * F.col("budget"), _marginal(expected, axis))
-            weight = F.least(F.col("weight") * correction, F.lit(_MAX_WEIGHT))
-            cells = cells.withColumn("weight", weight)
-        if sweep % _SWEEPS_PER_JOB == 0 or sweep == max_sweeps:
-            cells = materialize(cells.hint("rebalance"), "mixture")
-            if (cells.agg(F.sum(moved)).first()[0] or 0.0) <= tolerance:
-                return cells
-    log.warning("The mixture has not settled after %d sweeps; its targets conflict.", max_sweeps)
-    return cells
+def _goal(cells: DataFrame, axis: int, target: Target) -> Column:
+    """The wanted share of a row of ``_marginals``."""
+    given = F.lit(None).cast("double")
+    for value, share in target.shares.items():
+        given = F.when(F.col("stratum.value").eqNullSafe(value), float(share)).otherwise(given)
+    occurs = F.col("supply") > 0
+    fixed = F.when(occurs & given.isNotNull(), given).otherwise(0.0)
+    free = F.when(occurs & given.isNull(), F.pow("supply", target.temperature)).otherwise(0.0)
+    fixed_total, free_total = _marginals(cells, axis).agg(F.sum(fixed), F.sum(free)).first()
+    rest = max(0.0, 1.0 - sum(target.shares.values())) if free_total else 0.0
+    return (fixed + free * (rest / (free_total or 1.0))) / ((fixed_total or 0.0) + rest or 1.0)
+
+
+def _rescale(cells: DataFrame, axis: int, goal: Column) -> DataFrame:
+    """One step of the fit: scale the cells of each value by how far that is from its goal."""
+    factor = F.coalesce(F.try_divide(goal, "expected"), F.lit(0.0)).alias("factor")
+    factors = _marginals(cells, axis).select("stratum", factor)
+    weight = F.least(F.col("weight") * F.col("factor"), F.lit(_MAX_WEIGHT))
+    scaled = attach(cells.select("*", _stratum(axis)), factors, ["stratum"])
+    return scaled.withColumn("weight", weight).select(*cells.columns)
