@@ -20,6 +20,11 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Only the two columns, as a long ``id`` and a ``text`` that is never null."""
+    return docs.select(F.col(id_col).cast("long"), text_or_empty(text_col)).toDF("id", "text")
+
+
 def document_key(id_col: str, text_col: str) -> Column:
     """A join key that is never null and tells apart rows that share an id but not a text."""
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("variant"))

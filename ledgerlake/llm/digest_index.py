@@ -1,8 +1,8 @@
 """Exact deduplication of each new delivery against a persistent index of all earlier ones.
 
-The index is a Parquet table of SHA-256 digests, bucketed and sorted by digest. A delivery is reduced
-to its distinct digests, which are dealt into the same buckets and merged against the index. So the
-index, however large it grows, is never shuffled, and texts are not shuffled to be compared.
+The index is a Parquet table of SHA-256 digests, bucketed and sorted by digest. A delivery is
+reduced to its distinct digests, which are dealt into the same buckets and merged against the index.
+So the index, however large it grows, is never shuffled, and texts are not shuffled to be compared.
 """
 
 import hashlib
@@ -35,8 +35,8 @@ FROM hashed WINDOW copies AS (PARTITION BY text_sha256)
 class DigestIndex:
     """The texts seen so far, in a folder: one ``digest`` each, with the ``keep_id`` that holds it.
 
-    ``buckets`` is fixed when the folder is first used, by default at the session's number of shuffle
-    partitions. Allow one for some ten million texts. An index takes one writer at a time.
+    ``buckets`` is fixed when the folder is first used, by default at the session's number of
+    shuffle partitions. Allow one for some ten million texts. An index takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
@@ -68,7 +68,7 @@ class DigestIndex:
         appends only what is missing and gives the same verdicts.
         """
         rows = docs.select(id_col, _digest(text_col).alias("digest"))
-        return self._judge(rows, id_col, "digest")
+        return self._judge(rows, id_col)
 
     def new_documents(
         self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
@@ -77,7 +77,7 @@ class DigestIndex:
         wrapped = docs.select(
             F.struct("*").alias("row"), F.col(id_col).alias("id"), _digest(text_col).alias("digest")
         )
-        return self._judge(wrapped, "id", "digest").where("kept").select("row.*")
+        return self._judge(wrapped, "id").where("kept").select("row.*")
 
     def copy_to(self, path: str, buckets: int | None = None) -> "DigestIndex":
         """A copy with one sorted file per bucket, for when many deliveries have left many files."""
@@ -95,13 +95,11 @@ class DigestIndex:
         with self._as_table() as table:
             unseen.write.insertInto(table)
 
-    def _judge(self, rows: DataFrame, id_col: str, digest_col: str) -> DataFrame:
+    def _judge(self, rows: DataFrame, id_col: str) -> DataFrame:
         serial = unused_name(rows, "serial")
         rows = materialize(rows.withColumn(serial, F.monotonically_increasing_id()), "digests")
-        best = F.max(F.struct(F.col(id_col).cast("long").alias("id"), F.col(serial).alias("serial")))
-        groups = rows.groupBy(F.col(digest_col).alias("digest")).agg(
-            best.alias("best"), F.count("*").alias("size")
-        )
+        rank = F.struct(F.col(id_col).cast("long").alias("id"), F.col(serial).alias("serial"))
+        groups = rows.groupBy("digest").agg(F.max(rank).alias("best"), F.count("*").alias("size"))
         groups = materialize(groups, "digest-groups")
         self._append_unseen(groups.select("digest", F.col("best.id").alias("keep_id")))
         holders = groups.join(self.entries().hint("merge"), "digest")
@@ -115,11 +113,11 @@ class DigestIndex:
             }
 
         lookup = holders.withColumnRenamed("digest", "key")
-        return with_lookup(rows, F.col(digest_col), lookup, verdict).drop(serial)
+        return with_lookup(rows, F.col("digest"), lookup, verdict).drop(serial)
 
     @contextmanager
     def _as_table(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalog. Dropping an external table keeps its files."""
+        """Spark knows buckets only by its catalog. Dropping an external table keeps the files."""
         table = f"digest_index_{uuid.uuid4().hex}"
         location = self.path.replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
@@ -136,7 +134,7 @@ class DigestIndex:
 def _digest(text_col: str) -> Column:
     @F.arrow_udf("binary")
     def sha256_of_lowered(texts: pa.Array) -> pa.Array:
-        lowered = pc.ascii_lower(texts)
-        return pa.array([hashlib.sha256(text.as_buffer()).digest() for text in lowered], pa.binary())
+        digests = [hashlib.sha256(text.as_buffer()).digest() for text in pc.ascii_lower(texts)]
+        return pa.array(digests, pa.binary())
 
     return sha256_of_lowered(text_or_empty(text_col))

@@ -25,7 +25,7 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
 
 
 def class_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Each ``node`` of a stored table of links to a ``peer``, with the lowest in its class, ``root``.
+    """Each ``node`` of stored links to a ``peer``, with the lowest in its class as ``root``.
 
     A root has no row. Tasks first reduce a bounded number of links each to stars, which saves most
     of the shuffles that finding components would otherwise take.

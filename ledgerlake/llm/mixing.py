@@ -1,9 +1,9 @@
 """Sample a corpus so that its tokens meet target shares by source, language and topic at once.
 
-Weighting by one of these shifts the shares of the others. Iterative proportional fitting (Deming and
-Stephan, 1940) rescales the table of token totals along each in turn until all agree, which ends at
-the mixture nearest to the corpus that meets every target. Documents are only aggregated into that
-table and looked up in it. Everything here is built from Spark's own functions.
+Weighting by one of these shifts the shares of the others. Iterative proportional fitting (Deming
+and Stephan, 1940) rescales the table of token totals along each in turn until all agree, which ends
+at the mixture nearest to the corpus that meets every target. Documents are only aggregated into
+that table and looked up in it. Everything here is built from Spark's own functions.
 """
 
 import logging
@@ -53,7 +53,8 @@ def lexical_topic(text_col: str, topics: int = 8) -> Column:
     word of six letters has none.
     """
     terms = F.regexp_extract_all(F.col(text_col), F.lit(r"\p{L}{6,}+"), 0)
-    return F.pmod(F.array_min(F.transform(terms, lambda term: F.hash(F.lower(term)))), F.lit(topics))
+    lowest = F.array_min(F.transform(terms, lambda term: F.hash(F.lower(term))))
+    return F.pmod(lowest, F.lit(topics))
 
 
 def mix_to_targets(
@@ -70,9 +71,9 @@ def mix_to_targets(
     for each column. No document is repeated: a value with too few tokens for its share is taken
     whole. A draw is a hash of the seed, the id, the cell and the tokens, so reruns agree.
 
-    Null is a value like any other in a target column. Null or negative tokens count as 0, and a cell
-    without tokens has probability 0. Identical rows count once each and are drawn together. Other
-    columns pass through unless they have a result's name. No rows give no rows.
+    Null is a value like any other in a target column. Null or negative tokens count as 0, and a
+    cell without tokens has probability 0. Identical rows count once each and are drawn together.
+    Other columns pass through unless they have a result's name. No rows give no rows.
     """
     cell = _cell(targets)
     rates = fit_rates(docs, targets, fraction, tokens_col).select("key", "probability")
@@ -114,7 +115,7 @@ def fit_rates(
         if moved <= tolerance * budget:
             break
     else:
-        log.warning("The mixture has not settled after %d sweeps; its targets conflict.", max_sweeps)
+        log.warning("The mixture still moves after %d sweeps; its targets conflict.", max_sweeps)
     return cells.select("key", "tokens", _probability().alias("probability"))
 
 

@@ -4,8 +4,8 @@
 2. All buckets with the same lowest member form a neighbourhood, so that a text is shipped once for
    many buckets. A neighbourhood is dealt into blocks of bounded size, each with that member, and a
    task links the near copies within a block. Most neighbourhoods are a single block, and are done.
-3. In the others, a text with too many shingles that no neighbour has can't be a near copy, and texts
-   already in one class need no comparison. What remains is compared block against block.
+3. In the others, a text with too many shingles that no neighbour has can't be a near copy, and
+   texts already in one class need no comparison. What remains is compared block against block.
 
 No list of candidate pairs is ever made, and no candidate is dropped for the size of its bucket.
 """
@@ -37,8 +37,8 @@ class Similarity:
 
     Their sequences of ``shingle_words``-word shingles, ignoring case, have an edit similarity of
     ``threshold`` or more: one less the edit distance over the longer length. Texts are candidates
-    if they agree in one of ``bands`` samples of ``minima`` shingles. With the defaults, a pair right
-    at the threshold is missed once in 4,000 times, and one at 0.9 once in 180 million.
+    if they agree in one of ``bands`` samples of ``minima`` shingles. With the defaults, a pair
+    right at the threshold is missed once in 4,000 times, and one at 0.9 once in 180 million.
     ``block_bytes`` is about how much text a task compares at once, and does not change the result.
     """
 
@@ -61,12 +61,13 @@ def near_copy_classes(
 ) -> DataFrame:
     """``docs`` with the ``class_id`` and ``class_size`` of each row, and whether it is ``kept``.
 
-    A class is everything that a chain of near copies connects. Its smallest id names it and is kept.
+    A class is everything that a chain of near copies connects. Its smallest id names it and is
+    kept.
 
     Null, empty and blank texts form one class, and a text shorter than a shingle matches only the
-    same words. A null id is kept only if its class has no other, and texts under one id tie-break by
-    a hash. Rows with the same id and text are one document: each counts, and they share a verdict.
-    Other columns pass through unless they have a result's name. No rows give no rows.
+    same words. A null id is kept only if its class has no other, and texts under one id tie-break
+    by a hash. Rows with the same id and text are one document: each counts, and they share a
+    verdict. Other columns pass through unless they have a result's name. No rows give no rows.
     """
     verdicts = _verdicts(docs, similarity, id_col, text_col)
     return with_lookup(
@@ -92,7 +93,7 @@ def drop_near_copies(
 
 def _verdicts(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
     """The class and verdict of each document ``key``."""
-    texts = docs.select(document_key(id_col, text_col).alias("key"), text_or_empty(text_col).alias("text"))
+    texts = docs.select(document_key(id_col, text_col), text_or_empty(text_col)).toDF("key", "text")
     sketches = materialize(_sketches(texts, similarity), "sketches")
     roots = _roots(_neighbourhoods(sketches, texts), similarity)
 
@@ -120,15 +121,18 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             shingles = Shingles.of(batch[rows], similarity.shingle_words)
             keys.append(shingles.sketch(similarity.bands, similarity.minima))
             nodes += [xxhash.xxh3_128_digest(shingles.row(text)) for text in range(len(keys[-1]))]
-        buckets = to_lists(np.concatenate(keys).ravel(), np.arange(len(nodes) + 1) * similarity.bands)
-        return pa.StructArray.from_arrays([pa.array(nodes, pa.binary()), buckets], ["node", "buckets"])
+        bounds = np.arange(len(nodes) + 1) * similarity.bands
+        columns = [pa.array(nodes, pa.binary()), to_lists(np.concatenate(keys).ravel(), bounds)]
+        return pa.StructArray.from_arrays(columns, ["node", "buckets"])
 
     return texts.select("key", sketch("text").alias("sketch")).select("key", "sketch.*")
 
 
 def _neighbourhoods(sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each ``node`` with a candidate: its ``text`` and the ``hubs`` that name its neighbourhoods."""
-    nodes = sketches.groupBy("node").agg(F.min("key").alias("key"), F.first("buckets").alias("buckets"))
+    """Each ``node`` with a candidate: its ``text``, and its neighbourhoods as ``hubs``."""
+    nodes = sketches.groupBy("node").agg(
+        F.min("key").alias("key"), F.first("buckets").alias("buckets")
+    )
     nodes = materialize(nodes.withColumn("rank", _rank()), "nodes")
     entries = nodes.select("rank", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("rank").alias("hub"), F.count("*").alias("size"))
@@ -149,9 +153,9 @@ def _roots(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     members = candidates.select(
         F.explode("hubs").alias("hub"), "node", "text", F.least(weight, F.lit(1.0)).alias("weight")
     )
-    sizes = materialize(members.groupBy("hub").agg(_blocks("weight").alias("blocks")), "hubs")
+    sizes = materialize(members.groupBy("hub").agg(F.ceil(F.sum("weight")).alias("blocks")), "hubs")
     own_block = F.array(F.pmod(F.xxhash64("node", "hub"), "blocks"))
-    blocks = F.when(_rank() == F.col("hub"), _up_to("blocks")).otherwise(own_block)
+    blocks = F.when(_rank() == F.col("hub"), _up_to(F.col("blocks"))).otherwise(own_block)
     dealt = members.join(sizes, "hub").withColumn("tile", F.explode(blocks))
     roots = class_roots(_link_tiles(dealt.withColumn("root", F.col("node")), similarity))
 
@@ -176,7 +180,8 @@ def _able_to_match(members: DataFrame, similarity: Similarity) -> DataFrame:
     hopeless = (
         members.dropDuplicates(["node"])
         .select(_rank().alias("rank"), labelled_shingles("text").alias("shingles"))
-        .select("rank", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle"))
+        .withColumn("size", F.size("shingles"))
+        .select("rank", "size", F.explode_outer("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("texts"), F.min("rank").alias("rank"), F.min("size").alias("size"))
         .where(F.col("texts") == 1)
@@ -184,7 +189,8 @@ def _able_to_match(members: DataFrame, similarity: Similarity) -> DataFrame:
         .count()
         .where(F.col("size") - F.col("count") < F.col("size") * similarity.threshold - 1e-6)
     )
-    return attach(members.withColumn("rank", _rank()), hopeless.select("rank"), ["rank"], "left_anti")
+    ranked = members.withColumn("rank", _rank())
+    return attach(ranked, hopeless.select("rank"), ["rank"], "left_anti")
 
 
 def _cross_tiles(members: DataFrame) -> DataFrame:
@@ -204,10 +210,11 @@ def _cross_tiles(members: DataFrame) -> DataFrame:
         F.pmod(draw, "open_blocks")
     )
     partners = F.col("open_blocks") + F.when(settled, 0).otherwise(F.col("settled_blocks"))
+    tile = F.shiftleft(F.least(block, "partner"), 32) + F.greatest(block, "partner")
     return (
         members.join(materialize(layout, "tile-layout"), "hub")
         .withColumn("partner", F.explode(_up_to(partners)))
-        .withColumn("tile", F.shiftleft(F.least(block, "partner"), 32) + F.greatest(block, "partner"))
+        .withColumn("tile", tile)
     )
 
 
@@ -224,9 +231,5 @@ def _link_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(groups.applyInArrow(link, "node binary, peer binary"), "links")
 
 
-def _blocks(weight: str) -> Column:
-    return F.ceil(F.sum(weight))
-
-
-def _up_to(count: Column | str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), (F.col(count) if isinstance(count, str) else count) - 1)
+def _up_to(count: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), count - 1)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.arrays import bounds_of, to_lists
-from ledgerlake.llm.columns import text_or_empty
+from ledgerlake.llm.columns import ids_and_texts
 from ledgerlake.llm.tokenizing import CachingTokenizer, share_tokenizer
 from ledgerlake.llm.words import text_slices
 
@@ -77,8 +77,7 @@ def pack_documents(
             yield _sequence_batch(bins, next_id)
             next_id += len(bins)
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
-    return texts.mapInArrow(pack, SEQUENCES)
+    return ids_and_texts(docs, id_col, text_col).mapInArrow(pack, SEQUENCES)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
@@ -146,7 +145,7 @@ def _sequence_batch(bins: tuple[list[Piece], ...], first_id: int) -> pa.RecordBa
     doc_ids, starts, lengths, totals, ids = zip(*(piece for pieces in bins for piece in pieces))
     bounds, before = bounds_of(sizes), bounds_of(np.array(lengths))
     offsets = before[:-1] - np.repeat(before[bounds[:-1]], sizes)
-    numbers = [pa.array(column, pa.int64()) for column in (doc_ids, starts, lengths, totals, offsets)]
+    numbers = [pa.array(each, pa.int64()) for each in (doc_ids, starts, lengths, totals, offsets)]
     pieces = pa.StructArray.from_arrays(
         [*numbers, pa.array(ids, pa.binary())],
         ["doc_id", "start", "length", "doc_tokens", "offset", "token_ids"],

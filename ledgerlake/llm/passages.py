@@ -1,8 +1,8 @@
 """Cut texts into overlapping passages, such that equal windows of words get equal anchors.
 
-A window's anchor is its minimizer: the lowest hash among its shorter word sequences (Roberts et al.,
-2004). Neighbouring windows mostly share their minimizer, and those that do form one passage. Every
-window lies in exactly one passage, and two equal windows always lie in two different ones.
+A window's anchor is its minimizer: the lowest hash among its shorter word sequences (Roberts et
+al., 2004). Neighbouring windows mostly share their minimizer, and those that do form one passage.
+Every window lies in exactly one passage, and two equal windows always lie in two different ones.
 """
 
 from dataclasses import dataclass

@@ -129,7 +129,7 @@ def fit_nbsvm(
     tolerance: float = 0.05,
     max_epochs: int = 100,
 ) -> QualityModel:
-    """Solve the hinge-loss dual one text at a time, until no projected gradient is ``tolerance``."""
+    """Solve the hinge-loss dual a text at a time, until all projected gradients are small."""
     ratios = log_count_ratios(rows, signs, used)
     weights, bias = np.zeros_like(ratios), 0.0
     duals = np.zeros(len(rows))

@@ -43,7 +43,8 @@ def harmonic_packing(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats twenty earlier words, and a digest of the rest."""
     cleaned = remove_repeats(_documents(spark, folder))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,5 +129,5 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= DECISION_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= DECISION_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

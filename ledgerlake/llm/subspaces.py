@@ -66,7 +66,7 @@ class Grid:
 
     @classmethod
     def fit(cls, block: Block, sample: np.ndarray, cells: float) -> "Grid":
-        """Halve the coordinates in turn, at the sample's quantiles, until there are enough cells."""
+        """Halve the coordinates in turn, at the sample's quantiles, to get that many cells."""
         coordinates = sample[:, block.columns].T
         halvings = math.ceil(math.log2(max(cells, 1)))
         cuts = []
@@ -90,7 +90,7 @@ class Grid:
             first = np.searchsorted(cuts, at - reach, "right")
             counts = np.searchsorted(cuts, at + reach, "right") - first + 1
             slabs = ranges(first, counts)
-            visitors, cells, spare, at = (np.repeat(x, counts) for x in (visitors, cells, spare, at))
+            visitors, cells, spare, at = (x.repeat(counts) for x in (visitors, cells, spare, at))
             edges = np.concatenate([[-np.inf], cuts, [np.inf]])
             spare = spare - (at - np.clip(at, edges[slabs], edges[slabs + 1])) ** 2
             cells = cells * (len(cuts) + 1) + slabs

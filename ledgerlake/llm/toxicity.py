@@ -41,7 +41,8 @@ class TermRule:
     """Which words and stems may carry weight.
 
     A term must occur in ``min_texts`` and in ``min_share`` of the toxic examples. By the corpus,
-    ``min_precision`` of the documents with it must be toxic, with a G statistic of ``min_evidence``.
+    ``min_precision`` of the documents with it must be toxic, with a G statistic of
+    ``min_evidence``.
     """
 
     min_texts: int = 2
@@ -84,9 +85,10 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the ids in ``confirmed``, given that the share ``prior`` of ``docs`` is toxic.
 
-    Terms are chosen by their counts in all of ``docs``. The weights are fitted on at most ``sample``
-    of the toxic texts and as much of all texts. Null and repeated ids add nothing, and copies of a
-    text count once in a sample. Without toxic examples or documents, every text scores ``prior``.
+    Terms are chosen by their counts in all of ``docs``. The weights are fitted on at most
+    ``sample`` of the toxic texts and as much of all texts. Null and repeated ids add nothing, and
+    copies of a text count once in a sample. Without toxic examples or documents, every text scores
+    ``prior``.
     """
     if not 0 < prior < 1:
         raise ValueError("prior must lie strictly between 0 and 1.")

@@ -70,8 +70,8 @@ def draw_sample(
     """The ``text`` and ``label`` of the distinct texts with the lowest hash, their ``draw``.
 
     Copies count once, so a text that fills a third of the corpus does not fill the sample. Only
-    hashes meet the labels; the chosen ones, at most ``size.rows``, are broadcast to fetch the texts.
-    Without ``labels`` every document may be drawn, and has label 0.
+    hashes meet the labels; the chosen ones, at most ``size.rows``, are broadcast to fetch the
+    texts. Without ``labels`` every document may be drawn, and has label 0.
     """
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     texts = texts.withColumn("draw", F.xxhash64("text"))
