@@ -15,3 +15,7 @@ class MalformedLinesError(LedgerLakeError):
 
 class IncompleteWriteError(LedgerLakeError):
     """Some rows did not reach their table; running the job again completes it."""
+
+
+class StateMismatchError(LedgerLakeError):
+    """Stored state does not belong together, so that going on would lose or double rows."""

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.amounts import or_zero
 from ledgerlake.presets import DATASETS, FINISHED_MESSAGE, FIRST_YEAR, REGISTRY_DATASET
 
-MAX_LISTED_FILES = 10_000
 _LAST_FILE_ID = 2**63 - 1
 
 
@@ -57,9 +56,14 @@ def is_finishing_event() -> Column:
     return (F.col("nivel_log") == "SUCCESS") & F.col("mensagem").startswith(FINISHED_MESSAGE)
 
 
+def expected_files(landed: DataFrame, scope: LoadScope) -> DataFrame:
+    """The landed files with a name that ``scope`` expects. The condition reaches the scan."""
+    return landed.where(F.col("file_name").isin(scope.file_names()))
+
+
 def all_deliveries(landed: DataFrame, scope: LoadScope) -> DataFrame:
     """The landed files with an expected name, with their archive, dataset and year."""
-    return _describe(landed.where(F.col("file_name").isin(scope.file_names())))
+    return _describe(expected_files(landed, scope))
 
 
 def current_deliveries(landed: DataFrame, scope: LoadScope) -> DataFrame:
@@ -116,18 +120,6 @@ def newer_deliveries(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     return deliveries.join(ranks, "archive", "left").where(is_newer).drop("stored_rank")
 
 
-def narrow_scan(landed: DataFrame, wanted: DataFrame, limit: int = MAX_LISTED_FILES) -> DataFrame:
-    """Let the scan skip the content of unwanted files, if at most ``limit`` are wanted.
-
-    A join can't keep a scan from reading, so without this a run with one new file would read the
-    whole landing area. With more files the join alone selects them, and the result is the same.
-    """
-    ids = wanted.select("file_id").dropna().take(limit + 1)
-    if len(ids) > limit:
-        return landed
-    return landed.where(f"file_id IN ({', '.join(f'{row.file_id}L' for row in ids) or 'NULL'})")
-
-
 def _describe(files: DataFrame) -> DataFrame:
     year = F.regexp_extract("file_name", "[0-9]+", 0).try_cast("int")
     return files.withColumns(

@@ -6,16 +6,24 @@ whatever an earlier attempt or delivery left of it, so a load can be stopped any
 
 import logging
 import uuid
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.concurrency import run_together
 from ledgerlake.errors import IncompleteWriteError
+from ledgerlake.frames import matching
 from ledgerlake.operators import load_events, members
-from ledgerlake.operators.deliveries import LoadScope, narrow_scan, pending_files, source_manifest
+from ledgerlake.operators.deliveries import (
+    LoadScope,
+    expected_files,
+    pending_files,
+    source_manifest,
+)
 from ledgerlake.plans.load_log import LoadLog
 from ledgerlake.schemas import LOADED_FROM
 from ledgerlake.sources.scratch import materialize, scratch_scope
@@ -23,6 +31,9 @@ from ledgerlake.sources.warehouse import Lake
 
 logger = logging.getLogger(__name__)
 
+# The archives decide how many raw tables there are, so their layouts are fetched a few at a time.
+TABLES_AT_ONCE = 64
+
 
 def load_bronze(landed: DataFrame, lake: Lake, scope: LoadScope | None = None) -> None:
     """Load every expected file that the log does not show as finished.
@@ -50,18 +61,17 @@ class RawLoad:
             for name in lake.raw.names()
             if name.startswith(scope.datasets)
         }
+        blocks = members.member_blocks(expected_files(landed, scope), files)
         # Table names come from the archives and need not be valid folder names; their hashes are.
-        blocks = members.member_blocks(landed, files).withColumn("shelf", F.hash("target_table"))
+        blocks = blocks.withColumn("shelf", F.hash("target_table"))
         self._blocks = materialize(blocks, "blocks", partition_by=["shelf"], large_rows=True)
 
     @classmethod
     def of_pending(cls, landed: DataFrame, lake: Lake, scope: LoadScope) -> "RawLoad":
         """The load of all that is expected in ``scope`` and not finished."""
-        log, manifest = LoadLog(lake.logs), source_manifest(landed, scope)
-        if not log.exists(scope.datasets):
-            return cls(landed, materialize(manifest, "pending"), lake, scope)
-        files = materialize(pending_files(manifest, log.read(scope.datasets)), "pending")
-        return cls(narrow_scan(landed, files), files, lake, scope)
+        log = LoadLog(lake.logs).read(scope.datasets)
+        files = materialize(pending_files(source_manifest(landed, scope), log), "pending")
+        return cls(landed, files, lake, scope)
 
     def store(self) -> None:
         """Write the rows, and log the attempts, defects and drift."""
@@ -72,8 +82,9 @@ class RawLoad:
             self._log(load_events.opening_events(self._files, listed, drift))
 
         def store_tables() -> None:
-            writes = [partial(self._store_table, *table) for table in self._layout(listed).items()]
-            run_together(self._lake.spark, writes)
+            for tables in batched(self._layouts(listed), TABLES_AT_ONCE):
+                writes = [partial(self._store_table, *table) for table in tables]
+                run_together(self._lake.spark, writes)
 
         run_together(self._lake.spark, [log_opening, store_tables])
 
@@ -88,28 +99,30 @@ class RawLoad:
             names, cause = ", ".join(sorted(self._failures)), next(iter(self._failures.values()))
             raise IncompleteWriteError(f"Could not store {names}; load again to retry.") from cause
 
-    def _layout(self, listed: DataFrame) -> dict[str, list[str]]:
-        """The tables to write, with the columns that this load brings to each.
+    def _layouts(self, listed: DataFrame) -> Iterator[tuple[str, list[str]]]:
+        """Each table that may change, with the columns that this load brings to it.
 
         Tables without new rows take part too: a republished archive may have dropped their member.
-        Only names are fetched from the cluster, one row per table and column.
         """
-        found = members.table_columns(listed).collect()
-        if not found and listed.isEmpty():
-            return {}
-        layout: dict[str, list[str]] = {name: [] for name in self._known_columns}
-        for row in sorted(found, key=lambda row: row["first"]):
-            layout.setdefault(row["target_table"], []).append(row["column"])
-        return layout
+        without_rows = set(self._known_columns)
+        for name, columns in members.table_layouts(listed).toLocalIterator():
+            without_rows.discard(name)
+            yield name, columns
+        if without_rows and not listed.isEmpty():
+            yield from ((name, []) for name in sorted(without_rows))
 
     def _store_table(self, name: str, columns: list[str]) -> None:
+        """Commit to a table only if it gains or loses rows."""
         own = (F.col("shelf") == F.hash(F.lit(name))) & (F.col("target_table") == name)
         lineage = members.load_lineage(self._started_at)
-        rows = members.bind_columns(self._blocks.where(own), columns, *lineage)
         landed = self._files.where(F.col("file_id").isNotNull())
         archives = landed.select(F.col("archive").alias(LOADED_FROM))
+        table = self._lake.raw.table(name)
         try:
-            self._lake.raw.table(name).append(rows, replacing=archives)
+            loses = table.exists() and not matching(table.read(), archives, [LOADED_FROM]).isEmpty()
+            if columns or loses:
+                rows = members.bind_columns(self._blocks.where(own), columns, *lineage)
+                table.append(rows, replacing=archives if loses else None)
         except Exception as error:
             logger.exception("Could not store the raw table %s.", name)
             self._failures[name] = error

@@ -137,8 +137,9 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eligibility_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies that each republished registry snapshot moved into or out of the selection."""
-    landed = _landed(spark, data_dir)
-    snapshots = deliveries.all_deliveries(landed, closed_scope(REGISTRY_DATASET))
+    scope = closed_scope(REGISTRY_DATASET)
+    landed = deliveries.expected_files(_landed(spark, data_dir), scope)
+    snapshots = materialize(deliveries.all_deliveries(landed.drop("content"), scope), "deliveries")
     blocks = materialize(members.member_blocks(landed, snapshots), "blocks", large_rows=True)
     readable = members.list_members(blocks).where(F.col("outcome") == LOADED)
     return selection.eligibility_changes(
@@ -170,8 +171,9 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_blocks(spark: SparkSession, data_dir: str, with_text: bool = True) -> DataFrame:
-    landed = _landed(spark, data_dir)
-    current = deliveries.current_deliveries(landed, closed_scope())
+    landed = deliveries.expected_files(_landed(spark, data_dir), closed_scope())
+    # Once Spark knows the size of this list, it takes the list to the archives and not the reverse.
+    current = materialize(deliveries.current_deliveries(landed, closed_scope()), "deliveries")
     return members.member_blocks(landed, current, with_text)
 
 

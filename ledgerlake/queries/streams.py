@@ -62,9 +62,12 @@ def stream_balance_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the load log, and return its events, finished files and drifts per day and level."""
+
+    def stream_log(session: SparkSession) -> DataFrame:
+        return ParquetFolder(session, data_dir).stream(HISTORY_TABLE, LOAD_LOG)
+
     lake = scratch_lake(spark)
-    log = ParquetFolder(spark, data_dir).stream(HISTORY_TABLE, LOAD_LOG)
-    monitor.start_load_monitor(log, lake).awaitTermination()
+    monitor.start_load_monitor(stream_log, lake).awaitTermination()
     return lake.live.read(monitor.ACTIVITY_TABLE)
 
 

@@ -11,7 +11,8 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root``; one directly in it has a null ``folder``.
 
-    Content is only read by the plans that select it.
+    This only lists the files. In place of its content each has a ``location``, which an executor
+    opens as a stream if a load wants that file, so no other is read and none is too large.
     """
     files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
     return _as_landed_files(files, root)
@@ -33,7 +34,6 @@ def _as_landed_files(files: DataFrame, root: str) -> DataFrame:
     prefix = str(StoragePath(files.sparkSession, root)).rstrip("/") + "/"
     relative = F.substr("path", F.lit(len(prefix) + 1))
     local_time = F.col("modificationTime").cast("timestamp_ntz")
-    # An id made of listing metadata alone lets a filter on it skip files without opening them.
     identity = ["_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size"]
     return files.select(
         F.xxhash64(*identity).alias("file_id"),
@@ -41,5 +41,5 @@ def _as_landed_files(files: DataFrame, root: str) -> DataFrame:
         F.substring_index(relative, "/", -1).alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),
         F.col("length").alias("size_bytes"),
-        "content",
+        F.col("_metadata.file_path").alias("location"),
     )

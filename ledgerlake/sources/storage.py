@@ -26,6 +26,10 @@ class StoragePath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path)

@@ -5,24 +5,27 @@ new numbered folder, which counts only once its commit marker exists::
 
     <table>/rows/_batch=7/                  the rows written
     <table>/replaced/_batch=7/              the keys whose earlier rows they supersede, if any
-    <table>/commits/00000007.merge.<name>   written last; holds the table's schema
+    <table>/commits/00000007.merge.<name>   written last; holds the table's name and schema
 
-Nothing is ever deleted; ``Table.obsolete_folders`` tells a retention job what it may remove.
+A table compacts itself once its merges outweigh the rest, so superseded rows don't pile up in its
+reads. Nothing is ever deleted; ``Table.obsolete_folders`` tells a retention job what it may remove.
 A table has one writer at a time.
 """
 
+import hashlib
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerlake.errors import MissingTableError
-from ledgerlake.frames import attach, conform
+from ledgerlake.frames import attach, conform, no_rows
 from ledgerlake.presets import CURATED_LAYER, RAW_LAYER
 from ledgerlake.sources.storage import StoragePath
 
@@ -32,6 +35,15 @@ REPLACED_BY = "_replaced_by"
 # About one scan task of ordinary lines, and a bound for lines that compress much better.
 MAX_ROWS_PER_FILE = 5_000_000
 
+# Small batches don't add many rows, but each adds a folder that every read has to list.
+MAX_LIVE_FOLDERS = 200
+
+# File systems allow 255 bytes in a name.
+_MAX_FOLDER_NAME = 200
+
+# Per session, the folder of the table that each SQL view shows.
+_views: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+
 
 class _Commit(NamedTuple):
     number: int
@@ -56,14 +68,19 @@ class Table:
 
     spark: SparkSession
     path: str
+    name: str
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return bool(self._commits())
 
+    def batches(self) -> list[str]:
+        """The batch names of the last ``replace`` and of all writes since, compacted or not."""
+        return [commit.name for commit in self._commits_from("replace") if commit.kind != "compact"]
+
     def has_batch(self, name: str) -> bool:
-        """Whether a write with this batch name has been completed."""
-        return any(commit.name == name for commit in self._commits())
+        """Whether the table holds the write with this batch name."""
+        return name in self.batches()
 
     def columns(self) -> list[str]:
         """The column names, read without a Spark job; none if the table does not exist."""
@@ -84,6 +101,15 @@ class Table:
             rows = attach(rows, newest, keys).where(f"{BATCH} >= coalesce({REPLACED_BY}, 0)")
         return rows.to(schema)
 
+    def register_view(self, schema: StructType) -> None:
+        """Let the session's SQL read the table by its name; until it is stored, as no rows.
+
+        The view follows this session's writes. Register it again to see those of another.
+        """
+        _views.setdefault(self.spark, {})[self.name] = self.path
+        rows = self.read() if self.exists() else no_rows(self.spark, schema)
+        rows.createOrReplaceTempView(self.name)
+
     def replace(
         self,
         rows: DataFrame,
@@ -91,6 +117,7 @@ class Table:
         sort_by: Sequence[str] = (),
         metrics: Mapping[str, Column] | None = None,
         allow_empty: bool = False,
+        batch: str = "",
     ) -> Written:
         """Make ``rows`` the whole table, and return their count and ``metrics`` from the same pass.
 
@@ -99,37 +126,49 @@ class Table:
         """
         counters = {"rows": F.count("*"), **(metrics or {})}
         observation = Observation()
-        observed = rows.observe(observation, *(cell.alias(name) for name, cell in counters.items()))
-        if sort_by:
-            observed = observed.sortWithinPartitions(*partition_by, *sort_by)
-        number = self._write_rows(observed, partition_by)
+        named = [cell.alias(name) for name, cell in counters.items()]
+        observed = _gathered(rows, partition_by).observe(observation, *named)
+        number = self._write_rows(observed, partition_by, sort_by)
         # Spark reports no metrics for a plan that it could prove empty.
         counts = dict.fromkeys(counters, 0) | observation.get
         stored = counts["rows"] > 0 or allow_empty or not self.exists()
         if stored:
-            self._commit(_Commit(number, "replace", ""), rows.schema, partition_by)
+            self._commit(_Commit(number, "replace", batch), rows.schema, partition_by)
         return Written(counts, stored)
 
-    def append(self, rows: DataFrame, replacing: DataFrame | None = None, batch: str = "") -> None:
-        """Add rows, widening the table for new columns, without rewriting what is stored.
+    def append(
+        self,
+        rows: DataFrame,
+        replacing: DataFrame | None = None,
+        batch: str = "",
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> None:
+        """Add rows, widening the table for new columns.
 
         Earlier rows whose keys are a row of ``replacing`` disappear in the same step. A named
-        ``batch`` is applied only once, however often it is offered.
+        ``batch`` is applied only once, however often it is offered. ``partition_by`` counts only
+        for the write that creates the table.
         """
         if batch and self.has_batch(batch):
             return
-        known, partition_by = self._layout()
+        known, partitions = self._layout()
+        partition_by = partitions if self.exists() else partition_by
         schema = StructType([*known, *(new for new in rows.schema if new.name not in known.names)])
-        number = self._write_rows(rows, partition_by)
+        number = self._write_rows(_gathered(rows, partition_by), partition_by, sort_by)
         merging = replacing is not None and self.exists()
         if merging:
             replacing.write.parquet(self._folder("replaced", number))
         self._commit(_Commit(number, "merge" if merging else "append", batch), schema, partition_by)
+        if self._needs_compaction():
+            self.compact(sort_by)
 
-    def compact(self) -> None:
+    def compact(self, sort_by: Sequence[str] = ()) -> None:
         """Rewrite the current rows as one folder, which spares readers the superseded ones."""
-        _, partition_by = self._layout()
-        self.replace(self.read().hint("rebalance", *partition_by), partition_by, allow_empty=True)
+        schema, partition_by = self._layout()
+        rows = self.read().hint("rebalance", *partition_by)
+        number = self._write_rows(rows, partition_by, sort_by)
+        self._commit(_Commit(number, "compact", ""), schema, partition_by)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that were superseded or abandoned before the latest completed write."""
@@ -141,6 +180,13 @@ class Table:
             if number < max(live, default=0) and number not in live
         ]
 
+    def _needs_compaction(self) -> bool:
+        """Waiting until merges have doubled the table keeps its rewrites in proportion to them."""
+        live = self._live_commits()
+        sizes = [StoragePath(self.spark, self._folder("rows", each.number)).size() for each in live]
+        merged = sum(size for size, commit in zip(sizes, live) if commit.kind == "merge")
+        return 2 * merged > sum(sizes) or len(live) > MAX_LIVE_FOLDERS
+
     def _folder(self, part: str, number: int) -> str:
         return f"{self.path}/{part}/{BATCH}={number}"
 
@@ -154,7 +200,11 @@ class Table:
         folders = [self._folder(part, commit.number) for commit in commits]
         return self.spark.read.load(folders, "parquet", schema, basePath=f"{self.path}/{part}")
 
-    def _write_rows(self, rows: DataFrame, partition_by: Sequence[str]) -> int:
+    def _write_rows(
+        self, rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]
+    ) -> int:
+        if sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *sort_by)
         number = max(self._numbers("rows"), default=0) + 1
         writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         writer.partitionBy(*partition_by).parquet(self._folder("rows", number))
@@ -166,21 +216,41 @@ class Table:
         return [_Commit(int(number), kind, unquote(name)) for number, kind, name in parts]
 
     def _live_commits(self) -> list[_Commit]:
+        return self._commits_from("replace", "compact")
+
+    def _commits_from(self, *kinds: str) -> list[_Commit]:
         commits = self._commits()
-        start = max((commit.number for commit in commits if commit.kind == "replace"), default=0)
+        start = max((commit.number for commit in commits if commit.kind in kinds), default=0)
         return [commit for commit in commits if commit.number >= start]
 
     def _commit(self, commit: _Commit, schema: StructType, partition_by: Sequence[str]) -> None:
-        layout = {"schema": schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
-        StoragePath(self.spark, f"{self.path}/commits/{commit}").write_text(json.dumps(layout))
+        marker = {
+            "name": self.name,
+            "schema": schema.toNullable().jsonValue(),
+            "partition_by": list(partition_by),
+        }
+        StoragePath(self.spark, f"{self.path}/commits/{commit}").write_text(json.dumps(marker))
+        if _views.get(self.spark, {}).get(self.name) == self.path:
+            self.register_view(schema)
 
     def _layout(self) -> tuple[StructType, list[str]]:
-        commits = self._commits()
-        if not commits:
+        marker = _last_marker(self.spark, self.path)
+        if marker is None:
             return StructType(), []
-        marker = StoragePath(self.spark, f"{self.path}/commits/{commits[-1]}")
-        layout = json.loads(marker.read_text())
-        return StructType.fromJson(layout["schema"]), layout["partition_by"]
+        return StructType.fromJson(marker["schema"]), marker["partition_by"]
+
+
+def _last_marker(spark: SparkSession, table_path: str) -> dict | None:
+    folder = f"{table_path}/commits"
+    markers = [name for name in StoragePath(spark, folder).children() if name[0].isdigit()]
+    if not markers:
+        return None
+    return json.loads(StoragePath(spark, f"{folder}/{markers[-1]}").read_text())
+
+
+def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Keep every task from writing a small file to every partition. Spark splits the large ones."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
 @dataclass(frozen=True)
@@ -194,13 +264,17 @@ class Warehouse:
         return self.path
 
     def table(self, name: str) -> Table:
-        """The table of that name. Names can come from data, so they can't point elsewhere."""
-        return Table(self.spark, f"{self.path}/{quote(name, safe='').replace('.', '%2E')}")
+        """The table of that name. Names can come from data, so any text gets a safe folder."""
+        folder = quote(name, safe="").replace(".", "%2E")
+        if len(folder) > _MAX_FOLDER_NAME:
+            folder = f"long+{hashlib.sha256(name.encode()).hexdigest()}"
+        return Table(self.spark, f"{self.path}/{folder}", name)
 
     def names(self) -> list[str]:
         """The names of all stored tables."""
         folders = StoragePath(self.spark, self.path).children()
-        return [name for name in map(unquote, folders) if self.exists(name)]
+        markers = {folder: _last_marker(self.spark, f"{self.path}/{folder}") for folder in folders}
+        return [found.get("name", unquote(folder)) for folder, found in markers.items() if found]
 
     def exists(self, name: str) -> bool:
         """Whether the table is there."""

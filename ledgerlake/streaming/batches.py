@@ -1,43 +1,51 @@
 """Run a function on every micro-batch, with progress kept in the lake."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.errors import StateMismatchError
 from ledgerlake.sources.scratch import scratch_scope
+from ledgerlake.sources.storage import StoragePath
 from ledgerlake.sources.warehouse import Lake, Table
 
-BATCHES_PER_COMPACTION = 100
-
 
 def for_each_batch(
     stream: DataFrame,
     lake: Lake,
     name: str,
     handle: Callable[[DataFrame, str], None],
-    state: Sequence[Table],
     interval: str | None = None,
+    accumulating: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Start a stream that calls ``handle(rows, batch_name)`` on each micro-batch.
 
     After a crash Spark offers the unfinished batch again under the same name, and tables take a
-    named batch only once. Together that loses and doubles nothing. The ``state`` tables gain a
-    folder with every batch, so they are compacted from time to time.
+    named batch only once. Together that loses and doubles nothing. A new checkpoint offers all
+    input again under new names, which would double the rows of the ``accumulating`` tables, so the
+    stream stops if these were filled under another checkpoint.
     """
+    checkpoint = lake.progress_folder(name)
 
     def handle_named(rows: DataFrame, number: int) -> None:
+        stream_id = json.loads(StoragePath(lake.spark, f"{checkpoint}/metadata").read_text())["id"]
+        prefix = f"{name}-{stream_id}-"
+        for table in accumulating:
+            if not all(batch.startswith(prefix) for batch in table.batches()):
+                raise StateMismatchError(
+                    f"{table.path} was filled under another checkpoint than {checkpoint}. "
+                    "Restore that checkpoint, or start the stream on an empty lake."
+                )
         with scratch_scope(lake.spark):
-            handle(rows, f"{name}-{number}")
-        if (number + 1) % BATCHES_PER_COMPACTION == 0:
-            for table in filter(Table.exists, state):
-                table.compact()
+            handle(rows, f"{prefix}{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(handle_named)
-        .option("checkpointLocation", lake.progress_folder(name))
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

@@ -1,10 +1,11 @@
 """Watch the load log as it grows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.operators.load_events import daily_activity
-from ledgerlake.session import changed_settings
 from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.warehouse import Lake
 from ledgerlake.streaming.batches import for_each_batch
@@ -16,11 +17,14 @@ ACTIVITY_TABLE = "load_activity"
 STATE_PARTITIONS = 4
 
 
-def start_load_monitor(log: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def start_load_monitor(
+    stream_log: Callable[[SparkSession], DataFrame], lake: Lake, interval: str | None = None
+) -> StreamingQuery:
     """Keep the table ``load_activity`` equal to ``daily_activity`` of all events so far.
 
     The counts live in Spark's state store. It holds one row per day and level, so it needs no
     watermark to stay small, and an event counts on its own day however late it comes.
+    ``stream_log`` opens the log in a session of the stream's own, whose settings no other job sees.
     """
     activity = lake.live.table(ACTIVITY_TABLE)
 
@@ -28,6 +32,7 @@ def start_load_monitor(log: DataFrame, lake: Lake, interval: str | None = None)
         changed = materialize(counts, "activity")
         activity.append(changed, replacing=changed.select("log_date", "nivel_log"), batch=batch)
 
-    counts = daily_activity(log)
-    with changed_settings(log.sparkSession, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):
-        return for_each_batch(counts, lake, "load_monitor", update, [activity], interval)
+    session = lake.spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    counts = daily_activity(stream_log(session))
+    return for_each_batch(counts, lake, "load_monitor", update, interval)

@@ -1,7 +1,8 @@
 """Keep the latest filings, and their balance verdicts, current while lines keep arriving.
 
 A filing can have any number of lines, so the state is kept in tables and not in one state-store
-entry per key. Apart from an occasional compaction, a micro-batch writes only its own lines.
+entry per key. Apart from an occasional compaction, a micro-batch writes only its own lines, and
+reads stored lines only from the years that it touches.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from ledgerlake.operators.lines import exercise_lines, nonzero_lines, statement_
 from ledgerlake.operators.selection import eligible_companies, restrict_to_universe
 from ledgerlake.operators.versions import in_periods, lines_of, newest_versions, version_number
 from ledgerlake.presets import BALANCE_SHEET
-from ledgerlake.schemas import AMOUNT, CODE, PERIOD, SOURCE_FILING, SOURCE_PERIOD, STATEMENT
+from ledgerlake.schemas import AMOUNT, CODE, PERIOD, SOURCE_FILING, SOURCE_PERIOD, STATEMENT, YEAR
 from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.warehouse import Lake, Warehouse
 from ledgerlake.streaming.batches import for_each_batch
@@ -46,7 +47,8 @@ class LatestLines:
         accepted = materialize(compared.where(version_number() >= F.col("known")), "accepted")
         raised = accepted.where(version_number() > F.col("known"))
         superseded = raised.where(F.col("known") > 0).select(*SOURCE_PERIOD)
-        self.lines.append(lines_of(arrivals, accepted.drop("known")), superseded, batch)
+        current = lines_of(arrivals, accepted.drop("known"))
+        self.lines.append(current, superseded, batch, partition_by=[YEAR])
         self.versions.append(raised.drop("known"), superseded, batch)
 
 
@@ -57,8 +59,8 @@ def start_latest_version(raw: DataFrame, lake: Lake, interval: str | None = None
     def update(lines: DataFrame, batch: str) -> None:
         latest.update(materialize(lines, "arrivals"), batch)
 
-    state = [latest.versions]
-    return for_each_batch(exercise_lines(raw), lake, "latest_version", update, state, interval)
+    lines = exercise_lines(raw)
+    return for_each_batch(lines, lake, "latest_version", update, interval, [latest.lines])
 
 
 def start_balance_status(
@@ -82,6 +84,5 @@ def start_balance_status(
         verdicts = check_identity(rebuild_parents(balance), BALANCE_SHEET.identity)
         stored_verdicts.append(verdicts, replacing=periods, batch=batch)
 
-    needed = exercise_lines(raw).select(*SOURCE_FILING, STATEMENT, CODE, AMOUNT)
-    state = [latest.lines, latest.versions, stored_verdicts]
-    return for_each_batch(needed, lake, "balance_status", update, state, interval)
+    needed = exercise_lines(raw).select(*SOURCE_FILING, YEAR, STATEMENT, CODE, AMOUNT)
+    return for_each_batch(needed, lake, "balance_status", update, interval, [latest.lines])

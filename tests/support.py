@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -180,6 +181,12 @@ def assert_matches_sql(result, name: str, data_dir: str, may_be_empty: bool = Fa
     assert_same_rows(result, expected)
 
 
+def scanned_rows(stored) -> int:
+    """The rows in the files behind a read of a stored table, superseded ones included."""
+    files = [unquote(urlparse(file).path) for file in stored.inputFiles() if "/rows/" in file]
+    return sum(pq.ParquetFile(file).metadata.num_rows for file in files)
+
+
 def crash_before_commit(table_name: str):
     """A context in which writes to that table die after their files exist, but do not yet count."""
     commit = Table._commit

@@ -1,19 +1,20 @@
 """The load job over several runs."""
 
 import os
+import zipfile
 from datetime import datetime
 
 import pytest
 
 from ledgerlake.errors import IncompleteWriteError
-from ledgerlake.operators.deliveries import LoadScope, narrow_scan
+from ledgerlake.operators.deliveries import LoadScope
 from ledgerlake.plans.bronze import RawLoad, load_bronze
 from ledgerlake.plans.load_log import LoadLog
 from ledgerlake.schemas import LANDED_FILES, LOAD_LOG
 from ledgerlake.session import changed_settings
 from ledgerlake.sources.landing import read_landing
 from tests.odd_filings import odd_events
-from tests.support import crash_before_commit, delivery, frame, rows, zipped
+from tests.support import crash_before_commit, delivery, frame, rows, scanned_rows, zipped
 
 FIRST, SECOND = "dfp_cia_aberta_2020.zip", "dfp_cia_aberta_2021.zip"
 SCOPE = LoadScope("dfp", 2020, 2021)
@@ -82,19 +83,51 @@ def test_runs_that_stop_before_finishing_double_nothing(spark, lake):
     assert events(lake, "finished") == [f"north/{FIRST}"]
 
 
+@pytest.mark.parametrize("stem", ["x" * 300, "ç" * 169])
+def test_a_member_name_of_any_length_is_stored(lake, stem):
+    load(lake, delivery(1, FIRST, {f"{stem}.csv": "A\n1\n", f"{stem}2.csv": "A\n2\n"}))
+    assert sorted(lake.raw.names()) == [f"dfp_{stem}", f"dfp_{stem}2"]
+    assert rows(lake.raw.read(f"dfp_{stem}"), "a") == [("1",)]
+    assert events(lake, "finished") == [f"north/{FIRST}"]
+
+
 def test_a_table_that_cannot_be_written_stops_no_other(lake):
-    too_long_for_a_folder = "x" * 300 + ".csv"
-    with pytest.raises(IncompleteWriteError):
+    with crash_before_commit("dfp_u"), pytest.raises(IncompleteWriteError):
         load(
             lake,
-            delivery(1, FIRST, {too_long_for_a_folder: "A\n1\n", "t.csv": "A\n1\n"}),
+            delivery(1, FIRST, {"u.csv": "A\n1\n", "t.csv": "A\n1\n"}),
             delivery(2, SECOND, {"t.csv": "A\n2\n"}),
         )
     assert rows(lake.raw.read("dfp_t"), "a") == [("1",), ("2",)]
-    assert events(lake, "not_stored") == [too_long_for_a_folder]
+    assert events(lake, "not_stored") == ["u.csv"]
     assert events(lake, "finished") == [f"north/{SECOND}"]
 
 
+def test_a_damaged_member_fails_alone_and_retries_do_not_pile_up(lake):
+    sound = zipped({"bad.csv": "A\nintact\n", "good.csv": "A\n1\n2\n"}, zipfile.ZIP_STORED)
+    # The damage is made up for the test.
+    damaged = delivery(1, FIRST, sound.replace(b"intact", b"broken"))
+    scanned = []
+    for _ in range(5):
+        load(lake, damaged)
+        scanned.append(scanned_rows(lake.raw.read("dfp_good")))
+    assert rows(lake.raw.read("dfp_good"), "a") == [("1",), ("2",)]
+    assert max(scanned) <= 4
+    assert (set(events(lake, "failed")), events(lake, "finished")) == ({"bad.csv"}, [])
+
+    load(lake, damaged, delivery(2, FIRST, sound))
+    assert rows(lake.raw.read("dfp_bad"), "a") == [("intact",)]
+    assert lake.raw.read("dfp_good").count() == 2
+    assert events(lake, "finished") == [f"north/{FIRST}"]
+
+
+def test_a_table_that_neither_gains_nor_loses_rows_gets_no_commit(lake):
+    first = delivery(1, FIRST, {"t.csv": "A\n1\n", "u.csv": "A\n1\n"})
+    load(lake, first)
+    load(lake, first, delivery(2, SECOND, {"t.csv": "A\n2\n"}))
+    assert [len(lake.raw.table(name).batches()) for name in ("dfp_t", "dfp_u")] == [2, 1]
+
+
 def test_an_archive_stays_pending_until_its_old_rows_are_gone(lake):
     old = delivery(1, FIRST, {"t.csv": "A\nold\n", "gone.csv": "A\nold\n"})
     new = delivery(2, FIRST, {"t.csv": "A\nnew\n"})
@@ -133,24 +166,41 @@ def test_a_landing_area_on_disk_reads_as_landed_files(spark, tmp_path):
         path.write_bytes(b"abc")
         os.utime(path, (0, 86_400))
     with changed_settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
-        landed = rows(read_landing(spark, f"{root}/").drop("file_id"))
-    details = (datetime(1970, 1, 2), 3, b"abc")
+        landed = rows(read_landing(spark, f"{root}/").drop("file_id", "location"))
+    details = (datetime(1970, 1, 2), 3)
     assert landed == [("a b/100%", SECOND, *details), (None, FIRST, *details)]
 
 
-def test_a_load_from_disk_opens_no_finished_file(spark, lake, tmp_path):
-    landing = tmp_path / "landing"
+def test_a_load_from_disk_opens_only_the_files_that_it_wants(spark, lake, tmp_path):
+    landing = tmp_path / "landing 100% á"
     landing.mkdir()
-    (landing / FIRST).write_bytes(zipped({"t.csv": "A\n1\n", "filler": os.urandom(2_000)}))
-    load_bronze(read_landing(spark, str(landing)), lake, SCOPE)
-    (landing / SECOND).write_bytes(zipped({"t.csv": "A\n2\n"}))
-    # Under this limit, reading the first file again would be an error.
-    with changed_settings(spark, {"spark.sql.sources.binaryFile.maxLength": 1_000}):
-        load_bronze(read_landing(spark, str(landing)), lake, SCOPE)
+    stray, first, second = (landing / name for name in ("backup.tar", FIRST, SECOND))
+
+    def load_without(*unwanted):
+        """A file that vanishes after the listing fails any load that tries to open it."""
+        listed = read_landing(spark, str(landing))
+        listing = spark.createDataFrame(listed.toArrow(), listed.schema)
+        for path in unwanted:
+            path.unlink()
+        load_bronze(listing, lake, SCOPE)
+
+    stray.write_bytes(b"x")
+    first.write_bytes(zipped({"t.csv": "A\n1\n"}))
+    load_without(stray)
+    second.write_bytes(zipped({"t.csv": "A\n2\n"}))
+    load_without(first)
     assert rows(lake.raw.read("dfp_t"), "a") == [("1",), ("2",)]
 
 
-def test_too_many_wanted_files_leave_the_scan_whole(spark):
-    landed = spark.range(5).toDF("file_id")
-    assert rows(narrow_scan(landed, landed.where("file_id < 2"), limit=2)) == [(0,), (1,)]
-    assert narrow_scan(landed, landed.where("file_id < 3"), limit=2) is landed
+def test_files_above_the_limit_of_the_binary_source_load(spark, lake, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / FIRST).write_bytes(zipped({"t.csv": "A\n1\n", "filler": os.urandom(2_000)}))
+    (landing / SECOND).write_bytes(b"PK")
+    (landing / "cad_cia_aberta.csv").write_text("A\n" + "1\n" * 1_000)
+    (landing / "backup.tar").write_bytes(os.urandom(2_000))
+    with changed_settings(spark, {"spark.sql.sources.binaryFile.maxLength": 1_000}):
+        load_bronze(read_landing(spark, str(landing)), lake, LoadScope(["cad", "dfp"], 2020, 2021))
+    assert rows(lake.raw.read("dfp_t"), "a") == [("1",)]
+    assert lake.raw.read("cad_cia_aberta").count() == 1_000
+    assert events(lake, "corrupt") == [SECOND]

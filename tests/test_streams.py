@@ -24,9 +24,11 @@ from ledgerlake.streaming.statements import (
     start_latest_version,
 )
 from tests.support import (
+    ASSETS,
     assert_matches_sql,
     crash_before_commit,
     delivery,
+    raw_line,
     rows,
     run_sql,
     write_rows,
@@ -44,7 +46,7 @@ def inbox(spark, tmp_path):
 
 @pytest.fixture(autouse=True)
 def frequent_compaction(monkeypatch):
-    monkeypatch.setattr("ledgerlake.streaming.batches.BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr("ledgerlake.sources.warehouse.MAX_LIVE_FOLDERS", 2)
 
 
 def run_with_crash(start, table):
@@ -89,6 +91,31 @@ def test_latest_version(lake, inbox, odd_dir, replay):
     assert_matches_sql(stored.select(columns), "latest_version", odd_dir)
 
 
+def test_a_new_checkpoint_is_refused_where_a_replay_would_double_lines(lake, inbox, monkeypatch):
+    def deliver(version):
+        path = Path(inbox.path, f"{ASSETS}.parquet", f"{version}.parquet")
+        write_rows(path, [raw_line("1", versao=version)], RAW_STATEMENT)
+        start_latest_version(statement_stream(inbox, [ASSETS]), lake).awaitTermination()
+
+    deliver("1")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="another checkpoint"):
+        patch.setattr(lake, "progress_folder", lambda name: f"{lake.root}/elsewhere/{name}")
+        deliver("2")
+    assert rows(lake.live.read(LATEST_LINES_TABLE), "versao") == [("1",)]
+    deliver("3")
+    assert rows(lake.live.read(LATEST_LINES_TABLE), "versao") == [("3",)]
+
+
+def test_ingest_catches_up_under_a_new_checkpoint(lake, inbox, monkeypatch):
+    for number, name in enumerate((FIRST, SECOND)):
+        file = delivery(number, name, {"t.csv": f"A\n{number}\n"})
+        write_rows(Path(inbox.path, "landed.parquet", f"{number}.parquet"), [file], LANDED_FILES)
+        monkeypatch.setattr(lake, "progress_folder", lambda _: f"{lake.root}/progress/{number}")
+        landed = inbox.stream("landed", LANDED_FILES)
+        start_ingest(landed, lake, LoadScope("dfp")).awaitTermination()
+    assert rows(lake.raw.read("dfp_t"), "a") == [("0",), ("1",)]
+
+
 def test_balance_status(spark, lake, inbox, odd_dir, replay):
     def start():
         raw = statement_stream(inbox, BALANCE_TABLES)
@@ -99,8 +126,12 @@ def test_balance_status(spark, lake, inbox, odd_dir, replay):
 
 
 def test_load_monitor(lake, inbox, odd_dir, replay):
+    def stream_log(session):
+        assert lake.spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        return ParquetFolder(session, inbox.path).stream("load_log", LOAD_LOG)
+
     def start():
-        return start_load_monitor(inbox.stream("load_log", LOAD_LOG), lake)
+        return start_load_monitor(stream_log, lake)
 
     replay(["load_log"], start, crash_at=ACTIVITY_TABLE)
     assert_matches_sql(lake.live.read(ACTIVITY_TABLE), "stream_load_monitor", odd_dir)

@@ -70,6 +70,21 @@ def test_a_named_batch_applies_once_even_after_compaction(table, pairs):
     assert [Path(folder).name for folder in table.obsolete_folders()] == ["_batch=1", "_batch=2"]
 
 
+def test_a_replacement_forgets_the_batches_before_it(table, pairs):
+    table.append(pairs(("a", 1)), batch="june")
+    table.replace(pairs(("b", 1)))
+    table.append(pairs(("a", 1)), batch="june")
+    assert rows(table.read()) == [("a", 1), ("b", 1)]
+
+
+def test_many_small_batches_are_compacted(table, pairs, monkeypatch):
+    monkeypatch.setattr("ledgerlake.sources.warehouse.MAX_LIVE_FOLDERS", 2)
+    for number in range(3):
+        table.append(pairs(("a", number)))
+    assert rows(table.read(), "v") == [(0,), (1,), (2,)]
+    assert len(table.obsolete_folders()) == 3
+
+
 def test_table_names_cannot_leave_the_warehouse(lake, pairs):
     names = ["..", "../up", "a/b*{c}", "ação"]
     for name in names:
