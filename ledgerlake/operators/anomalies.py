@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.frames import attach
-from ledgerlake.functions.amounts import ratio
+from ledgerlake.functions.amounts import or_zero, ratio
 from ledgerlake.functions.codes import leading_segments
 from ledgerlake.presets import PER_SHARE_PREFIX
 from ledgerlake.schemas import AMOUNT, CODE, COMPANY, FILING, IS_LEAF, SECTOR, STATEMENT, YEAR
@@ -37,12 +37,13 @@ def account_shares(lines: DataFrame, depth: int = 3) -> DataFrame:
 
 
 def filing_anomaly_scores(lines: DataFrame, depth: int = 3) -> DataFrame:
-    """One row per filing with a monetary leaf, scored from 0 (typical) to 1 (nothing in common).
+    """One row per filing, scored from 0 (typical) to 1 (nothing in common).
 
     ``history_distance`` and ``peer_distance`` are total variation distances, the share of the
     amounts that would have to move to match the average, taken over the filing's statements. Each
     is null with nothing to compare against, and ``anomaly_score`` is the mean of those known.
-    ``suspect_account`` exceeds its expected share the most, by ``excess_share``.
+    ``suspect_account`` exceeds its expected share the most, by ``excess_share``. A filing without
+    a monetary leaf has 0 ``statements`` and no score.
     """
     shares = materialize(account_shares(lines, depth), "account-shares")
     # Wrapping the sector makes a missing one a peer group of its own.
@@ -61,8 +62,10 @@ def filing_anomaly_scores(lines: DataFrame, depth: int = 3) -> DataFrame:
         F.round(F.avg("peer_distance"), 6).alias("peer_distance"),
         F.max("suspect").alias("suspect"),
     )
-    return filings.withColumns(
+    every_filing = lines.select(*_FILED).distinct()
+    return every_filing.join(filings.drop(YEAR, SECTOR), [*FILING], "left").withColumns(
         {
+            "statements": or_zero(F.col("statements")),
             "anomaly_score": _mean_of_known("history_distance", "peer_distance"),
             "suspect_account": F.col("suspect.account"),
             "excess_share": F.col("suspect.excess"),

@@ -66,7 +66,9 @@ def fill_empty_clusters(assigned: DataFrame, clusters: int) -> DataFrame:
 
 
 def _fit(vectors: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    return KMeans(k=clusters, seed=seed, predictionCol=CLUSTER, maxIter=20, tol=1e-3).fit(vectors)
+    """Iterate until no centre moves. Every step lowers the cost, so that always comes to pass."""
+    k_means = KMeans(k=clusters, seed=seed, predictionCol=CLUSTER, maxIter=2**31 - 1, tol=1e-9)
+    return k_means.fit(vectors)
 
 
 def _with_distance(assigned: DataFrame) -> DataFrame:

@@ -198,7 +198,10 @@ def test_anomaly_distances_match_comparing_every_pair(spark, data_dir):
                 distances[key[0], name].append(sum(abs(own.get(a, 0) - mean[a]) for a in mean) / 2)
 
     result = analytics.filing_anomaly_scores(spark, data_dir).collect()
-    assert sorted(row[:3] for row in result) == sorted({key[0] for key in shares})
+    lines = records("labelled_lines", data_dir)
+    filings = {(r["cnpj_cia"], r["dt_refer"], r["versao"]) for r in lines}
+    assert sorted(row[:3] for row in result) == sorted(filings)
+    assert {row[:3] for row in result if row.statements} == {key[0] for key in shares}
     for row in result:
         for name in ("history_distance", "peer_distance"):
             known = distances[row[:3], name]
