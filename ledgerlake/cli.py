@@ -10,12 +10,21 @@ from pathlib import Path
 
 from ledgerlake.errors import LedgerLakeError
 from ledgerlake.operators.deliveries import LoadScope
+from ledgerlake.operators.versions import known_at
 from ledgerlake.plans.bronze import load_bronze
 from ledgerlake.plans.publish import publish_tables
 from ledgerlake.plans.refresh import refresh_lake
 from ledgerlake.plans.reports import audit_statements, audit_summary, report_universe
 from ledgerlake.plans.silver import ALL_STEPS, STEPS, Curation, quarterly_tables
-from ledgerlake.presets import CURATED_LAYER, DATASETS, DEFAULT_OPTIONS, FIRST_YEAR, LEGACY_OPTIONS
+from ledgerlake.plans.sql_access import query_curated
+from ledgerlake.presets import (
+    CURATED_LAYER,
+    DATASETS,
+    DEFAULT_OPTIONS,
+    FIRST_YEAR,
+    HISTORY_TABLE,
+    LEGACY_OPTIONS,
+)
 from ledgerlake.session import build_session
 from ledgerlake.sources.database import Database
 from ledgerlake.sources.landing import read_landing
@@ -49,6 +58,19 @@ def figures(lake: Lake, args: argparse.Namespace) -> None:
     Curation(lake.raw, lake.curated).store_figures()
 
 
+def history(lake: Lake, args: argparse.Namespace) -> None:
+    """Store the history of all accounts, or show from it what was known at a load time."""
+    if args.at:
+        known_at(lake.curated.read(HISTORY_TABLE), args.at).show(args.rows, truncate=False)
+    else:
+        Curation(_raw_source(lake, args), lake.curated).store_history()
+
+
+def sql(lake: Lake, args: argparse.Namespace) -> None:
+    """Run a SQL query on the curated tables."""
+    query_curated(lake.curated, args.query).show(args.rows, truncate=False)
+
+
 def universe(lake: Lake, args: argparse.Namespace) -> None:
     """Report how the registry narrows to the comparable companies."""
     report_universe(_raw_source(lake, args), lake.reports).show(truncate=False)
@@ -115,9 +137,15 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("--schema", default=CURATED_LAYER)
     publishing.add_argument("--options", type=Path, help="JSON file with user, password and so on")
 
+    recalling, querying = add(history), add(sql)
+    recalling.add_argument("--at", help="a load time, such as '2024-06-30 23:59:59'")
+    querying.add_argument("query", help="for example 'SELECT count(*) FROM n1_bp'")
+    for options in (recalling, querying):
+        options.add_argument("--rows", type=int, default=50, help="how many rows to print")
+
     for options in (loading, add(refresh)):
         options.add_argument("--landing", required=True, help="folder that files are delivered to")
-    for options in (curating, add(universe)):
+    for options in (curating, recalling, add(universe)):
         options.add_argument("--raw", help="read raw tables from NAME.parquet in this folder")
     for command in (quarters, figures, audit):
         add(command)

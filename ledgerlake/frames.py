@@ -10,6 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 JOIN_HASH = "_join_hash"
+SALT = "_salt"
+SALTS = 1024
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -28,6 +30,25 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return hashed_rows.join(hashed_lookup, [JOIN_HASH, *keys], how).drop(JOIN_HASH)
 
 
+def attach_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt_from: Sequence[str],
+    key_source: DataFrame,
+) -> DataFrame:
+    """As ``attach``, for keys of which a few hold most rows, and without relying on Spark to split.
+
+    Rows are spread by a hash of ``salt_from``. A lookup row is copied only for the salts that its
+    key has in ``key_source``, a cheaper frame with the same keys as ``rows``, so rare keys stay
+    single.
+    """
+    salt = F.pmod(F.hash(*salt_from), F.lit(SALTS))
+    needed = key_source.select(*keys, salt.alias(SALT)).distinct()
+    copies = needed.join(lookup, [*keys])
+    return attach(rows.withColumn(SALT, salt), copies, [*keys, SALT]).drop(SALT)
+
+
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``wanted``."""
     return attach(rows, wanted.select(*keys).distinct(), keys, "left_semi")

@@ -59,6 +59,10 @@ HELD_FOR_SALE = "CPC 31/IFRS 5 (grupos a venda)"
 REBUILT_ABOVE_CEILING = "DFC supera teto — dado RECONSTRUÍDO"
 UNEXPLAINED = "Verificar"
 
+# Verdicts that reject a table, and those that only explain a difference.
+FAILURES = (OUT_OF_BALANCE, DIVERGES, REBUILT_ABOVE_CEILING)
+CASH_EXPLANATIONS = (CASH_EQUIVALENTS, HELD_FOR_SALE, RESTRICTED_CASH)
+
 # Where a period was found by the coverage check.
 ONLY_BALANCE_SHEET = "Só no BP (sem DRE)"
 ONLY_INCOME = "Só na DRE (sem BP)"
@@ -217,6 +221,43 @@ def verdict_counts(verdicts: Mapping[str, DataFrame]) -> DataFrame:
     return counts.withColumn("pct", percent(F.col("n"), group_total("n", "audit")))
 
 
+def all_verdict_counts(
+    root_audit: DataFrame, cascade: DataFrame, cash_audit: DataFrame, reconciliation: DataFrame
+) -> DataFrame:
+    """The ``verdict_counts`` of the four accounting audits."""
+    return verdict_counts(
+        {
+            "root_balance_audit": root_audit.select("status_equacao"),
+            "vertical_integrity": cascade.select("status_par"),
+            "cashflow_identity": cash_audit.select("status_identidade"),
+            "cash_reconciliation": reconciliation.select("diagnostico"),
+        }
+    )
+
+
+def audit_findings(
+    root_audit: DataFrame, cash_audit: DataFrame, reconciliation: DataFrame
+) -> DataFrame:
+    """Every period with a failure or an explained difference, with its severity and signed gap."""
+
+    def cases(audit: DataFrame, name: str, verdict: str, size: Column) -> DataFrame:
+        named = {"audit": F.lit(name), "verdict": F.col(verdict), "gap": size}
+        return audit.withColumns(named).select(*NAMED_PERIOD, *named)
+
+    cash_gap = to_cents(difference(F.col("dfc_6_05_02"), F.col("bp_1_01_01")))
+    audited = stack(
+        [
+            cases(root_audit, "root_balance_audit", "status_equacao", F.col("diferenca")),
+            cases(cash_audit, "cashflow_identity", "status_identidade", F.col("diferenca")),
+            cases(reconciliation, "cash_reconciliation", "diagnostico", cash_gap),
+        ]
+    )
+    verdict = F.col("verdict")
+    severity = F.when(verdict.isin(*FAILURES), "failure").otherwise("info").alias("severity")
+    notable = audited.where(verdict.isin(*FAILURES, EXCHANGE_EFFECT, *CASH_EXPLANATIONS))
+    return notable.select("audit", *NAMED_PERIOD, "verdict", severity, "gap")
+
+
 def worst_gaps(root_audit: DataFrame, cash_audit: DataFrame, limit: int = 20) -> DataFrame:
     """Rank by gap the ``limit`` worst balance sheets and all cash flows that don't add up."""
     order = [F.abs("diferenca").desc(), *ascending(*PERIOD, COMPANY_NAME)]

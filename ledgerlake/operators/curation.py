@@ -6,19 +6,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.concurrency import run_together
 from ledgerlake.frames import attach, lower_case_names, stack
 from ledgerlake.functions.amounts import or_zero, scale_amount
 from ledgerlake.functions.text import account_full_name
-from ledgerlake.operators.hierarchy import flag_leaves, rebuild_parents
+from ledgerlake.operators.hierarchy import (
+    account_leaf_sums,
+    apply_leaf_sums,
+    flag_leaves,
+    rebuild_parents,
+)
 from ledgerlake.operators.identities import attach_status, filing_verdicts
 from ledgerlake.operators.labels import attach_level_labels, level_labels, normalize_labels
-from ledgerlake.operators.lines import (
-    exercise_lines,
-    in_exercise,
-    is_usable,
-    nonzero_lines,
-    statement_slice,
-)
+from ledgerlake.operators.lines import in_exercise, is_usable, nonzero_lines, statement_slice
 from ledgerlake.operators.selection import attach_sector, restrict_to_universe
 from ledgerlake.operators.versions import lines_of, newest_versions
 from ledgerlake.presets import (
@@ -27,9 +27,11 @@ from ledgerlake.presets import (
     NOT_APPLICABLE,
     STATEMENTS,
     CurationOptions,
+    ParentRepair,
     Statement,
 )
 from ledgerlake.schemas import (
+    ACCOUNT,
     CODE,
     COMPANY,
     CONSOLIDATED,
@@ -40,6 +42,7 @@ from ledgerlake.schemas import (
     RENAMED,
     SOURCE,
     SOURCE_FILING,
+    STATEMENT,
     STATUS,
 )
 from ledgerlake.sources.scratch import materialize
@@ -76,16 +79,17 @@ class Consolidation(NamedTuple):
 
 
 def consolidate(
-    raw: DataFrame, universe: DataFrame, options: CurationOptions = DEFAULT_OPTIONS
+    lines: DataFrame, universe: DataFrame, options: CurationOptions = DEFAULT_OPTIONS
 ) -> Consolidation:
-    """The latest, non-zero, unit-scaled lines of the universe's companies, with a leaf flag."""
-    lines = exercise_lines(raw)
+    """The latest, non-zero lines of the universe's companies, with a leaf flag.
+
+    The keys of the typed ``lines`` are read three times, so they should come from a stored table.
+    """
     versions = current_versions(lines, universe, options)
     kept = current_lines(lines, versions)
     if not options.dedupe_registry:
         kept = restrict_to_universe(kept, universe, dedupe=False)
-    flagged = flag_leaves(materialize(kept, "lines"))
-    return Consolidation(flagged.to(CONSOLIDATED), versions)
+    return Consolidation(flag_leaves(kept).to(CONSOLIDATED), versions)
 
 
 def stage_counts(raw: DataFrame, universe: DataFrame) -> DataFrame:
@@ -126,17 +130,6 @@ def stage_counts(raw: DataFrame, universe: DataFrame) -> DataFrame:
     )
 
 
-def statement_lines(
-    consolidated: DataFrame,
-    companies: DataFrame,
-    statements: Sequence[Statement] = STATEMENTS,
-    options: CurationOptions = DEFAULT_OPTIONS,
-) -> DataFrame:
-    """The selected companies' lines of these statements, with sector and canonical labels."""
-    lines = statement_slice(consolidated, *(statement.kind for statement in statements))
-    return normalize_labels(attach_sector(lines, companies, options.dedupe_registry), statements)
-
-
 def repair_statements(
     lines: DataFrame,
     statements: Sequence[Statement] = STATEMENTS,
@@ -160,17 +153,50 @@ def curate_statement(
     statement: Statement,
     options: CurationOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """One statement in the curated layout: canonical labels, level names, repairs and verdicts."""
-    lines = statement_lines(consolidated, companies, [statement], options)
-    repaired = repair_statements(lines, [statement], options)
-    judged = attach_status(repaired, filing_verdicts(repaired, [statement]))
-    scope = options.label_scope
-    named = attach_level_labels(judged, level_labels(lines, scope), scope)
+    """One statement in the curated layout: canonical labels, level names, repairs and verdicts.
+
+    Sector, repair and verdict are worked out on a few columns and put into one lookup, and the
+    level names into another, so the whole lines are joined only twice.
+    """
+    lines = normalize_labels(statement_slice(consolidated, statement.kind), [statement])
+    selected = attach_sector(lines, companies, options.dedupe_registry)
+    judged, labels = run_together(
+        lines.sparkSession,
+        [
+            lambda: _judge(lines, companies, statement, options),
+            lambda: level_labels(selected, options.label_scope),
+        ],
+    )
+    named = attach_level_labels(judged, labels, options.label_scope, lines)
     if statement.keeps_reported_marker:
         named = named.withColumn("st_conta_fixa_reportada", F.col("st_conta_fixa"))
     return conform_schema(named)
 
 
+def _judge(
+    lines: DataFrame, companies: DataFrame, statement: Statement, options: CurationOptions
+) -> DataFrame:
+    """The selected companies' lines, repaired, with their sector and their filing's verdict."""
+
+    def filings(repaired: DataFrame) -> DataFrame:
+        verdicts = filing_verdicts(repaired, [statement])
+        if options.dedupe_registry:
+            verdicts = attach_sector(verdicts, companies)
+        return materialize(verdicts, "filings")
+
+    if not options.dedupe_registry:
+        # The legacy rule copies lines once per registry row, and the copies enter the sums.
+        lines = attach_sector(lines, companies, dedupe=False)
+    if statement.repairs_parents and ParentRepair(options.parent_repair) is ParentRepair.PER_FILING:
+        sums = materialize(account_leaf_sums(lines), "leaf-sums")
+        parents = sums.where(F.col("leaf_sum").isNotNull())
+        verdicts = filings(apply_leaf_sums(attach(lines, parents, ACCOUNT)))
+        accounts = attach(sums, verdicts.drop(STATEMENT), FILING, "inner")
+        return apply_leaf_sums(attach(lines, accounts, ACCOUNT, "inner"))
+    lines = repair_statements(lines, [statement], options)
+    return attach_status(lines, filings(lines), "inner")
+
+
 def conform_schema(lines: DataFrame) -> DataFrame:
     """Bring any lines into the curated layout, with a default or null for each absent column."""
     lines = lower_case_names(lines)

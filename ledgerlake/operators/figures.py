@@ -1,15 +1,16 @@
 """Headline figures, ratios and sector totals for dashboards."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.frames import attach
 from ledgerlake.functions.amounts import difference, or_zero, ratio, rounded_percent, with_headroom
 from ledgerlake.functions.codes import leading_segments
 from ledgerlake.operators.history import a_year_earlier
 from ledgerlake.operators.ranking import group_total
-from ledgerlake.presets import STATEMENTS
+from ledgerlake.presets import PER_SHARE_PREFIX, STATEMENTS
 from ledgerlake.schemas import (
     AMOUNT,
     CODE,
@@ -22,6 +23,7 @@ from ledgerlake.schemas import (
     STATUS,
     YEAR,
 )
+from ledgerlake.sources.scratch import materialize
 
 # Figure -> the statement type and standard account code that hold it.
 FIGURES = {
@@ -44,12 +46,50 @@ def company_figures(lines: DataFrame) -> DataFrame:
 
     A row is ``validated`` if every statement is there and passes its identity.
     """
+    return _per_period(lines, figure_totals())
+
+
+def figure_totals() -> dict[str, Column]:
+    """The aggregates that take each figure from lines."""
+    return {name: _figure(kind, code) for name, (kind, code) in FIGURES.items()}
+
+
+def figures_of_filings(filings: DataFrame) -> DataFrame:
+    """As ``company_figures``, from each filing's verdict and ``figure_totals``."""
+    return _per_period(filings, {name: F.sum(name) for name in FIGURES})
+
+
+def _per_period(rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
     validated = F.bool_and(F.col(STATUS).isin([each.identity.holds for each in STATEMENTS]))
     for statement in STATEMENTS:
         validated &= F.bool_or(F.col(STATEMENT) == statement.kind)
-    return lines.groupBy(*PERIOD, YEAR, SECTOR).agg(
-        *(_figure(kind, code).alias(name) for name, (kind, code) in FIGURES.items()),
-        validated.alias("validated"),
+    return rows.groupBy(*PERIOD, YEAR, SECTOR).agg(
+        *(total.alias(name) for name, total in totals.items()), validated.alias("validated")
+    )
+
+
+def common_size_statements(lines: DataFrame) -> DataFrame:
+    """Each account's ``share`` of total assets or of revenue, and its ``growth`` over a year.
+
+    Per-share accounts have no share. Growth is relative to the size of the earlier amount, so it
+    has the sign of the change for a negative account too.
+    """
+    totals = lines.groupBy(STATEMENT, *PERIOD, YEAR, CODE).agg(F.sum(AMOUNT).alias(AMOUNT))
+    accounts = materialize(totals, "accounts")
+    codes = [FIGURES[name][1] for name in ("total_assets", "revenue")]
+    bases = accounts.where(F.col(CODE).isin(codes)).groupBy(*PERIOD).agg(
+        *(figure_totals()[name].alias(name) for name in ("total_assets", "revenue"))
+    )
+    amount, previous = F.col(AMOUNT), a_year_earlier(F.col(AMOUNT), STATEMENT, CODE)
+    base = F.when(F.col(STATEMENT) == "BP", F.col("total_assets")).otherwise(F.col("revenue"))
+    return attach(accounts, bases, PERIOD).select(
+        F.col(STATEMENT).alias("statement"),
+        *PERIOD,
+        CODE,
+        amount.alias("amount"),
+        F.when(~F.col(CODE).startswith(PER_SHARE_PREFIX), ratio(amount, base)).alias("share"),
+        previous.alias("previous_amount"),
+        ratio(difference(amount, previous), F.abs(previous)).alias("growth"),
     )
 
 

@@ -8,7 +8,7 @@ so even one huge filing spreads over the whole cluster.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.frames import attach, stack
+from ledgerlake.frames import attach, attach_salted, stack
 from ledgerlake.functions.amounts import gap, or_zero
 from ledgerlake.functions.codes import code_depth, leading_segments, parent_code, two_digit_parent
 from ledgerlake.presets import ParentRepair
@@ -62,9 +62,24 @@ def rebuild_parents(
         .groupBy(*FILING, F.col("ancestor").alias(CODE))
         .agg(or_zero(F.sum(AMOUNT)).alias("leaf_sum"))
     )
-    compared = attach(lines.drop("leaf_sum"), leaf_sums, ACCOUNT).withColumn(
-        REBUILT, gap(F.col(AMOUNT), F.col("leaf_sum")) > tolerance
+    return apply_leaf_sums(attach(lines.drop("leaf_sum"), leaf_sums, ACCOUNT), tolerance)
+
+
+def account_leaf_sums(lines: DataFrame) -> DataFrame:
+    """One row per account or ancestor of one, with the ``leaf_sum`` below it, if it has any."""
+    depth = code_depth(F.col(CODE))
+    lengths = F.sequence(F.when(F.col(IS_LEAF), 1).otherwise(depth), depth)
+    sent = lines.withColumn("length", F.explode(lengths)).select(
+        *FILING,
+        leading_segments(F.col(CODE), F.col("length")).alias(CODE),
+        F.when(F.col("length") < depth, or_zero(F.col(AMOUNT))).alias("part"),
     )
+    return sent.groupBy(*ACCOUNT).agg(F.sum("part").alias("leaf_sum"))
+
+
+def apply_leaf_sums(lines: DataFrame, tolerance: int = REPAIR_TOLERANCE) -> DataFrame:
+    """As ``rebuild_parents``, for lines that already carry their ``leaf_sum``."""
+    compared = lines.withColumn(REBUILT, gap(F.col(AMOUNT), F.col("leaf_sum")) > tolerance)
     return _replace_flagged(compared, "leaf_sum")
 
 
@@ -82,13 +97,16 @@ def _rebuild_table_wide(lines: DataFrame, tolerance: int) -> DataFrame:
     compared = attach(lines.drop("child_sum", REBUILT), child_sums, ACCOUNT)
     affected = compared.where(gap(F.col(AMOUNT), F.col("child_sum")) > tolerance).select(CODE)
     flags = affected.distinct().withColumn(REBUILT, F.lit(True))
-    return _replace_flagged(attach(compared, flags, [CODE]), "child_sum")
+    return _replace_flagged(attach_salted(compared, flags, [CODE], PERIOD, lines), "child_sum")
 
 
 def _replace_flagged(lines: DataFrame, replacement: str) -> DataFrame:
-    """A sum too large for an amount becomes a missing one, which the volume check then reports."""
-    flagged = F.col(REBUILT).eqNullSafe(True)
-    repaired = F.when(flagged, F.col(replacement).try_cast(AMOUNT_TYPE)).otherwise(F.col(AMOUNT))
+    """A sum too large for an amount stops the job: any stand-in would give a false verdict."""
+    flagged, total = F.col(REBUILT).eqNullSafe(True), F.col(replacement)
+    message = "The repaired total of company %s, date %s, version %s, account %s is too large: %s"
+    overflow = F.raise_error(F.format_string(message, *ACCOUNT, total.cast("string")))
+    fitted = F.coalesce(total.try_cast(AMOUNT_TYPE), F.when(total.isNotNull(), overflow))
+    repaired = F.when(flagged, fitted).otherwise(F.col(AMOUNT))
     return lines.withColumns({"reported": F.col(AMOUNT), AMOUNT: repaired, REBUILT: flagged})
 
 

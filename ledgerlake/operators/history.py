@@ -15,10 +15,10 @@ from ledgerlake.presets import CONSISTENT, INCONSISTENT, NO_DATA, STATEMENTS, St
 from ledgerlake.schemas import COMPANY, DATE, PERIOD, STATEMENT, YEAR
 
 
-def a_year_earlier(value: Column) -> Column:
-    """The company's ``value`` on the same month and day of the year before, or null."""
+def a_year_earlier(value: Column, *keys: str) -> Column:
+    """The ``value`` for the company and ``keys`` on the same day of the year before, or null."""
     month_and_day = F.substring(DATE, 6, 5)
-    anniversaries = Window.partitionBy(COMPANY, month_and_day).orderBy(YEAR)
+    anniversaries = Window.partitionBy(COMPANY, *keys, month_and_day).orderBy(YEAR)
     follows = F.lag(YEAR).over(anniversaries) == F.col(YEAR) - 1
     return F.when(follows, F.lag(value).over(anniversaries))
 

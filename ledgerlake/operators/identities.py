@@ -14,15 +14,18 @@ from ledgerlake.presets import NO_DATA, STATEMENTS, Identity, Statement, Term
 from ledgerlake.schemas import AMOUNT, CODE, FILING, STATEMENT, STATUS
 
 
-def check_identity(lines: DataFrame, identity: Identity, *carried: str) -> DataFrame:
+def check_identity(
+    lines: DataFrame, identity: Identity, *carried: str, **tallies: Column
+) -> DataFrame:
     """One row per filing with the identity's terms, their signed sum as ``gap``, and a verdict.
 
     A term with no line is null, while a line with no amount counts as 0. The ``carried`` columns,
-    which must be constant within a filing, are kept.
+    which must be constant within a filing, are kept, and the aggregates ``tallies`` are added.
     """
     amount = or_zero(F.col(AMOUNT))
     totals = lines.groupBy(*FILING, *carried).agg(
-        *(F.sum(F.when(_covers(term), amount)).alias(term.name) for term in identity.terms)
+        *(F.sum(F.when(_covers(term), amount)).alias(term.name) for term in identity.terms),
+        *(tally.alias(name) for name, tally in tallies.items()),
     )
     gap = signed_sum(
         (term.sign, F.col(term.name) if term.required else or_zero(F.col(term.name)))
@@ -36,19 +39,26 @@ def check_identity(lines: DataFrame, identity: Identity, *carried: str) -> DataF
     return totals.withColumn("gap", gap).withColumn(STATUS, verdict)
 
 
-def filing_verdicts(lines: DataFrame, statements: Sequence[Statement] = STATEMENTS) -> DataFrame:
-    """One verdict per statement and filing, each by the statement's own identity."""
-    return stack(
-        check_identity(statement_slice(lines, statement.kind), statement.identity).select(
-            F.lit(statement.kind).alias(STATEMENT), *FILING, STATUS
+def filing_verdicts(
+    lines: DataFrame, statements: Sequence[Statement] = STATEMENTS, *carried: str, **tallies: Column
+) -> DataFrame:
+    """One verdict per statement and filing, each by the statement's own identity.
+
+    A report by verdict passes its ``tallies`` here, and so needs no verdict joined to the lines.
+    """
+
+    def verdicts(statement: Statement) -> DataFrame:
+        own = statement_slice(lines, statement.kind)
+        return check_identity(own, statement.identity, *carried, **tallies).select(
+            F.lit(statement.kind).alias(STATEMENT), *FILING, *carried, STATUS, *tallies
         )
-        for statement in statements
-    )
+
+    return stack(map(verdicts, statements))
 
 
-def attach_status(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Give each line the verdict of its statement and filing, or ``SEM_DADOS`` if there is none."""
-    judged = attach(lines, verdicts, [STATEMENT, *FILING])
+def attach_status(lines: DataFrame, verdicts: DataFrame, how: str = "left") -> DataFrame:
+    """Give each line its filing's verdict. One without gets ``SEM_DADOS``, or goes if ``inner``."""
+    judged = attach(lines, verdicts, [STATEMENT, *FILING], how)
     return judged.withColumn(STATUS, F.coalesce(STATUS, F.lit(NO_DATA)))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.frames import attach
+from ledgerlake.frames import attach, attach_salted
 from ledgerlake.functions.codes import code_depth, leading_segments
 from ledgerlake.functions.text import look_up
 from ledgerlake.presets import STATEMENTS, LabelScope, Statement
@@ -49,9 +49,17 @@ def level_labels(
     )
 
 
-def attach_level_labels(lines: DataFrame, labels: DataFrame, scope: LabelScope) -> DataFrame:
-    """Give each line the ``level_labels`` of its code."""
-    return attach(lines, labels, [*_scope_keys(scope), CODE])
+def attach_level_labels(
+    lines: DataFrame, labels: DataFrame, scope: LabelScope, key_source: DataFrame
+) -> DataFrame:
+    """Give each line the ``level_labels`` of its code. ``key_source`` has at least the same keys.
+
+    A few dozen standard codes hold most lines, so across companies the join is salted.
+    """
+    keys = [*_scope_keys(scope), CODE]
+    if LabelScope(scope) is LabelScope.FILING:
+        return attach(lines, labels, keys)
+    return attach_salted(lines, labels, keys, PERIOD, key_source)
 
 
 def _scope_keys(scope: LabelScope) -> tuple[str, ...]:

@@ -33,6 +33,8 @@ from ledgerlake.schemas import (
     VERSION,
 )
 
+FAILED_COLUMN = "failed_column"
+
 
 def union_statements(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Stack raw statement tables, batch or streaming, and name each line's ``source_table``."""
@@ -62,13 +64,34 @@ def is_usable() -> Column:
     return reduce(operator.and_, column_tests().values())
 
 
+def screened_lines(raw: DataFrame) -> DataFrame:
+    """All that consolidation needs of the raw lines, from a single validation of each.
+
+    These are the lines of the current exercise, and the unusable ones of any exercise, which name
+    their first ``failed_column``. Store the result, and part it with the next two functions.
+    """
+    return _with_failure(raw.where(in_exercise(CURRENT_EXERCISE) | ~is_usable()))
+
+
+def passed_lines(screened: DataFrame) -> DataFrame:
+    """The ``exercise_lines`` among ``screened_lines``."""
+    return _typed(screened.where(F.col(FAILED_COLUMN).isNull()))
+
+
+def failed_lines(screened: DataFrame) -> DataFrame:
+    """The ``rejected_lines`` among ``screened_lines``."""
+    failed = screened.where(F.col(FAILED_COLUMN).isNotNull())
+    return failed.select("source_table", FAILED_COLUMN, *column_tests(), LOADED_FROM)
+
+
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """The raw lines that ``typed_lines`` leaves out, each with its first unusable column."""
-    tests = column_tests()
-    failed = F.coalesce(*(F.when(~test, name) for name, test in tests.items()))
-    return raw.select("source_table", failed.alias("failed_column"), *tests, LOADED_FROM).where(
-        F.col("failed_column").isNotNull()
-    )
+    return failed_lines(_with_failure(raw))
+
+
+def _with_failure(raw: DataFrame) -> DataFrame:
+    failures = (F.when(~test, name) for name, test in column_tests().items())
+    return raw.withColumn(FAILED_COLUMN, F.coalesce(*failures))
 
 
 def unparseable_lines(raw: DataFrame) -> DataFrame:
@@ -77,8 +100,12 @@ def unparseable_lines(raw: DataFrame) -> DataFrame:
     return raw.where(~(tests[DATE] & tests["dt_fim_exerc"] & tests["vl_conta"]))
 
 
-def typed_lines(raw: DataFrame) -> DataFrame:
+def typed_lines(raw: DataFrame, *carried: str) -> DataFrame:
     """The usable raw lines, with dates parsed, amounts in currency units and a statement type."""
+    return _typed(raw.where(is_usable()), *carried)
+
+
+def _typed(usable: DataFrame, *carried: str) -> DataFrame:
     code = F.col(CODE)
     derived = {
         **date_parts(DATE),
@@ -90,7 +117,7 @@ def typed_lines(raw: DataFrame) -> DataFrame:
         "coluna_df": F.when(_has_equity_columns(), F.col("coluna_df")),
     }
     columns = [name for name in CONSOLIDATED.names if name != IS_LEAF]
-    return raw.where(is_usable()).withColumns(derived).select(*columns, "coluna_df")
+    return usable.withColumns(derived).select(*columns, "coluna_df", *carried)
 
 
 def is_equity_total(pattern: str = EQUITY_TOTAL_PATTERN) -> Column:
@@ -106,12 +133,12 @@ def in_exercise(exercise: str) -> Column:
     return (F.col("ordem_exerc") == exercise) & is_equity_total()
 
 
-def exercise_lines(raw: DataFrame, exercise: str = CURRENT_EXERCISE) -> DataFrame:
+def exercise_lines(raw: DataFrame, exercise: str = CURRENT_EXERCISE, *carried: str) -> DataFrame:
     """The typed lines of one exercise, in every version.
 
     The cheap filter comes first, so most raw rows never reach validation.
     """
-    return typed_lines(raw.where(in_exercise(exercise)))
+    return typed_lines(raw.where(in_exercise(exercise)), *carried)
 
 
 def nonzero_lines(lines: DataFrame) -> DataFrame:

@@ -61,9 +61,13 @@ def table_overview(lines: DataFrame, statements: Sequence[Statement] = STATEMENT
     )
 
 
-def status_distribution(lines: DataFrame) -> DataFrame:
-    """Lines, periods and share of lines per verdict, most frequent first."""
-    shares = _line_shares(lines, [STATUS], F.count_distinct(*PERIOD).alias("qtd_empresa_data"))
+def status_distribution(lines: DataFrame, line_count: str | None = None) -> DataFrame:
+    """Lines, periods and share of lines per verdict, most frequent first.
+
+    If a row stands for several lines, ``line_count`` is the column that says for how many.
+    """
+    periods = F.count_distinct(*PERIOD).alias("qtd_empresa_data")
+    shares = _line_shares(lines, [STATUS], periods, line_count=line_count)
     return shares.orderBy("statement", F.desc("qtd_linhas"), STATUS)
 
 
@@ -96,9 +100,10 @@ def top_duplicates(duplicates: DataFrame, limit: int = 20) -> DataFrame:
     )
 
 
-def _line_shares(lines: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    groups = lines.groupBy(statement_name(), *keys).agg(
-        F.count("*").alias("qtd_linhas"), *aggregates
-    )
+def _line_shares(
+    lines: DataFrame, keys: Sequence[str], *aggregates: Column, line_count: str | None = None
+) -> DataFrame:
+    size = F.sum(line_count) if line_count else F.count("*")
+    groups = lines.groupBy(statement_name(), *keys).agg(size.alias("qtd_linhas"), *aggregates)
     share = rounded_percent(F.col("qtd_linhas"), group_total("qtd_linhas", "statement"))
     return groups.withColumn("pct_total", share)

@@ -15,7 +15,7 @@ from ledgerlake.functions.amounts import or_zero, rounded_percent
 from ledgerlake.operators import audits
 from ledgerlake.operators.profiles import duplicate_lines, per_statement
 from ledgerlake.presets import STATEMENTS, Statement
-from ledgerlake.schemas import AMOUNT, IS_LEAF, REBUILT, STATUS
+from ledgerlake.schemas import AMOUNT, IS_LEAF, REBUILT, STATEMENT, STATUS
 
 # Gate levels, and the percentages of lines above which a gate reacts.
 PASSED = "PASSOU"
@@ -37,17 +37,31 @@ Tables = Mapping[str, DataFrame]
 Findings = Mapping[tuple[str, str], DataFrame]
 
 
+def gate_tallies() -> dict[str, Column]:
+    """The counts of lines that the gates go by."""
+    return {
+        "total": F.count("*"),
+        "missing": F.count_if(F.col(AMOUNT).isNull()),
+        "rebuilt": F.count_if(REBUILT),
+        "leaves": F.count_if(IS_LEAF),
+        "parents": F.count_if(~F.col(IS_LEAF)),
+    }
+
+
 def quality_gates(lines: DataFrame, statements: Sequence[Statement] = STATEMENTS) -> DataFrame:
-    """Grade each statement's volume, verdicts, repairs and tree shape, from one aggregation."""
+    """Grade each statement's volume, verdicts, repairs and tree shape, from its curated lines."""
+    counters = (tally.alias(name) for name, tally in gate_tallies().items())
+    return grade_tallies(lines.groupBy(STATEMENT, STATUS).agg(*counters), statements)
+
+
+def grade_tallies(tallies: DataFrame, statements: Sequence[Statement] = STATEMENTS) -> DataFrame:
+    """As ``quality_gates``, from ``gate_tallies`` for groups of one statement and verdict each."""
+    breaks = F.col(STATUS).isin([each.identity.breaks for each in statements])
     counts = per_statement(
-        lines,
+        tallies,
         statements,
-        total=F.count("*"),
-        missing=F.count_if(F.col(AMOUNT).isNull()),
-        broken=F.count_if(F.col(STATUS).isin([each.identity.breaks for each in statements])),
-        rebuilt=F.count_if(REBUILT),
-        leaves=F.count_if(IS_LEAF),
-        parents=F.count_if(~F.col(IS_LEAF)),
+        broken=F.sum(F.when(breaks, F.col("total"))),
+        **{name: F.sum(name) for name in gate_tallies()},
     )
     total, missing, rebuilt = F.col("total"), F.col("missing"), F.col("rebuilt")
     broken_percent = or_zero(rounded_percent(F.col("broken"), total))

@@ -15,11 +15,13 @@ from ledgerlake.schemas import (
     CODE,
     COMPANY,
     DATE,
+    LOADED_AT,
     PERIOD,
     SOURCE,
     SOURCE_FILING,
     SOURCE_PERIOD,
     VERSION,
+    YEAR,
 )
 from ledgerlake.sources.scratch import materialize
 
@@ -43,11 +45,11 @@ def lines_of(lines: DataFrame, versions: DataFrame) -> DataFrame:
 def in_periods(stored: DataFrame, periods: DataFrame) -> DataFrame:
     """The stored rows of the companies and dates that occur in ``periods``.
 
-    New filings are mostly for recent dates. Their date range is therefore also given to the scan,
-    which then skips the files and row groups that hold only other dates.
+    The table is partitioned by year, so only the files of those years are read. A year has four
+    digits, which bounds the list of them.
     """
-    first, last = periods.agg(F.min(DATE), F.max(DATE)).first()
-    return matching(stored.where(F.col(DATE).between(first, last)), periods, PERIOD)
+    years = periods.agg(F.collect_set(F.substring(DATE, 1, 4).cast("int"))).first()[0]
+    return matching(stored.where(F.col(YEAR).isin(years)), periods, PERIOD)
 
 
 def latest_version(lines: DataFrame, order: VersionOrder = VersionOrder.NUMERIC) -> DataFrame:
@@ -149,3 +151,40 @@ def comparative_differences(current: DataFrame, prior: DataFrame, tolerance: int
         .where(F.abs(change) > tolerance)
         .select(*keys, "original", "comparative", change.alias("difference"))
     )
+
+
+def account_history(lines: DataFrame) -> DataFrame:
+    """Each account's version and amount over load time, from ``valid_from`` until ``valid_to``.
+
+    ``lines`` carry their load time. No past state is rebuilt: a version counts from its first load
+    until the first load of a higher one, and in between an account's amount is a running sum. The
+    windows span the versions of a period and the loads of an account, never a filing's lines.
+    """
+    loads = lines.groupBy(*SOURCE_FILING, CODE, F.col(LOADED_AT).alias("valid_from"))
+    loads = materialize(loads.agg(F.sum(AMOUNT).alias("added")), "account-loads")
+    newest_first = Window.partitionBy(*SOURCE_PERIOD).orderBy(version_number().desc())
+    higher = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    terms = (
+        loads.groupBy(*SOURCE_FILING)
+        .agg(F.min("valid_from").alias("first_load"))
+        .select(*SOURCE_FILING, F.min("first_load").over(higher).alias("superseded"))
+    )
+    in_time = F.col("superseded").isNull() | (F.col("valid_from") < F.col("superseded"))
+    in_order = Window.partitionBy(*SOURCE_FILING, CODE).orderBy("valid_from")
+    unchanged = F.lag(F.struct("amount")).over(in_order).eqNullSafe(F.struct("amount"))
+    valid_to = F.coalesce(F.lead("valid_from").over(in_order), "superseded").alias("valid_to")
+    return (
+        attach(loads, terms, SOURCE_FILING, "inner")
+        .where(in_time)
+        .withColumn("amount", F.sum("added").over(in_order))
+        .withColumn("unchanged", unchanged)
+        .where(~F.col("unchanged"))
+        .select(*SOURCE_PERIOD, CODE, "valid_from", valid_to, VERSION, "amount")
+    )
+
+
+def known_at(history: DataFrame, load_time: str) -> DataFrame:
+    """The accounts of an ``account_history`` as they stood at that load time, compared as text."""
+    still_valid = F.col("valid_to").isNull() | (F.col("valid_to") > load_time)
+    current = history.where((F.col("valid_from") <= load_time) & still_valid)
+    return current.drop("valid_from", "valid_to")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.errors import StateMismatchError
 from ledgerlake.frames import matching, stack
 from ledgerlake.functions.amounts import or_zero
 from ledgerlake.operators.hierarchy import flag_leaves
-from ledgerlake.operators.lines import exercise_lines, nonzero_lines, rejected_lines
+from ledgerlake.operators.lines import failed_lines, nonzero_lines, passed_lines, screened_lines
 from ledgerlake.operators.selection import consolidation_universe, restrict_to_universe
 from ledgerlake.operators.versions import in_periods, lines_of, newest_versions
 from ledgerlake.plans.silver import LINE_ORDER, rejected_table, versions_table
@@ -18,7 +19,6 @@ from ledgerlake.schemas import (
     PERIOD,
     SOURCE_FILING,
     SOURCE_PERIOD,
-    STATEMENT,
     VERSION,
 )
 from ledgerlake.sources.scratch import materialize, scratch_scope
@@ -38,7 +38,8 @@ def merge_restatements(
     A higher version replaces its source's period, an equal one adds lines and a lower one changes
     nothing. Only periods with new lines are rewritten, from all sources, since leaf flags span
     them. Repeated lines are legitimate, so it is the ``batch`` name that makes a merge repeatable:
-    each table takes a batch once, and running it again completes whatever was left undone.
+    each table takes a batch once, and running it again completes whatever was left undone. A
+    rebuild of the table forgets the batches merged before it.
     """
     if not batch:
         raise ValueError("A merge needs a batch name.")
@@ -46,12 +47,15 @@ def merge_restatements(
         curated, [target, versions_table(target)], "Run the curation step 'consolidar' first."
     )
     stored_lines, stored_versions = curated.table(target), curated.table(versions_table(target))
+    if stored_lines.batches()[0] != stored_versions.batches()[0]:
+        raise StateMismatchError(f"The last rebuild of {target} was cut short; run it again first.")
     if stored_lines.has_batch(batch):
         return
     with scratch_scope(curated.spark):
-        curated.table(rejected_table(target)).append(rejected_lines(raw), batch=batch)
+        screened = materialize(screened_lines(raw), "screened")
+        curated.table(rejected_table(target)).append(failed_lines(screened), batch=batch)
         universe = consolidation_universe(registry)
-        arrivals = materialize(restrict_to_universe(exercise_lines(raw), universe), "arrivals")
+        arrivals = materialize(restrict_to_universe(passed_lines(screened), universe), "arrivals")
 
         # The lines alone can't tell the current version: it may have had nothing but zeros.
         known = matching(stored_versions.read(), arrivals, PERIOD)
@@ -61,9 +65,7 @@ def merge_restatements(
 
         candidates = stack([in_periods(stored_lines.read(), periods), nonzero_lines(arrivals)])
         merged = flag_leaves(materialize(lines_of(candidates, versions), "merged")).to(CONSOLIDATED)
-        stored_lines.append(
-            merged.sortWithinPartitions(STATEMENT, *LINE_ORDER), replacing=periods, batch=batch
-        )
+        stored_lines.append(merged, replacing=periods, batch=batch, sort_by=LINE_ORDER)
 
 
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reports made of several tables. They go to a warehouse of their own and change no input."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -8,15 +9,18 @@ from pyspark.sql import functions as F
 
 from ledgerlake.concurrency import run_together
 from ledgerlake.frames import stack
-from ledgerlake.operators import selection
+from ledgerlake.operators import audits, selection
 from ledgerlake.operators.profiles import per_statement
 from ledgerlake.operators.scorecards import findings, quality_gates, scorecard_summary, scorecards
 from ledgerlake.plans.silver import read_curated
 from ledgerlake.presets import REGISTRY_TABLE, STATEMENTS
 from ledgerlake.schemas import REGISTRY
+from ledgerlake.sources.scratch import materialize, scratch_scope
 from ledgerlake.sources.tables import TableSource, require_tables
 from ledgerlake.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def report_universe(raw: TableSource, reports: Warehouse) -> DataFrame:
     """Store how the registry narrows to the comparable universe, and return the one-row summary."""
@@ -38,8 +42,10 @@ def audit_statements(curated: TableSource, reports: Warehouse) -> DataFrame:
     """Run the twenty checks on the stored statements, store the results and return them.
 
     The results are the table ``checks``. The rows behind each check that lists offenders are a
-    table such as ``bp_equation`` or ``dre_duplicates``, which is empty if the check passed.
+    table such as ``bp_equation`` or ``dre_duplicates``, which is empty if the check passed. The
+    tables of ``review_statements`` are stored with them.
     """
+    review_statements(curated, reports)
     tables = read_curated(curated)
     found = findings(tables)
     names = {(kind, check): f"{kind.lower()}_{check}" for kind, check in found}
@@ -54,6 +60,40 @@ def audit_statements(curated: TableSource, reports: Warehouse) -> DataFrame:
     return reports.read("checks")
 
 
+def review_statements(curated: TableSource, reports: Warehouse) -> DataFrame:
+    """Store what an analyst should look at, whether or not it fails a check; return the findings.
+
+    The tables are ``audit_findings``, ``worst_gaps``, ``reconciliation_triage`` and
+    ``verdict_counts``. All four come from one evaluation of each audit.
+    """
+    tables = read_curated(curated)
+    with scratch_scope(reports.spark):
+        evaluations = [
+            audits.root_balance_audit(tables["BP"]),
+            audits.cashflow_identity(tables["DFC"]),
+            audits.cash_reconciliation(tables["DFC"], tables["BP"]),
+        ]
+        writes = [partial(materialize, audit, "audit") for audit in evaluations]
+        roots, flows, cash = run_together(reports.spark, writes)
+        cascade = audits.cascade_audit(tables["DRE"])
+        parts = {
+            "audit_findings": audits.audit_findings(roots, flows, cash),
+            "worst_gaps": audits.worst_gaps(roots, flows),
+            "reconciliation_triage": audits.reconciliation_triage(cash),
+            "verdict_counts": audits.all_verdict_counts(roots, cascade, flows, cash),
+        }
+        _deliver(parts, reports)
+    logger.info("Explained cash differences: %s", explained_cash_differences(reports))
+    return reports.read("audit_findings")
+
+
+def explained_cash_differences(reports: Warehouse) -> dict[str, int]:
+    """How many periods the last review put down to each accepted reason for differing cash."""
+    reasons = audits.CASH_EXPLANATIONS
+    counts = reports.read("verdict_counts").where(F.col("verdict").isin(*reasons))
+    return dict.fromkeys(reasons, 0) | dict(counts.select("verdict", "n").collect())
+
+
 def audit_summary(checks: DataFrame) -> DataFrame:
     """Approve or reject each statement, given the result of ``audit_statements``."""
     return scorecard_summary(checks, "total_linhas").orderBy("statement")

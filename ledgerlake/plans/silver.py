@@ -1,6 +1,7 @@
 """The five curation steps. Each reads stored tables and replaces one as a whole."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,14 +16,24 @@ from ledgerlake.functions.amounts import or_zero
 from ledgerlake.operators.curation import consolidate, curate_statement
 from ledgerlake.operators.figures import company_figures
 from ledgerlake.operators.identities import validation_rate
-from ledgerlake.operators.lines import rejected_lines, union_statements, unparseable_lines
+from ledgerlake.operators.lines import (
+    exercise_lines,
+    failed_lines,
+    passed_lines,
+    screened_lines,
+    union_statements,
+    unparseable_lines,
+)
 from ledgerlake.operators.selection import consolidation_universe, eligible_companies
+from ledgerlake.operators.versions import account_history
 from ledgerlake.presets import (
     ANNUAL_TABLES,
     COMPANIES_TABLE,
     CONSOLIDATED_TABLE,
+    CURRENT_EXERCISE,
     DEFAULT_OPTIONS,
     FIGURES_TABLE,
+    HISTORY_TABLE,
     QUARTERLY_TABLE,
     RAW_LAYER,
     REGISTRY_TABLE,
@@ -35,13 +46,15 @@ from ledgerlake.schemas import (
     CODE,
     COMPANY,
     IS_LEAF,
+    LOADED_AT,
     PERIOD,
     RAW_STATEMENT,
     REGISTRY,
     SOURCE,
     STATEMENT,
+    YEAR,
 )
-from ledgerlake.sources.scratch import scratch_scope
+from ledgerlake.sources.scratch import materialize, scratch_scope
 from ledgerlake.sources.tables import TableSource, require_tables
 from ledgerlake.sources.warehouse import Warehouse, Written
 
@@ -115,38 +128,43 @@ class Curation:
         return results
 
     def select_companies(self) -> Written:
-        """Store the eligible rows of the registry, with all their columns."""
+        """Store the eligible registry rows with all their columns, even if there are none."""
         require_tables(self.raw, [REGISTRY_TABLE], "Run 'ingest' for the dataset cad first.")
         registry = stack([no_rows(self.raw.spark, REGISTRY), self.raw.read(REGISTRY_TABLE)])
-        written = self.curated.table(COMPANIES_TABLE).replace(eligible_companies(registry))
-        return _report(COMPANIES_TABLE, written)
+        return self._store(COMPANIES_TABLE, eligible_companies(registry))
 
     def consolidate(
         self, tables: Sequence[str] = ANNUAL_TABLES, target: str = CONSOLIDATED_TABLE
     ) -> Written:
         """Store the consolidated lines, beside the malformed ones and the versions chosen.
 
-        The table is partitioned by statement type, so each later step reads only its own lines.
+        The table is partitioned by statement type and year, so a later step reads only its own
+        lines and a merge only its own years.
         """
         require_tables(self.raw, [REGISTRY_TABLE, *tables], "Run 'ingest' for their dataset first.")
-        raw = read_statements(self.raw, tables)
+        spark, raw = self.raw.spark, read_statements(self.raw, tables)
         universe = consolidation_universe(self.raw.read(REGISTRY_TABLE, REGISTRY))
         sources = {name: F.count_if(F.col(SOURCE) == f"{RAW_LAYER}.{name}") for name in tables}
 
-        def store() -> Written:
-            with scratch_scope(self.raw.spark):
-                lines, versions = consolidate(raw, universe, self.options)
-                metrics = {"leaves": F.count_if(IS_LEAF), **sources}
-                result = self.curated.table(target).replace(lines, [STATEMENT], LINE_ORDER, metrics)
-                if result.stored:
-                    self.curated.table(versions_table(target)).replace(versions, allow_empty=True)
-                return result
-
-        validate = partial(set_aside, raw, self.curated, target, self.options.strict)
-        if self.options.strict:
-            malformed, written = validate(), store()
-        else:
-            malformed, written = run_together(self.raw.spark, [validate, store])
+        def store(screened: DataFrame) -> Written:
+            lines, versions = consolidate(passed_lines(screened), universe, self.options)
+            metrics = {"leaves": F.count_if(IS_LEAF), **sources}
+            # A merge goes ahead only if both tables come from the same build.
+            build = f"build-{uuid.uuid4().hex}"
+            table, companion = map(self.curated.table, (target, versions_table(target)))
+            result = table.replace(lines, [STATEMENT, YEAR], LINE_ORDER, metrics, batch=build)
+            if result.stored:
+                companion.replace(versions, allow_empty=True, batch=build)
+            return result
+
+        with scratch_scope(spark):
+            screened = materialize(screened_lines(raw), "screened")
+            failed, strict = failed_lines(screened), self.options.strict
+            validate = partial(set_aside, failed, self.curated, target, strict)
+            if strict:
+                malformed, written = validate(), store(screened)
+            else:
+                malformed, written = run_together(spark, [validate, partial(store, screened)])
         for name in tables:
             if not written.counts[name]:
                 logger.warning("The raw table %s contributes no line to %s.", name, target)
@@ -173,7 +191,17 @@ class Curation:
     def store_figures(self) -> Written:
         """Store the wide table of headline figures, built from the three stored statements."""
         figures = company_figures(stack(read_curated(self.curated).values()))
-        return _report(FIGURES_TABLE, self.curated.table(FIGURES_TABLE).replace(figures))
+        return self._store(FIGURES_TABLE, figures)
+
+    def store_history(self) -> Written:
+        """Store what each account's amount was known to be at every load time."""
+        require_tables(self.raw, ANNUAL_TABLES, "Run 'ingest' for the dataset dfp first.")
+        lines = exercise_lines(read_statements(self.raw), CURRENT_EXERCISE, LOADED_AT)
+        with scratch_scope(self.raw.spark):
+            return self._store(HISTORY_TABLE, account_history(lines))
+
+    def _store(self, name: str, rows: DataFrame) -> Written:
+        return _report(name, self.curated.table(name).replace(rows, allow_empty=True))
 
     def _run_step(self, step: str) -> Written:
         if step == "empresas":
@@ -197,10 +225,10 @@ def summarize(curated: TableSource) -> DataFrame:
     return stack(rows)
 
 
-def set_aside(raw: DataFrame, curated: Warehouse, target: str, strict: bool = False) -> int:
+def set_aside(rejected: DataFrame, curated: Warehouse, target: str, strict: bool = False) -> int:
     """Store the malformed lines and count them; if ``strict``, fail on a bad date or amount."""
     table = curated.table(rejected_table(target))
-    count = table.replace(rejected_lines(raw), allow_empty=True).counts["rows"]
+    count = table.replace(rejected, allow_empty=True).counts["rows"]
     if strict and not unparseable_lines(table.read()).isEmpty():
         raise MalformedLinesError(f"There are malformed dates or amounts; see {table.path}.")
     return count

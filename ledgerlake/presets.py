@@ -38,6 +38,7 @@ COMPANIES_TABLE = "n0_empresas_selecionadas"
 CONSOLIDATED_TABLE = "n0_dfp_cia_aberta"
 QUARTERLY_TABLE = "n0_itr_cia_aberta"
 FIGURES_TABLE = "n2_company_figures"
+HISTORY_TABLE = "n2_account_history"
 
 # The start of the log message that marks an archive as completely loaded.
 FINISHED_MESSAGE = "Processamento do arquivo finalizado"

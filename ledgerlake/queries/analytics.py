@@ -1,16 +1,16 @@
 """Queries for analysts: figures, ratios, company histories, peers and account vocabulary."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import anomalies, classifier, figures, history, peers, vocabulary
-from ledgerlake.operators.identities import check_identity
-from ledgerlake.presets import BALANCE_SHEET, CASH_FLOW, FIGURES_TABLE, STATEMENTS
+from ledgerlake.operators.identities import check_identity, filing_verdicts
+from ledgerlake.presets import BALANCE_SHEET, CASH_FLOW, FIGURES_TABLE, STATEMENTS, Statement
 from ledgerlake.queries.inputs import (
     account_lines,
-    judged_lines,
     labelled_lines,
     repaired_lines,
     scratch_lake,
@@ -41,7 +41,7 @@ def leaf_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one wide row of headline figures per company and date."""
     table = scratch_lake(spark).curated.table(FIGURES_TABLE)
-    table.replace(_figures(spark, data_dir))
+    table.replace(_figures(spark, data_dir), allow_empty=True)
     return table.read()
 
 
@@ -50,6 +50,11 @@ def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.financial_ratios(_figures(spark, data_dir))
 
 
+def common_size_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account as a share of total assets or revenue, so companies of any size compare."""
+    return figures.common_size_statements(repaired_lines(spark, data_dir, *STATEMENTS))
+
+
 def sector_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of the key ratios by sector and year."""
     return figures.sector_quartiles(_figures(spark, data_dir))
@@ -57,8 +62,7 @@ def sector_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filings whose total assets jump a hundredfold, the usual sign of a wrong currency unit."""
-    balance = judged_lines(spark, data_dir, BALANCE_SHEET)
-    return history.scale_jumps(figures.company_figures(balance))
+    return history.scale_jumps(_figures(spark, data_dir, [BALANCE_SHEET]))
 
 
 def cash_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,5 +111,9 @@ def account_group_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
-def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return figures.company_figures(judged_lines(spark, data_dir, *STATEMENTS))
+def _figures(
+    spark: SparkSession, data_dir: str, statements: Sequence[Statement] = STATEMENTS
+) -> DataFrame:
+    lines = repaired_lines(spark, data_dir, *statements)
+    filings = filing_verdicts(lines, statements, YEAR, SECTOR, **figures.figure_totals())
+    return figures.figures_of_filings(filings)

@@ -1,10 +1,7 @@
 """Queries from raw statement lines to the consolidated table, and on filing versions."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerlake.operators import curation, lines, versions
 from ledgerlake.operators.selection import consolidation_universe
@@ -12,13 +9,20 @@ from ledgerlake.plans import merge
 from ledgerlake.plans.silver import Curation, rejected_table, set_aside
 from ledgerlake.presets import (
     CONSOLIDATED_TABLE,
+    HISTORY_TABLE,
     PRIOR_EXERCISE,
-    REGISTRY_TABLE,
     UNCURATED_STATEMENTS,
 )
-from ledgerlake.queries.inputs import raw_lines, registry, scratch_curation, scratch_lake
+from ledgerlake.queries.inputs import (
+    FIRST_DELIVERY_END,
+    LoadedBefore,
+    raw_lines,
+    registry,
+    scratch_curation,
+    scratch_lake,
+)
 from ledgerlake.schemas import AMOUNT, CODE, LABEL, LOADED_AT, SOURCE_FILING
-from ledgerlake.sources.tables import ParquetFolder
+from ledgerlake.sources.scratch import materialize
 
 _VERSION_COLUMNS = (*SOURCE_FILING, CODE, LABEL, AMOUNT)
 
@@ -26,7 +30,7 @@ _VERSION_COLUMNS = (*SOURCE_FILING, CODE, LABEL, AMOUNT)
 def rejected_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Store and return the lines whose company, dates, version, code or amount can't be used."""
     curated = scratch_lake(spark).curated
-    set_aside(raw_lines(spark, data_dir), curated, CONSOLIDATED_TABLE, strict)
+    set_aside(lines.rejected_lines(raw_lines(spark, data_dir)), curated, CONSOLIDATED_TABLE, strict)
     return curated.read(rejected_table(CONSOLIDATED_TABLE))
 
 
@@ -42,13 +46,12 @@ def lenient_amount_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-year lines of each period's highest version, per source table."""
-    return versions.latest_version(_all_versions(spark, data_dir)).select(*_VERSION_COLUMNS)
+    return versions.latest_version(_stored_versions(spark, data_dir))
 
 
 def latest_version_text_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that ranking versions as text would keep, marked where a higher one exists."""
-    kept = versions.latest_version_as_text(_all_versions(spark, data_dir))
-    return kept.select(*_VERSION_COLUMNS, "superseded")
+    return versions.latest_version_as_text(_stored_versions(spark, data_dir))
 
 
 def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +61,7 @@ def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that each restatement added, removed or changed."""
-    return versions.restatement_diff(_all_versions(spark, data_dir))
+    return versions.restatement_diff(_stored_versions(spark, data_dir))
 
 
 def comparative_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +72,13 @@ def comparative_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return what each account's amount was known to be, from one load to the next."""
+    job = scratch_curation(spark, data_dir)
+    job.store_history()
+    return job.curated.read(HISTORY_TABLE)
+
+
 def consolidate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the latest, unit-scaled, non-zero lines of all seven statement tables."""
     job = scratch_curation(spark, data_dir)
@@ -85,17 +95,19 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_other_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three statements that are not curated, in the layout of those that are."""
     universe = consolidation_universe(registry(spark, data_dir))
-    consolidated = curation.consolidate(raw_lines(spark, data_dir), universe).lines
+    typed = materialize(_all_versions(spark, data_dir), "lines")
+    consolidated = curation.consolidate(typed, universe).lines
     return curation.conform_schema(lines.statement_slice(consolidated, *UNCURATED_STATEMENTS))
 
 
-def merge_restatements(spark: SparkSession, data_dir: str, cutoff: str = "2025-05-15") -> DataFrame:
+def merge_restatements(
+    spark: SparkSession, data_dir: str, cutoff: str = FIRST_DELIVERY_END
+) -> DataFrame:
     """Consolidate what was loaded before ``cutoff``, merge in the rest and describe each period."""
-    early = F.col(LOADED_AT) < cutoff
     curated = scratch_lake(spark).curated
-    Curation(_StatementsWhere(spark, data_dir, early), curated).consolidate()
+    Curation(LoadedBefore(spark, data_dir, cutoff), curated).consolidate()
     before = curated.read(CONSOLIDATED_TABLE)
-    later = raw_lines(spark, data_dir).where(~early)
+    later = raw_lines(spark, data_dir).where(F.col(LOADED_AT) >= cutoff)
     merge.merge_restatements(later, registry(spark, data_dir), curated, batch=f"since-{cutoff}")
     return merge.merge_outcomes(before, curated.read(CONSOLIDATED_TABLE))
 
@@ -104,12 +116,6 @@ def _all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.exercise_lines(raw_lines(spark, data_dir))
 
 
-@dataclass(frozen=True)
-class _StatementsWhere(ParquetFolder):
-    """The folder's whole registry, and those statement rows that meet a condition."""
-
-    condition: Column
-
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        table = super().read(name, schema)
-        return table if name == REGISTRY_TABLE else table.where(self.condition)
+def _stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Written out, so that choosing versions and fetching their lines share one validation."""
+    return materialize(_all_versions(spark, data_dir).select(*_VERSION_COLUMNS), "lines")

@@ -5,12 +5,14 @@ that has what it needs, and so skips the joins and columns that it would not rea
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.operators.curation import current_lines, current_versions, repair_statements
 from ledgerlake.operators.hierarchy import flag_leaves
-from ledgerlake.operators.identities import attach_status, filing_verdicts
 from ledgerlake.operators.labels import normalize_labels
 from ledgerlake.operators.lines import exercise_lines, statement_slice
 from ledgerlake.operators.selection import attach_sector, consolidation_universe, eligible_companies
@@ -22,6 +24,8 @@ from ledgerlake.schemas import (
     AMOUNT,
     COMPANY_NAME,
     LABEL,
+    LOADED_AT,
+    REBUILT,
     REGISTRY,
     SECTOR,
     STATEMENT,
@@ -31,6 +35,21 @@ from ledgerlake.sources.scratch import materialize, scratch_folder
 from ledgerlake.sources.tables import ParquetFolder
 from ledgerlake.sources.warehouse import Lake
 
+# The queries that replay two deliveries take the rows loaded before this time as the first.
+FIRST_DELIVERY_END = "2025-05-15"
+
+
+@dataclass(frozen=True)
+class LoadedBefore(ParquetFolder):
+    """The folder's whole registry, and the statement rows that were loaded before ``cutoff``."""
+
+    cutoff: str
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The table as it was then."""
+        table = super().read(name, schema)
+        return table if name == REGISTRY_TABLE else table.where(F.col(LOADED_AT) < self.cutoff)
+
 
 def scratch_lake(spark: SparkSession) -> Lake:
     """An empty lake that lasts as long as the application."""
@@ -90,10 +109,14 @@ def repaired_lines(spark: SparkSession, data_dir: str, *statements: Statement) -
     return repair_statements(account_lines(spark, data_dir, *statements), statements)
 
 
-def judged_lines(spark: SparkSession, data_dir: str, *statements: Statement) -> DataFrame:
-    """``repaired_lines`` with their verdicts: all that audits read of the curated statements."""
-    repaired = repaired_lines(spark, data_dir, *statements)
-    return attach_status(repaired, filing_verdicts(repaired, statements))
+def reported_lines(spark: SparkSession, data_dir: str, *statements: Statement) -> DataFrame:
+    """``labelled_lines`` for any number of passes, with no leaf flags and no repairs.
+
+    Leaf flags span all statements; without them, only the lines of these need to be written out.
+    """
+    lines = labelled_lines(spark, data_dir, *statements)
+    narrow = lines.select(*ACCOUNT, STATEMENT, AMOUNT, LABEL, COMPANY_NAME)
+    return materialize(narrow, "lines").withColumn(REBUILT, F.lit(False))
 
 
 def _labelled(lines: DataFrame, statements: Sequence[Statement]) -> DataFrame:

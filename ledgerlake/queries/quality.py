@@ -7,7 +7,7 @@ from ledgerlake.operators import audits, hierarchy, identities, profiles, scorec
 from ledgerlake.operators.curation import repair_statements
 from ledgerlake.operators.lines import statement_slice
 from ledgerlake.operators.raw_profiles import column_profile
-from ledgerlake.plans.reports import audit_statements, audit_summary
+from ledgerlake.plans.reports import audit_statements, audit_summary, review_statements
 from ledgerlake.plans.silver import Curation
 from ledgerlake.presets import (
     ANNUAL_TABLES,
@@ -20,9 +20,9 @@ from ledgerlake.presets import (
 )
 from ledgerlake.queries.inputs import (
     account_lines,
-    judged_lines,
     labelled_lines,
     repaired_lines,
+    reported_lines,
     scratch_lake,
 )
 from ledgerlake.sources.tables import ParquetFolder
@@ -41,7 +41,9 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each statement's lines and periods divide over the verdicts."""
-    return profiles.status_distribution(judged_lines(spark, data_dir, *STATEMENTS))
+    lines = repaired_lines(spark, data_dir, *STATEMENTS)
+    filings = identities.filing_verdicts(lines, line_count=F.count("*"))
+    return profiles.status_distribution(filings, "line_count")
 
 
 def flag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +73,12 @@ def root_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parent_child_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each income-statement parent beside the sum of its direct children."""
-    return hierarchy.parent_child_pairs(repaired_lines(spark, data_dir, INCOME_STATEMENT))
+    return hierarchy.parent_child_pairs(reported_lines(spark, data_dir, INCOME_STATEMENT))
 
 
 def vertical_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of income-statement parents that do and don't match their children."""
-    return audits.vertical_integrity(repaired_lines(spark, data_dir, INCOME_STATEMENT))
+    return audits.vertical_integrity(reported_lines(spark, data_dir, INCOME_STATEMENT))
 
 
 def cashflow_identity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def cash_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods with only a balance sheet, only an income statement, or both."""
-    tables = _by_type(account_lines(spark, data_dir, BALANCE_SHEET, INCOME_STATEMENT))
+    tables = _by_type(reported_lines(spark, data_dir, BALANCE_SHEET, INCOME_STATEMENT))
     return audits.coverage_crosscheck(tables["BP"], tables["DRE"])
 
 
@@ -101,13 +103,11 @@ def verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of the four accounting audits, tallied with their shares."""
     tables = _by_type(repaired_lines(spark, data_dir, *STATEMENTS))
     balance, income, cash = tables["BP"], tables["DRE"], tables["DFC"]
-    return audits.verdict_counts(
-        {
-            "root_balance_audit": audits.root_balance_audit(balance).select("status_equacao"),
-            "vertical_integrity": audits.cascade_audit(income).select("status_par"),
-            "cashflow_identity": audits.cashflow_identity(cash).select("status_identidade"),
-            "cash_reconciliation": audits.cash_reconciliation(cash, balance).select("diagnostico"),
-        }
+    return audits.all_verdict_counts(
+        audits.root_balance_audit(balance),
+        audits.cascade_audit(income),
+        audits.cashflow_identity(cash),
+        audits.cash_reconciliation(cash, balance),
     )
 
 
@@ -126,7 +126,7 @@ def reconciliation_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main cash-flow accounts of every period that passed only as an exchange-rate effect."""
-    cash = repaired_lines(spark, data_dir, CASH_FLOW)
+    cash = reported_lines(spark, data_dir, CASH_FLOW)
     audit = audits.cashflow_identity(cash)
     flagged = audit.where(F.col("status_identidade") == audits.EXCHANGE_EFFECT)
     return audits.periods_lookup(cash, flagged)
@@ -134,7 +134,7 @@ def filing_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement's volume, verdicts, repairs and tree shape as pass, warning or failure."""
-    return scorecards.quality_gates(judged_lines(spark, data_dir, *STATEMENTS))
+    return _gates(repaired_lines(spark, data_dir, *STATEMENTS), *STATEMENTS)
 
 
 def scorecard_bp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,13 +159,23 @@ def sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_summary(audit_statements(lake.curated, lake.reports))
 
 
+def audit_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate, and store and return every balance and cash finding, failures and notes alike."""
+    lake = scratch_lake(spark)
+    Curation(ParquetFolder(spark, data_dir), lake.curated).run()
+    return review_statements(lake.curated, lake.reports)
+
+
+def _gates(lines: DataFrame, *statements: Statement) -> DataFrame:
+    filings = identities.filing_verdicts(lines, statements, **scorecards.gate_tallies())
+    return scorecards.grade_tallies(filings, statements)
+
+
 def _scorecard(
     spark: SparkSession, data_dir: str, graded: Statement, *compared_with: Statement
 ) -> DataFrame:
     tables = _by_type(repaired_lines(spark, data_dir, graded, *compared_with))
-    lines = tables[graded.kind]
-    judged = identities.attach_status(lines, identities.filing_verdicts(lines, [graded]))
-    gates = scorecards.quality_gates(judged, [graded])
+    gates = _gates(tables[graded.kind], graded)
     return scorecards.scorecards(gates, scorecards.findings(tables, [graded])).drop("statement")
 
 

@@ -1,10 +1,13 @@
 """Queries that build the three curated statements, whole or one stage at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlake.frames import stack
 from ledgerlake.operators import hierarchy, identities, labels
 from ledgerlake.operators.lines import statement_slice
-from ledgerlake.plans.silver import summarize
+from ledgerlake.plans.silver import Curation, summarize
+from ledgerlake.plans.sql_access import YEARLY_TOTALS_SQL, query_curated
 from ledgerlake.presets import (
     BALANCE_SHEET,
     CASH_FLOW,
@@ -16,6 +19,8 @@ from ledgerlake.presets import (
     VersionOrder,
 )
 from ledgerlake.queries.inputs import (
+    FIRST_DELIVERY_END,
+    LoadedBefore,
     account_lines,
     eligible_lines,
     labelled_lines,
@@ -33,6 +38,18 @@ def curate_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(job.curated)
 
 
+def curated_sql_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate the first delivery and then everything, and ask the same SQL after each run."""
+    job = scratch_curation(spark, data_dir)
+    earlier = Curation(LoadedBefore(spark, data_dir, FIRST_DELIVERY_END), job.curated)
+    answers = []
+    for number, run in enumerate((earlier, job), start=1):
+        run.run()
+        totals = query_curated(job.curated, YEARLY_TOTALS_SQL)
+        answers.append(totals.select(F.lit(number).alias("run_no"), "*"))
+    return stack(answers)
+
+
 def balance_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the curated balance sheet, with repaired totals and a balance verdict."""
     return _stored_statement(spark, data_dir, BALANCE_SHEET)

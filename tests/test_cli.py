@@ -20,16 +20,21 @@ def test_the_commands_take_landed_files_to_reports(lake, url, tmp_path, capsys):
     landing.mkdir()
     lines = [raw_line(code, amount) for code, amount in AMOUNTS.items()]
     for dataset in ("dfp", "itr"):
-        archive = zipped(statement_members(lines, dataset, 2020))
+        archive = zipped(statement_members(lines, dataset, 2020) | {"x" * 300 + ".csv": "A\n1\n"})
         (landing / f"{dataset}_cia_aberta_2020.zip").write_bytes(archive)
     (landing / "cad_cia_aberta.csv").write_text(registry_csv([company()]), "cp1252")
 
     assert main(["ingest", "--lake", lake.root, "--landing", str(landing)]) == 0
-    for command in ("curate", "quarters", "figures", "universe", "audit"):
+    for command in ("curate", "quarters", "figures", "history", "universe", "audit"):
         assert main([command, "--lake", lake.root]) == 0
     assert main(["publish", "--lake", lake.root, "--url", url, "--schema", "curated"]) == 0
 
     assert "equation,status" in capsys.readouterr().out
+    assert main(["sql", "--lake", lake.root, "SELECT count(*) AS n FROM n1_bp"]) == 0
+    assert "|5  |" in capsys.readouterr().out
+    assert main(["history", "--lake", lake.root, "--at", "9999"]) == 0
+    assert capsys.readouterr().out.count("2020-12-31") == len(AMOUNTS)
+    assert rows(lake.reports.read("audit_findings"), "verdict", "gap") == [("DIVERGE", -18)]
     approvals = set(rows(lake.reports.read("checks"), "statement", "approved"))
     assert approvals == {("BP", True), ("DRE", True), ("DFC", False)}
     assert rows(lake.reports.read("dfc_equation"), "cnpj_cia", "diferenca") == [("A", -18)]

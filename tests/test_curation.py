@@ -58,14 +58,16 @@ def test_zeros_go_only_after_the_version_is_chosen(spark):
         raw_line("1", None),
         raw_line("1.01", "0.9", escala_moeda="MIL"),
     ]
-    result = consolidate(raw_frame(spark, raw), frame(spark, [company()], REGISTRY)).lines
+    lines = exercise_lines(raw_frame(spark, raw))
+    result = consolidate(lines, frame(spark, [company()], REGISTRY)).lines
     assert rows(result, CODE, AMOUNT, "is_leaf") == [("1", None, True)]
 
 
 @pytest.mark.parametrize("options, sectors", [(DEFAULT_OPTIONS, "X"), (LEGACY_OPTIONS, "XXYY")])
 def test_repeated_registry_rows_multiply_lines_only_under_legacy_rules(spark, options, sectors):
     registry = frame(spark, [company(setor_ativ="Y"), company(setor_ativ="X")], REGISTRY)
-    consolidated = consolidate(raw_frame(spark, [raw_line("1")]), registry, options).lines
+    lines = exercise_lines(raw_frame(spark, [raw_line("1")]))
+    consolidated = consolidate(lines, registry, options).lines
     curated = curate_statement(consolidated, registry, BALANCE_SHEET, options)
     assert "".join(sector for (sector,) in rows(curated, "setor_ativ")) == sectors
 

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import audits, hierarchy
 from ledgerlake.operators.curation import curate_statement
-from ledgerlake.operators.lines import exercise_lines, union_statements
+from ledgerlake.operators.lines import exercise_lines, screened_lines, union_statements
 from ledgerlake.operators.versions import latest_version
+from ledgerlake.plans import silver
 from ledgerlake.presets import BALANCE_SHEET
 from ledgerlake.queries import companies, consolidation, ingestion
+from ledgerlake.queries.inputs import raw_lines
 from ledgerlake.schemas import CODE, CONSOLIDATED, CURATED, RAW_STATEMENT, REGISTRY
 from ledgerlake.session import changed_settings
+from ledgerlake.sources.scratch import materialize
+from ledgerlake.sources.tables import ParquetFolder
+from ledgerlake.sources.warehouse import Table
 from tests.support import ASSETS, company, frame, line, raw_line, write_rows
 
 ROWS = 30_000
@@ -96,3 +101,43 @@ def test_a_lookup_reaches_the_scan(spark, tmp_path):
     found = audits.filing_lookup(spark.read.parquet(str(tmp_path)), "A", "2020-12-31")
     for pushed in ("EqualTo(cnpj_cia,A)", "EqualTo(dt_refer,2020-12-31)", "In(cd_conta"):
         assert pushed in plan(found)
+
+
+def shuffles_carrying(result, column: str) -> list[str]:
+    """How each shuffle in the plan that moves this column is partitioned."""
+    found, nodes = [], [result._jdf.queryExecution().executedPlan().initialPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(child) for child in range(node.children().size())]
+        if node.nodeName() == "Exchange" and column in node.output().toString():
+            found.append(node.outputPartitioning().toString())
+    return found
+
+
+def test_curation_shuffles_whole_lines_twice_and_never_by_code_alone(spark):
+    lines = materialize(skewed(spark, line("1"), CONSOLIDATED, copies=False), "lines")
+    registry = skewed(spark, company(), REGISTRY, copies=False)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffles = shuffles_carrying(curate_statement(lines, registry, BALANCE_SHEET), "denom_cia")
+    assert len(shuffles) == 2
+    assert all("cnpj_cia" in keys or "_salt" in keys for keys in shuffles)
+
+
+def test_consolidation_scans_each_raw_table_once(spark, lake, odd_dir, monkeypatch):
+    assert plan(screened_lines(raw_lines(spark, odd_dir))).count("FileScan") == 7
+    sources, write = [], Table._write_rows
+
+    def record(table, rows, *layout):
+        sources.extend(rows.inputFiles())
+        return write(table, rows, *layout)
+
+    monkeypatch.setattr(Table, "_write_rows", record)
+    silver.Curation(ParquetFolder(spark, odd_dir), lake.curated).consolidate()
+    assert sources and not any(odd_dir in file for file in sources)
+
+
+def test_archives_are_filtered_by_name_at_the_scan_and_not_shuffled(spark, sample_dir):
+    result = ingestion.csv_scan(spark, sample_dir)
+    (scan,) = re.findall("FileScan.*content.*", plan(result))
+    assert "In(file_name" in scan
+    assert shuffles_carrying(result, "content") == []

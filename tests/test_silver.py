@@ -5,18 +5,22 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerlake.errors import MalformedLinesError, MissingTableError
+from ledgerlake.errors import MalformedLinesError, MissingTableError, StateMismatchError
+from ledgerlake.operators import audits
 from ledgerlake.plans import silver
 from ledgerlake.plans.merge import merge_restatements
-from ledgerlake.plans.reports import audit_statements
+from ledgerlake.plans.reports import audit_statements, explained_cash_differences, review_statements
 from ledgerlake.plans.silver import STEPS, Curation
-from ledgerlake.presets import CONSOLIDATED_TABLE, CurationOptions
-from ledgerlake.schemas import AMOUNT, CODE, COMPANY, DATE, REGISTRY
+from ledgerlake.plans.sql_access import query_curated, register_curated_views
+from ledgerlake.presets import COMPANIES_TABLE, CONSOLIDATED_TABLE, FIGURES_TABLE, CurationOptions
+from ledgerlake.schemas import AMOUNT, CODE, COMPANY, CURATED, DATE, REGISTRY
 from ledgerlake.sources.tables import ParquetFolder
+from ledgerlake.sources.warehouse import Lake
 from tests.support import (
     company,
     crash_before_commit,
     frame,
+    lines_by_company,
     raw_frame,
     raw_line,
     rows,
@@ -34,8 +38,8 @@ COMPANIES = [company("A"), company("B")]
 
 @pytest.fixture
 def curation(lake, tmp_path_factory):
-    def build(lines=LINES, **options):
-        folder = write_tables(tmp_path_factory.mktemp("raw"), COMPANIES, lines)
+    def build(lines=LINES, companies=COMPANIES, **options):
+        folder = write_tables(tmp_path_factory.mktemp("raw"), companies, lines)
         return Curation(ParquetFolder(lake.spark, folder), lake.curated, CurationOptions(**options))
 
     return build
@@ -93,7 +97,7 @@ def test_an_empty_result_is_reported_and_keeps_the_stored_table(curation, lake,
 def test_each_stored_file_is_ordered_by_company_date_and_code(spark, lake, odd_dir):
     Curation(ParquetFolder(spark, odd_dir), lake.curated).consolidate()
     files = [*Path(lake.curated.table(CONSOLIDATED_TABLE).path).rglob("*.parquet")]
-    assert len({file.parent.name for file in files}) == 7
+    assert len({file.parent.parent.name for file in files}) == 7
     for file in files:
         keys = [*zip(*pq.ParquetFile(file).read([COMPANY, DATE, CODE]).to_pydict().values())]
         assert keys == sorted(keys)
@@ -140,3 +144,98 @@ def test_a_merge_is_completed_by_a_rerun_and_applies_once(spark, curation, lake)
             ("B", "1", 7, True),
         ]
     assert lake.curated.read(silver.rejected_table(CONSOLIDATED_TABLE)).count() == 1
+
+
+def merge_lines(lake, arrivals, batch="june"):
+    registry = frame(lake.spark, COMPANIES, REGISTRY)
+    merge_restatements(raw_frame(lake.spark, arrivals), registry, lake.curated, batch)
+
+
+def test_a_batch_can_be_merged_again_after_a_rebuild(curation, lake):
+    for _ in range(2):
+        curation([raw_line("1", 1)]).consolidate()
+        merge_lines(lake, [raw_line("1", 2, versao="2")])
+        assert rows(lake.curated.read(CONSOLIDATED_TABLE), "versao", AMOUNT) == [("2", 2)]
+
+
+def test_a_merge_refuses_a_rebuild_that_was_cut_short(curation, lake):
+    curation([raw_line("1", 5, versao="5")]).consolidate()
+    rebuild = curation([raw_line("1", 1)])
+    with crash_before_commit(silver.versions_table(CONSOLIDATED_TABLE)), pytest.raises(OSError):
+        rebuild.consolidate()
+    with pytest.raises(StateMismatchError, match="cut short"):
+        merge_lines(lake, [raw_line("1.01", 2)])
+    rebuild.consolidate()
+    merge_lines(lake, [raw_line("1.01", 2)])
+    assert rows(lake.curated.read(CONSOLIDATED_TABLE), CODE, AMOUNT) == [("1", 1), ("1.01", 2)]
+
+
+def test_a_merge_reads_only_the_years_that_it_touches(curation, lake):
+    curation([raw_line("1", dt_refer=f"{year}-12-31") for year in range(2017, 2021)]).consolidate()
+    files = Path(lake.curated.table(CONSOLIDATED_TABLE).path).rglob("*=201?/*.parquet")
+    contents = {file: file.read_bytes() for file in files}
+    assert len(contents) == 3
+    # These files are corrupted for the test, so that reading any of them fails.
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    merge_lines(lake, [raw_line("1", 7, versao="2")])
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert rows(lake.curated.read(CONSOLIDATED_TABLE), AMOUNT) == [(1,), (1,), (1,), (7,)]
+
+
+def test_no_eligible_company_empties_the_selection(curation, lake):
+    curation().select_companies()
+    assert curation(companies=[company(sit="CANCELADA")]).select_companies().stored
+    assert lake.curated.read(COMPANIES_TABLE).isEmpty()
+
+
+def store_statements(lake, amounts):
+    lines = frame(lake.spark, lines_by_company(amounts))
+    for kind in ("BP", "DRE", "DFC"):
+        own = lines.where(lines.grupo_dfp_tratado == kind)
+        lake.curated.table(f"n1_{kind.lower()}").replace(own, allow_empty=True)
+
+
+def test_no_statement_lines_empty_the_figures(curation, lake):
+    for amounts in ({"A": {"1": 10}}, {}):
+        store_statements(lake, amounts)
+        curation().store_figures()
+        assert lake.curated.read(FIGURES_TABLE).count() == len(amounts)
+
+
+def test_a_review_stores_notes_beside_failures_and_replaces_them_all(lake):
+    amounts = {
+        "restricted": {"1": 5, "2": 5, "1.01.01": 9_000, "6.05.02": 2_000},
+        "unbalanced": {"1": 5, "2": 8},
+    }
+    store_statements(lake, amounts)
+    findings = review_statements(lake.curated, lake.reports)
+    expected = [("restricted", "info", -7_000), ("unbalanced", "failure", -3)]
+    assert rows(findings, COMPANY, "severity", "gap") == expected
+    assert rows(lake.reports.read("worst_gaps"), COMPANY) == [("unbalanced",)]
+    explained = explained_cash_differences(lake.reports)
+    assert [explained[reason] for reason in audits.CASH_EXPLANATIONS] == [0, 0, 1]
+
+    store_statements(lake, {})
+    review_statements(lake.curated, lake.reports)
+    assert len(lake.reports.names()) == 4
+    assert all(lake.reports.read(name).isEmpty() for name in lake.reports.names())
+
+
+def test_sql_sees_only_current_rows_in_this_session_and_the_next(spark, curation, lake):
+    question = f"SELECT b.vl_conta_tratado FROM n1_bp b JOIN {COMPANIES_TABLE} USING (cnpj_cia)"
+    register_curated_views(lake.curated)
+    assert spark.sql(question).isEmpty()
+    for amount in (1, 2):
+        job = curation([raw_line("1", amount)])
+        for step in ("empresas", "consolidar", "bp"):
+            job.run(step)
+        assert rows(spark.sql(question)) == [(amount,)]
+    assert spark.table("n1_bp").schema == CURATED
+
+    stored = sorted(Path(lake.root).rglob("*"))
+    assert rows(query_curated(Lake(spark.newSession(), lake.root).curated, question)) == [(2,)]
+    with pytest.raises(Exception, match="UNSUPPORTED_INSERT|EXPECT_TABLE_NOT_VIEW"):
+        query_curated(lake.curated, "INSERT INTO n1_bp SELECT * FROM n1_bp")
+    assert sorted(Path(lake.root).rglob("*")) == stored
