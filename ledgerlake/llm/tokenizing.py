@@ -2,6 +2,7 @@
 
 import json
 import os
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 
@@ -11,13 +12,22 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ledgerlake.llm.arrays import from_lists
+from ledgerlake.llm.arrays import from_lists, to_lists
 from ledgerlake.llm.words import strings_between, text_bytes
 
 MAX_REMEMBERED_WORDS = 1_200_000
 
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 4096
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+
+# Byte-level BPE spells the bytes that don't print as the characters from U+0100 on. The tab is left
+# out here, so that it can separate words.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = [
+    0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE and byte != ord("\t") else byte
+    for byte in range(256)
+]
 
 
 class CachingTokenizer:
@@ -54,12 +64,25 @@ class CachingTokenizer:
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = words.take(unknown)
-        ids = pa.concat_arrays([self._ids, self._encode_each(new_words)])
+        ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
         # Frequent words are met early, so it is the later half that makes room.
         stay = len(ids) if len(ids) <= MAX_REMEMBERED_WORDS else MAX_REMEMBERED_WORDS // 2
         self._words, self._ids = pa.concat_arrays([self._words, new_words])[:stay], ids[:stay]
         return ids.take(places)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A plain word is a single piece, and goes straight to the model at a third of the cost."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False)
+        spelled = "\t".join(words.filter(plain).to_numpy(False)).encode().decode("latin-1")
+        merge = self._tokenizer.model.tokenize
+        ids, bounds = array("I"), array("q", [0])
+        for piece in spelled.translate(_BYTE_SYMBOLS).split():
+            ids.extend([token.id for token in merge(piece)])
+            bounds.append(len(ids))
+        direct = to_lists(np.asarray(ids), np.asarray(bounds))
+        both = pa.concat_arrays([direct, self._encode_each(words.filter(~plain))])
+        return both.take(np.where(plain, np.cumsum(plain), len(direct) + np.cumsum(~plain)) - 1)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives a task one core.
         parts = [pa.array([], _IDS)]
@@ -97,6 +120,7 @@ def _encodes_words_independently(definition: dict) -> bool:
 
 
 def _survives_cutting(token: dict) -> bool:
+    """Whether an added token is never cut, and never part of a plain word."""
     data = np.frombuffer(f" {token['content']}".encode(), np.uint8)
     reaches_out = token["lstrip"] or token["rstrip"] or token["single_word"]
     return not reaches_out and not len(_word_cuts(data, np.array([], int)))
