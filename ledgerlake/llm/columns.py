@@ -16,8 +16,8 @@ def unused_name(frame: DataFrame, stem: str) -> str:
 
 
 def text_or_empty(column: str) -> Column:
-    """The text, with null read as the empty string."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """The text, with null read as the empty string and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

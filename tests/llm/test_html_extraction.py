@@ -73,6 +73,12 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
     assert rows(queries.html_main_text(spark, sample_dir), "page_id", "text", "n_chars") == expected
 
 
+def test_bytes_that_are_no_text_stop_nothing(spark):
+    # The broken byte is made up for the test.
+    page = spark.sql("SELECT CAST(X'6162FF' AS string) AS html")
+    assert rows(extract_main_text(page), "text") == [("ab\ufffd",)]
+
+
 def test_odd_rows(spark):
     long_text = text(0, 300_000)
     pages = [(1, None), (2, ""), (3, f"<nav>{LINKS}</nav>"), (4, "plain"), (4, "plain")]
