@@ -5,8 +5,8 @@ by content instead:
 
 1. Texts are cut into passages in which equal windows have equal anchors (see ``passages``). A
    passage whose anchor occurs only once can't repeat anything, and its text is never moved.
-2. The others are routed to shards by anchor. Identical passages are merged on the map side, and
-   those of a crowded anchor are routed window by window, so no shard grows with a frequent phrase.
+2. The others are routed to shards by anchor. Those of a crowded anchor go window by window, and
+   are merged on the map side, so no shard grows with a frequent phrase or a large group of copies.
 3. Each shard gets an FM-index. Its passages are streamed through it in corpus order, and a window
    whose matching statistic reaches the threshold is a repeat unless it is the first to do so.
 4. Each document gets its verdicts back and drops the intervals that its repeats cover.
@@ -27,7 +27,7 @@ from ledgerlake.llm.arrays import bounds_of, from_lists, owners_of, ranges, to_l
 from ledgerlake.llm.columns import text_or_empty
 from ledgerlake.llm.fm_index import SEPARATOR, FMIndex
 from ledgerlake.llm.passages import MAX_WINDOW, Passages
-from ledgerlake.llm.words import gram_hashes, text_slices
+from ledgerlake.llm.words import SLICE_BYTES, gram_hashes, text_slices
 from ledgerlake.sources.scratch import materialize
 
 # What ``remove_repeats`` leaves of documents with unique ids, stated for DuckDB.
@@ -80,22 +80,25 @@ def remove_repeats(
         raise ValueError(f"window must be from 1 to {MAX_WINDOW - 1}, and anchor_words positive.")
     steps = _Steps(window, min(anchor_words, window), shard_bytes)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
-    suspects = _suspect_passages(texts.mapInArrow(steps.anchors, "anchor long, id long, start int"), crowd)
+    anchors = texts.mapInArrow(steps.anchors, "anchor long, id long, start int")
 
-    # Both joins below need the texts by id. They are written alike, so Spark shuffles these once.
+    # Three steps need the texts by id. They start from the same join, so Spark shuffles these once.
     def by_id(left: DataFrame, right: DataFrame) -> DataFrame:
         right = right.withColumnRenamed("id", "other")
         return left.join(right, F.col("id").eqNullSafe(F.col("other")), "left").drop("other")
 
-    marked = by_id(texts, suspects).withColumn("variant", F.hash("text"))
-    earliest = (
-        marked.mapInArrow(steps.cut, f"route long, text string, {_PLACE_TYPES}")
+    marked = by_id(texts, _suspect_passages(anchors, crowd)).withColumn("variant", F.hash("text"))
+    routed = f"route long, text string, {_PLACE_TYPES}"
+    crowded_windows = (
+        marked.mapInArrow(steps.crowded_windows, routed)
         .groupBy("route", "text")
         .agg(F.min(F.struct(*_PLACE)).alias("place"))
         .select("route", "text", "place.*")
     )
     originals = (
-        earliest.repartition("route")
+        marked.mapInArrow(steps.shared_passages, routed)
+        .union(crowded_windows)
+        .repartition("route")
         .sortWithinPartitions("route")
         .mapInArrow(steps.search, f"{_PLACE_TYPES}, windows int")
         .groupBy("id")
@@ -109,8 +112,10 @@ def remove_repeats(
 
 
 def _suspect_passages(anchors: DataFrame, crowd: int) -> DataFrame:
-    """Per id, the starts of the passages whose anchor is ``shared`` and of those that are ``crowded``."""
-    anchors = materialize(anchors, "anchors")
+    """Per id, where the passages with a ``shared`` anchor start, and those with a ``crowded`` one.
+
+    The anchors are computed twice, which costs about as much time as storing them, and no disk.
+    """
     repeated = anchors.groupBy("anchor").count().where(F.col("count") > 1)
     crowded = F.col("count") > crowd
     places = anchors.join(materialize(repeated, "repeated-anchors"), "anchor")
@@ -140,23 +145,26 @@ class _Steps:
                 }
             )
 
-    def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The route, text and place of every suspect passage."""
-        affected = (batch.filter(batch["shared"].is_valid()) for batch in batches)
-        for rows, passages in self._cut_up(affected):
-            shared, crowded = (_listed(passages, rows[name]) for name in ("shared", "crowded"))
-            firsts = passages.first_words
-            yield self._texts_of(
-                rows, passages, firsts[shared], passages.windows[shared], passages.anchors[shared]
-            )
-            singles = ranges(firsts[crowded], passages.windows[crowded])
-            for part in np.array_split(singles, 1 + len(singles) * self.window // self.shard_bytes):
-                yield self._texts_of(rows, passages, part, np.ones(len(part), np.int64))
+    def shared_passages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The text and place of each passage with a shared anchor, which is its route."""
+        for rows, passages in self._cut_up(_having(batches, "shared")):
+            chosen = _listed(passages, rows["shared"])
+            firsts, windows = passages.first_words[chosen], passages.windows[chosen]
+            yield self._routed(rows, passages, firsts, windows, passages.anchors[chosen])
+
+    def crowded_windows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The text and place of each window with a crowded anchor, routed by its own hash."""
+        for rows, passages in self._cut_up(_having(batches, "crowded")):
+            chosen = _listed(passages, rows["crowded"])
+            firsts = ranges(passages.first_words[chosen], passages.windows[chosen])
+            whole = np.array([0, len(passages.hashes)])
+            routes = gram_hashes(passages.hashes, whole, self.window)[0].view(np.int64)
+            for part in np.array_split(firsts, 1 + len(firsts) * self.window // SLICE_BYTES):
+                yield self._routed(rows, passages, part, np.ones_like(part), routes[part])
 
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The runs of windows that are not repeats, from passages that come sorted by route."""
-        for shard in _shards(batches, self.shard_bytes):
-            shard = shard.sort_by([(name, "ascending") for name in _PLACE], null_placement="at_start")
+        for shard in map(_earliest_copies, _shards(batches, self.shard_bytes)):
             words, bounds = from_lists(pc.split_pattern(shard["text"], " "))
             symbols = words.dictionary_encode().indices.to_numpy() + 1
             stream = np.insert(symbols, bounds[1:], SEPARATOR)
@@ -206,23 +214,36 @@ class _Steps:
             for part in text_slices(batch["text"]):
                 yield batch[part], Passages.of(batch["text"][part], self.window, self.anchor_words)
 
-    def _texts_of(
+    def _routed(
         self,
         rows: pa.RecordBatch,
         passages: Passages,
         firsts: np.ndarray,
         windows: np.ndarray,
-        routes: np.ndarray | None = None,
+        routes: np.ndarray,
     ) -> pa.RecordBatch:
-        """Runs of windows as text. Single windows without a route are routed by their own hash."""
         words, sizes = passages.words, windows + self.window - 1
-        chosen, bounds = ranges(firsts, sizes), bounds_of(sizes)
-        if routes is None:
-            routes = gram_hashes(passages.hashes[chosen], bounds, self.window)[0].view(np.int64)
         owners = np.searchsorted(words.bounds, firsts, "right") - 1
-        starts = (firsts - words.bounds[owners]).astype(np.int32)
-        place = [rows["id"].take(owners), rows["variant"].take(owners), starts]
-        return pa.record_batch([routes, words.joined(chosen, bounds), *place], ["route", "text", *_PLACE])
+        return pa.record_batch(
+            {
+                "route": routes,
+                "text": words.joined(ranges(firsts, sizes), bounds_of(sizes)),
+                "id": rows["id"].take(owners),
+                "variant": rows["variant"].take(owners),
+                "start": (firsts - words.bounds[owners]).astype(np.int32),
+            }
+        )
+
+
+def _having(batches: Iterable[pa.RecordBatch], starts: str) -> Iterator[pa.RecordBatch]:
+    return (batch.filter(pc.greater(batch[starts].value_lengths(), 0)) for batch in batches)
+
+
+def _earliest_copies(shard: pa.RecordBatch) -> pa.RecordBatch:
+    """The distinct passages in corpus order. A later copy has no original window to report."""
+    ordered = shard.sort_by([(name, "ascending") for name in _PLACE], null_placement="at_start")
+    texts = ordered["text"].dictionary_encode().indices.to_numpy()
+    return ordered.take(np.unique(texts, return_index=True)[1])
 
 
 def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
