@@ -5,11 +5,13 @@ to its few ancestors, aggregated there, and joined back on equal codes. The keys
 so even one huge filing spreads over the whole cluster.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.frames import attach, attach_salted, stack
-from ledgerlake.functions.amounts import gap, or_zero
+from ledgerlake.functions.amounts import gap, or_zero, signed_sum
 from ledgerlake.functions.codes import code_depth, leading_segments, parent_code, two_digit_parent
 from ledgerlake.presets import ParentRepair
 from ledgerlake.schemas import (
@@ -28,6 +30,8 @@ from ledgerlake.sources.scratch import materialize
 # A parent total within one currency unit of its children is taken as a rounding difference.
 REPAIR_TOLERANCE = 1
 
+_OUTCOME = f"struct<child_count: long, repaired: {TOTAL_TYPE.simpleString()}, rebuilt: boolean>"
+
 
 def with_ancestors(rows: DataFrame) -> DataFrame:
     """One copy of each row per proper prefix of its code, given as ``ancestor``."""
@@ -131,37 +135,77 @@ def account_tree(lines: DataFrame) -> DataFrame:
 
 
 def rebuild_bottom_up(lines: DataFrame, tolerance: int = REPAIR_TOLERANCE) -> DataFrame:
-    """Repair each account from its already repaired children, deepest level first.
+    """Repair each account from its already repaired children.
 
-    Whether a parent is replaced depends on what became of its children, so there is one pass per
-    level. A pass reads only its own level and the one below, in a single aggregation.
+    Whether a parent is replaced depends on what became of its children. Each pass therefore settles
+    the unbranched chains at the bottom of what is left, each within one row. That at least halves
+    the ends of every tree, so the passes grow with the logarithm of its size, whatever its depth.
     """
-    tree = materialize(account_tree(lines), "account-tree", partition_by=["level"])
-    deepest = tree.agg(F.max("level")).first()[0] or 0
-    levels: list[DataFrame] = []
-    for level in range(deepest, -1, -1):
-        accounts = tree.where(F.col("level") == level)
-        settled = _settle(accounts, levels[-1] if levels else None, tolerance)
-        levels.append(materialize(settled, "tree-level") if 0 < level < deepest else settled)
-    return stack(levels).drop("parent")
-
-
-def _settle(accounts: DataFrame, children: DataFrame | None, tolerance: int) -> DataFrame:
-    rows = accounts.withColumn("contribution", F.lit(None).cast(TOTAL_TYPE))
-    if children is not None:
-        contribution = or_zero(F.col("repaired")).alias("contribution")
-        rows = stack([rows, children.select(*FILING, F.col("parent").alias(CODE), contribution)])
-    totals = rows.groupBy(*ACCOUNT).agg(
-        F.count("contribution").alias("child_count"),
-        F.max("reported").alias("reported"),
-        F.sum("contribution").alias("child_sum"),
-        F.max("parent").alias("parent"),
+    waiting = account_tree(lines).withColumns(
+        {"child_count": F.lit(0).cast("long"), "child_sum": F.lit(0).cast(TOTAL_TYPE)}
+    )
+    unbranched = F.col("size") == F.col("tip.level") - F.col("level") + 1
+    passes: list[DataFrame] = []
+    while not passes or not waiting.isEmpty():
+        accounts = materialize(_take_stock(waiting, passes[-1:]), "account-tree")
+        passes.append(materialize(_settle_chains(accounts.where(unbranched), tolerance), "chains"))
+        waiting = accounts.where(~unbranched).drop("size", "tip")
+    return stack(passes).drop("top_parent")
+
+
+def _take_stock(waiting: DataFrame, settled: Sequence[DataFrame]) -> DataFrame:
+    """Add newly settled children to each account, and the ``size`` and ``tip`` of its open tree."""
+    tipped = waiting.withColumn("tip", F.struct("level", CODE))
+    descendants = with_ancestors(tipped).select(*FILING, F.col("ancestor").alias(CODE), "tip")
+    children = [
+        chains.where(F.col("top_parent").isNotNull()).select(
+            *FILING,
+            F.col("top_parent").alias(CODE),
+            F.lit(1).alias("child_count"),
+            F.col("repaired").alias("child_sum"),
+        )
+        for chains in settled
+    ]
+    return (
+        stack([tipped, descendants, *children])
+        .groupBy(*ACCOUNT)
+        .agg(
+            *(F.max(name).alias(name) for name in ("reported", "parent", "level", "tip")),
+            *(F.sum(name).alias(name) for name in ("child_count", "child_sum")),
+            F.count("tip").alias("size"),
+        )
+        .where(F.col("level").isNotNull())
+    )
+
+
+def _settle_chains(accounts: DataFrame, tolerance: int) -> DataFrame:
+    """Repair each chain from its tip up. It has no more accounts than that code has segments."""
+
+    def settle(below: Column, account: Column) -> Column:
+        child = F.try_element_at(below, F.lit(-1))
+        children = account["child_count"] + child.isNotNull().cast("long")
+        total = signed_sum([(1, account["child_sum"]), (1, or_zero(child["repaired"]))])
+        reported = account["reported"]
+        rebuilt = (children > 0) & (reported.isNull() | (gap(reported, total) > tolerance))
+        outcome = F.struct(children, F.when(rebuilt, total).otherwise(reported), rebuilt)
+        return F.array_append(below, outcome.cast(_OUTCOME))
+
+    link = F.struct("level", CODE, "parent", "reported", "child_count", "child_sum")
+    chains = accounts.groupBy(*FILING, "tip").agg(
+        F.sort_array(F.collect_list(link), asc=False).alias("links"), F.min("level").alias("top")
+    )
+    outcomes = F.aggregate("links", F.array().cast(f"array<{_OUTCOME}>"), settle)
+    pairs = F.inline(F.arrays_zip("links", "outcomes"))
+    settled = chains.withColumn("outcomes", outcomes).select(*FILING, "top", pairs)
+    return settled.select(
+        *FILING,
+        f"links.{CODE}",
+        "outcomes.child_count",
+        "links.reported",
+        "outcomes.repaired",
+        "outcomes.rebuilt",
+        F.when(F.col("links.level") == F.col("top"), F.col("links.parent")).alias("top_parent"),
     )
-    reported, child_sum = F.col("reported"), F.col("child_sum")
-    rebuilt = child_sum.isNotNull() & (reported.isNull() | (gap(reported, child_sum) > tolerance))
-    return totals.withColumns(
-        {"repaired": F.when(rebuilt, child_sum).otherwise(reported), "rebuilt": rebuilt}
-    ).drop("child_sum")
 
 
 def parent_child_pairs(lines: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def rebuild_parents_table_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_parents_bottom_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balance-sheet accounts repaired level by level, until each agrees with its children."""
+    """Balance-sheet accounts repaired from the bottom up, until each agrees with its children."""
     return hierarchy.rebuild_bottom_up(labelled_lines(spark, data_dir, BALANCE_SHEET))
 
 

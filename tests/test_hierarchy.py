@@ -1,6 +1,7 @@
 """The account tree: hand-worked cases, laws and a recursive brute force."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -94,5 +95,13 @@ def test_bottom_up_repair_carries_tolerated_differences_up_a_deep_chain(spark):
     assert [amount for _, amount in repaired] == [12, *amounts[1:]]
 
 
+def test_depth_adds_no_passes_to_the_bottom_up_repair(spark):
+    def passes(depth):
+        chain = frame(spark, [line("1" + ".01" * level) for level in range(depth)])
+        return len({Path(file).parent for file in rebuild_bottom_up(chain).inputFiles()})
+
+    assert passes(3) == passes(300) == 1
+
+
 def test_bottom_up_repair_of_nothing(spark):
     assert rebuild_bottom_up(frame(spark, [])).isEmpty()
