@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.arrays import bounds_of, from_lists, owners_of, ranges, to_lists
-from ledgerlake.llm.columns import text_or_empty
+from ledgerlake.llm.columns import ids_and_texts
 from ledgerlake.llm.fm_index import SEPARATOR, FMIndex
 from ledgerlake.llm.passages import MAX_WINDOW, Passages
 from ledgerlake.llm.words import SLICE_BYTES, gram_hashes, text_slices
@@ -40,18 +40,21 @@ windows AS (
     SELECT *, string_agg(word, ' ') OVER ahead AS phrase, count(*) OVER ahead AS size FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)),
 judged AS (
-    SELECT *, size = 20 AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS seen
+    SELECT *,
+        size = 20 AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS seen
     FROM windows),
 covered AS (
     SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
     FROM judged)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM split LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
 
-_PLACE = ("id", "variant", "start")
-_PLACE_TYPES = "id long, variant int, start int"
+# Where a passage starts, in corpus order. ``doc`` is a hash of the id and the text, which tells
+# apart the texts under a null or repeated id.
+_PLACE = ("id", "doc", "start")
+_PLACE_TYPES = "id long, doc long, start int"
 
 
 def remove_repeats(
@@ -79,15 +82,11 @@ def remove_repeats(
     if not 1 <= window < MAX_WINDOW or anchor_words < 1:
         raise ValueError(f"window must be from 1 to {MAX_WINDOW - 1}, and anchor_words positive.")
     steps = _Steps(window, min(anchor_words, window), shard_bytes)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
-    anchors = texts.mapInArrow(steps.anchors, "anchor long, id long, start int")
+    texts = ids_and_texts(docs, id_col, text_col).withColumn("doc", F.xxhash64("id", "text"))
+    anchors = texts.mapInArrow(steps.anchors, "anchor long, doc long, start int")
 
-    # Three steps need the texts by id. They start from the same join, so Spark shuffles these once.
-    def by_id(left: DataFrame, right: DataFrame) -> DataFrame:
-        right = right.withColumnRenamed("id", "other")
-        return left.join(right, F.col("id").eqNullSafe(F.col("other")), "left").drop("other")
-
-    marked = by_id(texts, _suspect_passages(anchors, crowd)).withColumn("variant", F.hash("text"))
+    # Three steps start from this one join, so Spark shuffles the texts only once.
+    marked = texts.join(_suspect_passages(anchors, crowd), "doc", "left")
     routed = f"route long, text string, {_PLACE_TYPES}"
     crowded_windows = (
         marked.mapInArrow(steps.crowded_windows, routed)
@@ -100,11 +99,11 @@ def remove_repeats(
         .union(crowded_windows)
         .repartition("route")
         .sortWithinPartitions("route")
-        .mapInArrow(steps.search, f"{_PLACE_TYPES}, windows int")
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("variant", "start", "windows")).alias("originals"))
+        .mapInArrow(steps.search, "doc long, start long, windows long")
+        .groupBy("doc")
+        .agg(F.collect_list(F.struct("start", "windows")).alias("originals"))
     )
-    return by_id(marked, originals).mapInArrow(
+    return marked.join(originals, "doc", "left").mapInArrow(
         steps.rewrite,
         "doc_id long, text string, n_words long, n_removed long, "
         "removed array<struct<start long, stop long>>",
@@ -112,14 +111,14 @@ def remove_repeats(
 
 
 def _suspect_passages(anchors: DataFrame, crowd: int) -> DataFrame:
-    """Per id, where the passages with a ``shared`` anchor start, and those with a ``crowded`` one.
+    """Per document, the starts of its passages with a ``shared`` and with a ``crowded`` anchor.
 
     The anchors are computed twice, which costs about as much time as storing them, and no disk.
     """
     repeated = anchors.groupBy("anchor").count().where(F.col("count") > 1)
     crowded = F.col("count") > crowd
     places = anchors.join(materialize(repeated, "repeated-anchors"), "anchor")
-    per_document = places.groupBy("id").agg(
+    per_document = places.groupBy("doc").agg(
         F.collect_set(F.when(~crowded, F.col("start"))).alias("shared"),
         F.collect_set(F.when(crowded, F.col("start"))).alias("crowded"),
     )
@@ -140,7 +139,7 @@ class _Steps:
             yield pa.record_batch(
                 {
                     "anchor": passages.anchors,
-                    "id": rows["id"].take(passages.owners),
+                    "doc": rows["doc"].take(passages.owners),
                     "start": passages.starts.astype(np.int32),
                 }
             )
@@ -181,10 +180,9 @@ class _Steps:
 
             firsts, sizes = _runs(starts[original])
             owners = np.searchsorted(openings, firsts, "right") - 1
-            places = shard.select(_PLACE).take(owners)
-            moved = places["start"].to_numpy() + firsts - openings[owners]
-            columns = [places["id"], places["variant"], moved.astype(np.int32), sizes.astype(np.int32)]
-            yield pa.record_batch(columns, [*_PLACE, "windows"])
+            in_text = shard["start"].to_numpy()[owners] + firsts - openings[owners]
+            docs = shard["doc"].take(owners)
+            yield pa.record_batch({"doc": docs, "start": in_text, "windows": sizes})
 
     def rewrite(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text without its suspect windows, except those that a shard found to be original."""
@@ -209,7 +207,9 @@ class _Steps:
                 }
             )
 
-    def _cut_up(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Passages]]:
+    def _cut_up(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, Passages]]:
         for batch in batches:
             for part in text_slices(batch["text"]):
                 yield batch[part], Passages.of(batch["text"][part], self.window, self.anchor_words)
@@ -229,7 +229,7 @@ class _Steps:
                 "route": routes,
                 "text": words.joined(ranges(firsts, sizes), bounds_of(sizes)),
                 "id": rows["id"].take(owners),
-                "variant": rows["variant"].take(owners),
+                "doc": rows["doc"].take(owners),
                 "start": (firsts - words.bounds[owners]).astype(np.int32),
             }
         )
@@ -267,10 +267,8 @@ def _listed(passages: Passages, starts: pa.ListArray) -> np.ndarray:
 
 def _original_windows(rows: pa.RecordBatch, word_bounds: np.ndarray) -> np.ndarray:
     runs, bounds = from_lists(rows["originals"])
-    variants, starts, sizes = (column.to_numpy() for column in runs.flatten())
-    owners = owners_of(bounds)
-    own = variants == rows["variant"].to_numpy()[owners]
-    return ranges(word_bounds[owners[own]] + starts[own], sizes[own])
+    starts, sizes = (column.to_numpy() for column in runs.flatten())
+    return ranges(word_bounds[owners_of(bounds)] + starts, sizes)
 
 
 def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

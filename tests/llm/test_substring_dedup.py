@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgerlake.llm.fm_index import SEPARATOR, FMIndex
 from ledgerlake.llm.substring_dedup import remove_repeats
@@ -100,6 +101,13 @@ def test_odd_rows(spark):
     assert remove_repeats(docs.limit(0)).collect() == []
 
 
+def test_texts_without_ids_are_judged_apart_in_the_order_of_their_hashes(spark):
+    docs = documents(spark, [(None, content) for content in set(patchwork(200))])
+    in_order = [row.text for row in docs.orderBy(F.xxhash64("text")).collect()]
+    expected = [row[1:] for row in remove_by_brute_force(in_order, 20)]
+    assert rows(remove_repeats(docs, crowd=10).drop("doc_id")) == rows(expected)
+
+
 def test_the_texts_are_shuffled_once(spark):
     docs = materialize(documents(spark, enumerate(patchwork(50))), "documents")
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
