@@ -1,12 +1,13 @@
 """Link all embeddings above a cosine threshold, exactly, by a subspace pigeonhole join.
 
 Identical vectors become one weighted node. Each node is rotated and split into low-dimensional
-blocks (see ``subspaces``), and every block is range-joined on a grid. A candidate is verified by its
-true cosine in the first block in which it is close, so the union of the joins has no pair twice. A
-crowded cell is divided into tiles of bounded size, and a tile reports only link counts and a
-spanning forest, so a large group of near copies is never written out as pairs.
+blocks (see ``subspaces``), and every block is range-joined on a grid. A candidate is verified by
+its true cosine in the first block in which it is close, so the union of the joins has no pair
+twice. A crowded cell is divided into tiles of bounded size, and a tile reports only link counts and
+a spanning forest, so a large group of near copies is never written out as pairs.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -17,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.frames import attach
-from ledgerlake.llm.arrays import from_lists, to_lists
+from ledgerlake.llm.arrays import from_lists
 from ledgerlake.llm.columns import with_lookup
 from ledgerlake.llm.linking import class_roots, merge_labels
 from ledgerlake.llm.subspaces import Block, Grid, rotated_points, split_into_blocks, unit_vectors
+from ledgerlake.llm.words import text_bytes
 from ledgerlake.sources.scratch import materialize
 
 _ROWS_AT_ONCE = 256
@@ -106,17 +108,19 @@ def _node(vector_col: str) -> Column:
 
 
 def _nodes(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """Each distinct usable vector, with its rotated ``point`` and its number of rows."""
+    """Each distinct usable vector, with its rotated ``point`` and its number of rows.
+
+    Both are packed as bytes, which Spark copies much faster than arrays on their way to the cells.
+    """
 
     def rotate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _by_length(batches):
-            points = rotated_points(_matrix(rows["vector"]))
-            bounds = np.arange(len(rows) + 1) * points.shape[1]
-            yield rows.append_column("point", to_lists(points.ravel(), bounds))
+            values = rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
+            exact = values.astype("<f4" if values.dtype == np.float32 else "<f8")
+            packed = rows.drop_columns("vector").append_column("vector", _pack(exact))
+            yield packed.append_column("point", _pack(rotated_points(exact)))
 
-    rows = vectors.select(
-        _node(vector_col).alias("node"), F.col(id_col).alias("id"), F.col(vector_col).alias("vector")
-    )
+    rows = vectors.select(_node(vector_col), id_col, vector_col).toDF("node", "id", "vector")
     distinct = (
         rows.where(F.length("node") > 0)
         .groupBy("node")
@@ -127,18 +131,8 @@ def _nodes(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         )
         .withColumn("dimensions", F.size("vector"))
     )
-    return distinct.mapInArrow(rotate, f"{distinct.schema.toNullable().toDDL()}, point array<short>")
-
-
-def _fit_grids(nodes: DataFrame, threshold: float, layout: JoinLayout) -> "_Grids":
-    sample = nodes.orderBy("node").limit(layout.sample_rows).select("dimensions", "point").toArrow()
-    cells_per_sampled = nodes.count() / max(len(sample), 1) / layout.tile_rows
-    grids = _Grids(threshold, layout.block_dimensions, {})
-    for rows in _by_length(sample.combine_chunks().to_batches()):
-        points, cells = _matrix(rows["point"]), len(rows) * cells_per_sampled
-        blocks = [grid.block for grid in grids.of(points.shape[1])]
-        grids.fitted[points.shape[1]] = [Grid.fit(block, points, cells) for block in blocks]
-    return grids
+    carried = distinct.drop("vector").schema.toNullable().toDDL()
+    return distinct.mapInArrow(rotate, f"{carried}, vector binary, point binary")
 
 
 @dataclass(frozen=True)
@@ -153,6 +147,17 @@ class _Grids:
         return self.fitted.get(dimensions) or [Grid(block, []) for block in blocks]
 
 
+def _fit_grids(nodes: DataFrame, threshold: float, layout: JoinLayout) -> _Grids:
+    sample = nodes.orderBy("node").limit(layout.sample_rows).select("dimensions", "point").toArrow()
+    cells_per_sampled = nodes.count() / max(len(sample), 1) / layout.tile_rows
+    grids = _Grids(threshold, layout.block_dimensions, {})
+    for rows in _by_length(sample.combine_chunks().to_batches()):
+        points, cells = _unpack(rows, "point", "i"), len(rows) * cells_per_sampled
+        blocks = [grid.block for grid in grids.of(points.shape[1])]
+        grids.fitted[points.shape[1]] = [Grid.fit(block, points, cells) for block in blocks]
+    return grids
+
+
 def _tiles(nodes: DataFrame, grids: _Grids, layout: JoinLayout) -> DataFrame:
     """Send each node to its cells, and there to one tile for each part that its own must meet.
 
@@ -164,7 +169,7 @@ def _tiles(nodes: DataFrame, grids: _Grids, layout: JoinLayout) -> DataFrame:
         for group in _by_length(batches):
             for start in range(0, len(group), _ROWS_AT_ONCE):
                 rows = group.slice(start, _ROWS_AT_ONCE)
-                points = _matrix(rows["point"])
+                points = _unpack(rows, "point", "i")
                 for block, grid in enumerate(grids.of(points.shape[1])):
                     visitors, cells, resident = grid.visits(points)
                     added = [np.full(len(cells), block, np.int32), cells, resident]
@@ -173,7 +178,8 @@ def _tiles(nodes: DataFrame, grids: _Grids, layout: JoinLayout) -> DataFrame:
 
     def visits(*carried: str) -> DataFrame:
         rows = nodes.select("dimensions", "point", *carried)
-        return rows.mapInArrow(visit, f"{rows.schema.toDDL()}, block int, cell long, resident boolean")
+        added = "block int, cell long, resident boolean"
+        return rows.mapInArrow(visit, f"{rows.schema.toDDL()}, {added}")
 
     resident = F.col("resident")
     sizes = visits().groupBy(*_CELL).agg(
@@ -195,11 +201,11 @@ def _tiles(nodes: DataFrame, grids: _Grids, layout: JoinLayout) -> DataFrame:
 
 
 def _join_tiles(tiles: DataFrame, grids: _Grids, threshold: float) -> DataFrame:
-    """Each linked ``node`` of each tile, with the rows that it ``links`` to and a connected ``peer``."""
+    """Per tile, each linked ``node`` with its number of ``links`` and one connected ``peer``."""
 
     def join(tile: pa.Table) -> pa.Table:
         (rows,) = tile.combine_chunks().to_batches()
-        points, units = _matrix(rows["point"]), unit_vectors(_matrix(rows["vector"]))
+        points, units = _unpack(rows, "point", "i"), unit_vectors(_unpack(rows, "vector", "f"))
         blocks = [grid.block for grid in grids.of(points.shape[1])][: rows["block"][0].as_py() + 1]
         parts, weights = rows["part"].to_numpy(), rows["weight"].to_numpy()
         sides = [np.flatnonzero(parts == rows[side][0].as_py()) for side in ("low", "high")]
@@ -211,8 +217,8 @@ def _join_tiles(tiles: DataFrame, grids: _Grids, threshold: float) -> DataFrame:
             np.add.at(links, right, weights[left])
             labels = merge_labels(labels, left, right)
         found = np.flatnonzero(links)
-        nodes = rows["node"]
-        return pa.table({"node": nodes.take(found), "peer": nodes.take(labels[found]), "links": links[found]})
+        nodes, peers = rows["node"].take(found), rows["node"].take(labels[found])
+        return pa.table({"node": nodes, "peer": peers, "links": links[found]})
 
     groups = tiles.groupBy(*_CELL, "low", "high")
     return groups.applyInArrow(join, "node binary, peer binary, links long")
@@ -251,5 +257,12 @@ def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.filter(lengths == length)
 
 
-def _matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+def _pack(matrix: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+
+def _unpack(rows: pa.RecordBatch, column: str, kind: str) -> np.ndarray:
+    """The matrix of packed rows of equal length, whose numbers are of a numpy ``kind``."""
+    data, _ = text_bytes(rows[column].view(pa.string()))
+    shape = (len(rows), rows["dimensions"][0].as_py())
+    return data.view(f"<{kind}{len(data) // math.prod(shape)}").reshape(shape)
