@@ -61,8 +61,8 @@ def remove_boilerplate(
     through, except that one named ``n_lines_removed`` is replaced. No rows give no rows.
     """
     key = document_key(id_col, text_col)
-    lines = _lines(docs, text_col, key.alias("key"))
-    boilerplate = widespread_lines(docs, min_sites, precision, text_col, site_col)
+    lines = materialize(line_sightings(docs, text_col, site_col, key.alias("key")), "lines")
+    boilerplate = widespread_lines(lines, min_sites, precision)
     removals = (
         attach(lines, boilerplate.select("line_hash"), ["line_hash"], "left_semi")
         .groupBy("key")
@@ -80,13 +80,9 @@ def remove_boilerplate(
 
 
 def widespread_lines(
-    docs: DataFrame,
-    min_sites: int = MIN_SITES,
-    precision: int = PRECISION,
-    text_col: str = "text",
-    site_col: str = "source",
+    sightings: DataFrame, min_sites: int = MIN_SITES, precision: int = PRECISION
 ) -> DataFrame:
-    """The lines on ``min_sites`` or more sites: ``line_hash``, ``n_sites`` and ``exact``.
+    """The ``line_sightings`` on ``min_sites`` or more sites: ``line_hash``, ``n_sites``, ``exact``.
 
     A sketch has ``2 ** precision`` registers. Estimates within six standard errors of the threshold
     are replaced by exact counts.
@@ -94,7 +90,6 @@ def widespread_lines(
     if min_sites < 2:
         raise ValueError("min_sites must be at least 2, or every line would be boilerplate.")
     margin = math.ceil(min_sites * _STANDARD_ERRORS * 1.04 / math.sqrt(2**precision))
-    sightings = _lines(docs, text_col, F.xxhash64(site_col).alias("site"))
     sketch = F.hll_sketch_agg("site", precision)
     estimates = sightings.groupBy("line_hash").agg(F.hll_sketch_estimate(sketch).alias("n_sites"))
     suspects = materialize(estimates.where(F.col("n_sites") >= min_sites - margin), "line-spread")
@@ -110,13 +105,18 @@ def widespread_lines(
     return materialize(estimated.unionByName(recounted), "boilerplate")
 
 
-def _lines(docs: DataFrame, text_col: str, carried: Column) -> DataFrame:
+def line_sightings(
+    docs: DataFrame, text_col: str = "text", site_col: str = "source", *carried: Column
+) -> DataFrame:
+    """One row per line that is not blank: its ``line_hash``, ``place`` and hashed ``site``."""
+    lines = F.posexplode(F.split("text", "\n")).alias("place", "line")
     trimmed = F.btrim("line", F.lit(_BLANKS))
+    pages = docs.select(*carried, F.xxhash64(site_col).alias("site"), F.col(text_col).alias("text"))
     return (
-        docs.select(carried, F.posexplode(F.split(text_col, "\n")).alias("place", "line"))
+        pages.select("*", lines)
         .where(trimmed != "")
         .withColumn("line_hash", F.xxhash64(trimmed))
-        .drop("line")
+        .drop("text", "line")
     )
 
 
