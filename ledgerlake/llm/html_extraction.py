@@ -8,6 +8,7 @@ its headings and its short paragraphs.
 """
 
 from collections import Counter
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.columns import text_or_empty
-from ledgerlake.llm.html_lines import Line, page_lines
+from ledgerlake.llm.html_lines import Container, Line, page_lines
 
 SIGMA = 1.0
 MIN_REGION_SHARE = 0.25
 
+# A region under the page's headline, or in an article element, beats one with this much more text.
+_ARTICLE_BONUS = 4
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -30,8 +34,8 @@ def extract_main_text(
 ) -> DataFrame:
     """``pages`` with the main text of each in ``text_col``. Nothing is shuffled.
 
-    ``sigma`` is the width of the smoothing, in lines. A region counts if it has at least
-    ``min_region_share`` of the dense text of the page's best one. Character references are decoded,
+    ``sigma`` is the width of the smoothing, in lines. A sibling of the page's best region continues
+    the article if it has ``min_region_share`` as much dense text. Character references are decoded,
     white space becomes single spaces, and blocks are joined by one space in page order.
 
     Null or empty html, and a page without content, give the empty string. A page is read whole,
@@ -55,10 +59,12 @@ def main_text(html: str, sigma: float = SIGMA, min_region_share: float = MIN_REG
     if not lines:
         return ""
     ratios = tag_ratios(lines)
-    smoothed = gaussian_smooth(np.log1p(ratios), sigma)
-    dense = (smoothed >= two_means_threshold(smoothed)) & (ratios > 0)
-    regions = _content_regions(lines, dense, min_region_share)
-    return " ".join(line.text for line in lines if line.container in regions and not line.furniture)
+    levels = np.log1p(ratios)
+    smoothed = gaussian_smooth(levels, sigma)
+    # Smoothing lifts a short line among long ones, but must not sink a long line among short ones.
+    dense = (np.maximum(smoothed, levels) >= two_means_threshold(smoothed)) & (ratios > 0)
+    wanted = _within(lines, _content_regions(lines, dense, min_region_share)) & ~_link_lists(lines)
+    return " ".join(line.text for line in compress(lines, wanted) if not line.furniture)
 
 
 def tag_ratios(lines: list[Line]) -> np.ndarray:
@@ -86,19 +92,33 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[1 + np.argmax(sums**2 / (below * below[::-1]))]
 
 
-def _content_regions(lines: list[Line], dense: np.ndarray, min_share: float) -> set[int]:
-    """The containers that hold the runs of dense lines with enough text."""
-    weights: Counter[int] = Counter()
-    for place in np.flatnonzero(dense):
-        weights[lines[place].container] += len(lines[place].text)
+def _content_regions(lines: list[Line], dense: np.ndarray, min_share: float) -> set[Container]:
+    """The container with the most dense text, and the siblings of its kind that continue it."""
+    weights: Counter[Container] = Counter()
+    for line in compress(lines, dense):
+        weights[line.container] += len(line.text)
     if not weights:
         return set()
-    articles = {line.container for line in lines if line.in_article}
-    enough = min_share * max(weights.values())
-    strong = {container for container, weight in weights.items() if weight >= enough}
-    if strong & articles:
-        return strong & articles
-    # Without an article element to bound it, a region runs on for as long as lines stay dense.
-    run_of = np.cumsum(~dense)
-    runs = {run_of[place] for place in np.flatnonzero(dense) if lines[place].container in strong}
-    return {lines[place].container for place in np.flatnonzero(dense) if run_of[place] in runs}
+    headed = {line.container for line in lines if line.headline and not line.furniture}
+    best = max(weights, key=lambda c: weights[c] * _ARTICLE_BONUS ** (c.is_article + (c in headed)))
+    runs = [(line.container, run) for line, run in compress(zip(lines, np.cumsum(~dense)), dense)]
+    siblings = [(container, run) for container, run in runs if container.kind == best.kind]
+    strong = {run for container, run in siblings if weights[container] >= min_share * weights[best]}
+    return {container for container, run in siblings if run in strong}
+
+
+def _within(lines: list[Line], regions: set[Container]) -> np.ndarray:
+    """True from each region's first line to its last, which takes in what is nested between."""
+    inside, previous = np.zeros(len(lines), bool), {}
+    for place, line in enumerate(lines):
+        if line.container in regions:
+            inside[previous.get(line.container, place) : place + 1] = True
+            previous[line.container] = place
+    return inside
+
+
+def _link_lists(lines: list[Line]) -> np.ndarray:
+    """True for two or more lines in a row that are nothing but links."""
+    links = [line.link_chars >= len(line.text) and not line.furniture for line in lines]
+    padded = np.pad(np.array(links) & [not line.headline for line in lines], 1)
+    return padded[1:-1] & (padded[:-2] | padded[2:])

@@ -34,6 +34,14 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _FEED_CHARACTERS = 1 << 16
 
 
+class Container(NamedTuple):
+    """An element that groups lines. Siblings with the same tag and class are of one ``kind``."""
+
+    number: int = 0
+    kind: tuple = ()
+    is_article: bool = False
+
+
 class Line(NamedTuple):
     """A block of visible text, with the markup that was spent on it."""
 
@@ -41,8 +49,8 @@ class Line(NamedTuple):
     tags: int
     link_chars: int
     furniture: bool
-    container: int
-    in_article: bool
+    headline: bool
+    container: Container
 
 
 class _Element(NamedTuple):
@@ -50,8 +58,8 @@ class _Element(NamedTuple):
     unseen: bool = False
     furniture: bool = False
     in_link: bool = False
-    in_article: bool = False
-    container: int = 0
+    in_headline: bool = False
+    container: Container = Container()
 
 
 def page_lines(html: str) -> list[Line]:
@@ -107,21 +115,23 @@ class _LineReader(HTMLParser):
 
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         parent = self._open[-1]
-        heads_article = tag == "header" and parent.in_article
+        heads_article = tag == "header" and parent.container.is_article
         furniture = (tag in FURNITURE_TAGS and not heads_article) or _named_furniture(tag, attrs)
         hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
         unseen = tag in UNSEEN_TAGS or hidden or (furniture and tag not in BLOCK_TAGS)
         # What calls itself the main content is so, even if a form wraps the whole page.
         is_main = tag == "main" or attrs.get("role") == "main"
         container = parent.container
-        if tag in CONTAINER_TAGS and not parent.in_article:
-            container = self._containers = self._containers + 1
+        if tag in CONTAINER_TAGS and not container.is_article:
+            self._containers += 1
+            kind = (container.number, tag, attrs.get("class"))
+            container = Container(self._containers, kind, tag == "article")
         return _Element(
             tag,
             parent.unseen or unseen,
             (parent.furniture or furniture) and not is_main,
             parent.in_link or (tag == "a" and "href" in attrs),
-            parent.in_article or tag == "article",
+            parent.in_headline or tag == "h1",
             container,
         )
 
@@ -146,7 +156,7 @@ class _LineReader(HTMLParser):
         if text:
             at = self._open[-1]
             self.lines.append(
-                Line(text, self._tags, self._link_chars, at.furniture, at.container, at.in_article)
+                Line(text, self._tags, self._link_chars, at.furniture, at.in_headline, at.container)
             )
             self._tags = self._link_chars = 0
 

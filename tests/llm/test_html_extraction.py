@@ -27,6 +27,11 @@ DESIGNS = {
     "short notes next to the story": f"<div>{LINKS}</div><div>Buy our fine things today</div>"
     f"<div>{STORY}</div><div>All rights are reserved by us</div><div>{LINKS}</div>",
     "long comments": f'<div class="post">{STORY}</div><div id="comments">{CHATTER * 3}</div>',
+    "names that say nothing": f'<div class="a">{text(4, 40)}</div><div class="b">{STORY}</div>'
+    f'<div class="c">{f"<div><b>Reader</b>{CHATTER}</div>" * 3}</div>'
+    f'<div class="d">{text(5, 90)}</div>',
+    "a menu and a table in the story": "<div>"
+    + STORY.replace("<p>Short.</p>", f"<table><tr><td>Short.</td></tr></table>{LINKS}"),
     "comments as articles": f"<article>{STORY}<section class='comment-list'><article>{CHATTER}"
     "</article></section></article>",
     "interrupted": "<article>"
