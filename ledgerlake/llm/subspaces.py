@@ -16,7 +16,7 @@ from ledgerlake.llm.arrays import ranges
 # Squared distances at this scale stay below 2 ** 24, and so are exact in single precision.
 SCALE = 1024
 
-_ROTATION_ROUNDS = 3
+_TURNS = 3
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -32,7 +32,7 @@ def rotated_points(vectors: np.ndarray) -> np.ndarray:
     Random sign flips and the Hartley transform are both orthogonal, and need no matrix.
     """
     turned = unit_vectors(vectors)
-    for signs in np.random.default_rng(0).choice([-1, 1], (_ROTATION_ROUNDS, turned.shape[1])):
+    for signs in np.random.default_rng(0).choice([-1, 1], (_TURNS, turned.shape[1])):
         spectrum = np.fft.fft(turned * signs, norm="ortho")
         turned = spectrum.real - spectrum.imag
     return np.rint(turned * SCALE).astype("<i2")
