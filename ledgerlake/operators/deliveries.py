@@ -58,7 +58,7 @@ def is_finishing_event() -> Column:
 
 def expected_files(landed: DataFrame, scope: LoadScope) -> DataFrame:
     """The landed files with a name that ``scope`` expects. The condition reaches the scan."""
-    return landed.where(F.col("file_name").isin(scope.file_names()))
+    return landed.where(f"file_name IN ({_name_list(scope)})")
 
 
 def all_deliveries(landed: DataFrame, scope: LoadScope) -> DataFrame:
@@ -79,7 +79,7 @@ def current_deliveries(landed: DataFrame, scope: LoadScope) -> DataFrame:
 
 def source_manifest(landed: DataFrame, scope: LoadScope) -> DataFrame:
     """One row per folder and expected file, landed or not, with its current delivery."""
-    names = F.explode(F.lit(scope.file_names())).alias("file_name")
+    names = F.expr(f"explode(array({_name_list(scope)})) AS file_name")
     expected = _describe(landed.select("folder").distinct().select("folder", names))
     keys = ["archive", "dataset", "ref_year"]
     return expected.join(current_deliveries(landed, scope), keys, "left").select(
@@ -120,6 +120,11 @@ def newer_deliveries(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     return deliveries.join(ranks, "archive", "left").where(is_newer).drop("stored_rank")
 
 
+def _name_list(scope: LoadScope) -> str:
+    """As SQL text the names reach Spark in one call, and not in several for each."""
+    return ", ".join(f"'{name}'" for name in scope.file_names())
+
+
 def _describe(files: DataFrame) -> DataFrame:
     year = F.regexp_extract("file_name", "[0-9]+", 0).try_cast("int")
     return files.withColumns(

@@ -1,6 +1,6 @@
 """Column-by-column descriptions of all-text tables, for checking a load."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from ledgerlake.frames import stack
 from ledgerlake.functions.text import quoted
 from ledgerlake.schemas import LINEAGE, LOADED_FROM
+from ledgerlake.sources.scratch import materialize
 
 # 2**14 HyperLogLog buckets give a standard error of 0.8% in at most 16 KB per column.
 SKETCH_BITS = 14
 
+TABLES_PER_PLAN = 64
+
 
 def archive_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows per raw table and archive, from the lineage column alone."""
-    origins = stack(
-        table.select(F.lit(name).alias("target_table"), F.col(LOADED_FROM).alias("archive"))
+    archive, size = F.col(LOADED_FROM).alias("archive"), F.count("*").alias("row_count")
+    return _stack_summaries(
+        table.groupBy(F.lit(name).alias("target_table"), archive).agg(size)
         for name, table in tables.items()
     )
-    return origins.groupBy(origins.columns).agg(F.count("*").alias("row_count"))
 
 
 def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -27,17 +30,17 @@ def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def fill(name: str, table: DataFrame) -> DataFrame:
         columns = [column for column in table.columns if column not in LINEAGE]
-        cells = [
-            F.expr(f"struct(count({column}) AS filled, sum(length({column})) AS chars)")
+        cells = ", ".join(
+            f"struct(count({column}) AS filled, sum(length({column})) AS chars)"
             for column in map(quoted, columns)
-        ]
+        )
         return table.groupBy(F.col(LOADED_FROM).alias("archive")).agg(
             F.lit(name).alias("target_table"),
             F.count("*").alias("row_count"),
-            F.map_from_arrays(F.lit(columns), F.array(cells)).alias("cells"),
+            F.map_from_arrays(F.lit(columns), F.expr(f"array({cells})")).alias("cells"),
         )
 
-    archives = stack(fill(name, table) for name, table in tables.items())
+    archives = _stack_summaries(fill(name, table) for name, table in tables.items())
     return archives.select("*", F.explode("cells").alias("column_name", "cell")).select(
         "target_table", "archive", "column_name", "row_count", "cell.*"
     )
@@ -73,3 +76,13 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return profiles.select("*", F.explode("cells").alias("column_name", "cell")).select(
         "source_table", "column_name", "row_count", "cell.*"
     )
+
+
+def _stack_summaries(summaries: Iterable[DataFrame]) -> DataFrame:
+    """Archives decide how many tables there are, so no single plan gets a branch for each."""
+    branches: list[DataFrame] = []
+    for summary in summaries:
+        if len(branches) == TABLES_PER_PLAN:
+            branches = [materialize(stack(branches), "table-summaries")]
+        branches.append(summary)
+    return stack(branches)

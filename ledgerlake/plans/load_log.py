@@ -31,10 +31,6 @@ class LoadLog:
         """The log of one dataset."""
         return self.warehouse.table(f"{dataset}_raw_logs_by_timestamp")
 
-    def exists(self, datasets: Sequence[str]) -> bool:
-        """Whether any of these datasets has a log yet."""
-        return any(self.table(dataset).exists() for dataset in datasets)
-
     def read(self, datasets: Sequence[str] = (*DATASETS, OTHER)) -> DataFrame:
         """All events of these datasets; none before the first load."""
         logs = [table.read() for table in map(self.table, datasets) if table.exists()]

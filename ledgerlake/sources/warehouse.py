@@ -38,8 +38,10 @@ MAX_ROWS_PER_FILE = 5_000_000
 # Small batches don't add many rows, but each adds a folder that every read has to list.
 MAX_LIVE_FOLDERS = 200
 
-# File systems allow 255 bytes in a name.
+# File systems allow 255 bytes in a name. A longer one is replaced by its digest, behind a prefix
+# that no escaped name has.
 _MAX_FOLDER_NAME = 200
+_DIGEST_PREFIX = "long+"
 
 # Per session, the folder of the table that each SQL view shows.
 _views: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
@@ -153,14 +155,14 @@ class Table:
         if batch and self.has_batch(batch):
             return
         known, partitions = self._layout()
-        partition_by = partitions if self.exists() else partition_by
+        partition_by = partitions if known else partition_by
         schema = StructType([*known, *(new for new in rows.schema if new.name not in known.names)])
         number = self._write_rows(_gathered(rows, partition_by), partition_by, sort_by)
-        merging = replacing is not None and self.exists()
+        merging = replacing is not None and bool(known)
         if merging:
             replacing.write.parquet(self._folder("replaced", number))
         self._commit(_Commit(number, "merge" if merging else "append", batch), schema, partition_by)
-        if self._needs_compaction():
+        if known and self._needs_compaction():
             self.compact(sort_by)
 
     def compact(self, sort_by: Sequence[str] = ()) -> None:
@@ -267,14 +269,13 @@ class Warehouse:
         """The table of that name. Names can come from data, so any text gets a safe folder."""
         folder = quote(name, safe="").replace(".", "%2E")
         if len(folder) > _MAX_FOLDER_NAME:
-            folder = f"long+{hashlib.sha256(name.encode()).hexdigest()}"
+            folder = _DIGEST_PREFIX + hashlib.sha256(name.encode()).hexdigest()
         return Table(self.spark, f"{self.path}/{folder}", name)
 
     def names(self) -> list[str]:
         """The names of all stored tables."""
         folders = StoragePath(self.spark, self.path).children()
-        markers = {folder: _last_marker(self.spark, f"{self.path}/{folder}") for folder in folders}
-        return [found.get("name", unquote(folder)) for folder, found in markers.items() if found]
+        return [name for name in map(self._name_in, folders) if name and self.exists(name)]
 
     def exists(self, name: str) -> bool:
         """Whether the table is there."""
@@ -285,6 +286,11 @@ class Warehouse:
         rows = self.table(name).read()
         return conform(rows, schema) if schema else rows
 
+    def _name_in(self, folder: str) -> str | None:
+        if not folder.startswith(_DIGEST_PREFIX):
+            return unquote(folder)
+        return (_last_marker(self.spark, f"{self.path}/{folder}") or {}).get("name")
+
 
 class Lake:
     """Everything that the jobs keep, under one root folder."""

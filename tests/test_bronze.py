@@ -8,6 +8,7 @@ import pytest
 
 from ledgerlake.errors import IncompleteWriteError
 from ledgerlake.operators.deliveries import LoadScope
+from ledgerlake.operators.raw_profiles import archive_rows
 from ledgerlake.plans.bronze import RawLoad, load_bronze
 from ledgerlake.plans.load_log import LoadLog
 from ledgerlake.schemas import LANDED_FILES, LOAD_LOG
@@ -121,6 +122,14 @@ def test_a_damaged_member_fails_alone_and_retries_do_not_pile_up(lake):
     assert events(lake, "finished") == [f"north/{FIRST}"]
 
 
+def test_many_tables_are_stored_and_described_a_few_at_a_time(lake, monkeypatch):
+    monkeypatch.setattr("ledgerlake.plans.bronze.TABLES_AT_ONCE", 2)
+    monkeypatch.setattr("ledgerlake.operators.raw_profiles.TABLES_PER_PLAN", 2)
+    load(lake, delivery(1, FIRST, {f"t{size}.csv": "A\n" + "1\n" * size for size in range(1, 6)}))
+    sizes = archive_rows({name: lake.raw.read(name) for name in lake.raw.names()})
+    assert rows(sizes, "target_table", "row_count") == [(f"dfp_t{n}", n) for n in range(1, 6)]
+
+
 def test_a_table_that_neither_gains_nor_loses_rows_gets_no_commit(lake):
     first = delivery(1, FIRST, {"t.csv": "A\n1\n", "u.csv": "A\n1\n"})
     load(lake, first)
