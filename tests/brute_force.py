@@ -65,19 +65,22 @@ def open_delivery(file: dict) -> Archive:
     dataset = file["file_name"][:3]
     year = 0 if dataset == "cad" else int(file["file_name"][-8:-4])
     archive = Archive(f"{file['folder']}/{file['file_name']}", file, year)
-    contents = {file["file_name"]: file["content"]}
+    sizes = {file["file_name"]: len(file["content"])}
     if year:
         try:
             opened = zipfile.ZipFile(io.BytesIO(file["content"]))
-            contents = {n: opened.read(n) for n in opened.namelist() if n.endswith(".csv")}
-            archive.status = "OK" if contents else "WARNING"
+            sizes = {n: opened.getinfo(n).file_size for n in opened.namelist() if n[-4:] == ".csv"}
+            archive.status = "OK" if sizes else "WARNING"
         except zipfile.BadZipFile:
-            archive.status, contents = "ERROR", {}
-    for name, content in contents.items():
+            archive.status, sizes = "ERROR", {}
+    for name, size in sizes.items():
         table = "".join("".join(name.lower().split(".csv")).split(f"_{year}"))
-        member = Member(name, table if table[:3] == dataset else f"{dataset}_{table}", len(content))
+        member = Member(name, table if table[:3] == dataset else f"{dataset}_{table}", size)
         try:
+            content = opened.read(name) if year else file["content"]
             member.header, *member.records = parse_csv(content.decode("cp1252"))
+        except zipfile.BadZipFile:
+            member.outcome = "damaged"
         except UnicodeDecodeError:
             member.outcome = "bad_encoding"
         except ValueError:

@@ -140,6 +140,8 @@ def test_peer_clusters_are_about_as_tight_as_the_best_of_ten_runs(spark, sample_
     assert set(result.cluster_id) == set(range(8))
     means = points.groupby(result.cluster_id).transform("mean")
     assert np.allclose(result.distance, np.linalg.norm(points - means, axis=1))
+    to_every_mean = np.linalg.norm(points.to_numpy()[:, None] - np.unique(means, axis=0), axis=2)
+    assert np.allclose(result.distance, to_every_mean.min(axis=1)), "k-means has not converged"
     best = min(lloyd_cost(points.to_numpy(), seed) for seed in range(10))
     assert (result.distance**2).sum() <= 1.1 * best
 
@@ -168,12 +170,13 @@ def test_an_unusual_composition_scores_highest_whatever_its_size(spark):
         period = {"cnpj_cia": cnpj, "dt_refer": f"{year}-12-31", "setor_ativ": None}
         return [line("1.01.01", cash, **period), line("1.02.03.01", plant, **period)]
 
-    lines = filing("A", 2021, 90, 10) + filing("Z", 1999, 1, 1)
+    lines = filing("A", 2021, 90, 10) + filing("Z", 1999, 1, 1) + filing("Y", 2021, None, None)
     for cnpj, year, size in [("A", 2020, 1), ("B", 2020, 1), ("B", 2021, 1000), ("C", 2021, 1)]:
         lines += filing(cnpj, year, 20 * size, 80 * size)
     result = filing_anomaly_scores(frame(spark, lines)).collect()
     scores = {(row.cnpj_cia, row.dt_refer_ano): row for row in result}
     assert scores.pop(("Z", 1999)).anomaly_score is None
+    assert scores.pop(("Y", 2021)).anomaly_score is None
     top = max(scores.values(), key=lambda row: row.anomaly_score)
     assert (top.cnpj_cia, top.dt_refer_ano, top.suspect_account) == ("A", 2021, "1.01.01")
     assert (top.history_distance, top.peer_distance, top.excess_share) == (0.7, 0.7, 0.7)

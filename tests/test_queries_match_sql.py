@@ -1,6 +1,8 @@
 """Every query that SQL can state returns exactly what its SQL does."""
 
 import inspect
+from configparser import ConfigParser
+from pathlib import Path
 
 import pytest
 
@@ -25,9 +27,18 @@ QUERIES = {
 }
 
 
+@pytest.fixture(scope="module")
+def promised_types():
+    promises = ConfigParser()
+    promises.read(Path(__file__).with_name("result_types.ini"))
+    return promises["types"]
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_filings(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+def test_on_odd_filings(spark, odd_dir, promised_types, name):
+    result = QUERIES[name](spark, odd_dir)
+    assert [kind for _, kind in result.dtypes] == promised_types[name].split()
+    assert_matches_sql(result, name, odd_dir)
 
 
 @pytest.mark.parametrize(
