@@ -87,7 +87,9 @@ def drop_near_copies(
     """Exactly one row of each class of ``near_copy_classes``, with the columns of ``docs``."""
     key = unused_name(docs, "key")
     keepers = _verdicts(docs, similarity, id_col, text_col).where("kept")
-    distinct = docs.withColumn(key, document_key(id_col, text_col)).dropDuplicates([key])
+    # With exactly the stored key's type, the join needs no cast and reuses the shuffle before it.
+    own_key = document_key(id_col, text_col).cast(keepers.schema["key"].dataType)
+    distinct = docs.withColumn(key, own_key).dropDuplicates([key])
     return distinct.join(keepers.select(F.col("key").alias(key)), key, "left_semi").drop(key)
 
 
