@@ -39,7 +39,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     ``n_chars`` is brought up to date. A document that loses no line stays, even with a null text.
     """
-    cleaned = remove_boilerplate(_wrapped(docs, "doc_id", "text", "source"))
+    rest = F.col("row").withField("text", F.lit(""))
+    cleaned = remove_boilerplate(_wrapped(docs, "doc_id", "text", "source").withColumn("row", rest))
     remaining = cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S"))
     n_chars = F.length("text").cast("long")
     updated = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
