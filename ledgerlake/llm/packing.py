@@ -76,6 +76,8 @@ def pack_documents(
         for bins in batched(harmonic_bins(pieces, capacity), _SEQUENCES_PER_BATCH):
             yield _sequence_batch(bins, next_id)
             next_id += len(bins)
+        # The worker outlives the task, and may next run something that does not use Arrow's pool.
+        pa.default_memory_pool().release_unused()
 
     return ids_and_texts(docs, id_col, text_col).mapInArrow(pack, SEQUENCES)
 
