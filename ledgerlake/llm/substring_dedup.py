@@ -159,7 +159,8 @@ class _Steps:
             whole = np.array([0, len(passages.hashes)])
             routes = gram_hashes(passages.hashes, whole, self.window)[0].view(np.int64)
             for part in np.array_split(firsts, 1 + len(firsts) * self.window // SLICE_BYTES):
-                yield self._routed(rows, passages, part, np.ones_like(part), routes[part])
+                windows = self._routed(rows, passages, part, np.ones_like(part), routes[part])
+                yield _earliest_copies(windows)
 
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The runs of windows that are not repeats, from passages that come sorted by route."""
