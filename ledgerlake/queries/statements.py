@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.concurrency import run_together
 from ledgerlake.frames import stack
 from ledgerlake.operators import hierarchy, identities, labels
 from ledgerlake.operators.lines import statement_slice
@@ -144,8 +145,7 @@ def validation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_statement(spark: SparkSession, data_dir: str, statement: Statement) -> DataFrame:
     job = scratch_curation(spark, data_dir)
-    job.select_companies()
-    job.consolidate()
+    run_together(spark, [job.select_companies, job.consolidate])
     job.store_statement(statement)
     return job.curated.read(statement.table)
 
