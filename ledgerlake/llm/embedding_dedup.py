@@ -5,11 +5,16 @@ blocks (see ``subspaces``), and every block is range-joined on a grid. A candida
 its true cosine in the first block in which it is close, so the union of the joins has no pair
 twice. A crowded cell is divided into tiles of bounded size, and a tile reports only link counts and
 a spanning forest, so a large group of near copies is never written out as pairs.
+
+A node visits many cells, and most nodes have no link at all. So the join runs first on one byte per
+coordinate, with budgets widened to lose no pair, and only the nodes that find a possible partner
+there travel with their whole vectors.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +26,21 @@ from ledgerlake.frames import attach
 from ledgerlake.llm.arrays import from_lists
 from ledgerlake.llm.columns import with_lookup
 from ledgerlake.llm.linking import class_roots, merge_labels
-from ledgerlake.llm.subspaces import Block, Grid, rotated_points, split_into_blocks, unit_vectors
+from ledgerlake.llm.subspaces import (
+    Block,
+    Grid,
+    coarse_points,
+    rotated_points,
+    split_into_blocks,
+    unit_vectors,
+)
 from ledgerlake.llm.words import text_bytes
 from ledgerlake.sources.scratch import materialize
 
 _ROWS_AT_ONCE = 256
 _VALUES_AT_ONCE = 1 << 20
 _CELL = ["dimensions", "block", "cell"]
+_TILE = [*_CELL, "low", "high"]
 
 
 @dataclass(frozen=True)
@@ -63,8 +76,8 @@ def link_embeddings(
     if not -1 <= threshold <= 1:
         raise ValueError("threshold is a cosine, from -1 to 1.")
     nodes = materialize(_nodes(vectors, id_col, vector_col), "vector-nodes")
-    grids = _fit_grids(nodes, threshold, layout)
-    found = materialize(_join_tiles(_tiles(nodes, grids, layout), grids, threshold), "vector-links")
+    suspects = materialize(_screen(nodes, threshold, layout), "vector-suspects")
+    found = materialize(_verify(suspects, threshold, layout), "vector-links")
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = class_roots(found.where(F.col("node") != F.col("peer")))
@@ -108,9 +121,9 @@ def _node(vector_col: str) -> Column:
 
 
 def _nodes(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """Each distinct usable vector, with its rotated ``point`` and its number of rows.
+    """Each distinct usable vector, with its rotated ``point``, a ``coarse`` one and its weight.
 
-    Both are packed as bytes, which Spark copies much faster than arrays on their way to the cells.
+    All are packed as bytes, which Spark copies much faster than arrays on their way to the cells.
     """
 
     def rotate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +131,9 @@ def _nodes(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
             values = rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
             exact = values.astype("<f4" if values.dtype == np.float32 else "<f8")
             packed = rows.drop_columns("vector").append_column("vector", _pack(exact))
-            yield packed.append_column("point", _pack(rotated_points(exact)))
+            points = rotated_points(exact)
+            packed = packed.append_column("point", _pack(points))
+            yield packed.append_column("coarse", _pack(coarse_points(points)))
 
     rows = vectors.select(_node(vector_col), id_col, vector_col).toDF("node", "id", "vector")
     distinct = (
@@ -132,7 +147,7 @@ def _nodes(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         .withColumn("dimensions", F.size("vector"))
     )
     carried = distinct.drop("vector").schema.toNullable().toDDL()
-    return distinct.mapInArrow(rotate, f"{carried}, vector binary, point binary")
+    return distinct.mapInArrow(rotate, f"{carried}, vector binary, point binary, coarse binary")
 
 
 @dataclass(frozen=True)
@@ -158,14 +173,14 @@ def _fit_grids(nodes: DataFrame, threshold: float, layout: JoinLayout) -> _Grids
     return grids
 
 
-def _tiles(nodes: DataFrame, grids: _Grids, layout: JoinLayout) -> DataFrame:
+def _tiles(nodes: DataFrame, grids: _Grids, layout: JoinLayout, key: str, *load: str) -> DataFrame:
     """Send each node to its cells, and there to one tile for each part that its own must meet.
 
     A cell's residents and its guests are each dealt into parts. Every part meets every part of
-    residents; guests do not meet each other here.
+    residents; guests do not meet each other here. Only its ``key`` and ``load`` columns go along.
     """
 
-    def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def visit(carried: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _by_length(batches):
             for start in range(0, len(group), _ROWS_AT_ONCE):
                 rows = group.slice(start, _ROWS_AT_ONCE)
@@ -173,13 +188,14 @@ def _tiles(nodes: DataFrame, grids: _Grids, layout: JoinLayout) -> DataFrame:
                 for block, grid in enumerate(grids.of(points.shape[1])):
                     visitors, cells, resident = grid.visits(points)
                     added = [np.full(len(cells), block, np.int32), cells, resident]
-                    names = [*rows.schema.names, "block", "cell", "resident"]
-                    yield pa.record_batch([*rows.take(visitors).columns, *added], names)
+                    columns = [*rows.select(carried).take(visitors).columns, *added]
+                    yield pa.record_batch(columns, [*carried, "block", "cell", "resident"])
 
-    def visits(*carried: str) -> DataFrame:
-        rows = nodes.select("dimensions", "point", *carried)
+    def visits(*columns: str) -> DataFrame:
+        carried = nodes.select("dimensions", *columns).schema
+        rows = nodes.select(*dict.fromkeys([*carried.names, "point"]))
         added = "block int, cell long, resident boolean"
-        return rows.mapInArrow(visit, f"{rows.schema.toDDL()}, {added}")
+        return rows.mapInArrow(partial(visit, carried.names), f"{carried.toDDL()}, {added}")
 
     resident = F.col("resident")
     sizes = visits().groupBy(*_CELL).agg(
@@ -187,30 +203,57 @@ def _tiles(nodes: DataFrame, grids: _Grids, layout: JoinLayout) -> DataFrame:
         F.ceil(F.count_if(~resident) / layout.tile_rows).alias("guest_parts"),
     )
     sizes = materialize(sizes.where(F.col("resident_parts") > 0), "cell-sizes")
-    hosts, guests, draw = F.col("resident_parts"), F.col("guest_parts"), F.xxhash64("node")
+    hosts, guests, draw = F.col("resident_parts"), F.col("guest_parts"), F.xxhash64(key)
     part = F.when(resident, F.pmod(draw, hosts)).otherwise(hosts + F.pmod(draw, guests))
     partners = F.sequence(F.lit(0).cast("long"), hosts + F.when(resident, guests).otherwise(0) - 1)
     return (
-        visits("node", "weight", "vector")
+        visits(key, *load)
         .join(sizes, _CELL)
         .withColumn("part", part)
         .withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
-        .select(*_CELL, "low", "high", "part", "node", "weight", "vector", "point")
+        .select(*_TILE, "part", key, *load)
     )
 
 
-def _join_tiles(tiles: DataFrame, grids: _Grids, threshold: float) -> DataFrame:
+def _screen(nodes: DataFrame, threshold: float, layout: JoinLayout) -> DataFrame:
+    """The nodes that may have a link, going by their coarse points.
+
+    A short ``tag`` stands in for each. Two nodes that share one are at worst both verified.
+    """
+    grids = _fit_grids(nodes, threshold, layout)
+
+    def screen(tile: pa.Table) -> pa.Table:
+        (rows,) = tile.combine_chunks().to_batches()
+        points = _unpack(rows, "coarse", "i").astype(np.float32)
+        dimensions = points.shape[1]
+        block = grids.of(dimensions)[rows["block"][0].as_py()].block.coarse(dimensions)
+        whole = split_into_blocks(dimensions, dimensions, threshold)[0].coarse(dimensions)
+        suspect = np.zeros(len(rows), bool)
+        for left, right in _candidates(points, *_sides(rows), [block]):
+            undecided = ~(suspect[left] & suspect[right])
+            left, right = left[undecided], right[undecided]
+            close = whole.admits(points, left, right)
+            suspect[left[close]] = suspect[right[close]] = True
+        return pa.table({"tag": rows["tag"].filter(suspect)})
+
+    tagged = nodes.withColumn("tag", F.xxhash64("node"))
+    tiles = _tiles(tagged, grids, layout, "tag", "coarse").groupBy(*_TILE)
+    tags = materialize(tiles.applyInArrow(screen, "tag long").distinct(), "vector-tags")
+    return tagged.join(tags, "tag", "left_semi").drop("tag", "coarse")
+
+
+def _verify(nodes: DataFrame, threshold: float, layout: JoinLayout) -> DataFrame:
     """Per tile, each linked ``node`` with its number of ``links`` and one connected ``peer``."""
+    grids = _fit_grids(nodes, threshold, layout)
 
     def join(tile: pa.Table) -> pa.Table:
         (rows,) = tile.combine_chunks().to_batches()
         points, units = _unpack(rows, "point", "i"), unit_vectors(_unpack(rows, "vector", "f"))
         blocks = [grid.block for grid in grids.of(points.shape[1])][: rows["block"][0].as_py() + 1]
-        parts, weights = rows["part"].to_numpy(), rows["weight"].to_numpy()
-        sides = [np.flatnonzero(parts == rows[side][0].as_py()) for side in ("low", "high")]
+        weights = rows["weight"].to_numpy()
         links, labels = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        for left, right in _candidates(points.astype(np.float32), *sides, blocks):
+        for left, right in _candidates(points.astype(np.float32), *_sides(rows), blocks):
             linked = np.einsum("ij,ij->i", units[left], units[right]) >= threshold
             left, right = left[linked], right[linked]
             np.add.at(links, left, weights[right])
@@ -220,8 +263,14 @@ def _join_tiles(tiles: DataFrame, grids: _Grids, threshold: float) -> DataFrame:
         nodes, peers = rows["node"].take(found), rows["node"].take(labels[found])
         return pa.table({"node": nodes, "peer": peers, "links": links[found]})
 
-    groups = tiles.groupBy(*_CELL, "low", "high")
-    return groups.applyInArrow(join, "node binary, peer binary, links long")
+    tiles = _tiles(nodes, grids, layout, "node", "weight", "vector", "point").groupBy(*_TILE)
+    return tiles.applyInArrow(join, "node binary, peer binary, links long")
+
+
+def _sides(tile: pa.RecordBatch) -> list[np.ndarray]:
+    """The rows of the two parts that meet in a tile, which may be the same part."""
+    parts = tile["part"].to_numpy()
+    return [np.flatnonzero(parts == tile[side][0].as_py()) for side in ("low", "high")]
 
 
 def _candidates(
@@ -244,8 +293,7 @@ def _candidates(
             if one_side:
                 left, right = left[left < right], right[left < right]
             for other in earlier:
-                gaps = points[left, other.columns] - points[right, other.columns]
-                unseen = np.einsum("ij,ij->i", gaps, gaps) > other.budget
+                unseen = ~other.admits(points, left, right)
                 left, right = left[unseen], right[unseen]
             yield left, right
 

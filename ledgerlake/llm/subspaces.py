@@ -18,6 +18,10 @@ SCALE = 1024
 
 _TURNS = 3
 
+# A coarse coordinate is one byte, which spans this many standard deviations on either side of zero.
+_COARSE_LIMIT = 127
+_COARSE_DEVIATIONS = 3
+
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     """Non-zero rows scaled to length 1 in double precision, however large or small they are."""
@@ -38,6 +42,16 @@ def rotated_points(vectors: np.ndarray) -> np.ndarray:
     return np.rint(turned * SCALE).astype("<i2")
 
 
+def coarse_points(points: np.ndarray) -> np.ndarray:
+    """The points in one byte per coordinate. Clipping the rare large ones lengthens no distance."""
+    steps = np.rint(points / _coarse_step(points.shape[1]))
+    return np.clip(steps, -_COARSE_LIMIT, _COARSE_LIMIT).astype(np.int8)
+
+
+def _coarse_step(dimensions: int) -> float:
+    return max(1.0, _COARSE_DEVIATIONS * SCALE / math.sqrt(dimensions) / _COARSE_LIMIT)
+
+
 @dataclass(frozen=True)
 class Block:
     """Some consecutive coordinates, and the squared distance allowed within them."""
@@ -45,6 +59,17 @@ class Block:
     columns: slice
     budget: int
 
+    def coarse(self, dimensions: int) -> "Block":
+        """The block for ``coarse_points``, which admits every pair that this one does."""
+        rounding = math.sqrt(self.columns.stop - self.columns.start)
+        radius = math.sqrt(self.budget) / _coarse_step(dimensions) + rounding
+        return Block(self.columns, math.ceil(radius**2))
+
+    def admits(self, points: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each pair of rows is within the budget."""
+        gaps = points[left, self.columns] - points[right, self.columns]
+        return np.einsum("ij,ij->i", gaps, gaps) <= self.budget
+
 
 def split_into_blocks(dimensions: int, block_dimensions: int, threshold: float) -> list[Block]:
     """Blocks of nearly equal width, of which any pair at ``threshold`` is close in one."""

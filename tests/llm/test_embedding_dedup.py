@@ -6,7 +6,13 @@ import pytest
 from ledgerlake.frames import literal_frame
 from ledgerlake.llm import queries
 from ledgerlake.llm.embedding_dedup import JoinLayout, link_embeddings
-from ledgerlake.llm.subspaces import SCALE, rotated_points, unit_vectors
+from ledgerlake.llm.subspaces import (
+    SCALE,
+    Block,
+    coarse_points,
+    rotated_points,
+    unit_vectors,
+)
 from tests.llm.support import assert_clashes_survive, lowest_relatives, with_clashes
 from tests.support import rows
 
@@ -56,6 +62,27 @@ def test_the_rotation_keeps_angles(dimensions):
     assert turned @ turned.T == pytest.approx(units @ units.T, abs=0.003)
 
 
+@pytest.mark.parametrize("dimensions", [1, 7, 64, 768])
+def test_coarse_points_lose_no_pair_that_is_just_within_budget(dimensions):
+    chance, width = np.random.default_rng(dimensions), min(dimensions, 8)
+    for _ in range(300):
+        pair = chance.integers(-500, 500, dimensions) + chance.integers(-30, 30, (2, dimensions))
+        block = Block(slice(0, width), int((np.diff(pair, axis=0)[0, :width] ** 2).sum()))
+        assert block.coarse(dimensions).admits(coarse_points(pair).astype(int), [0], [1])
+
+
+def test_lone_pairs_on_either_side_of_the_threshold(spark):
+    chance = np.random.default_rng(0)
+    first, other = unit_vectors(chance.normal(size=(400, 64))), chance.normal(size=(400, 64))
+    across = unit_vectors(other - first * (other * first).sum(axis=1, keepdims=True))
+    cosines = np.resize([0.95 + 1e-9, 0.95 - 1e-9, 0.5], (400, 1))
+    vectors = np.vstack([first, cosines * first + np.sqrt(1 - cosines**2) * across])
+    frame = literal_frame(spark, enumerate(vectors), "vec_id long, embedding array<double>")
+    found = rows(link_embeddings(frame, layout=JoinLayout(tile_rows=100)), *RESULT)
+    assert found == link_by_brute_force(vectors, 0.95)
+    assert sum(links for _, links, _, _ in found) == 2 * 134
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 0.0]]
     usable = [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (None, [1e300, 1e290]), (11, [1e-300, 0.0])]
