@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.columns import text_or_empty
-from ledgerlake.llm.html_lines import Container, Line, page_lines
+from ledgerlake.llm.html_lines import Container, Furniture, Line, page_lines
 
 SIGMA = 1.0
 MIN_REGION_SHARE = 0.25
@@ -24,6 +24,9 @@ MIN_REGION_SHARE = 0.25
 # A region under the page's headline, or in an article element, beats one with this much more text.
 _ARTICLE_BONUS = 4
 
+# A masthead or a sign-up form may hold the headline too, but not this much running text.
+_MIN_WRAPPER_CHARS = 400
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -55,7 +58,7 @@ def extract_main_text(
 
 def main_text(html: str, sigma: float = SIGMA, min_region_share: float = MIN_REGION_SHARE) -> str:
     """The main text of one page."""
-    lines = page_lines(html)
+    lines = _unwrapped(page_lines(html))
     if not lines:
         return ""
     ratios = tag_ratios(lines)
@@ -64,6 +67,7 @@ def main_text(html: str, sigma: float = SIGMA, min_region_share: float = MIN_REG
     # Smoothing lifts a short line among long ones, but must not sink a long line among short ones.
     dense = (np.maximum(smoothed, levels) >= two_means_threshold(smoothed)) & (ratios > 0)
     wanted = _within(lines, _content_regions(lines, dense, min_region_share)) & ~_link_lists(lines)
+    wanted[_headline_above(lines, wanted)] = True
     return " ".join(line.text for line in compress(lines, wanted) if not line.furniture)
 
 
@@ -92,6 +96,37 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[1 + np.argmax(sums**2 / (below * below[::-1]))]
 
 
+def _unwrapped(lines: list[Line]) -> list[Line]:
+    """Disregard a hint of furniture on what holds the headline and outweighs all unmarked text.
+
+    Furniture inside such a wrapper stays furniture. A page with an unmarked headline has none.
+    """
+    headed = [line.furniture for line in lines if line.headline]
+    hinted = [around for around in headed if around and around.hint]
+    if not hinted or None in headed:
+        return lines
+    chars: Counter[Furniture | None] = Counter()
+    for line in lines:
+        chars[line.furniture] += max(len(line.text) - line.link_chars, 0)
+    wrapper = max(hinted, key=chars.get)
+    if chars[wrapper] < max(_ARTICLE_BONUS * chars[None], _MIN_WRAPPER_CHARS):
+        return lines
+    return [line._replace(furniture=None) if line.furniture == wrapper else line for line in lines]
+
+
+def _headline_above(lines: list[Line], wanted: np.ndarray) -> list[int]:
+    """The place of a headline that stands just before a body with an element of its own, if any."""
+    shown = [place for place, line in enumerate(lines) if not line.furniture]
+    body = [place for place in shown if wanted[place]]
+    if not body or body[0] == shown[0] or any(lines[place].headline for place in body):
+        return []
+    place = shown[shown.index(body[0]) - 1]
+    above = lines[place]
+    # A site's name is a link to its home page, or has a menu between itself and the article.
+    adjacent = not any(line.link_chars >= len(line.text) for line in lines[place : body[0]])
+    return [place] if above.headline and adjacent else []
+
+
 def _content_regions(lines: list[Line], dense: np.ndarray, min_share: float) -> set[Container]:
     """The container with the most dense text, and the siblings of its kind that continue it."""
     weights: Counter[Container] = Counter()

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # Elements of the HTML standard, by how they are laid out and what they are for.
@@ -42,13 +43,23 @@ class Container(NamedTuple):
     is_article: bool = False
 
 
+class Furniture(NamedTuple):
+    """An element that markup sets apart from the article.
+
+    A form or a class name is only a ``hint``: sites also wrap whole pages in them.
+    """
+
+    number: int
+    hint: bool
+
+
 class Line(NamedTuple):
-    """A block of visible text, with the markup that was spent on it."""
+    """A block of visible text, with the markup spent on it and the innermost furniture around."""
 
     text: str
     tags: int
     link_chars: int
-    furniture: bool
+    furniture: Furniture | None
     headline: bool
     container: Container
 
@@ -56,7 +67,7 @@ class Line(NamedTuple):
 class _Element(NamedTuple):
     tag: str = ""
     unseen: bool = False
-    furniture: bool = False
+    furniture: Furniture | None = None
     in_link: bool = False
     in_headline: bool = False
     container: Container = Container()
@@ -79,7 +90,7 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
-        self._containers = 0
+        self._numbers = count(1)
         self._parts: list[str] = []
         self._tags = self._link_chars = 0
 
@@ -121,15 +132,16 @@ class _LineReader(HTMLParser):
         unseen = tag in UNSEEN_TAGS or hidden or (furniture and tag not in BLOCK_TAGS)
         # What calls itself the main content is so, even if a form wraps the whole page.
         is_main = tag == "main" or attrs.get("role") == "main"
-        container = parent.container
+        container, around = parent.container, parent.furniture
+        if furniture and (around is None or around.hint):
+            around = Furniture(next(self._numbers), tag == "form" or tag not in FURNITURE_TAGS)
         if tag in CONTAINER_TAGS and not container.is_article:
-            self._containers += 1
             kind = (container.number, tag, attrs.get("class"))
-            container = Container(self._containers, kind, tag == "article")
+            container = Container(next(self._numbers), kind, tag == "article")
         return _Element(
             tag,
             parent.unseen or unseen,
-            (parent.furniture or furniture) and not is_main,
+            None if is_main else around,
             parent.in_link or (tag == "a" and "href" in attrs),
             parent.in_headline or tag == "h1",
             container,

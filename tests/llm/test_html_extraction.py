@@ -45,6 +45,20 @@ DESIGNS = {
     + f"</div><div>{LINKS}</div>",
     "all in a form": f"<form><nav>{LINKS}</nav><main>{STORY}</main></form>",
     "state classes": f'<body class="sidebar"><div class="has-sidebar tag-ads">{STORY}</div>',
+    "all in a form, without main": f"<form><nav>{LINKS}</nav><div>{STORY}</div>"
+    f'<div class="comments">{CHATTER}</div></form>',
+    "a layout named after its sidebar": f'<div class="sidebar-left"><div class="sidebar">{CHATTER}'
+    f"</div><div>{STORY}</div></div><div>&copy; Site</div>",
+    "the headline above the body": f"<div>{LINKS}</div><div>"
+    + STORY.replace("</h1>", '</h1><div class="body">')
+    + f"</div></div><div>{LINKS}</div>",
+}
+
+SITE_NAMES = {
+    "in a masthead": '<div class="masthead"><h1>Site</h1><p>All the news</p></div>',
+    "in a wordy header": f'<header><div class="banner"><h1>Site</h1>{CHATTER * 3}</div></header>',
+    "as a link": '<div><h1><a href="/">Site</a></h1></div>',
+    "above a menu": f"<div><h1>Site</h1></div><nav>{LINKS}</nav>",
 }
 
 
@@ -53,6 +67,11 @@ def test_the_story_and_nothing_else(design):
     assert main_text(f"<title>Tab</title>{DESIGNS[design]}") == " ".join(BLOCKS)
 
 
+@pytest.mark.parametrize("design", SITE_NAMES)
+def test_the_name_of_the_site_is_no_headline(design):
+    assert main_text(f"{SITE_NAMES[design]}<article><p>{BLOCKS[1]}</p></article>") == BLOCKS[1]
+
+
 def test_references_are_decoded_and_inline_markup_splits_no_word():
     page = "<p> a&amp;b\n\t&lt;i&gt; un<b>bro</b>ken <a href=x>&#233;</a>&nbsp;&amp;lt; </p>"
     assert main_text(page) == "a&b <i> unbroken é &lt;"
