@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.arrays import owners_of, row_sums
+from ledgerlake.llm.arrays import GOLDEN, owners_of, row_sums, run_starts
 from ledgerlake.llm.columns import text_or_empty
 from ledgerlake.llm.training import (
     Indicators,
@@ -33,6 +33,9 @@ from ledgerlake.sources.scratch import materialize
 # A word also counts under its first bytes, so that unseen inflections of a slur are recognised.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
+# Added to the hash of a stem, this gives that of its recurrence.
+_RECURRENCE = GOLDEN
+
 _EVERY_TEXT = -1
 
 
@@ -155,20 +158,36 @@ def _mean_score(rows: Indicators, parameters: np.ndarray) -> tuple[float, np.nda
 
 
 def _sightings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and hash of every word and stem, ignoring case and ASCII punctuation."""
+    """The text and hash of every term, ignoring case and ASCII punctuation.
+
+    A term is a word, a stem, or a stem that begins several different words of the text. The last
+    can be telling where the stem alone is not, since harmless words seldom share one by chance.
+    """
     letters = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
     data, bounds = text_bytes(pc.utf8_lower(texts))
     words = Words.of(strings_between(letters.take(data), bounds))
-    owners, sizes = owners_of(words.bounds), words.stops - words.starts
-    found = [(owners, ~words.hashes())]
+    owners, sizes, hashes = owners_of(words.bounds), words.stops - words.starts, words.hashes()
+    chosen = np.flatnonzero(~_repeats(owners, hashes))
+    found = [(owners[chosen], ~hashes[chosen])]
     for size in STEM_BYTES:
-        chosen = np.flatnonzero(sizes >= size)
-        starts = words.starts[chosen]
-        found.append((owners[chosen], words.hash_spans(starts, starts + size)))
+        chosen = chosen[sizes[chosen] >= size]
+        starts, holders = words.starts[chosen], owners[chosen]
+        stems = words.hash_spans(starts, starts + size)
+        again = _repeats(holders, stems)
+        found += [(holders, stems), (holders[again], stems[again] + _RECURRENCE)]
     owners, hashes = map(np.concatenate, zip(*found))
     return owners, hashes.view(np.int64)
 
 
+def _repeats(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """True for all but one of the equal hashes of a text."""
+    keys = hashes + owners.astype(np.uint64) * GOLDEN
+    order = np.argsort(keys)
+    repeated = np.empty(len(keys), bool)
+    repeated[order] = ~run_starts(keys[order])
+    return repeated
+
+
 def _telling_terms(toxic: DataFrame, corpus: DataFrame, prior: float, rule: TermRule) -> np.ndarray:
     examples = toxic.count()
     frequent = (
@@ -184,7 +203,9 @@ def _telling_terms(toxic: DataFrame, corpus: DataFrame, prior: float, rule: Term
     evidence = 2 * (in_toxic * np.log(in_toxic / expected) - (in_toxic - expected))
     precision = prior * in_toxic / expected
     telling = (precision >= rule.min_precision) & (evidence >= rule.min_evidence)
-    return terms[telling & (in_toxic > expected)]
+    terms = terms[telling & (in_toxic > expected)]
+    # Where a stem tells by itself, its recurrence would only take weight from a single use.
+    return terms[~np.isin(terms - _RECURRENCE.view(np.int64), terms)]
 
 
 def _term_counts(texts: DataFrame) -> DataFrame:
