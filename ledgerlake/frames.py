@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerlake.sources.scratch import materialize
+
 JOIN_HASH = "_join_hash"
 SALT = "_salt"
 SALTS = 1024
@@ -41,11 +43,11 @@ def attach_salted(
 
     Rows are spread by a hash of ``salt_from``. A lookup row is copied only for the salts that its
     key has in ``key_source``, a cheaper frame with the same keys as ``rows``, so rare keys stay
-    single.
+    single. The copies are written out, so the rows are not shuffled if these measure small.
     """
     salt = F.pmod(F.hash(*salt_from), F.lit(SALTS))
     needed = key_source.select(*keys, salt.alias(SALT)).distinct()
-    copies = needed.join(lookup, [*keys])
+    copies = materialize(needed.join(lookup, [*keys]), "salted")
     return attach(rows.withColumn(SALT, salt), copies, [*keys, SALT]).drop(SALT)
 
 

@@ -14,6 +14,7 @@ from ledgerlake.operators.hierarchy import (
     account_leaf_sums,
     apply_leaf_sums,
     flag_leaves,
+    parent_accounts,
     rebuild_parents,
 )
 from ledgerlake.operators.identities import attach_status, filing_verdicts
@@ -89,7 +90,8 @@ def consolidate(
     kept = current_lines(lines, versions)
     if not options.dedupe_registry:
         kept = restrict_to_universe(kept, universe, dedupe=False)
-    return Consolidation(flag_leaves(kept).to(CONSOLIDATED), versions)
+    parents = materialize(parent_accounts(kept), "parents")
+    return Consolidation(flag_leaves(kept, parents).to(CONSOLIDATED), versions)
 
 
 def stage_counts(raw: DataFrame, universe: DataFrame) -> DataFrame:
@@ -156,7 +158,8 @@ def curate_statement(
     """One statement in the curated layout: canonical labels, level names, repairs and verdicts.
 
     Sector, repair and verdict are worked out on a few columns and put into one lookup, and the
-    level names into another, so the whole lines are joined only twice.
+    level names into another, so the whole lines are joined only twice. Both lookups are written
+    out, so that Spark knows their size before it decides to shuffle lines.
     """
     lines = normalize_labels(statement_slice(consolidated, statement.kind), [statement])
     selected = attach_sector(lines, companies, options.dedupe_registry)
@@ -191,7 +194,7 @@ def _judge(
         sums = materialize(account_leaf_sums(lines), "leaf-sums")
         parents = sums.where(F.col("leaf_sum").isNotNull())
         verdicts = filings(apply_leaf_sums(attach(lines, parents, ACCOUNT)))
-        accounts = attach(sums, verdicts.drop(STATEMENT), FILING, "inner")
+        accounts = materialize(attach(sums, verdicts.drop(STATEMENT), FILING, "inner"), "accounts")
         return apply_leaf_sums(attach(lines, accounts, ACCOUNT, "inner"))
     lines = repair_statements(lines, [statement], options)
     return attach_status(lines, filings(lines), "inner")

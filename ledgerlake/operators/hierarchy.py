@@ -43,9 +43,17 @@ def with_ancestors(rows: DataFrame) -> DataFrame:
     return prefixes.withColumn("ancestor", leading_segments(code, F.col("ancestor")))
 
 
-def flag_leaves(lines: DataFrame) -> DataFrame:
-    """Add ``is_leaf``: no line of the same filing descends from this code, at any depth."""
-    parents = with_ancestors(lines).select(*FILING, F.col("ancestor").alias(CODE)).distinct()
+def parent_accounts(lines: DataFrame) -> DataFrame:
+    """Each filing's codes from which one of its lines descends."""
+    return with_ancestors(lines).select(*FILING, F.col("ancestor").alias(CODE)).distinct()
+
+
+def flag_leaves(lines: DataFrame, parents: DataFrame | None = None) -> DataFrame:
+    """Add ``is_leaf``: no line of the same filing descends from this code, at any depth.
+
+    Pass the stored ``parent_accounts`` of wide lines, which Spark then shuffles only if it must.
+    """
+    parents = parent_accounts(lines) if parents is None else parents
     marked = attach(lines.drop(IS_LEAF), parents.withColumn(IS_LEAF, F.lit(False)), ACCOUNT)
     return marked.withColumn(IS_LEAF, F.col(IS_LEAF).isNull())
 

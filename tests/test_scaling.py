@@ -15,6 +15,7 @@ from ledgerlake.queries import companies, consolidation, ingestion
 from ledgerlake.queries.inputs import raw_lines
 from ledgerlake.schemas import CODE, CONSOLIDATED, CURATED, RAW_STATEMENT, REGISTRY
 from ledgerlake.session import changed_settings
+from ledgerlake.sources.archives import unpack
 from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.tables import ParquetFolder
 from ledgerlake.sources.warehouse import Table
@@ -123,6 +124,20 @@ def test_curation_shuffles_whole_lines_twice_and_never_by_code_alone(spark):
     assert all("cnpj_cia" in keys or "_salt" in keys for keys in shuffles)
 
 
+def test_curation_shuffles_no_whole_lines_when_its_lookups_are_small(spark):
+    lines = materialize(skewed(spark, line("1"), CONSOLIDATED, copies=False), "lines")
+    registry = skewed(spark, company(), REGISTRY, copies=False)
+    assert shuffles_carrying(curate_statement(lines, registry, BALANCE_SHEET), "denom_cia") == []
+
+
+def test_files_listed_by_one_task_are_opened_by_many(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("A\n1\n")
+    file = {"file_name": "t.csv", "zipped": False, "location": (tmp_path / "t.csv").as_uri()}
+    listed = spark.range(16, numPartitions=1).withColumns({k: F.lit(v) for k, v in file.items()})
+    tasks = [task for (task,) in unpack(listed).select(F.spark_partition_id()).collect()]
+    assert (len(tasks), len(set(tasks))) == (16, 8)
+
+
 def test_consolidation_scans_each_raw_table_once(spark, lake, odd_dir, monkeypatch):
     assert plan(screened_lines(raw_lines(spark, odd_dir))).count("FileScan") == 7
     sources, write = [], Table._write_rows
