@@ -38,6 +38,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove the lines that many sources share, and the documents that had nothing else.
 
     ``n_chars`` is brought up to date. A document that loses no line stays, even with a null text.
+    Copies count for one source, so a mirrored text stays for the next stage to keep one of.
     """
     rest = F.col("row").withField("text", F.lit(""))
     cleaned = remove_boilerplate(_wrapped(docs, "doc_id", "text", "source").withColumn("row", rest))

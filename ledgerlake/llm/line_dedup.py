@@ -3,7 +3,8 @@
 How often a line occurs says little, since one site may rightly repeat it. Each line's sites go into
 a HyperLogLog sketch, which has a fixed size and merges on the map side, so even a line of every
 document shuffles one sketch per task. Only lines whose estimate is too near the threshold to be
-trusted are counted exactly. Everything here is built from Spark's own functions.
+trusted are counted exactly. A mirrored article spreads its lines too, so the lines found are counted
+again with one site per group of copies. Everything here is built from Spark's own functions.
 """
 
 import math
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.frames import attach
-from ledgerlake.llm.columns import document_key, with_lookup
+from ledgerlake.llm.columns import document_key, text_or_empty, with_lookup
 from ledgerlake.sources.scratch import materialize
 
 MIN_SITES = 10
@@ -20,23 +21,52 @@ PRECISION = 12
 
 _BLANKS = " \t\x0b\x0c\r"
 _STANDARD_ERRORS = 6
+_SCREEN_SLOTS = 1 << 18
 
 # The result of ``remove_boilerplate`` with its defaults, stated for DuckDB.
 WITHOUT_BOILERPLATE_SQL = r"""
-WITH numbered AS (SELECT *, row_number() OVER () AS n FROM documents),
+WITH numbered AS (
+    SELECT *, row_number() OVER (ORDER BY doc_id, strlen(text), source NULLS FIRST, text) AS n
+    FROM documents),
 lines AS (
     SELECT *, regexp_replace(line, '^[ \t\x0b\x0c\r]+|[ \t\x0b\x0c\r]+$', '', 'g') AS trimmed
     FROM (
         SELECT n, source, unnest(string_split(text, chr(10))) AS line,
                generate_subscripts(string_split(text, chr(10)), 1) AS place
         FROM numbered)),
-spread AS (
-    SELECT trimmed, true AS boilerplate FROM lines WHERE trimmed <> ''
+widespread AS (
+    SELECT trimmed, min(n) AS earliest FROM lines WHERE trimmed <> ''
     GROUP BY trimmed HAVING count(DISTINCT [source]) >= 10),
-cleaned AS (
+pairs AS (SELECT DISTINCT n, earliest FROM lines JOIN widespread USING (trimmed)),
+shingled AS (
+    SELECT n, strlen(text) AS bytes, min(n) OVER (PARTITION BY text) AS first_copy,
+        list_distinct([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) + 1)]) AS s
+    FROM (
+        SELECT *, regexp_extract_all(text, '[^ \t\n\x0b\x0c\r]+') AS words
+        FROM numbered SEMI JOIN pairs USING (n))),
+originals AS (
+    SELECT a.n, min(if(
+        3 * least(a.bytes, b.bytes) >= 2 * greatest(a.bytes, b.bytes)
+        AND 3 * (len(a.s) + len(b.s) - list_unique(a.s || b.s)) >= 2 * greatest(len(a.s), len(b.s)),
+        b.n, a.first_copy)) AS original
+    FROM pairs JOIN shingled a ON a.n = pairs.n JOIN shingled b ON b.n = earliest GROUP BY a.n),
+spread AS (
+    SELECT trimmed, true AS boilerplate
+    FROM lines JOIN widespread USING (trimmed) JOIN originals USING (n)
+        JOIN numbered home ON home.n = original
+    GROUP BY trimmed HAVING count(DISTINCT [home.source]) >= 10),
+mirrors AS (
+    SELECT n FROM originals JOIN numbered USING (n)
+    QUALIFY count(DISTINCT [source]) OVER (PARTITION BY original) >= 10),
+stripped AS (
     SELECT n, count(boilerplate) AS removed,
         coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (boilerplate IS NULL), '') AS rest
-    FROM lines LEFT JOIN spread USING (trimmed) GROUP BY n)
+    FROM lines LEFT JOIN spread USING (trimmed) GROUP BY n),
+cleaned AS (
+    SELECT n, if(intact, 0, removed) AS removed, if(intact, text, rest) AS rest
+    FROM (
+        SELECT *, n IN (FROM mirrors) AND 2 * length(rest) < length(text) AS intact
+        FROM stripped JOIN numbered USING (n)))
 SELECT doc_id, rest AS text, lang, source, length(rest) AS n_chars,
        coalesce(removed, 0) AS n_lines_removed
 FROM numbered LEFT JOIN cleaned USING (n)
@@ -56,24 +86,36 @@ def remove_boilerplate(
     Lines end at a line feed and are compared by a 64-bit hash, ignoring white space at their ends.
     Blank lines always stay, and all that stays is unchanged and in order.
 
+    Exact and near copies count for one site, that of their original, so a mirrored article keeps
+    its own lines and loses only those that unrelated texts share. If its copies are on
+    ``min_sites`` sites and those lines are most of it, they are its body, and it stays intact.
+
     Every row is returned, also one with a null or repeated id. A null text stays null, and a text
     that loses every line becomes empty. All null sites count as one site. Other columns pass
     through, except that one named ``n_lines_removed`` is replaced. No rows give no rows.
     """
     key = document_key(id_col, text_col)
-    lines = materialize(line_sightings(docs, text_col, site_col, key.alias("key")), "lines")
-    boilerplate = widespread_lines(lines, min_sites, precision)
+    page = _page(id_col, text_col, site_col).alias("page")
+    lines = materialize(line_sightings(docs, text_col, site_col, page), "lines")
+    shared = _on_many_sites(lines, min_sites, precision).select("*", "page.variant")
+    shared = materialize(shared, "shared-lines")
+    originals = _originals(shared, docs.select(page, text_or_empty(text_col).alias("text")))
+    traced = materialize(attach(shared, originals, ["variant"]), "traced-lines")
+    reach = traced.groupBy("original").agg(F.count_distinct("site").alias("n_sites"))
+    credited = traced.withColumn("site", F.xxhash64("original.site"))
     removals = (
-        attach(lines, boilerplate.select("line_hash"), ["line_hash"], "left_semi")
-        .groupBy("key")
-        .agg(F.collect_set("place").alias("places"))
+        attach(_on_many_sites(credited, min_sites, precision), reach, ["original"])
+        .groupBy(F.struct("page.id", "variant").alias("key"))
+        .agg(F.collect_set("place").alias("places"), F.max("n_sites").alias("n_sites"))
     )
 
     def clean(match: Column) -> dict[str, Column]:
         rest = _without_lines(F.col(text_col), match["places"])
+        is_body = (match["n_sites"] >= min_sites) & (F.length(rest) < F.length(text_col) / 2)
+        intact, removed = match.isNull() | is_body, F.array_size(match["places"])
         return {
-            text_col: F.when(match.isNull(), F.col(text_col)).otherwise(rest),
-            "n_lines_removed": F.coalesce(F.array_size(match["places"]), F.lit(0)).cast("long"),
+            text_col: F.when(intact, F.col(text_col)).otherwise(rest),
+            "n_lines_removed": F.when(intact, 0).otherwise(removed).cast("long"),
         }
 
     return with_lookup(docs, key, materialize(removals, "line-removals"), clean)
@@ -120,6 +162,89 @@ def line_sightings(
     )
 
 
+def _on_many_sites(sightings: DataFrame, min_sites: int, precision: int) -> DataFrame:
+    found = widespread_lines(sightings, min_sites, precision).select("line_hash")
+    return attach(sightings, found, ["line_hash"], "left_semi")
+
+
+def _page(id_col: str, text_col: str, site_col: str) -> Column:
+    """A row without its text. Pages sort by id, with null ids last."""
+    return F.struct(
+        F.col(id_col).isNull().alias("unnamed"),
+        F.col(id_col).alias("id"),
+        F.octet_length(text_col).cast("long").alias("bytes"),
+        F.col(site_col).alias("site"),
+        document_key(id_col, text_col)["variant"].alias("variant"),
+    )
+
+
+def _originals(shared: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each text ``variant`` with a shared line, the first page it copies: its ``original``.
+
+    A text is compared with the first page of each of its shared lines, so the work grows with the
+    sightings and not with their square. It is a near copy if each of the two has two thirds of the
+    other's length and word triples.
+    """
+    firsts = materialize(shared.groupBy("variant").agg(F.min("page").alias("page")), "first-pages")
+    earliest = shared.groupBy("line_hash").agg(F.min("page").alias("original"))
+    lengths = F.col("page.bytes"), F.col("original.bytes")
+    pairs = (
+        attach(shared, earliest, ["line_hash"])
+        .where(F.col("variant") != F.col("original.variant"))
+        .where(_two_thirds(F.least(*lengths), *lengths))
+        .groupBy("variant")
+        .agg(F.min("page").alias("page"), F.collect_set("original").alias("originals"))
+    )
+    pairs = materialize(pairs, "possible-copies")
+    wanted = pairs.select(F.explode("originals").alias("page")).distinct()
+    texts = _screened(texts, wanted.union(pairs.select("page")))
+    models = (
+        attach(texts, wanted, ["page"], "left_semi")
+        .dropDuplicates(["page"])
+        .select(F.col("page").alias("original"), _word_triples("text").alias("theirs"))
+    )
+    candidates = (
+        attach(texts, pairs, ["page"], "inner")
+        .select("variant", "originals", _word_triples("text").alias("own"))
+        .select("variant", "own", F.explode("originals").alias("original"))
+    )
+    common = F.size(F.array_intersect("own", "theirs"))
+    return (
+        attach(candidates, materialize(models, "originals"), ["original"], "inner")
+        .where(_two_thirds(common, F.size("own"), F.size("theirs")))
+        .select("variant", "original")
+        .union(firsts)
+        .groupBy("variant")
+        .agg(F.min("original").alias("original"))
+    )
+
+
+def _screened(texts: DataFrame, needed: DataFrame) -> DataFrame:
+    """All texts of the ``needed`` pages and few others, so that a join need not shuffle the rest.
+
+    The pages set bits in a table of bounded size, which can be broadcast however many they are.
+    """
+    slot = F.pmod("page.variant", F.lit(_SCREEN_SLOTS))
+    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(page.variant, 58)))")
+    screen = needed.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    marked = texts.withColumn("slot", slot).join(F.broadcast(materialize(screen, "screen")), "slot")
+    return marked.where(bit.bitwiseAND(F.col("bits")) != 0).select(*texts.columns)
+
+
+def _two_thirds(part: Column, *wholes: Column) -> Column:
+    return 3 * part >= 2 * F.greatest(*wholes)
+
+
+def _word_triples(text_col: str) -> Column:
+    """The distinct hashes of each word with the next two, or with those that are left."""
+
+    def triples(words: Column) -> Column:
+        shifted = (F.slice(words, start, F.size(words)) for start in (1, 2, 3))
+        return F.array_distinct(F.transform(F.arrays_zip(*shifted), lambda run: F.xxhash64(run)))
+
+    return F.transform(F.array(F.regexp_extract_all(text_col, F.lit(r"\S+"), 0)), triples)[0]
+
+
 def _without_lines(text: Column, places: Column) -> Column:
     def rejoin(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)

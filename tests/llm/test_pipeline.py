@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from ledgerlake.sources.scratch import materialize
-from tests.llm.support import documents, text, with_clashes
+from tests.llm.support import documents, prose, text, with_clashes
 from tests.support import lookup, rows
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -44,7 +44,7 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, sample_dir, name):
     ids = [doc_id for (doc_id,) in rows(result, "doc_id")]
     assert {
         "quality": not {1, 2} & set(ids) and ids.count(3) != 1,
-        "line_dedup": ids == [1, 2, 3, 3, None],
+        "line_dedup": ids == [1, 2, 3, 3, *range(10, 20), None],
         "near_dedup": ids == [1, 3, 10, None],
         "mixing": ids.count(3) == 2,
         "packing": set(ids) == {row[0] for row in texts},
@@ -53,3 +53,17 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, sample_dir, name):
         assert result.dtypes == docs.dtypes
         assert set(rows(result, *RESULT_NAMES)) <= {tuple(RESULT_NAMES)}
     assert STAGES[name](spark, docs.limit(0), sample_dir).collect() == []
+
+
+def test_one_copy_of_a_mirrored_article_stays_and_pure_boilerplate_goes(spark, sample_dir):
+    def article(edit=None):
+        words = ["edited" if n == edit else word for n, word in enumerate(prose(0, 120))]
+        return " ".join(words[:70]) + "\n" + " ".join(words[70:])
+
+    bodies = [article()] * 12 + [article(edit) for edit in range(0, 120, 2)]
+    bodies += [text(n, 120) for n in range(1, 13)]
+    pages = [(n, f"{body}\nMenu", "en", str(n % 12)) for n, body in enumerate(bodies)]
+    stripped = STAGES["line_dedup"](spark, documents(spark, [*pages, (99, "Menu")]), sample_dir)
+    assert rows(stripped, "doc_id", "text") == [*enumerate(bodies)]
+    kept = STAGES["near_dedup"](spark, stripped, sample_dir)
+    assert rows(kept, "doc_id", "text") == [(n, bodies[n]) for n in (0, *range(72, 84))]
