@@ -14,8 +14,7 @@ from ledgerlake.llm.near_dedup import near_copy_classes
 from ledgerlake.llm.packing import pack_documents, sequence_pieces
 from ledgerlake.llm.quality import fit_quality_model
 from ledgerlake.llm.substring_dedup import remove_repeats
-from ledgerlake.llm.toxicity import fit_toxicity_model
-from ledgerlake.llm.training import clean_labels
+from ledgerlake.llm.toxicity import class_prior, fit_toxicity_model
 from ledgerlake.sources.scratch import materialize, scratch_folder
 from ledgerlake.sources.tables import ParquetFolder
 
@@ -50,13 +49,13 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, by a model that has seen nothing of a held-out third.
 
-    Of the labels that say harmless, only their number is used: for the class prior.
+    Of the labels that say harmless, only the number of distinct texts is used: for the class prior.
     """
     held_out = _in_fold(1, folds=3)
     docs, labels = _documents(spark, folder), _labels(spark, folder).where(~held_out)
-    marks = clean_labels(labels, "doc_id", "toxic")
-    prior = marks.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
-    model = fit_toxicity_model(docs.where(~held_out), labels.where(F.col("toxic") == 1), prior)
+    training = docs.where(~held_out)
+    prior = class_prior(training, labels)
+    model = fit_toxicity_model(training, labels.where(F.col("toxic") == 1), prior)
     return _predictions(model.score(docs), held_out)
 
 

@@ -17,11 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.frames import attach
 from ledgerlake.llm.arrays import GOLDEN, owners_of, row_sums, run_starts
 from ledgerlake.llm.columns import text_or_empty
 from ledgerlake.llm.training import (
     Indicators,
     SampleSize,
+    clean_labels,
     collect_features,
     draw_sample,
     sigmoid,
@@ -77,6 +79,23 @@ class ToxicityModel:
         return with_scores(docs, self.probabilities, text_col, score_col)
 
 
+def class_prior(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+) -> float:
+    """The toxic share of the distinct labelled texts, smoothed so that it is never 0 or 1.
+
+    A text is toxic if any of its copies is labelled so. Labels without a document are ignored.
+    """
+    hashes = docs.select(id_col, F.xxhash64(text_or_empty(text_col))).toDF("id", "variant")
+    labelled = attach(hashes, clean_labels(labels, id_col, label_col), ["id"], "inner")
+    marks = labelled.groupBy("variant").agg(F.max("label").alias("label"))
+    return marks.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     confirmed: DataFrame,
@@ -86,11 +105,11 @@ def fit_toxicity_model(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
-    """Learn from the ids in ``confirmed``, given that the share ``prior`` of ``docs`` is toxic.
+    """Learn from the ids in ``confirmed``, given the toxic share ``prior`` of the distinct texts.
 
     Terms are chosen by their counts in all of ``docs``. The weights are fitted on at most
     ``sample`` of the toxic texts and as much of all texts. Null and repeated ids add nothing, and
-    copies of a text count once in a sample. Without toxic examples or documents, every text scores
+    copies of a text count once throughout. Without toxic examples or documents, every text scores
     ``prior``.
     """
     if not 0 < prior < 1:
@@ -223,8 +242,17 @@ def _term_counts(texts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("texts").alias("texts"))
 
 
+def _distinct_texts(corpus: DataFrame) -> DataFrame:
+    """Each ``text`` once. Copies are found by hash, so that only their texts are aggregated."""
+    hashed = corpus.withColumn("variant", F.xxhash64("text"))
+    copied = hashed.groupBy("variant").count().where(F.col("count") > 1).select("variant")
+    copied = materialize(copied, "copied-texts")
+    single, repeated = (attach(hashed, copied, ["variant"], how) for how in ("anti", "semi"))
+    return single.select("text").union(repeated.select("text").distinct())
+
+
 def _corpus_shares(corpus: DataFrame, terms: np.ndarray) -> np.ndarray:
-    """The share of all documents that have each term. A task reports one count per term."""
+    """The share of all distinct texts that have each term. A task reports one count per term."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(terms) + 1, np.int64)
@@ -236,7 +264,7 @@ def _corpus_shares(corpus: DataFrame, terms: np.ndarray) -> np.ndarray:
         places = np.flatnonzero(counts)
         yield pa.record_batch({"place": places, "texts": counts[places]})
 
-    partial_counts = corpus.mapInArrow(count, "place long, texts long")
+    partial_counts = _distinct_texts(corpus).mapInArrow(count, "place long, texts long")
     totals = partial_counts.groupBy("place").agg(F.sum("texts").alias("texts")).toArrow()
     counts = np.bincount(totals["place"].to_numpy(), totals["texts"].to_numpy(), len(terms) + 1)
     return counts[:_EVERY_TEXT] / counts[_EVERY_TEXT]
