@@ -4,11 +4,11 @@ Articles have much text and little markup, and what surrounds them has the oppos
 each line is smoothed with a Gaussian, and two-means clustering finds the page's own threshold
 between the two (Weninger et al., "CETR: content extraction via tag ratios", 2010). Lines above it
 mark the content regions, which then extend to the edges of their element, so that an article keeps
-its headings and its short paragraphs.
+its headings and its short paragraphs, and on into the dense blocks that adjoin them.
 """
 
 from collections import Counter
-from itertools import compress
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +37,9 @@ def extract_main_text(
 ) -> DataFrame:
     """``pages`` with the main text of each in ``text_col``. Nothing is shuffled.
 
-    ``sigma`` is the width of the smoothing, in lines. A sibling of the page's best region continues
-    the article if it has ``min_region_share`` as much dense text. Character references are decoded,
+    ``sigma`` is the width of the smoothing, in lines. Dense blocks that adjoin the page's best
+    region continue the article, whatever their class or size. So does a more distant sibling of its
+    kind with ``min_region_share`` as much dense text. Character references are decoded,
     white space becomes single spaces, and blocks are joined by one space in page order.
 
     Null or empty html, and a page without content, give the empty string. A page is read whole,
@@ -65,8 +66,12 @@ def main_text(html: str, sigma: float = SIGMA, min_region_share: float = MIN_REG
     levels = np.log1p(ratios)
     smoothed = gaussian_smooth(levels, sigma)
     # Smoothing lifts a short line among long ones, but must not sink a long line among short ones.
-    dense = (np.maximum(smoothed, levels) >= two_means_threshold(smoothed)) & (ratios > 0)
-    wanted = _within(lines, _content_regions(lines, dense, min_region_share)) & ~_link_lists(lines)
+    threshold = two_means_threshold(smoothed)
+    dense = (np.maximum(smoothed, levels) >= threshold) & (ratios > 0)
+    solid = dense & (np.minimum(smoothed, levels) >= threshold)
+    menus = _link_lists(lines)
+    regions = _content_regions(lines, dense, min_region_share)
+    wanted = _within(lines, regions | _adjoining(lines, regions, solid, menus)) & ~menus
     wanted[_headline_above(lines, wanted)] = True
     return " ".join(line.text for line in compress(lines, wanted) if not line.furniture)
 
@@ -142,6 +147,37 @@ def _content_regions(lines: list[Line], dense: np.ndarray, min_share: float) ->
     return {container for container, run in siblings if run in strong}
 
 
+def _adjoining(
+    lines: list[Line], regions: set[Container], solid: np.ndarray, menus: np.ndarray
+) -> set[Container]:
+    """The containers next to ``regions`` with a ``solid`` line, one dense both alone and smoothed.
+
+    A story reaches up to its headline, and ends at a menu, at the edge of an article element, or at
+    a thread: repeated blocks that each open with a bare label such as a reader's name.
+    """
+    inside = _within(lines, regions)
+    shown = (place for place, line in enumerate(lines) if not line.furniture)
+    blocks = [(box, [*places]) for box, places in groupby(shown, lambda at: lines[at].container)]
+    openings = {box: places[0] for box, places in reversed(blocks)}
+    labelled = {box for box, at in openings.items() if not (solid[at] or lines[at].prose)}
+    posts = Counter(box.kind for box, places in blocks if box in labelled and len(places) > 1)
+    found = set()
+    for upwards in (False, True):
+        reached = False
+        for box, places in reversed(blocks) if upwards else blocks:
+            if inside[places[0]]:
+                reached = not box.is_article
+            elif box.is_article or (box in labelled and posts[box.kind] > 1):
+                reached = False
+            elif reached and solid[places].any():
+                found.add(box)
+            elif menus[places].any():
+                reached = False
+            if upwards and any(lines[place].headline for place in places):
+                reached = False
+    return found
+
+
 def _within(lines: list[Line], regions: set[Container]) -> np.ndarray:
     """True from each region's first line to its last, which takes in what is nested between."""
     inside, previous = np.zeros(len(lines), bool), {}
@@ -153,7 +189,8 @@ def _within(lines: list[Line], regions: set[Container]) -> np.ndarray:
 
 
 def _link_lists(lines: list[Line]) -> np.ndarray:
-    """True for two or more lines in a row that are nothing but links."""
+    """True for two or more link-only lines in a row, other than prose or an article element's."""
     links = [line.link_chars >= len(line.text) and not line.furniture for line in lines]
-    padded = np.pad(np.array(links) & [not line.headline for line in lines], 1)
+    content = [line.prose or line.container.is_article for line in lines]
+    padded = np.pad(np.array(links) & ~np.array(content), 1)
     return padded[1:-1] & (padded[:-2] | padded[2:])

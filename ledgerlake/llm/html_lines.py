@@ -19,6 +19,7 @@ UNSEEN_TAGS = frozenset(
 )
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 CONTAINER_TAGS = frozenset("article body div main section td".split())
+PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p".split())
 SIBLING_CLOSED_TAGS = frozenset("dd dt li p td th tr".split())
 
 # Words by which a role, class or id commonly names the parts around an article.
@@ -62,6 +63,7 @@ class Line(NamedTuple):
     furniture: Furniture | None
     headline: bool
     container: Container
+    prose: bool
 
 
 class _Element(NamedTuple):
@@ -167,9 +169,9 @@ class _LineReader(HTMLParser):
         self._parts.clear()
         if text:
             at = self._open[-1]
-            self.lines.append(
-                Line(text, self._tags, self._link_chars, at.furniture, at.in_headline, at.container)
-            )
+            prose = any(self._open_tags.get(tag) for tag in PROSE_TAGS)
+            setting = at.furniture, at.in_headline, at.container, prose
+            self.lines.append(Line(text, self._tags, self._link_chars, *setting))
             self._tags = self._link_chars = 0
 
 

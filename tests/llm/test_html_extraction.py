@@ -113,3 +113,25 @@ def test_odd_rows(spark):
     assert rows(extracted, "page_id", "text") == [(page[0], new) for page, new in zip(pages, texts)]
     assert_clashes_survive(extracted)
     assert extract_main_text(frame.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="lead"><h1>Title</h1>{}</div><div class="body">{}</div><section>{}</section>',
+        '<h1>Title</h1><div class="lead">{}</div><div class="body"><div>{}</div></div>'
+        '<div class="ad">Buy</div><div class="end">{}</div>',
+    ],
+)
+def test_a_story_split_over_differently_named_blocks_is_whole(layout):
+    parts = [text(1, 30), text(2, 400), text(3, 25)]
+    story = layout.format(*(f"<p>{part}</p>" for part in parts))
+    page = f"<div>{LINKS}</div><div>{story}</div><div>{LINKS}</div>"
+    assert main_text(page) == " ".join(["Title", *parts])
+
+
+@pytest.mark.parametrize("around, tag", [("article", "li"), ("div", "p")])
+def test_links_that_belong_to_the_story_stay(around, tag):
+    links = "".join(f'<{tag}><a href="/{n}">Source {n}</a></{tag}>' for n in range(2))
+    page = f"<div>{LINKS}</div><{around}>{STORY}{links}<p>{BLOCKS[1]}</p></{around}>"
+    assert main_text(page) == " ".join([*BLOCKS, "Source 0", "Source 1", BLOCKS[1]])
