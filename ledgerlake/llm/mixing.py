@@ -6,7 +6,7 @@ at the mixture nearest to the corpus that meets every target. Documents are only
 that table and looked up in it. Everything here is built from Spark's own functions.
 """
 
-import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -17,8 +17,6 @@ from ledgerlake.frames import attach
 from ledgerlake.llm.columns import text_or_empty, with_lookup
 from ledgerlake.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 _DRAW_BITS = 53
 # The weight of a value that can never reach its share would otherwise grow until it overflows.
 _MAX_WEIGHT = 1e9
@@ -91,31 +89,29 @@ def fit_rates(
     targets: Mapping[str, Target],
     fraction: float = 0.5,
     tokens_col: str = "n_tokens",
-    tolerance: float = 1e-3,
-    max_sweeps: int = 25,
+    tolerance: float = 1e-4,
 ) -> DataFrame:
     """One row per occurring combination: its ``key``, its ``tokens`` and their ``probability``.
 
-    Fitting ends once a sweep moves less than ``tolerance`` of the sample's tokens. Targets can
-    contradict each other, as when a language has only one source; then the last one prevails. If
-    the fit still moves after ``max_sweeps``, it is used as it is and a warning is logged.
+    Fitting goes on, for however many sweeps, until one moves less than ``tolerance`` of the
+    sample's tokens. Targets can contradict each other, as when a language has only one source; then
+    the last one prevails.
     """
     if not targets or not 0 < fraction <= 1:
         raise ValueError("Give at least one target, and a fraction above 0 and at most 1.")
+    if not tolerance > 0:
+        raise ValueError("tolerance must be positive.")
     tokens = F.greatest(F.col(tokens_col).cast("double"), F.lit(0.0))
     cells = docs.groupBy(_cell(targets).alias("key")).agg(F.sum(tokens).alias("tokens"))
     cells = materialize(cells.withColumn("weight", F.lit(float(fraction))), "mixture")
     budget = fraction * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
     goals = [budget * _goal(cells, axis, target) for axis, target in enumerate(targets.values())]
-    for _ in range(max_sweeps):
+    moved = math.inf
+    while moved > tolerance * budget:
         cells = cells.withColumn("before", _expected_tokens())
         for axis, goal in enumerate(goals):
             cells = materialize(_rescale(cells, axis, goal), "mixture")
         moved = cells.agg(F.sum(F.abs(_expected_tokens() - F.col("before")))).first()[0] or 0.0
-        if moved <= tolerance * budget:
-            break
-    else:
-        log.warning("The mixture still moves after %d sweeps; its targets conflict.", max_sweeps)
     return cells.select("key", "tokens", _probability().alias("probability"))
 
 

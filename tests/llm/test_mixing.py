@@ -81,3 +81,11 @@ def test_tokens_and_topic_of_odd_texts(spark):
     _, tokens, topics = zip(*rows(described, "doc_id", "n_tokens", "topic"))
     assert tokens == (0, 0, 3, 2, 2, 200_000)
     assert topics[:3] == (None,) * 3 and topics[3] == topics[4] and topics[5] in range(8)
+
+
+def test_strongly_tied_columns_are_fitted_until_they_settle(spark):
+    cells = [(1, "web", "en", 1_000), (2, "web", "de", 1_000), (3, "books", "de", 1_000)]
+    targets = TARGETS | {"source": Target({"web": 0.52, "books": 0.48})}
+    mixed = mix_to_targets(literal_frame(spark, cells, LAYOUT), targets, 0.1)
+    for column, target in targets.items():
+        assert shares(mixed, column, "probability") == pytest.approx(target.shares, abs=0.001)
