@@ -6,7 +6,7 @@ import pytest
 
 from ledgerlake import frames
 from ledgerlake.operators import curation
-from ledgerlake.presets import BALANCE_SHEET
+from ledgerlake.presets import BALANCE_SHEET, INCOME_STATEMENT
 from ledgerlake.schemas import CONSOLIDATED, REGISTRY
 from ledgerlake.session import changed_settings, size_setting
 from ledgerlake.sources.scratch import materialize
@@ -74,3 +74,9 @@ def test_a_long_level_name_is_not_broadcast_once_per_code(spark):
     result = curated(spark, lines, BALANCE_SHEET)
     assert broadcasts(result, "ds_nivel_1") == []
     assert rows(result, "ds_nivel_1") == [(NAMES[0],)] * 301
+
+
+def test_the_verdicts_of_many_filings_are_not_broadcast(spark):
+    result = curated(spark, [line("3.01", cnpj_cia=name) for name in NAMES], INCOME_STATEMENT)
+    assert broadcasts(result, "cnpj_cia") == []
+    assert rows(result, "cnpj_cia", "status_math") == [(name, "SEM_DADOS") for name in NAMES]
