@@ -6,11 +6,13 @@ import pytest
 
 from ledgerlake import frames
 from ledgerlake.operators import curation
+from ledgerlake.operators.lines import exercise_lines
 from ledgerlake.presets import BALANCE_SHEET, INCOME_STATEMENT
+from ledgerlake.queries import inputs
 from ledgerlake.schemas import CONSOLIDATED, REGISTRY
 from ledgerlake.session import changed_settings, size_setting
 from ledgerlake.sources.scratch import materialize
-from tests.support import company, frame, line, rows
+from tests.support import company, frame, line, raw_line, rows, write_tables
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -80,3 +82,23 @@ def test_the_verdicts_of_many_filings_are_not_broadcast(spark):
     result = curated(spark, [line("3.01", cnpj_cia=name) for name in NAMES], INCOME_STATEMENT)
     assert broadcasts(result, "cnpj_cia") == []
     assert rows(result, "cnpj_cia", "status_math") == [(name, "SEM_DADOS") for name in NAMES]
+
+
+@pytest.fixture(scope="module")
+def restated_dir(tmp_path_factory) -> str:
+    """Each company files three accounts, and restates them once."""
+    lines = [
+        raw_line(code, version, cnpj_cia=name, versao=version)
+        for name in NAMES
+        for version in ("1", "2")
+        for code in ("1", "1.01", "3.01")
+    ]
+    return write_tables(tmp_path_factory.mktemp("restated"), map(company, NAMES), lines)
+
+
+def test_the_versions_of_many_periods_are_not_broadcast(spark, restated_dir):
+    lines = exercise_lines(inputs.raw_lines(spark, restated_dir))
+    versions = curation.current_versions(lines, inputs.registry(spark, restated_dir))
+    result = curation.current_lines(lines, versions)
+    assert broadcasts(result) == []
+    assert rows(result, "versao") == [("2",)] * 900
