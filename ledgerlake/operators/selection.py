@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.frames import attach, matching
+from ledgerlake.frames import as_lookup, attach
 from ledgerlake.functions.amounts import or_zero, percent, rounded_percent
 from ledgerlake.operators.ranking import ascending, group_total
 from ledgerlake.presets import (
@@ -59,9 +59,10 @@ def consolidation_universe(registry: DataFrame) -> DataFrame:
 
 def restrict_to_universe(rows: DataFrame, companies: DataFrame, dedupe: bool = True) -> DataFrame:
     """The rows of the given companies; without ``dedupe``, one copy per registry row."""
+    members = companies.select(COMPANY)
     if dedupe:
-        return matching(rows, companies, [COMPANY])
-    return attach(rows, companies.select(COMPANY), [COMPANY], "inner")
+        return attach(rows, as_lookup(members.distinct()), [COMPANY], "left_semi")
+    return attach(rows, as_lookup(members, may_outweigh_rows=True), [COMPANY], "inner")
 
 
 def attach_sector(rows: DataFrame, companies: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -69,7 +70,7 @@ def attach_sector(rows: DataFrame, companies: DataFrame, dedupe: bool = True) ->
     sectors = companies.select(COMPANY, SECTOR)
     if dedupe:
         sectors = sectors.groupBy(COMPANY).agg(F.min(SECTOR).alias(SECTOR))
-    return attach(rows, sectors, [COMPANY], "inner")
+    return attach(rows, as_lookup(sectors, may_outweigh_rows=True), [COMPANY], "inner")
 
 
 def selection_funnel(registry: DataFrame, rules: Sequence[Rule] = UNIVERSE_RULES) -> DataFrame:

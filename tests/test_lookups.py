@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ledgerlake import frames
-from ledgerlake.operators import curation
+from ledgerlake.operators import curation, selection
 from ledgerlake.operators.lines import exercise_lines
 from ledgerlake.presets import BALANCE_SHEET, INCOME_STATEMENT
 from ledgerlake.queries import inputs
@@ -102,3 +102,12 @@ def test_the_versions_of_many_periods_are_not_broadcast(spark, restated_dir):
     result = curation.current_lines(lines, versions)
     assert broadcasts(result) == []
     assert rows(result, "versao") == [("2",)] * 900
+
+
+@pytest.mark.parametrize("dedupe", [True, False])
+@pytest.mark.parametrize("select", [selection.restrict_to_universe, selection.attach_sector])
+def test_a_large_registry_is_not_broadcast(spark, restated_dir, select, dedupe):
+    lines = frame(spark, [line("1", cnpj_cia=name) for name in [*NAMES, "other"]], CONSOLIDATED)
+    result = select(lines, inputs.registry(spark, restated_dir), dedupe)
+    assert broadcasts(result) == []
+    assert rows(result, "cnpj_cia") == [*zip(NAMES)]
