@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.frames import attach, attach_salted
+from ledgerlake.frames import as_lookup, attach, attach_salted
 from ledgerlake.functions.codes import code_depth, leading_segments
 from ledgerlake.functions.text import look_up
 from ledgerlake.presets import STATEMENTS, LabelScope, Statement
@@ -40,7 +40,8 @@ def level_labels(
     prefixes = labels.select(*keys, CODE, F.explode(reached).alias("level")).withColumn(
         "prefix", leading_segments(code, level)
     )
-    named = attach(prefixes, labels.withColumnRenamed(CODE, "prefix"), [*keys, "prefix"])
+    wordings = as_lookup(labels.withColumnRenamed(CODE, "prefix"), may_outweigh_rows=True)
+    named = attach(prefixes, wordings, [*keys, "prefix"])
     return named.groupBy(*keys, CODE).agg(
         *(
             F.max(F.when(level == number, F.col(LABEL))).alias(f"ds_nivel_{number}")

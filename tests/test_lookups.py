@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ledgerlake import frames
-from ledgerlake.operators import curation, selection
+from ledgerlake.operators import curation, labels, selection
 from ledgerlake.operators.lines import exercise_lines
 from ledgerlake.presets import BALANCE_SHEET, INCOME_STATEMENT
 from ledgerlake.queries import inputs
@@ -111,3 +111,10 @@ def test_a_large_registry_is_not_broadcast(spark, restated_dir, select, dedupe):
     result = select(lines, inputs.registry(spark, restated_dir), dedupe)
     assert broadcasts(result) == []
     assert rows(result, "cnpj_cia") == [*zip(NAMES)]
+
+
+def test_many_long_account_names_are_not_broadcast(spark):
+    lines = [line(f"1.{number}", ds_conta=name) for number, name in enumerate(NAMES)]
+    result = labels.level_labels(frame(spark, lines))
+    assert broadcasts(result) == []
+    assert rows(result, "ds_nivel_2") == [*zip(NAMES)]
