@@ -118,3 +118,11 @@ def test_many_long_account_names_are_not_broadcast(spark):
     result = labels.level_labels(frame(spark, lines))
     assert broadcasts(result) == []
     assert rows(result, "ds_nivel_2") == [*zip(NAMES)]
+
+
+def test_the_leaf_sums_of_many_accounts_are_not_broadcast(spark):
+    lines = [line("1", 1, cnpj_cia=name, is_leaf=False) for name in NAMES]
+    lines += [line("1.01", 7, cnpj_cia=name) for name in NAMES]
+    result = curated(spark, lines, BALANCE_SHEET)
+    assert broadcasts(result, "cnpj_cia") == []
+    assert rows(result, "vl_conta_tratado") == [(7,)] * 600
