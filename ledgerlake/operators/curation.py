@@ -13,7 +13,7 @@ from ledgerlake.functions.text import account_full_name
 from ledgerlake.operators.hierarchy import (
     account_leaf_sums,
     apply_leaf_sums,
-    flag_leaves,
+    flagged_lines_of,
     parent_accounts,
     rebuild_parents,
 )
@@ -72,6 +72,12 @@ def current_lines(lines: DataFrame, versions: DataFrame) -> DataFrame:
     return nonzero_lines(lines_of(lines, as_lookup(versions)))
 
 
+def consolidated_lines(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """The ``current_lines`` with their leaf flag. Whole lines are shuffled for one join only."""
+    parents = materialize(parent_accounts(current_lines(lines, versions)), "parents")
+    return flagged_lines_of(nonzero_lines(lines), versions, parents).to(CONSOLIDATED)
+
+
 class Consolidation(NamedTuple):
     """The consolidated lines, and the versions that they were taken from."""
 
@@ -87,11 +93,10 @@ def consolidate(
     The keys of the typed ``lines`` are read three times, so they should come from a stored table.
     """
     versions = current_versions(lines, universe, options)
-    kept = current_lines(lines, versions)
+    kept = consolidated_lines(lines, versions)
     if not options.dedupe_registry:
         kept = restrict_to_universe(kept, universe, dedupe=False)
-    parents = materialize(parent_accounts(kept), "parents")
-    return Consolidation(flag_leaves(kept, parents).to(CONSOLIDATED), versions)
+    return Consolidation(kept.to(CONSOLIDATED), versions)
 
 
 def stage_counts(raw: DataFrame, universe: DataFrame) -> DataFrame:

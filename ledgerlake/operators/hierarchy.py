@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.frames import attach, attach_salted, stack
+from ledgerlake.frames import as_lookup, attach, attach_salted, stack
 from ledgerlake.functions.amounts import gap, or_zero, signed_sum
 from ledgerlake.functions.codes import code_depth, leading_segments, parent_code, two_digit_parent
 from ledgerlake.presets import ParentRepair
@@ -23,6 +23,7 @@ from ledgerlake.schemas import (
     IS_LEAF,
     PERIOD,
     REBUILT,
+    SOURCE,
     TOTAL_TYPE,
 )
 from ledgerlake.sources.scratch import materialize
@@ -30,6 +31,9 @@ from ledgerlake.sources.scratch import materialize
 # A parent total within one currency unit of its children is taken as a rounding difference.
 REPAIR_TOLERANCE = 1
 
+# A filing with more parent codes than this is dealt into several bundles of about that many.
+PARENTS_PER_BUNDLE = 128
+
 _OUTCOME = f"struct<child_count: long, repaired: {TOTAL_TYPE.simpleString()}, rebuilt: boolean>"
 
 
@@ -51,13 +55,41 @@ def parent_accounts(lines: DataFrame) -> DataFrame:
 def flag_leaves(lines: DataFrame, parents: DataFrame | None = None) -> DataFrame:
     """Add ``is_leaf``: no line of the same filing descends from this code, at any depth.
 
-    Pass the stored ``parent_accounts`` of wide lines, which Spark then shuffles only if it must.
+    Given their stored ``parent_accounts``, the lines are shuffled only if these are many.
     """
-    parents = parent_accounts(lines) if parents is None else parents
+    parents = parent_accounts(lines) if parents is None else as_lookup(parents)
     marked = attach(lines.drop(IS_LEAF), parents.withColumn(IS_LEAF, F.lit(False)), ACCOUNT)
     return marked.withColumn(IS_LEAF, F.col(IS_LEAF).isNull())
 
 
+def flagged_lines_of(lines: DataFrame, versions: DataFrame, parents: DataFrame) -> DataFrame:
+    """The lines of the stored ``versions``, with ``is_leaf`` by their stored ``parent_accounts``.
+
+    This is ``lines_of`` and ``flag_leaves`` in one join, for wide lines. A row of its lookup lists
+    the source tables for which a filing counts, and a bundle of the filing's parent codes. The
+    lines of an ordinary filing thus travel together, and the text that they share compresses well.
+    """
+    needed = F.ceil(F.count("*") / PARENTS_PER_BUNDLE).alias("bundles")
+    counts = parents.groupBy(*FILING).agg(needed).where(F.col("bundles") > 1)
+    large = as_lookup(materialize(counts, "large-filings"))
+    bundles, keys = F.coalesce("bundles", F.lit(1)), [*FILING, "bundle"]
+
+    def bundled(rows: DataFrame, bundle: Column) -> DataFrame:
+        return attach(rows, large, FILING).withColumn("bundle", bundle).drop("bundles")
+
+    by_code, every = F.pmod(F.hash(CODE), bundles), F.explode(F.sequence(F.lit(0), bundles - 1))
+    entries = stack([bundled(versions.select(SOURCE, *FILING), every), bundled(parents, by_code)])
+    lookup = entries.groupBy(keys).agg(
+        F.collect_list(SOURCE).alias("sources"), F.collect_list(CODE).alias("parents")
+    )
+    return (
+        attach(bundled(lines, by_code), as_lookup(materialize(lookup, "bundles")), keys, "inner")
+        .where(F.array_contains("sources", F.col(SOURCE)))
+        .withColumn(IS_LEAF, ~F.array_contains("parents", F.col(CODE)))
+        .drop("bundle", "sources", "parents")
+    )
+
+
 def rebuild_parents(
     lines: DataFrame,
     mode: ParentRepair = ParentRepair.PER_FILING,

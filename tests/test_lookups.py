@@ -126,3 +126,12 @@ def test_the_leaf_sums_of_many_accounts_are_not_broadcast(spark):
     result = curated(spark, lines, BALANCE_SHEET)
     assert broadcasts(result, "cnpj_cia") == []
     assert rows(result, "vl_conta_tratado") == [(7,)] * 600
+
+
+def test_consolidation_shuffles_whole_lines_once_and_does_not_sort_them(spark, restated_dir):
+    lines = exercise_lines(inputs.raw_lines(spark, restated_dir))
+    result = curation.consolidate(lines, inputs.registry(spark, restated_dir)).lines
+    (shuffle,) = steps(result, "Exchange|Sort", "denom_cia")
+    assert "cnpj_cia" in shuffle and "cd_conta" not in shuffle
+    flags = [("1", False), ("1.01", True), ("3.01", True)]
+    assert rows(result, "cd_conta", "is_leaf") == sorted(flags * 300)
