@@ -5,14 +5,14 @@ import re
 import pytest
 
 from ledgerlake import frames
-from ledgerlake.operators import curation, labels, selection
+from ledgerlake.operators import curation, hierarchy, labels, selection
 from ledgerlake.operators.lines import exercise_lines
 from ledgerlake.presets import BALANCE_SHEET, INCOME_STATEMENT
 from ledgerlake.queries import inputs
 from ledgerlake.schemas import CONSOLIDATED, REGISTRY
 from ledgerlake.session import changed_settings, size_setting
 from ledgerlake.sources.scratch import materialize
-from tests.support import company, frame, line, raw_line, rows, write_tables
+from tests.support import company, frame, line, raw_frame, raw_line, rows, write_tables
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -135,3 +135,15 @@ def test_consolidation_shuffles_whole_lines_once_and_does_not_sort_them(spark, r
     assert "cnpj_cia" in shuffle and "cd_conta" not in shuffle
     flags = [("1", False), ("1.01", True), ("3.01", True)]
     assert rows(result, "cd_conta", "is_leaf") == sorted(flags * 300)
+
+
+def test_a_filing_dealt_into_bundles_keeps_its_lines_and_flags(spark, monkeypatch):
+    monkeypatch.setattr(hierarchy, "PARENTS_PER_BUNDLE", 4)
+    flags = [(f"1.{number}", number % 3 == 0) for number in range(60)]
+    flags += [(f"1.{number}.1.1", True) for number in range(60) if number % 3] * 2
+    raw = [raw_line(code) for code, _ in flags]
+    # Neither a zero nor a line that its own table has superseded makes a parent.
+    raw += [raw_line("1.0.1", 0), raw_line("2", cd_conta="1.3.1"), raw_line("2", versao="2")]
+    lines, registry = exercise_lines(raw_frame(spark, raw)), frame(spark, [company()], REGISTRY)
+    result = curation.consolidate(lines, registry).lines
+    assert rows(result, "cd_conta", "is_leaf") == sorted([*flags, ("2", True)])
