@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from ledgerlake.errors import StateMismatchError
 from ledgerlake.frames import matching, stack
 from ledgerlake.functions.amounts import or_zero
-from ledgerlake.operators.hierarchy import flag_leaves
-from ledgerlake.operators.lines import failed_lines, nonzero_lines, passed_lines, screened_lines
+from ledgerlake.operators.curation import consolidated_lines
+from ledgerlake.operators.lines import failed_lines, passed_lines, screened_lines
 from ledgerlake.operators.selection import consolidation_universe, restrict_to_universe
-from ledgerlake.operators.versions import in_periods, lines_of, newest_versions
+from ledgerlake.operators.versions import in_periods, newest_versions
 from ledgerlake.plans.silver import LINE_ORDER, rejected_table, versions_table
 from ledgerlake.presets import CONSOLIDATED_TABLE
 from ledgerlake.schemas import (
     AMOUNT,
-    CONSOLIDATED,
     IS_LEAF,
     PERIOD,
     SOURCE_FILING,
@@ -63,8 +62,8 @@ def merge_restatements(
         periods = versions.select(*PERIOD).distinct()
         stored_versions.append(versions, replacing=periods, batch=batch)
 
-        candidates = stack([in_periods(stored_lines.read(), periods), nonzero_lines(arrivals)])
-        merged = flag_leaves(materialize(lines_of(candidates, versions), "merged")).to(CONSOLIDATED)
+        candidates = stack([in_periods(stored_lines.read(), periods), arrivals])
+        merged = consolidated_lines(materialize(candidates, "candidates"), versions)
         stored_lines.append(merged, replacing=periods, batch=batch, sort_by=LINE_ORDER)
 
 

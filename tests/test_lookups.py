@@ -3,15 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerlake import frames
 from ledgerlake.operators import curation, hierarchy, labels, selection
 from ledgerlake.operators.lines import exercise_lines
-from ledgerlake.presets import BALANCE_SHEET, INCOME_STATEMENT
+from ledgerlake.plans.merge import merge_restatements
+from ledgerlake.plans.silver import Curation
+from ledgerlake.presets import BALANCE_SHEET, CONSOLIDATED_TABLE, INCOME_STATEMENT
 from ledgerlake.queries import inputs
 from ledgerlake.schemas import CONSOLIDATED, REGISTRY
 from ledgerlake.session import changed_settings, size_setting
 from ledgerlake.sources.scratch import materialize
+from ledgerlake.sources.tables import ParquetFolder
 from tests.support import company, frame, line, raw_frame, raw_line, rows, write_tables
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -147,3 +151,29 @@ def test_a_filing_dealt_into_bundles_keeps_its_lines_and_flags(spark, monkeypatc
     lines, registry = exercise_lines(raw_frame(spark, raw)), frame(spark, [company()], REGISTRY)
     result = curation.consolidate(lines, registry).lines
     assert rows(result, "cd_conta", "is_leaf") == sorted([*flags, ("2", True)])
+
+
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """The frames that have been written as Parquet so far."""
+    results, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        results.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return results
+
+
+def test_a_merge_keeps_the_whole_lines_of_a_filing_together(spark, lake, tmp_path, written):
+    folder = write_tables(tmp_path / "raw", [company()], [raw_line("1")])
+    Curation(ParquetFolder(spark, folder), lake.curated).consolidate()
+    written.clear()
+    with changed_settings(spark, {THRESHOLD: -1}):
+        arrivals = raw_frame(spark, [raw_line("1.01")])
+        merge_restatements(arrivals, inputs.registry(spark, folder), lake.curated, "june")
+        shuffles = [step for each in written for step in steps(each, "Exchange", "denom_cia")]
+    assert shuffles and not any("cd_conta" in keys for keys in shuffles)
+    merged = lake.curated.read(CONSOLIDATED_TABLE)
+    assert rows(merged, "cd_conta", "is_leaf") == [("1", False), ("1.01", True)]
