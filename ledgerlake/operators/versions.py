@@ -7,7 +7,7 @@ within one source table, because the tables of a filing are published and loaded
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.frames import attach, matching
+from ledgerlake.frames import as_lookup, attach, matching
 from ledgerlake.functions.amounts import difference
 from ledgerlake.presets import VersionOrder
 from ledgerlake.schemas import (
@@ -135,9 +135,9 @@ def comparative_differences(current: DataFrame, prior: DataFrame, tolerance: int
     """Prior-year comparatives that disagree with what the company last filed for that year.
 
     ``current`` and ``prior`` are the lines of the two exercises in all versions. Both sides use
-    the newest version of the current exercise.
+    the newest version of the current exercise. No task both sums lines and sorts them for a join.
     """
-    newest = materialize(newest_versions(current), "versions")
+    newest = as_lookup(materialize(newest_versions(current), "versions"))
     originals = (
         lines_of(current, newest)
         .groupBy(SOURCE, COMPANY, F.col(DATE).alias("dt_fim_exerc"), CODE)
@@ -147,7 +147,7 @@ def comparative_differences(current: DataFrame, prior: DataFrame, tolerance: int
     comparatives = lines_of(prior, newest).groupBy(keys).agg(F.sum(AMOUNT).alias("comparative"))
     change = difference(F.col("comparative"), F.col("original"))
     return (
-        comparatives.join(originals, [SOURCE, COMPANY, "dt_fim_exerc", CODE])
+        attach(comparatives, originals, [SOURCE, COMPANY, "dt_fim_exerc", CODE], "inner")
         .where(F.abs(change) > tolerance)
         .select(*keys, "original", "comparative", change.alias("difference"))
     )

@@ -11,7 +11,7 @@ from ledgerlake.operators.lines import exercise_lines
 from ledgerlake.plans.merge import merge_restatements
 from ledgerlake.plans.silver import Curation
 from ledgerlake.presets import BALANCE_SHEET, CONSOLIDATED_TABLE, INCOME_STATEMENT
-from ledgerlake.queries import inputs
+from ledgerlake.queries import consolidation, inputs
 from ledgerlake.schemas import CONSOLIDATED, REGISTRY
 from ledgerlake.session import changed_settings, size_setting
 from ledgerlake.sources.scratch import materialize
@@ -177,3 +177,8 @@ def test_a_merge_keeps_the_whole_lines_of_a_filing_together(spark, lake, tmp_pat
     assert shuffles and not any("cd_conta" in keys for keys in shuffles)
     merged = lake.curated.read(CONSOLIDATED_TABLE)
     assert rows(merged, "cd_conta", "is_leaf") == [("1", False), ("1.01", True)]
+
+
+def test_comparatives_find_their_versions_without_a_broadcast_or_sort(spark, restated_dir):
+    result = consolidation.comparative_differences(spark, restated_dir)
+    assert steps(result, "BroadcastExchange|Sort", "versao") == []
