@@ -11,7 +11,7 @@ from ledgerlake.operators.lines import exercise_lines
 from ledgerlake.plans.merge import merge_restatements
 from ledgerlake.plans.silver import Curation
 from ledgerlake.presets import BALANCE_SHEET, CONSOLIDATED_TABLE, INCOME_STATEMENT
-from ledgerlake.queries import consolidation, inputs
+from ledgerlake.queries import consolidation, inputs, quality
 from ledgerlake.schemas import CONSOLIDATED, REGISTRY
 from ledgerlake.session import changed_settings, size_setting
 from ledgerlake.sources.scratch import materialize
@@ -182,3 +182,18 @@ def test_a_merge_keeps_the_whole_lines_of_a_filing_together(spark, lake, tmp_pat
 def test_comparatives_find_their_versions_without_a_broadcast_or_sort(spark, restated_dir):
     result = consolidation.comparative_differences(spark, restated_dir)
     assert steps(result, "BroadcastExchange|Sort", "versao") == []
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.duplicate_lines,
+    ],
+)
+def test_reports_find_their_versions_without_a_broadcast_or_sort(
+    spark, restated_dir, written, query
+):
+    result = query(spark, restated_dir)
+    for each in [*written, result]:
+        assert broadcasts(each, "versao") == []
+        assert steps(each, "Sort", "versao.*cd_conta") == []
