@@ -188,6 +188,7 @@ def test_comparatives_find_their_versions_without_a_broadcast_or_sort(spark, res
     "query",
     [
         quality.duplicate_lines,
+        quality.top_duplicates,
     ],
 )
 def test_reports_find_their_versions_without_a_broadcast_or_sort(
