@@ -106,7 +106,7 @@ def restatement_diff(lines: DataFrame) -> DataFrame:
     sides = comparisons.withColumn(VERSION, F.explode(F.array("older", "newer")))
     is_new = F.col(VERSION) == F.col("newer")
     accounts = (
-        attach(lines, sides, SOURCE_FILING, "inner")
+        attach(lines, as_lookup(materialize(sides, "comparisons")), SOURCE_FILING, "inner")
         .groupBy(*SOURCE_PERIOD, "newer", "older", CODE)
         .agg(
             F.bool_or(~is_new).alias("in_old"),

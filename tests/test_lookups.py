@@ -199,3 +199,9 @@ def test_reports_find_their_versions_without_a_broadcast_or_sort(
     for each in [*written, result]:
         assert broadcasts(each, "versao") == []
         assert steps(each, "Sort", "versao.*cd_conta") == []
+
+
+def test_restated_lines_are_found_without_a_broadcast_or_sort(spark, restated_dir):
+    result = consolidation.restatement_diff(spark, restated_dir)
+    assert steps(result, "BroadcastExchange|Sort") == []
+    assert rows(result, "difference_kind", "old_amount", "new_amount") == [("changed", 1, 2)] * 900
