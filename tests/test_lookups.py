@@ -205,3 +205,10 @@ def test_restated_lines_are_found_without_a_broadcast_or_sort(spark, restated_di
     result = consolidation.restatement_diff(spark, restated_dir)
     assert steps(result, "BroadcastExchange|Sort") == []
     assert rows(result, "difference_kind", "old_amount", "new_amount") == [("changed", 1, 2)] * 900
+
+
+def test_curation_sends_no_large_lookup_to_the_driver(spark, lake, restated_dir, written):
+    results = Curation(ParquetFolder(spark, restated_dir), lake.curated).run()
+    assert [each.counts["rows"] for each in results.values()] == [300, 900, 600, 300, 0]
+    for each in written:
+        assert broadcasts(each, "_origem_tabela|sources|leaf_sum|versao.*cd_conta") == []
