@@ -11,7 +11,7 @@ from ledgerlake.operators.lines import exercise_lines
 from ledgerlake.plans.merge import merge_restatements
 from ledgerlake.plans.silver import Curation
 from ledgerlake.presets import BALANCE_SHEET, CONSOLIDATED_TABLE, INCOME_STATEMENT
-from ledgerlake.queries import consolidation, inputs, quality, statements
+from ledgerlake.queries import analytics, consolidation, inputs, quality, statements
 from ledgerlake.schemas import CONSOLIDATED, REGISTRY
 from ledgerlake.session import changed_settings, size_setting
 from ledgerlake.sources.scratch import materialize
@@ -190,6 +190,7 @@ def test_comparatives_find_their_versions_without_a_broadcast_or_sort(spark, res
         quality.duplicate_lines,
         quality.top_duplicates,
         statements.level_labels,
+        analytics.label_synonym_groups,
     ],
 )
 def test_reports_find_their_versions_without_a_broadcast_or_sort(
