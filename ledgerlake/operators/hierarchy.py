@@ -138,10 +138,11 @@ def _rebuild_table_wide(lines: DataFrame, tolerance: int) -> DataFrame:
         .groupBy(*FILING, parent_code(F.col(CODE)).alias(CODE))
         .agg(or_zero(F.sum(AMOUNT)).alias("child_sum"))
     )
-    compared = attach(lines.drop("child_sum", REBUILT), child_sums, ACCOUNT)
+    # Written out, since finding the codes and replacing them would each repeat every earlier join.
+    compared = materialize(attach(lines.drop("child_sum", REBUILT), child_sums, ACCOUNT), "sums")
     affected = compared.where(gap(F.col(AMOUNT), F.col("child_sum")) > tolerance).select(CODE)
     flags = affected.distinct().withColumn(REBUILT, F.lit(True))
-    return _replace_flagged(attach_salted(compared, flags, [CODE], PERIOD, lines), "child_sum")
+    return _replace_flagged(attach_salted(compared, flags, [CODE], PERIOD, compared), "child_sum")
 
 
 def _replace_flagged(lines: DataFrame, replacement: str) -> DataFrame:

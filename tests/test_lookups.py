@@ -10,7 +10,7 @@ from ledgerlake.operators import curation, hierarchy, labels, selection
 from ledgerlake.operators.lines import exercise_lines
 from ledgerlake.plans.merge import merge_restatements
 from ledgerlake.plans.silver import Curation
-from ledgerlake.presets import BALANCE_SHEET, CONSOLIDATED_TABLE, INCOME_STATEMENT
+from ledgerlake.presets import BALANCE_SHEET, CONSOLIDATED_TABLE, INCOME_STATEMENT, ParentRepair
 from ledgerlake.queries import analytics, consolidation, inputs, quality, statements
 from ledgerlake.schemas import CONSOLIDATED, REGISTRY
 from ledgerlake.session import changed_settings, size_setting
@@ -213,3 +213,10 @@ def test_curation_sends_no_large_lookup_to_the_driver(spark, lake, restated_dir,
     assert [each.counts["rows"] for each in results.values()] == [300, 900, 600, 300, 0]
     for each in written:
         assert broadcasts(each, "_origem_tabela|sources|leaf_sum|versao.*cd_conta") == []
+
+
+def test_the_table_wide_repair_compares_its_lines_only_once(spark):
+    lines = hierarchy.flag_leaves(frame(spark, [line("1", 1), line("1.01", 7)], CONSOLIDATED))
+    result = hierarchy.rebuild_parents(lines, ParentRepair.TABLE_WIDE)
+    assert len(steps(result, ".*Join")) == 1
+    assert rows(result, "cd_conta", "vl_conta_tratado") == [("1", 7), ("1.01", 7)]
