@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.frames import as_lookup
 from ledgerlake.operators.hierarchy import flag_leaves, rebuild_parents
 from ledgerlake.operators.identities import check_identity
 from ledgerlake.operators.lines import exercise_lines, nonzero_lines, statement_slice
@@ -42,12 +43,12 @@ class LatestLines:
         """
         offered = newest_versions(arrivals)
         stored = self.versions.read() if self.versions.exists() else offered.limit(0)
-        known = stored.select(*SOURCE_PERIOD, version_number().alias("known"))
+        known = as_lookup(stored.select(*SOURCE_PERIOD, version_number().alias("known")))
         compared = offered.join(known, [*SOURCE_PERIOD], "left").fillna({"known": 0})
         accepted = materialize(compared.where(version_number() >= F.col("known")), "accepted")
         raised = accepted.where(version_number() > F.col("known"))
         superseded = raised.where(F.col("known") > 0).select(*SOURCE_PERIOD)
-        current = lines_of(arrivals, accepted.drop("known"))
+        current = lines_of(arrivals, as_lookup(accepted.drop("known")))
         self.lines.append(current, superseded, batch, partition_by=[YEAR])
         self.versions.append(raised.drop("known"), superseded, batch)
 

@@ -16,6 +16,7 @@ from ledgerlake.schemas import CONSOLIDATED, REGISTRY
 from ledgerlake.session import changed_settings, size_setting
 from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.tables import ParquetFolder
+from ledgerlake.streaming.statements import LatestLines
 from tests.support import company, frame, line, raw_frame, raw_line, rows, write_tables
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -220,3 +221,14 @@ def test_the_table_wide_repair_compares_its_lines_only_once(spark):
     result = hierarchy.rebuild_parents(lines, ParentRepair.TABLE_WIDE)
     assert len(steps(result, ".*Join")) == 1
     assert rows(result, "cd_conta", "vl_conta_tratado") == [("1", 7), ("1.01", 7)]
+
+
+def test_a_large_micro_batch_neither_broadcasts_nor_sorts_lines(spark, lake, restated_dir, written):
+    lines = exercise_lines(inputs.raw_lines(spark, restated_dir))
+    latest = LatestLines(lake.live, "lines")
+    for version in ("1", "2"):
+        latest.update(lines.where(lines.versao == version), batch=version)
+    arrivals = [each for each in written if any(restated_dir in file for file in each.inputFiles())]
+    assert len(arrivals) == 4
+    assert not any(broadcasts(each) or steps(each, "Sort", "denom_cia") for each in arrivals)
+    assert rows(latest.lines.read(), "versao") == [("2",)] * 900
