@@ -54,6 +54,7 @@ from ledgerlake.schemas import (
     STATEMENT,
     YEAR,
 )
+from ledgerlake.session import tasks_sized_for
 from ledgerlake.sources.scratch import materialize, scratch_scope
 from ledgerlake.sources.tables import TableSource, require_tables
 from ledgerlake.sources.warehouse import Warehouse, Written
@@ -161,10 +162,11 @@ class Curation:
             screened = materialize(screened_lines(raw), "screened")
             failed, strict = failed_lines(screened), self.options.strict
             validate = partial(set_aside, failed, self.curated, target, strict)
-            if strict:
-                malformed, written = validate(), store(screened)
-            else:
-                malformed, written = run_together(spark, [validate, partial(store, screened)])
+            with tasks_sized_for(screened):
+                if strict:
+                    malformed, written = validate(), store(screened)
+                else:
+                    malformed, written = run_together(spark, [validate, partial(store, screened)])
         for name in tables:
             if not written.counts[name]:
                 logger.warning("The raw table %s contributes no line to %s.", name, target)
