@@ -21,10 +21,13 @@ from ledgerlake.presets import (
 from ledgerlake.queries.inputs import (
     account_lines,
     labelled_lines,
+    raw_lines,
     repaired_lines,
     reported_lines,
     scratch_lake,
 )
+from ledgerlake.session import tasks_sized_for
+from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.tables import ParquetFolder
 
 
@@ -58,7 +61,9 @@ def leaf_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account that occurs more than once for a company and date."""
-    return profiles.duplicate_lines(labelled_lines(spark, data_dir, *STATEMENTS))
+    with tasks_sized_for(raw_lines(spark, data_dir)):
+        duplicates = profiles.duplicate_lines(labelled_lines(spark, data_dir, *STATEMENTS))
+        return materialize(duplicates, "duplicates")
 
 
 def top_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

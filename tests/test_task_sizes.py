@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledgerlake import frames, session
-from ledgerlake.queries import consolidation
+from ledgerlake.queries import consolidation, quality
 from tests.support import company, raw_line, rows, write_tables
 from tests.test_lookups import NAMES, THRESHOLD, steps
 
@@ -69,3 +69,9 @@ def test_consolidating_many_filings_sorts_no_lines_for_a_join(spark, filings_dir
     assert partition_counts(line_steps) == {PARTITIONS}
     assert not any("SortMergeJoin" in step for step in line_steps)
     assert rows(result, "cd_conta", "is_leaf") == [("1", False)] * 300 + [("1.01", True)] * 600
+
+
+def test_duplicates_are_counted_in_as_many_partitions_as_needed(spark, filings_dir, line_steps):
+    result = quality.duplicate_lines(spark, filings_dir)
+    assert partition_counts(line_steps + steps(result, "Exchange")) == {PARTITIONS}
+    assert rows(result, "cd_conta", "ocorrencias") == [("1.01", 2)] * 300
