@@ -68,7 +68,9 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty largest groups of duplicates in each statement."""
-    return profiles.top_duplicates(duplicate_lines(spark, data_dir))
+    duplicates = duplicate_lines(spark, data_dir)
+    with tasks_sized_for(duplicates):
+        return materialize(profiles.top_duplicates(duplicates), "top-duplicates")
 
 
 def root_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,3 +75,11 @@ def test_duplicates_are_counted_in_as_many_partitions_as_needed(spark, filings_d
     result = quality.duplicate_lines(spark, filings_dir)
     assert partition_counts(line_steps + steps(result, "Exchange")) == {PARTITIONS}
     assert rows(result, "cd_conta", "ocorrencias") == [("1.01", 2)] * 300
+
+
+def test_duplicates_are_ranked_while_tasks_are_kept_small(spark, filings_dir, line_steps):
+    result = quality.top_duplicates(spark, filings_dir)
+    assert partition_counts(line_steps) == {PARTITIONS}
+    assert steps(result, "Sort") == []
+    assert rows(result.where("place = 20"), "cnpj_cia") == [(NAMES[19],)]
+    assert rows(result, "cnpj_cia", "ocorrencias") == [(name, 2) for name in NAMES[:20]]
