@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledgerlake import frames, session
-from ledgerlake.queries import consolidation, quality
+from ledgerlake.queries import consolidation, quality, statements
 from tests.support import company, raw_line, rows, write_tables
 from tests.test_lookups import NAMES, THRESHOLD, steps
 
@@ -83,3 +83,12 @@ def test_duplicates_are_ranked_while_tasks_are_kept_small(spark, filings_dir, li
     assert steps(result, "Sort") == []
     assert rows(result.where("place = 20"), "cnpj_cia") == [(NAMES[19],)]
     assert rows(result, "cnpj_cia", "ocorrencias") == [(name, 2) for name in NAMES[:20]]
+
+
+def test_level_names_are_chosen_in_as_many_partitions_as_needed(spark, filings_dir, line_steps):
+    result = statements.level_labels(spark, filings_dir)
+    assert partition_counts(line_steps) == {PARTITIONS}
+    assert rows(result, "cd_conta", "ds_nivel_1", "ds_nivel_2") == [
+        ("1", "Conta 1", None),
+        ("1.01", "Conta 1", "Conta 1.01"),
+    ]
