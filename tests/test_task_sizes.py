@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledgerlake import frames, session
-from ledgerlake.queries import consolidation, quality, statements
+from ledgerlake.queries import analytics, consolidation, quality, statements
 from tests.support import company, raw_line, rows, write_tables
 from tests.test_lookups import NAMES, THRESHOLD, steps
 
@@ -92,3 +92,9 @@ def test_level_names_are_chosen_in_as_many_partitions_as_needed(spark, filings_d
         ("1", "Conta 1", None),
         ("1.01", "Conta 1", "Conta 1.01"),
     ]
+
+
+def test_synonyms_are_tied_in_as_many_partitions_as_needed(spark, filings_dir, line_steps):
+    result = analytics.label_synonym_groups(spark, filings_dir)
+    assert partition_counts(line_steps) == {PARTITIONS}
+    assert rows(result, "group_label", "label_count") == [("Conta 1", 1), ("Conta 1.01", 1)]
