@@ -176,7 +176,8 @@ def cash_reconciliation(
         .when(above_ceiling & rebuilt, REBUILT_ABOVE_CEILING)
         .otherwise(UNEXPLAINED)
     )
-    return attach(closing_cash, liquid_assets, PERIOD).select(
+    # Both sides hold every period, however small their files are, so neither is broadcast.
+    return attach(closing_cash, liquid_assets.hint("merge"), PERIOD).select(
         *NAMED_PERIOD,
         to_cents(closing).alias("dfc_6_05_02"),
         to_cents(cash).alias("bp_1_01_01"),

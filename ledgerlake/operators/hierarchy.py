@@ -257,8 +257,9 @@ def parent_child_pairs(lines: DataFrame) -> DataFrame:
     """
     parent = two_digit_parent(F.col(CODE))
     child_sums = lines.groupBy(*PERIOD, parent.alias(CODE)).agg(F.sum(AMOUNT).alias("child_sum"))
+    # Both sides grow with the table. Going by their compressed size, Spark would broadcast one.
     return (
-        attach(lines, child_sums, [*PERIOD, CODE], "inner")
+        attach(lines, child_sums.hint("merge"), [*PERIOD, CODE], "inner")
         .groupBy(
             *PERIOD, CODE, F.col(AMOUNT).alias("vl_pai"), F.col(REBUILT).alias("pai_reconstruido")
         )

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledgerlake import frames
-from ledgerlake.operators import curation, hierarchy, labels, selection
+from ledgerlake.operators import audits, curation, hierarchy, labels, selection
 from ledgerlake.operators.lines import exercise_lines
 from ledgerlake.plans.merge import merge_restatements
+from ledgerlake.plans.reports import audit_statements
 from ledgerlake.plans.silver import Curation
 from ledgerlake.presets import BALANCE_SHEET, CONSOLIDATED_TABLE, INCOME_STATEMENT, ParentRepair
 from ledgerlake.queries import analytics, consolidation, inputs, quality, statements
@@ -216,6 +217,29 @@ def test_curation_sends_no_large_lookup_to_the_driver(spark, lake, restated_dir,
         assert broadcasts(each, "_origem_tabela|sources|leaf_sum|versao.*cd_conta") == []
 
 
+def test_stored_lines_meet_their_child_sums_without_a_broadcast(spark):
+    amounts = [("3.04", 9), ("3.04.01", 2), ("3.04.02", 3)]
+    lines = [line(code, amount, cnpj_cia=name) for name in NAMES for code, amount in amounts]
+    result = hierarchy.parent_child_pairs(materialize(frame(spark, lines).coalesce(1), "lines"))
+    assert broadcasts(result) == []
+    assert rows(result, "cnpj_cia", "vl_pai", "soma_filhos") == [(name, 9, 5) for name in NAMES]
+
+
+def test_the_cash_of_many_periods_is_not_broadcast(spark):
+    lines = [line(code, 7, cnpj_cia=name) for name in NAMES for code in ("1.01.01", "6.05.02")]
+    stored = materialize(frame(spark, lines).coalesce(1), "lines")
+    result = audits.cash_reconciliation(stored, stored)
+    assert broadcasts(result) == []
+    assert rows(result, "cnpj_cia", "diagnostico") == [(name, audits.SAME_CASH) for name in NAMES]
+
+
+def test_an_audit_sends_no_lines_or_periods_to_the_driver(spark, lake, restated_dir, written):
+    Curation(ParquetFolder(spark, restated_dir), lake.curated).run()
+    written.clear()
+    assert audit_statements(lake.curated, lake.reports).count() == 20
+    assert written and [step for each in written for step in broadcasts(each, "cnpj_cia")] == []
+
+
 def test_the_table_wide_repair_compares_its_lines_only_once(spark):
     lines = hierarchy.flag_leaves(frame(spark, [line("1", 1), line("1.01", 7)], CONSOLIDATED))
     result = hierarchy.rebuild_parents(lines, ParentRepair.TABLE_WIDE)
