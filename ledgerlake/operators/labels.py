@@ -2,17 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.frames import as_lookup, attach, attach_salted
-from ledgerlake.functions.codes import code_depth, leading_segments
+from ledgerlake.functions.codes import code_depth, code_prefix, leading_segments
 from ledgerlake.functions.text import look_up
 from ledgerlake.presets import STATEMENTS, LabelScope, Statement
 from ledgerlake.schemas import CODE, FILING, LABEL, PERIOD, RENAMED, REPORTED_LABEL, STATEMENT
 from ledgerlake.sources.scratch import materialize
 
 LEVELS = 5
+LEVEL_NAMES = tuple(f"ds_nivel_{level}" for level in range(1, LEVELS + 1))
+
+# Every task gets the common labels, so they are kept to 4 MB in all. Any others are joined.
+MAX_COMMON_LABELS = 256
+MAX_COMMON_LABEL_BYTES = 16 * 1024
 
 
 def normalize_labels(lines: DataFrame, statements: Sequence[Statement] = STATEMENTS) -> DataFrame:
@@ -26,22 +31,27 @@ def normalize_labels(lines: DataFrame, statements: Sequence[Statement] = STATEME
     return renamed.withColumn(RENAMED, ~F.col(LABEL).eqNullSafe(F.col(REPORTED_LABEL)))
 
 
+def code_labels(lines: DataFrame, scope: LabelScope) -> DataFrame:
+    """One row per code in its scope with the label that stands for it, written out."""
+    return materialize(_code_labels(lines, LabelScope(scope)), "code-labels")
+
+
 def level_labels(
-    lines: DataFrame, scope: LabelScope = LabelScope.GLOBAL, levels: int = LEVELS
+    lines: DataFrame,
+    scope: LabelScope = LabelScope.GLOBAL,
+    levels: int = LEVELS,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """One row per code in its scope, with ``ds_nivel_n`` naming the code's first n segments.
 
-    A level is null if the code is not that deep or its prefix has no label in the scope.
+    A level is null if the code is not that deep or its prefix has no label in the scope. Given
+    their ``code_labels`` as ``labels``, the lines are not read again.
     """
-    keys = _scope_keys(scope)
-    labels = materialize(_code_labels(lines, LabelScope(scope)), "code-labels")
-    code, level = F.col(CODE), F.col("level")
-    reached = F.sequence(F.lit(1), F.least(code_depth(code), F.lit(levels)))
-    prefixes = labels.select(*keys, CODE, F.explode(reached).alias("level")).withColumn(
-        "prefix", leading_segments(code, level)
-    )
-    wordings = as_lookup(labels.withColumnRenamed(CODE, "prefix"), may_outweigh_rows=True)
-    named = attach(prefixes, wordings, [*keys, "prefix"])
+    keys, level = _scope_keys(scope), F.col("level")
+    labels = code_labels(lines, scope) if labels is None else labels
+    prefixes = _with_prefixes(labels.select(*keys, CODE), levels)
+    wordings = labels.select(*keys, F.col(CODE).alias("prefix"), LABEL)
+    named = attach(prefixes, as_lookup(wordings, may_outweigh_rows=True), [*keys, "prefix"])
     return named.groupBy(*keys, CODE).agg(
         *(
             F.max(F.when(level == number, F.col(LABEL))).alias(f"ds_nivel_{number}")
@@ -63,6 +73,58 @@ def attach_level_labels(
     return attach_salted(lines, labels, keys, PERIOD, key_source)
 
 
+def common_labels(labels: DataFrame, scope: LabelScope) -> Column:
+    """A map by code of those ``code_labels`` of one statement that add most bytes to its lines.
+
+    A label near the root names a level of nearly every line. Lines are much smaller if they are
+    joined to ``uncommon_level_labels``, sorted, and only then completed ``with_common_labels``.
+    """
+    if LabelScope(scope) is LabelScope.FILING:
+        return F.create_map().cast("map<string, string>")
+    uses = (
+        _with_prefixes(labels, LEVELS)
+        .groupBy(F.col("prefix").alias(CODE))
+        .agg(F.sum("line_count").alias("uses"))
+    )
+    size = F.octet_length(LABEL)
+    # Both sides hold every code, however small their files are, so neither is broadcast.
+    heaviest = (
+        labels.where(size <= MAX_COMMON_LABEL_BYTES)
+        .join(uses.hint("merge"), CODE)
+        .orderBy(F.desc(size * F.col("uses")), CODE)
+        .limit(MAX_COMMON_LABELS)
+    )
+    by_code = heaviest.agg(F.map_from_entries(F.collect_list(F.struct(CODE, LABEL))).alias("map"))
+    return materialize(by_code, "common-labels").scalar()
+
+
+def uncommon_level_labels(
+    lines: DataFrame, scope: LabelScope, labels: DataFrame, common: Column
+) -> DataFrame:
+    """As ``level_labels``, with null for the ``common_labels``. Top levels with no others go."""
+    rest = labels.withColumn(LABEL, F.when(~F.map_contains_key(common, F.col(CODE)), F.col(LABEL)))
+    depth = F.when(F.col(LABEL).isNotNull(), code_depth(F.col(CODE)))
+    covered = rest.agg(F.least(F.min(depth) - 1, F.lit(LEVELS))).first()[0]
+    return level_labels(lines, scope, labels=rest).drop(*LEVEL_NAMES[:covered])
+
+
+def with_common_labels(lines: DataFrame, common: Column) -> DataFrame:
+    """Fill in the level names that are among the ``common_labels``."""
+    names = {}
+    for level, name in enumerate(LEVEL_NAMES, start=1):
+        label = F.try_element_at(common, code_prefix(F.col(CODE), level))
+        names[name] = F.coalesce(name, label) if name in lines.columns else label
+    return lines.withColumns(names)
+
+
+def _with_prefixes(codes: DataFrame, levels: int) -> DataFrame:
+    """One copy of each row per ``level`` that its code reaches, with the ``prefix`` that long."""
+    code = F.col(CODE)
+    reached = F.sequence(F.lit(1), F.least(code_depth(code), F.lit(levels)))
+    copies = codes.withColumn("level", F.explode(reached))
+    return copies.withColumn("prefix", leading_segments(code, F.col("level")))
+
+
 def _scope_keys(scope: LabelScope) -> tuple[str, ...]:
     return (STATEMENT, *FILING) if LabelScope(scope) is LabelScope.FILING else (STATEMENT,)
 
@@ -76,7 +138,9 @@ def _code_labels(lines: DataFrame, scope: LabelScope) -> DataFrame:
     if scope is LabelScope.FILING:
         return lines.groupBy(*_scope_keys(scope), CODE).agg(F.max(LABEL).alias(LABEL))
     wordings = lines.groupBy(STATEMENT, CODE, LABEL).agg(
-        F.min(F.struct(*PERIOD)).alias("first_use")
+        F.min(F.struct(*PERIOD)).alias("first_use"), F.count("*").alias("line_count")
     )
     recency = F.when(F.col(LABEL).isNotNull(), F.struct("first_use", LABEL))
-    return wordings.groupBy(STATEMENT, CODE).agg(F.max(recency)[LABEL].alias(LABEL))
+    return wordings.groupBy(STATEMENT, CODE).agg(
+        F.max(recency)[LABEL].alias(LABEL), F.sum("line_count").alias("line_count")
+    )

@@ -10,11 +10,12 @@ from ledgerlake.operators.curation import consolidated_lines
 from ledgerlake.operators.lines import failed_lines, passed_lines, screened_lines
 from ledgerlake.operators.selection import consolidation_universe, restrict_to_universe
 from ledgerlake.operators.versions import in_periods, newest_versions
-from ledgerlake.plans.silver import LINE_ORDER, rejected_table, versions_table
+from ledgerlake.plans.silver import rejected_table, versions_table
 from ledgerlake.presets import CONSOLIDATED_TABLE
 from ledgerlake.schemas import (
     AMOUNT,
     IS_LEAF,
+    LINE_ORDER,
     PERIOD,
     SOURCE_FILING,
     SOURCE_PERIOD,

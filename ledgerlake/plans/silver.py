@@ -43,11 +43,10 @@ from ledgerlake.presets import (
 )
 from ledgerlake.schemas import (
     AMOUNT,
-    CODE,
     COMPANY,
     IS_LEAF,
+    LINE_ORDER,
     LOADED_AT,
-    PERIOD,
     RAW_STATEMENT,
     REGISTRY,
     SOURCE,
@@ -69,9 +68,6 @@ STEPS = {
 }
 ALL_STEPS = "all"
 
-# The order of lines within a stored file, which lets a lookup by company skip most of it.
-LINE_ORDER = (*PERIOD, CODE)
-
 
 def rejected_table(consolidated: str) -> str:
     """The table that holds the malformed lines left out of a consolidated table."""
@@ -184,7 +180,7 @@ class Curation:
         table = self.curated.table(statement.table)
         with scratch_scope(self.curated.spark):
             lines = curate_statement(consolidated, companies, statement, self.options)
-            written = table.replace(lines, sort_by=LINE_ORDER)
+            written = table.replace(lines)
         if not written.stored:
             return _report(statement.table, written)
         rate = validation_rate(table.read(), [statement]).first()
