curate_all: size the statement steps by their lines

Symptom: The three statement steps hold more in each task as the input grows, until they spill.
Evidence: They used the session's partition count for any number of lines. On 0.09 GB, choosing labels took 101 MB in one task and sorting the narrower lines 122 MB.
Fix: Give each step a partition per 125,000 of its lines, keep merged partitions to 16 MB, and let joins split a hot key from that size on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3308 -> 3687 s, shuffle 13.37 -> 13.10 GB, spill 0.54 -> 0.00 GB, read 4.34 -> 4.53 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 1192 -> 369 MB; at 6 GB of input CPU 14482 -> 14438 s, shuffle 82.69 -> 82.41 GB, spill 5.84 -> 0.00 GB, read 27.51 -> 27.96 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 1812 -> 587 MB; with hot keys, at 1 GB of input CPU 3624 -> 4430 s, shuffle 13.86 -> 13.16 GB, spill 12.76 -> 0.00 GB, read 4.20 -> 4.35 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 1293 -> 369 MB.

@@ -21,6 +21,7 @@ from ledgerlake.operators.lines import (
     failed_lines,
     passed_lines,
     screened_lines,
+    statement_slice,
     union_statements,
     unparseable_lines,
 )
@@ -53,7 +54,7 @@ from ledgerlake.schemas import (
     STATEMENT,
     YEAR,
 )
-from ledgerlake.session import tasks_sized_for
+from ledgerlake.session import tasks_sized_for, tasks_sized_to_sort
 from ledgerlake.sources.scratch import materialize, scratch_scope
 from ledgerlake.sources.tables import TableSource, require_tables
 from ledgerlake.sources.warehouse import Warehouse, Written
@@ -178,7 +179,8 @@ class Curation:
         _require_step(self.curated, "consolidar")
         consolidated, companies = map(self.curated.read, (CONSOLIDATED_TABLE, COMPANIES_TABLE))
         table = self.curated.table(statement.table)
-        with scratch_scope(self.curated.spark):
+        own_lines = statement_slice(consolidated, statement.kind)
+        with scratch_scope(self.curated.spark), tasks_sized_to_sort(own_lines):
             lines = curate_statement(consolidated, companies, statement, self.options)
             written = table.replace(lines)
         if not written.stored:

@@ -21,11 +21,15 @@ RECOMMENDED_SETTINGS = {
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROWS_PER_PARTITION = 1_000_000
 
+# A task that sorts whole lines for a join, and again for its file, holds a kilobyte for each.
+SORTED_ROWS_PER_PARTITION = 125_000
+
 # Spark fills a task by compressed bytes, and account lines are many times as large in memory.
 TASK_SIZES = (
     "spark.sql.files.maxPartitionBytes",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
 )
+HOT_TASK_SIZE = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 MAX_TASK_BYTES = 16 * 1024 * 1024
 
 
@@ -58,15 +62,27 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str | int]) ->
 
 
 @contextmanager
-def tasks_sized_for(stored: DataFrame) -> Iterator[None]:
+def tasks_sized_for(stored: DataFrame, rows_per_partition: int | None = None) -> Iterator[None]:
     """Let the jobs run inside the block meet more ``stored`` rows with more tasks, not larger ones.
 
     Spark merges small shuffle partitions but never splits evenly large ones. With a fixed number
     of them, what a task hashes or sorts grows with the table until it spills.
     """
     spark = stored.sparkSession
-    needed = math.ceil(stored.count() / ROWS_PER_PARTITION)
+    needed = math.ceil(stored.count() / (rows_per_partition or ROWS_PER_PARTITION))
     partitions = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), needed)
     sizes = {key: min(size_setting(spark, key), MAX_TASK_BYTES) for key in TASK_SIZES}
     with changed_settings(spark, {SHUFFLE_PARTITIONS: partitions, **sizes}):
         yield
+
+
+@contextmanager
+def tasks_sized_to_sort(stored: DataFrame) -> Iterator[None]:
+    """As ``tasks_sized_for``, for tasks that sort their rows and so hold all of them at once.
+
+    A join also splits a hot key as soon as it outgrows one such task.
+    """
+    spark = stored.sparkSession
+    split = {HOT_TASK_SIZE: min(size_setting(spark, HOT_TASK_SIZE), MAX_TASK_BYTES)}
+    with tasks_sized_for(stored, SORTED_ROWS_PER_PARTITION), changed_settings(spark, split):
+        yield

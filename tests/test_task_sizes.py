@@ -4,9 +4,13 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from ledgerlake import frames, session
+from ledgerlake.plans.silver import Curation
+from ledgerlake.presets import BALANCE_SHEET
 from ledgerlake.queries import analytics, consolidation, quality, statements
+from ledgerlake.sources.tables import ParquetFolder
 from tests.support import company, raw_line, rows, write_tables
 from tests.test_lookups import NAMES, THRESHOLD, steps
 
@@ -98,3 +102,32 @@ def test_synonyms_are_tied_in_as_many_partitions_as_needed(spark, filings_dir, l
     result = analytics.label_synonym_groups(spark, filings_dir)
     assert partition_counts(line_steps) == {PARTITIONS}
     assert rows(result, "group_label", "label_count") == [("Conta 1", 1), ("Conta 1.01", 1)]
+
+
+def test_a_statement_is_sorted_in_as_many_partitions_as_needed(
+    spark, lake, filings_dir, line_steps, monkeypatch
+):
+    job = Curation(ParquetFolder(spark, filings_dir), lake.curated)
+    job.select_companies()
+    job.consolidate()
+    line_steps.clear()
+    monkeypatch.setattr(session, "SORTED_ROWS_PER_PARTITION", 25)
+    job.store_statement(BALANCE_SHEET)
+    assert partition_counts(line_steps) == {900 // 25}
+    assert spark.conf.get(session.SHUFFLE_PARTITIONS) == "8"
+    names = [("1", None)] * 300 + [("1.01", "Conta 1.01")] * 600
+    assert rows(lake.curated.read(BALANCE_SHEET.table), "cd_conta", "ds_nivel_2") == names
+
+
+def test_a_hot_key_is_split_once_it_outgrows_a_sorting_task(spark, monkeypatch):
+    monkeypatch.setattr(session, "MAX_TASK_BYTES", 1024)
+    monkeypatch.setattr(session, "SORTED_ROWS_PER_PARTITION", 500)
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    lines = spark.range(0, 30_000, numPartitions=16).withColumn("key", key)
+    lookup = spark.range(30_000).toDF("key").hint("merge")
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session.changed_settings(spark, unmerged), session.tasks_sized_to_sort(lines):
+        joined = frames.attach(lines, lookup, ["key"])
+        tasks = joined.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    assert len(tasks) == 30_000
+    assert tasks.value_counts().max() < 3_000
