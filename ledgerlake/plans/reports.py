@@ -15,6 +15,7 @@ from ledgerlake.operators.scorecards import findings, quality_gates, scorecard_s
 from ledgerlake.plans.silver import read_curated
 from ledgerlake.presets import REGISTRY_TABLE, STATEMENTS
 from ledgerlake.schemas import REGISTRY
+from ledgerlake.session import tasks_sized_for
 from ledgerlake.sources.scratch import materialize, scratch_scope
 from ledgerlake.sources.tables import TableSource, require_tables
 from ledgerlake.sources.warehouse import Warehouse
@@ -51,7 +52,8 @@ def audit_statements(curated: TableSource, reports: Warehouse) -> DataFrame:
     names = {(kind, check): f"{kind.lower()}_{check}" for kind, check in found}
     lines = stack(tables.values())
     parts = {names[check]: rows for check, rows in found.items()}
-    _deliver({"quality_gates": quality_gates(lines), **parts}, reports)
+    with tasks_sized_for(lines):
+        _deliver({"quality_gates": quality_gates(lines), **parts}, reports)
 
     offenders = {check: reports.read(name) for check, name in names.items()}
     checks = scorecards(reports.read("quality_gates"), offenders)
@@ -67,7 +69,7 @@ def review_statements(curated: TableSource, reports: Warehouse) -> DataFrame:
     ``verdict_counts``. All four come from one evaluation of each audit.
     """
     tables = read_curated(curated)
-    with scratch_scope(reports.spark):
+    with scratch_scope(reports.spark), tasks_sized_for(stack(tables.values())):
         evaluations = [
             audits.root_balance_audit(tables["BP"]),
             audits.cashflow_identity(tables["DFC"]),

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerlake import frames, session
+from ledgerlake.plans.reports import audit_statements
 from ledgerlake.plans.silver import Curation
-from ledgerlake.presets import BALANCE_SHEET
+from ledgerlake.presets import BALANCE_SHEET, CASH_FLOW, INCOME_STATEMENT
 from ledgerlake.queries import analytics, consolidation, quality, statements
 from ledgerlake.sources.tables import ParquetFolder
-from tests.support import company, raw_line, rows, write_tables
+from tests.support import company, frame, line, raw_line, rows, write_tables
 from tests.test_lookups import NAMES, THRESHOLD, steps
 
 CODES = ("1", "1.01", "1.01")
@@ -131,3 +132,22 @@ def test_a_hot_key_is_split_once_it_outgrows_a_sorting_task(spark, monkeypatch):
         tasks = joined.withColumn("task", F.spark_partition_id()).toPandas()["task"]
     assert len(tasks) == 30_000
     assert tasks.value_counts().max() < 3_000
+
+
+def test_stored_lines_are_audited_in_as_many_partitions_as_needed(spark, lake, monkeypatch):
+    codes = [(BALANCE_SHEET, ["1"]), (INCOME_STATEMENT, ["3.01", "3.01"]), (CASH_FLOW, [])]
+    companies = [None, *NAMES[1:]]
+    for statement, own in codes:
+        lines = [line(code, cnpj_cia=name) for name in companies for code in own]
+        lake.curated.table(statement.table).replace(frame(spark, lines))
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        shuffles.extend(steps(writer._df, "Exchange", "cnpj_cia"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    assert audit_statements(lake.curated, lake.reports).count() == 20
+    assert partition_counts(shuffles) == {PARTITIONS}
+    repeats = rows(lake.reports.read("dre_duplicates"), "cnpj_cia", "ds_conta", "ocorrencias")
+    assert repeats == rows((name, None, 2) for name in companies)
